@@ -1,0 +1,54 @@
+"""Strict JSON parsing into variants."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_END_MARK = "farelake:end-of-document"
+
+
+def whole_json(text: Column) -> Column:
+    """The text as a variant if it is exactly one complete JSON value, otherwise null.
+
+    Spark's parser stops after the first value and ignores what follows. Parsing ``[text, mark]``
+    instead shows whether anything stood between the value and the end of the text.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+    def first_if_alone(parsed: Column) -> Column:
+        alone = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
+        return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    return F.transform(F.array(wrapped), first_if_alone)[0]
+
+
+def member(value: Column, key: str) -> Column:
+    """A member of a JSON object as a variant: SQL null if it is absent, a variant null if it is null."""
+    return F.try_variant_get(value, f'$["{key}"]', "variant")
+
+
+def elements(value: Column) -> Column:
+    """The elements of a JSON array; null for any other value."""
+    return value.try_cast("array<variant>")
+
+
+def members(value: Column) -> Column:
+    """The members of a JSON object as a map; null for any other value."""
+    return value.try_cast("map<string,variant>")
+
+
+def is_missing(value: Column) -> Column:
+    """Whether a member is absent or an explicit null."""
+    return value.isNull() | F.is_variant_null(value)
+
+
+def as_integer(value: Column) -> Column:
+    """A 64-bit JSON integer as a bigint. Text and fractions, even ``1.0``, give null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
+
+
+def as_number(value: Column, data_type: str = "double") -> Column:
+    """A JSON number as ``data_type``. Text gives null, even if it spells a number."""
+    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast(data_type))
