@@ -23,6 +23,10 @@ class Month(NamedTuple):
     def of(cls, day: date) -> Month:
         return cls(day.year, day.month)
 
+    @classmethod
+    def parse(cls, text: str) -> Month:
+        return cls.of(date.fromisoformat(f"{text}-01"))
+
     @property
     def period(self) -> int:
         """The month as one number, such as 201901."""

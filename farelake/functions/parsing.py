@@ -20,27 +20,37 @@ PLAIN_INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 WHOLE_DECIMAL = r"^ *+[+-]?(?:[0-9]++\.0*+|\.0++) *+\z"
 PLAIN_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+PLAIN_LINE = r"^[0-9,.: YN-]{0,300}+\z"
 
-def parse(text: Column, data_type: str, *, lenient: bool = False) -> Column:
+
+def parse(text: Column, data_type: str, *, lenient: bool = False, plain: Column | None = None) -> Column:
     """Convert text to ``data_type``; decimals are rounded half away from zero to their scale.
 
     With ``lenient``, an integer may be written with a point (``1.0``), but ``1.5`` is still null.
+    ``plain`` may tell that the text is a field of a ``PLAIN_LINE``. Its characters cannot mislead
+    a numeric cast, so one match for the line spares one for each field.
     """
     if data_type == "string":
         return text
     if data_type == "timestamp_ntz":
         return F.when(text.rlike(PLAIN_TIME), text.try_cast(data_type))
-    if data_type not in ("int", "bigint"):
-        return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(data_type))
-    integer = F.when(text.rlike(PLAIN_INTEGER), text.try_cast(data_type))
-    if lenient:
-        return integer.when(text.rlike(WHOLE_DECIMAL), text.try_cast("decimal(20,0)").try_cast(data_type))
-    return integer
-
-
-def parse_columns(types: Mapping[str, str], *, lenient: bool = False) -> list[Column]:
+    is_integer = data_type in ("int", "bigint")
+    well_formed = text.rlike(PLAIN_INTEGER if is_integer else PLAIN_DECIMAL)
+    number = F.when(well_formed if plain is None else plain | well_formed, text.try_cast(data_type))
+    if lenient and is_integer:
+        whole = F.when(text.rlike(WHOLE_DECIMAL), text.try_cast("decimal(20,0)").try_cast(data_type))
+        return F.coalesce(number, whole)
+    return number
+
+
+def parse_columns(
+    types: Mapping[str, str], *, lenient: bool = False, plain: Column | None = None
+) -> list[Column]:
     """``parse`` for each text column named in ``types``, keeping the names."""
-    return [parse(F.col(name), data_type, lenient=lenient).alias(name) for name, data_type in types.items()]
+    return [
+        parse(F.col(name), data_type, lenient=lenient, plain=plain).alias(name)
+        for name, data_type in types.items()
+    ]
 
 
 def null_if_in(text: Column, words: Sequence[str]) -> Column:

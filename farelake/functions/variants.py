@@ -1,4 +1,4 @@
-"""Strict JSON parsing into variants."""
+"""Strict JSON parsing: into variants where the shape is open, and into structs where it is declared."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END_MARK = "farelake:end-of-document"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def whole_json(text: Column) -> Column:
@@ -23,6 +24,16 @@ def whole_json(text: Column) -> Column:
     return F.transform(F.array(wrapped), first_if_alone)[0]
 
 
+def whole_record(text: Column, schema: str) -> Column:
+    """The text as a struct if it is exactly one complete JSON object, otherwise null.
+
+    A field that is absent or of another type is null. The struct ends in an extra field, for the mark.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    records = F.from_json(wrapped, f"array<struct<{schema}, `{_END_MARK}` boolean>>", _STANDARD_JSON)
+    return F.transform(F.array(records), lambda both: F.when(F.get(both, 1)[_END_MARK], F.get(both, 0)))[0]
+
+
 def member(value: Column, key: str) -> Column:
     """A member of a JSON object as a variant: SQL null if it is absent, a variant null if it is null."""
     return F.try_variant_get(value, f'$["{key}"]', "variant")
@@ -43,12 +54,7 @@ def is_missing(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def as_integer(value: Column) -> Column:
-    """A 64-bit JSON integer as a bigint. Text and fractions, even ``1.0``, give null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
-
-
-def as_number(value: Column, data_type: str = "double") -> Column:
+def as_number(value: Column, data_type: str) -> Column:
     """A JSON number as ``data_type``. Text gives null, even if it spells a number."""
     kind = F.substring_index(F.schema_of_variant(value), "(", 1)
     return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast(data_type))

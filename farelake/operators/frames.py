@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +31,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read their values instead of computing them again.
 
@@ -37,3 +48,10 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
+
+
+def is_among(column: str, days: Collection[date | None]) -> Column:
+    """Whether a date column holds one of ``days``, where None stands for null. It prunes partitions."""
+    listed = "".join(f", DATE '{day.isoformat()}'" for day in days if day)
+    found = F.expr(f"({column} IN (NULL{listed})) IS TRUE")
+    return found | F.col(column).isNull() if None in days else found

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.lookup import broadcast_if_small
+from farelake.operators.lookup import broadcast_if_small, skew_safe
 from farelake.storage import materialize, scratch_folder
 
 # A matrix for this many nodes takes 8 MiB.
@@ -28,7 +28,9 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-def _dense_form(edges: DataFrame, value: str, absent: int, limit: int) -> tuple[np.ndarray, np.ndarray] | None:
+def _dense_form(
+    edges: DataFrame, value: str, absent: int, limit: int
+) -> tuple[np.ndarray, np.ndarray] | None:
     """The node ids and the matrix of edge values, or None if there are more than ``limit`` nodes."""
     nodes = np.sort(_nodes(edges).limit(limit + 1).toArrow()["node"].to_numpy())
     if len(nodes) > limit:
@@ -78,7 +80,7 @@ def _page_rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> D
 
 
 def shortest_paths(edges: DataFrame, dense_limit: int = DENSE_NODE_LIMIT) -> DataFrame:
-    """The least ``cost`` from every node to every other node it reaches, and the fewest ``hops`` at that cost.
+    """The least ``cost`` from each node to each other one it reaches, and the fewest ``hops`` at that cost.
 
     Edges must be distinct, with a positive integer ``cost`` below 2**40. Pass stored edges.
     """
@@ -154,11 +156,11 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Re-attach each node's greater neighbours to its least neighbour."""
     least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return links.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return links.join(skew_safe(least), "low", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node, and all its lesser neighbours, to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return links.join(least, "high").select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    return links.join(skew_safe(least), "high").select(moved, "least").toDF("high", "low").distinct()

@@ -20,6 +20,15 @@ def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     return F.broadcast(side) if size <= limit_bytes else side
 
 
+def skew_safe(aggregated: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own grouping keys with rows that may have a hot key.
+
+    Spark would join right on the aggregate's partitions, and adaptive execution cannot split those.
+    This coalesce merges nothing, but it hides the partitioning, so the join gets a shuffle of its own.
+    """
+    return aggregated.coalesce(2**31 - 1)
+
+
 def look_up(
     rows: DataFrame,
     code: str,

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.lookup import skew_safe
+
 
 def unseen_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What an insert-only merge adds: incoming rows whose key is not stored. Repeats among them all stay.
@@ -17,7 +19,8 @@ def unseen_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
     Stored keys are made distinct first, so a hot key is heavy on the incoming side only,
     and that side adaptive execution can split.
     """
-    return incoming.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(*incoming.columns)
+    seen = skew_safe(stored.select(*keys).distinct())
+    return incoming.join(seen, list(keys), "left_anti").select(*incoming.columns)
 
 
 def upserted(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

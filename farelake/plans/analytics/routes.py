@@ -17,6 +17,7 @@ from farelake.sources.tables import read_raw_trips, read_zones
 from farelake.storage import materialize
 
 HOURS_PER_WEEK = 168
+SECONDS_PER_DAY = 86_400
 
 # Durations outside these bounds come from meter faults.
 PLAUSIBLE_SECONDS = (60, 10_800)
@@ -57,6 +58,39 @@ def route_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
     return exact_percentiles(durations, route, "seconds", shares, "trips")
 
 
+def peak_occupied_cabs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service and day, the most trips under way in any one second and when that first was.
+
+    Only staged trips of a plausible duration count, from their pickup's second up to their dropoff's.
+    They are cut at midnight and reduced to net changes per second, so a day sorts at most 86,401 rows.
+    """
+    day = SECONDS_PER_DAY
+    spans = (
+        read_trip_keys(spark, tables_dir)
+        .where(seconds_between("pickup_datetime", "dropoff_datetime").between(*PLAUSIBLE_SECONDS))
+        .withColumn("midnight", F.col("pickup_datetime").cast("date").cast("timestamp_ntz"))
+        .withColumns({end: seconds_between("midnight", f"{end}_datetime") for end in ("pickup", "dropoff")})
+        .withColumn("later", F.explode(F.expr(f"sequence(0, int((dropoff - 1) div {day}))")))
+    )
+    changes = spans.selectExpr(
+        "service_type",
+        "date(midnight) + later AS service_date",
+        f"stack(2, greatest(pickup - later * {day}, 0), 1, least(dropoff - later * {day}, {day}), -1)"
+        " AS (second, change)",
+    )
+    so_far = Window.partitionBy("service_type", "service_date").orderBy("second")
+    first_peak = F.min_by("second", F.struct(-F.col("occupied"), "second"))
+    return (
+        changes.groupBy("service_type", "service_date", "second")
+        .agg(F.sum(F.sum("change")).over(so_far).alias("occupied"))
+        .groupBy("service_type", "service_date")
+        .agg(
+            F.max("occupied").alias("peak_cabs"),
+            F.timestamp_add("SECOND", first_peak, F.expr("to_timestamp_ntz(service_date)")).alias("peak_at"),
+        )
+    )
+
+
 def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw trip with both locations, as a link from ``src`` to ``dst`` that took ``seconds``."""
     seconds = seconds_between("pickup_datetime", "dropoff_datetime")

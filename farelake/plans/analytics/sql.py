@@ -84,7 +84,8 @@ ZONE_HOURLY_DEMAND = f"""
            count(pickup_datetime) AS trips,
            trips / nullif(sum(trips) OVER (PARTITION BY location_id), 0) AS zone_share
     FROM week LEFT JOIN ({STAGED_TRIPS})
-      ON pickup_location_id = location_id AND (isodow(pickup_datetime) - 1) * 24 + hour(pickup_datetime) = slot
+      ON pickup_location_id = location_id
+     AND (isodow(pickup_datetime) - 1) * 24 + hour(pickup_datetime) = slot
     GROUP BY location_id, slot
 """
 
@@ -101,3 +102,17 @@ BUSY_ROUTES = f"""
     FROM ({RAW_TRIPS}) WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL
     GROUP BY 1, 2 QUALIFY est_trips >= 0.0015 * all_trips
 """
+
+PEAK_OCCUPIED_CABS = f"""
+    WITH spans AS (
+        SELECT service_type, date_trunc('second', pickup_datetime) AS since,
+               date_trunc('second', dropoff_datetime) AS until,
+               unnest(list_distinct([pickup_datetime::DATE, dropoff_datetime::DATE])) AS service_date
+        FROM ({STAGED_TRIPS}) WHERE {_SECONDS} BETWEEN 60 AND 10800),
+    moments AS (
+        SELECT DISTINCT service_type, service_date, greatest(since, service_date) AS moment FROM spans)
+    SELECT service_type, service_date, count(*) AS peak_cabs, moment AS peak_at
+    FROM moments JOIN spans USING (service_type, service_date) WHERE since <= moment AND moment < until
+    GROUP BY service_type, service_date, moment
+    QUALIFY row_number() OVER (PARTITION BY service_type, service_date ORDER BY peak_cabs DESC, moment) = 1
+"""

@@ -50,7 +50,7 @@ def typed_trips(files: CsvFiles, feed: Feed) -> DataFrame:
     return (
         texts.withColumnsRenamed({shared: own for own, shared in common.items()})
         .withColumn(FLAG_COLUMN, null_if_in(F.col(FLAG_COLUMN), NULL_WORDS))
-        .select(*parse_columns(feed.types(), lenient=True), *source_period())
+        .select(*parse_columns(feed.types(), lenient=True, plain=F.col("is_plain")), *source_period())
     )
 
 

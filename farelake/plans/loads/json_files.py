@@ -17,7 +17,7 @@ from farelake.operators.lookup import broadcast_if_small
 from farelake.plans.loads.staging import ID_MONTH, ROW_ID, id_month, identity_columns, stage, stamped
 from farelake.sinks.named_files import write_named_files
 from farelake.sinks.versioned import VersionedTable
-from farelake.sources.csv_files import CsvFiles, split_fields
+from farelake.sources.csv_files import ALL_CSV_FILES, CsvFiles, split_fields
 from farelake.sources.landing import Delivery
 from farelake.sources.text import read_documents, read_numbered
 
@@ -25,7 +25,7 @@ _AFTER_ALL_LINES = 2**63 - 1
 
 
 def convert_to_json_arrays(
-    spark: SparkSession, source: str, destination: str, pattern: str = "*.csv{,.gz}"
+    spark: SparkSession, source: str, destination: str, pattern: str = ALL_CSV_FILES
 ) -> None:
     """Write each CSV file as a JSON array of objects that map its header's names to untrimmed texts.
 
@@ -38,16 +38,18 @@ def convert_to_json_arrays(
         "array_distinct(names) AS keys",
         "transform(array_distinct(names), name -> int(array_position(names, name)) - 1) AS positions",
     )
-    bound = compute_once(files.lines.join(broadcast_if_small(keys), "file_name"), fields=split_fields("line_text"))
     record = F.to_json(F.map_from_arrays("keys", F.transform("positions", lambda at: F.get("fields", at))))
-    brackets = f"stack(2, 1L, '[', {_AFTER_ALL_LINES}L, ']') AS (line_no, text)"
-    pieces = union_all(
-        [bound.select("file_name", "line_no", record.alias("text")), files.headers.selectExpr("file_name", brackets)]
-    ).withColumn("file_name", F.regexp_replace("file_name", r"\.csv$", ".json"))
+    objects = (
+        compute_once(files.lines, fields=split_fields("line_text"))
+        .join(broadcast_if_small(keys), "file_name")
+        .select("file_name", "line_no", record.alias("text"))
+    )
+    brackets = files.headers.selectExpr("file_name", f"stack(2, 1L, '[', {_AFTER_ALL_LINES}L, ']')")
+    pieces = objects.union(brackets).withColumn("file_name", F.regexp_replace("file_name", "csv$", "json"))
 
     previous = F.lag("line_no").over(Window.partitionBy("file_name").orderBy("line_no"))
     comma = F.when((previous > 1) & (F.col("line_no") < _AFTER_ALL_LINES), ",").otherwise("")
-    write_named_files(pieces.repartition("file_name").withColumn("line_text", F.concat(comma, "text")), destination)
+    write_named_files(pieces, destination, text=F.concat(comma, "text"))
 
 
 def read_json_arrays(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +104,12 @@ def array_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def upsert_json_files(
-    spark: SparkSession, source: str, target: str, feed: Feed, year: int | None = None, month: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    feed: Feed,
+    year: int | None = None,
+    month: int | None = None,
 ) -> DataFrame:
     """Upsert trips from JSON array files into a versioned table by row hash, and return the table.
 

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from farelake.feeds import FILE_MONTH_COLUMNS, Feed, Month
 from farelake.functions.hashing import surrogate_key_sql
-from farelake.functions.times import month_start
+from farelake.functions.times import file_month, month_start
 from farelake.operators.dedup import count_copies
+from farelake.operators.lookup import broadcast_if_small
 from farelake.plans.loads.staging import ROW_ID, identity_columns
 from farelake.sinks.versioned import VersionedTable
 from farelake.sources.lake import between_months, file_period
 from farelake.sources.tables import read_table
+from farelake.storage import materialize
 
 
 def trip_table(spark: SparkSession, target: str, feed: Feed) -> VersionedTable:
@@ -27,27 +29,29 @@ def merge_scheduled(
     """Merge the monthly files from ``start`` to ``end`` into the feed's table, and return the load log.
 
     A row goes in unless an earlier month holds the same trip; repeats within a month all go in.
-    That is what merging month after month would give, but a range takes one pass: each trip is kept
-    only in the first month that has it, and the rest is a single insert-only merge.
+    That is what merging month after month would give, but a range takes a single merge: the few trips
+    that occur in several of its months are found first, and kept only in the earliest.
     """
-    raw = read_table(spark, tables_dir, feed.table)
-    last = Month.of(end or start)
-    file_name = F.format_string(f"{feed.table}_%04d-%02d.csv", *FILE_MONTH_COLUMNS)
-    rows = between_months(raw, Month.of(start), last).withColumns(
-        {
-            ROW_ID: F.expr(surrogate_key_sql(identity_columns(feed), doubles=["fare_amount", "trip_distance"])),
-            "period": file_period(),
-        }
+    raw = between_months(read_table(spark, tables_dir, feed.table), None, Month.of(end or start))
+    due = between_months(raw, Month.of(start), None)
+    identity = identity_columns(feed)
+    row_id = F.expr(surrogate_key_sql(identity, doubles=["fare_amount", "trip_distance"])).alias(ROW_ID)
+    resent = (
+        due.groupBy(*identity)
+        .agg(F.min(file_period()).alias("first_period"), F.max(file_period()).alias("last_period"))
+        .where(F.col("first_period") < F.col("last_period"))
+        .select(row_id, "first_period")
     )
-    first_seen = rows.groupBy(ROW_ID).agg(F.min("period").alias("first_period"))
+    file_name = F.concat(F.lit(f"{feed.table}_"), file_month().cast("string").substr(1, 7), F.lit(".csv"))
     incoming = (
-        rows.join(first_seen, ROW_ID)
-        .where(F.col("period") <= F.col("first_period"))
-        .select(ROW_ID, file_name.alias("filename"), *raw.columns, month_start(feed.pickup).alias("pickup_month"))
+        due.select(row_id, file_name.alias("filename"), "*", month_start(feed.pickup).alias("pickup_month"))
+        .join(broadcast_if_small(materialize(resent, "resent_trips")), ROW_ID, "left")
+        .where(F.col("first_period").isNull() | (F.col("first_period") == file_period()))
+        .drop("first_period")
     )
     table = trip_table(spark, target, feed)
     table.insert_unseen(incoming, [ROW_ID])
-    return load_log(between_months(raw, None, last), table.read(), feed)
+    return load_log(raw, table.read(), feed)
 
 
 def load_log(raw: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
@@ -56,10 +60,11 @@ def load_log(raw: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
     Stored rows name their file, so the log is derived from the table and cannot drift from it.
     """
     months = list(FILE_MONTH_COLUMNS)
+    so_far = Window.partitionBy("source_taxi").orderBy(*months)
     return (
         count_copies(raw, months, "staged_rows")
         .join(count_copies(stored, months, "inserted_rows"), months, "left")
         .fillna(0, ["inserted_rows"])
         .select(F.lit(feed.name).alias("source_taxi"), *months, "staged_rows", "inserted_rows")
-        .withColumn("target_rows", F.sum("inserted_rows").over(Window.partitionBy("source_taxi").orderBy(*months)))
+        .withColumn("target_rows", F.sum("inserted_rows").over(so_far))
     )

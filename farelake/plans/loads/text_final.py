@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.feeds import Feed
 from farelake.functions.hashing import row_hash
 from farelake.functions.parsing import parse_columns
+from farelake.operators.merge import unseen_rows
 from farelake.plans.loads.staging import ROW_ID, route_columns, stamped
 from farelake.sinks import catalog
 from farelake.sources.csv_files import CsvFiles
@@ -32,11 +34,9 @@ def load_through_text(
     records = CsvFiles.delivered(spark, Delivery.of(source, feed, year, month)).records(feed.columns)
     catalog.replace_table(records.drop("line_text"), staging)
 
-    typed = parse_columns(feed.types(code="string", integer="int", money="decimal(18,2)"))
+    types = feed.types(code="string", integer="int", money="decimal(18,2)")
+    typed = parse_columns(types, plain=F.col("is_plain"))
     rows = stamped(spark.table(staging), row_hash(route_columns(feed), separator="|", form="HEX"), typed)
     catalog.create_table(rows, final)
-    if skip_loaded:
-        catalog.insert_unseen(rows, final, [ROW_ID])
-    else:
-        catalog.insert(rows, final)
+    catalog.insert(unseen_rows(spark.table(final), rows, [ROW_ID]) if skip_loaded else rows, final)
     return spark.table(final)

@@ -1,7 +1,7 @@
 """Fare, duration and tip models, learnt from one year of yellow trips and applied to the next.
 
-All three are generalised linear models. Each pass over the trips only adds up a small matrix,
-nothing is sampled, and the result does not depend on how the trips are partitioned.
+All three are generalised linear models. Similar trips are averaged into weighted cells first, whose number
+does not grow with the data, so training reads the trips once and samples nothing.
 """
 
 from __future__ import annotations
@@ -21,10 +21,14 @@ from farelake.functions.times import seconds_between
 from farelake.operators.lookup import look_up
 from farelake.plans.analytics.routes import PLAUSIBLE_SECONDS
 from farelake.sources.tables import read_table, read_zones
+from farelake.storage import materialize
 
 MAX_MILES = 100
 MAX_FARE = 300
 
+# Bands are a tenth of a mile wide at one mile, and widen with the distance.
+DISTANCE_BANDS_PER_ROOT_MILE = 20
+
 # How a trip is described to the models. Each expression may use only what is known at the pickup.
 CATEGORIES = {
     "tariff": "string(ratecodeid)",
@@ -55,20 +59,30 @@ class TripModel:
 
         Unseen categories count as typical. Without any trips to learn from, ``untrained`` is predicted.
         """
-        training = self._described(trips).select("label", *self.numbers, *self.categories).persist()
-        try:
-            rows = training.count()
-            if not rows:
-                return lambda others: others.withColumn("prediction", F.lit(self.untrained))
-            fitted = self._pipeline(penalty=1 / rows).fit(training)
-        finally:
-            training.unpersist()
-        return lambda others: fitted.transform(self._described(others)).select(*others.columns, "prediction")
-
-    def _described(self, trips: DataFrame) -> DataFrame:
-        numbers = {name: F.expr(NUMBERS[name]) for name in self.numbers}
-        categories = {name: F.expr(f"coalesce({CATEGORIES[name]}, 'missing')") for name in self.categories}
-        return trips.withColumns(numbers | categories)
+        cells = materialize(
+            self._with_categories(trips)
+            .groupBy(*self.categories, F.floor(F.sqrt("trip_distance") * DISTANCE_BANDS_PER_ROOT_MILE))
+            .agg(F.avg("trip_distance"), F.avg("label"), F.count("*"))
+            .toDF(*self.categories, "distance_band", "trip_distance", "label", "trips"),
+            "training_cells",
+        )
+        total = cells.agg(F.sum("trips")).first()[0]
+        if not total:
+            return lambda others: others.withColumn("prediction", F.lit(self.untrained))
+        fitted = self._pipeline(penalty=1 / total).fit(self._with_numbers(cells))
+
+        def predict(others: DataFrame) -> DataFrame:
+            described = self._with_numbers(self._with_categories(others))
+            return fitted.transform(described).select(*others.columns, "prediction")
+
+        return predict
+
+    def _with_categories(self, rows: DataFrame) -> DataFrame:
+        described = rows.withColumns({name: F.expr(CATEGORIES[name]) for name in self.categories})
+        return described.fillna("missing", self.categories)
+
+    def _with_numbers(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(NUMBERS[name]) for name in self.numbers})
 
     def _pipeline(self, penalty: float) -> Pipeline:
         indexes = [f"{name}_index" for name in self.categories]
@@ -80,7 +94,7 @@ class TripModel:
                 OneHotEncoder(inputCols=indexes, outputCols=flags),
                 *(Interaction(inputCols=factors, outputCol=name) for name, factors in slopes.items()),
                 VectorAssembler(inputCols=[*self.numbers, *flags, *slopes], outputCol="features"),
-                GeneralizedLinearRegression(family=self.family, regParam=penalty, maxIter=10, tol=1e-3),
+                GeneralizedLinearRegression(family=self.family, weightCol="trips", regParam=penalty),
             ]
         )
 

@@ -10,6 +10,7 @@ from farelake.functions.hashing import joined_text
 from farelake.functions.times import calendar_micros, month_start, time_text
 from farelake.operators.dedup import count_copies, repeated
 from farelake.operators.frames import union_all
+from farelake.operators.lookup import skew_safe
 from farelake.operators.proximity import cluster_nearby
 from farelake.plans.warehouse.staging import TRIP_KEY, rename, staged_names
 from farelake.sources.tables import read_raw_trips, read_table
@@ -100,7 +101,7 @@ def cluster_resent_trips(trips: DataFrame, seconds: int = RESEND_SECONDS) -> Dat
     clusters = members.groupBy("cluster").agg(
         F.min(F.struct(*_TIMES)).alias("first"), F.count("*").alias("cluster_size")
     )
-    return members.join(clusters.where(F.col("cluster_size") > 1), "cluster").select(
+    return members.join(skew_safe(clusters.where(F.col("cluster_size") > 1)), "cluster").select(
         *records.columns,
         F.col("first.pickup_datetime").alias("cluster_pickup"),
         F.col("first.dropoff_datetime").alias("cluster_dropoff"),

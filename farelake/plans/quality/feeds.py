@@ -65,6 +65,7 @@ def file_period_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips = read_raw_trips(spark, tables_dir).select(*_FILE, "pickup_datetime")
     pickup, month = F.col("pickup_datetime"), month_start("pickup_datetime")
     in_order = Window.partitionBy("service_type").orderBy(*FILE_MONTH_COLUMNS)
+    earlier_files = in_order.rowsBetween(Window.unboundedPreceding, -1)
     files = materialize(
         trips.groupBy(*_FILE).agg(
             F.count("*").alias("row_count"),
@@ -72,7 +73,7 @@ def file_period_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count_if(month < file_month()).alias("before_month"),
             F.count_if(month == file_month()).alias("in_month"),
             F.count_if(month > file_month()).alias("after_month"),
-            F.max(F.max(pickup)).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("high_water"),
+            F.max(F.max(pickup)).over(earlier_files).alias("high_water"),
         ),
         "file_periods",
     )
@@ -101,3 +102,18 @@ def trip_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
             (F.sum(value * copies) / F.sum(F.when(value.isNotNull(), copies))).alias("mean_value"),
         )
     )
+
+
+def delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many months after its pickup a row is delivered, to tell when a month's figures are complete.
+
+    ``share_delivered`` is the share of the feed's dated rows that come with at most that delay.
+    """
+    months_late = (F.col("source_year") - F.expr("year(date(pickup_datetime))")) * 12 + (
+        F.col("source_month") - F.expr("month(date(pickup_datetime))")
+    )
+    delays = read_raw_trips(spark, tables_dir).select("service_type", months_late.alias("months_late"))
+    feed, rows = Window.partitionBy("service_type"), F.sum("row_count")
+    return count_copies(delays.dropna(), delays.columns, "row_count").withColumn(
+        "share_delivered", rows.over(feed.orderBy("months_late")) / rows.over(feed)
+    )

@@ -15,9 +15,11 @@ from farelake.functions import variants
 from farelake.functions.parsing import PLAIN_DECIMAL, PLAIN_INTEGER, WHOLE_DECIMAL
 from farelake.operators.dedup import count_copies
 from farelake.operators.frames import compute_once
+from farelake.operators.lookup import skew_safe
 from farelake.sources.csv_files import CsvFiles, header_names, split_fields
 from farelake.sources.landing import is_correction, source_period, source_taxi
 from farelake.sources.tables import read_table
+from farelake.sources.text import read_documents
 
 VERDICTS = ("blank", "valid", "lenient_only", "invalid")
 
@@ -104,8 +106,8 @@ def diff_corrections(files: CsvFiles) -> DataFrame:
     status = F.when(F.col("earlier_lines").isNull(), "new").when(F.col("equal_lines").isNull(), "changed")
     return (
         lines.where(is_correction())
-        .join(trips, [*month, "trip"], "left")
-        .join(texts, [*month, "line_text"], "left")
+        .join(skew_safe(trips), [*month, "trip"], "left")
+        .join(skew_safe(texts), [*month, "line_text"], "left")
         .select(
             "file_name",
             "line_no",
@@ -126,6 +128,16 @@ def check_json_arrays(documents: DataFrame) -> DataFrame:
     )
 
 
+def check_delivery(spark: SparkSession, source: str, check: str = "headers") -> DataFrame:
+    """Check the files in a landing folder: CSV ``headers``, ``casts`` or ``corrections``, or ``json``."""
+    if check == "json":
+        return check_json_arrays(read_documents(spark, source))
+    csv_checks = {"headers": header_drift, "casts": cast_failures, "corrections": diff_corrections}
+    if check not in csv_checks:
+        raise ValueError(f"unknown check {check!r}; expected one of {[*csv_checks, 'json']}")
+    return csv_checks[check](CsvFiles.read(spark, source))
+
+
 def _csv_table(spark: SparkSession, tables_dir: str) -> CsvFiles:
     return CsvFiles.from_lines(read_table(spark, tables_dir, "trip_csv_lines"))
 

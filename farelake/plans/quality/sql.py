@@ -1,6 +1,7 @@
 """The data tests and audits stated independently in DuckDB SQL, for tests to compare with."""
 
 from farelake.feeds import FEEDS, GREEN, YELLOW
+from farelake.plans.quality.amounts import CHARGES
 from farelake.plans.quality.feeds import CODE_LISTS, MEASURES
 from farelake.plans.warehouse.sql import MONTHLY_ZONE_REVENUE, STAGED_TRIPS, TRIP_FACTS
 from farelake.sources.sql import CSV_HEADERS, CSV_LINES, PICKUP_MONTH, RAW_TRIPS, field
@@ -28,7 +29,10 @@ def _results(*selects: str) -> str:
 
 
 STAGING_TEST_RESULTS = _WITH_STAGED + _results(
-    *(f"SELECT model, 'not_null', '{name}', count(*) - count({name}) FROM staged GROUP BY 1" for name in _REQUIRED),
+    *(
+        f"SELECT model, 'not_null', '{name}', count(*) - count({name}) FROM staged GROUP BY 1"
+        for name in _REQUIRED
+    ),
     *(
         f"""SELECT model, 'accepted_values', '{name}', count(DISTINCT {name}) FILTER (NOT ({accepted}))
             FROM staged WHERE '{name}' <> 'trip_type' OR service_type = 'Green' GROUP BY 1"""
@@ -238,3 +242,37 @@ JSON_FILE_CHECK = """
            CASE WHEN is_array THEN json_array_length(try_cast(json_text AS JSON))::BIGINT END AS record_count
     FROM trip_json_files
 """
+
+DELIVERY_DELAYS = f"""
+    SELECT service_type, months_late, count(*) AS row_count, max(reached) AS share_delivered
+    FROM (SELECT service_type,
+                 date_diff('month', {PICKUP_MONTH}, make_date(source_year, source_month, 1))::INT
+                     AS months_late,
+                 cume_dist() OVER (PARTITION BY service_type ORDER BY months_late) AS reached
+          FROM ({RAW_TRIPS}) WHERE pickup_datetime IS NOT NULL)
+    GROUP BY ALL
+"""
+
+_CHARGED = " + ".join(f"coalesce({name}, 0)::DECIMAL(18, 6)" for name in CHARGES)
+
+UNBALANCED_TOTALS = f"""
+    SELECT service_type, vendor_id, {PICKUP_MONTH} AS revenue_month, count(*) AS trips,
+           count(*) FILTER (gap <> 0) AS unbalanced_trips,
+           coalesce(sum(gap) FILTER (gap > 0), 0)::DECIMAL(18, 2) AS above_charges,
+           coalesce(-sum(gap) FILTER (gap < 0), 0)::DECIMAL(18, 2) AS below_charges
+    FROM (SELECT *, round(total_amount::DECIMAL(18, 6) - ({_CHARGED}), 2) AS gap FROM ({STAGED_TRIPS}))
+    WHERE total_amount IS NOT NULL GROUP BY ALL
+"""
+
+REVERSED_TRIPS = f"""
+    WITH totals AS (
+        SELECT DISTINCT service_type, {PICKUP_MONTH} AS revenue_month, total_amount::DECIMAL(18, 6) AS total,
+                        (service_type, ratecodeid, {_START_END})::TEXT AS trip
+        FROM ({RAW_TRIPS}))
+    SELECT refund.service_type, refund.revenue_month, count(*) AS reversals,
+           count(charge.total) AS matched_reversals,
+           (-sum(refund.total))::DECIMAL(18, 2) AS reversed_amount,
+           coalesce(sum(charge.total), 0)::DECIMAL(18, 2) AS matched_amount
+    FROM totals refund LEFT JOIN totals charge ON charge.trip = refund.trip AND charge.total = -refund.total
+    WHERE refund.total < 0 GROUP BY ALL
+"""

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from graphlib import TopologicalSorter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.feeds import Month
 from farelake.functions.times import month_start
 from farelake.operators.expectations import evaluate
-from farelake.operators.frames import local_rows, union_all
+from farelake.operators.frames import is_among, local_rows, union_all
 from farelake.plans.warehouse.incremental import StagingTable
 from farelake.plans.warehouse.models import LAYERS, MODELS, STAGING_MODELS, Model, select_models
 from farelake.session import side_by_side
@@ -30,14 +30,6 @@ DERIVED_LAYERS = ("staging", "intermediate", "marts")
 TEARDOWN_SCHEMA = "layer string, relation_name string, kind string, dropped boolean, rows_left bigint"
 
 
-def is_among(column: str, months: Iterable[date | None]) -> Column:
-    """Whether a month column holds one of ``months``, where None stands for undated trips."""
-    months = set(months)
-    return F.coalesce(F.col(column).isin(sorted(months - {None})), F.lit(False)) | (
-        F.col(column).isNull() & F.lit(None in months)
-    )
-
-
 class Warehouse:
     """Each layer is a catalog schema ``<namespace>_<environment>_<layer>``, stored below ``location``.
 
@@ -69,16 +61,23 @@ class Warehouse:
         return f"{self.schema(MODELS[model].layer)}.{model}"
 
     def bind_sources(self, tables_dir: str, selection: Sequence[str] = ()) -> None:
-        """Declare the raw tables that the selected models read as external tables, copying nothing."""
+        """Declare the raw tables behind the selected models as external tables, copying nothing."""
         raw = self.create_schema("raw")
-        for name in sorted({name for model in select_models(selection) for name in model.sources}):
+        models = select_models("+" + name.removeprefix("+") for name in selection)
+        for name in sorted({name for model in models for name in model.sources}):
             catalog.declare_external(self.spark, f"{raw}.{name}", table_path(tables_dir, name), SCHEMAS[name])
 
+    def bind_connector(self, name: str, connector: str, options: Mapping[str, str]) -> None:
+        """Declare a raw table that a Spark connector, such as ``jdbc`` or a cloud warehouse's, reads."""
+        table = f"{self.create_schema('raw')}.{name}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.catalog.createTable(table, source=connector, **options)
+
     def source(self, name: str) -> DataFrame:
         """A raw table of this environment."""
         table = f"{self.schema('raw')}.{name}"
         if not self.spark.catalog.tableExists(table):
-            raise LookupError(f"the {self.environment} environment has no source {name!r}: {table} is missing")
+            raise LookupError(f"{self.environment} has no source {name!r}: the table {table} is missing")
         return self.spark.table(table)
 
     def preview(self, name: str, rows: int = 10) -> DataFrame:
@@ -115,15 +114,14 @@ class Warehouse:
         """
         if self.environment != "prod":
             raise ValueError("only prod keeps its staged trips by month; use build in dev")
-        arrivals = {model: between_months(self.source(*model.sources), first, last) for model in STAGING_MODELS}
-        touched = union_all(
-            rows.select(month_start(model.staged_feed.pickup).alias("month")) for model, rows in arrivals.items()
-        )
+        feeds = [model.staged_feed for model in STAGING_MODELS]
+        arrivals = {feed: between_months(self.source(feed.table), first, last) for feed in feeds}
+        touched = union_all(arrivals[feed].select(month_start(feed.pickup).alias("month")) for feed in feeds)
         months = [row.month for row in touched.distinct().collect()]
 
         def restage(model: Model) -> tuple[str, DataFrame]:
             table = self._staging_table(model)
-            table.merge_greatest(arrivals[model])
+            table.merge_greatest(arrivals[model.staged_feed])
             table.stored.register(self.full_name(model.name))
             return model.name, table.stored.read().where(is_among("pickup_month", months))
 
@@ -210,7 +208,9 @@ class Warehouse:
                 inputs[name] = self.relation(name)
             else:
                 inputs[name] = self._compute(MODELS[name], given)
-        return self.spark.sql(model.definition, **inputs) if model.is_view else model.definition(*inputs.values())
+        if model.is_view:
+            return self.spark.sql(model.definition, **inputs)
+        return model.definition(*inputs.values())
 
     def _staging_table(self, model: Model) -> StagingTable:
         folder = f"{self.location}/{self.schema(model.layer)}/{model.name}"

@@ -37,7 +37,7 @@ class StagingTable:
             self.stored.upsert(after_high_water(self._staged(raw), self.read(), "pickup_datetime"), TRIP_KEY)
 
     def merge_newest(self, new_rows: DataFrame) -> None:
-        """Add late trips, and let a re-sent trip replace the staged one. A key with a null matches nothing."""
+        """Add late trips, and let re-sent ones replace the staged. A key with a null matches nothing."""
         self.stored.upsert(self._staged(new_rows), TRIP_KEY)
 
     def merge_greatest(self, new_rows: DataFrame) -> None:

@@ -17,7 +17,7 @@ from farelake.sources.tables import LOOKUPS
 def build_sandbox(spark: SparkSession, tables_dir: str, selection: Sequence[str]) -> Warehouse:
     """A new warehouse over the raw tables, with the selected models built."""
     warehouse = Warehouse.sandbox(spark)
-    warehouse.bind_sources(tables_dir, ["+" + name.removeprefix("+") for name in selection])
+    warehouse.bind_sources(tables_dir, selection)
     warehouse.build(selection)
     return warehouse
 
@@ -70,7 +70,8 @@ def lookups_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse.build(list(LOOKUPS))
     require_passed(warehouse.test(list(LOOKUPS)))
     return union_all(
-        warehouse.relation(name).select(F.lit(name), "*").toDF("lookup_name", "code", "label") for name in LOOKUPS
+        warehouse.relation(name).select(F.lit(name), "*").toDF("lookup_name", "code", "label")
+        for name in LOOKUPS
     )
 
 

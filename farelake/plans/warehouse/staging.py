@@ -64,7 +64,8 @@ def staged_names(feed: Feed) -> list[str]:
 
 def rename(raw: DataFrame, feed: Feed) -> DataFrame:
     """The feed's trip columns under their staged names, with ``service_type``. Repeats stay."""
-    return raw.select(*feed.columns).toDF(*staged_names(feed)).withColumn("service_type", F.lit(feed.service_type))
+    renamed = raw.select(*feed.columns).toDF(*staged_names(feed))
+    return renamed.withColumn("service_type", F.lit(feed.service_type))
 
 
 def stage_trips(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -81,7 +82,11 @@ def read_staged_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_all(stage_trips(read_table(spark, tables_dir, feed.table), feed) for feed in FEEDS)
 
 
+def read_renamed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All raw rows of both feeds under the staged names."""
+    return union_all(rename(read_table(spark, tables_dir, feed.table), feed) for feed in FEEDS)
+
+
 def read_trip_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Only ``service_type`` and the key of each staged trip, which needs no choice among versions."""
-    renamed = union_all(rename(read_table(spark, tables_dir, feed.table), feed) for feed in FEEDS)
-    return renamed.select(*TRIP_KEY, "service_type").distinct()
+    return read_renamed_trips(spark, tables_dir).select(*TRIP_KEY, "service_type").distinct()

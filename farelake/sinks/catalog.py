@@ -11,7 +11,6 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from farelake.operators.merge import unseen_rows
 from farelake.storage import Storage
 
 
@@ -81,11 +80,6 @@ def insert(
     laid_out(ordered, partition_by, cluster_by).write.insertInto(table, overwrite=overwrite)
 
 
-def insert_unseen(rows: DataFrame, table: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-    """Insert-only merge: append the rows whose key the table does not hold yet."""
-    insert(unseen_rows(rows.sparkSession.table(table), rows, keys), table, partition_by)
-
-
 def declare_external(
     spark: SparkSession,
     table: str,
@@ -105,11 +99,13 @@ def declare_external(
     )
 
 
-def add_partitions(spark: SparkSession, table: str, columns: Sequence[str], folders: Mapping[tuple, str]) -> None:
+def add_partitions(
+    spark: SparkSession, table: str, columns: Sequence[str], folders: Mapping[tuple, str]
+) -> None:
     """Register the folder that holds each tuple of partition values."""
     clauses = []
     for values, folder in folders.items():
-        spec = ", ".join(f"{column} = {literal(value)}" for column, value in zip(columns, values, strict=True))
+        spec = ", ".join(f"{column} = {literal(value)}" for column, value in zip(columns, values))
         clauses.append(f"PARTITION ({spec}) LOCATION {literal(folder)}")
     if clauses:
         spark.sql(f"ALTER TABLE {table} ADD {' '.join(clauses)}")
@@ -124,13 +120,16 @@ def list_relations(spark: SparkSession, schemas: Iterable[str]) -> list[Relation
     """The tables and views in those of ``schemas`` that exist."""
     found = []
     for schema in filter(spark.catalog.databaseExists, schemas):
-        views = {row.viewName for row in spark.sql(f"SHOW VIEWS IN {schema}").collect() if not row.isTemporary}
-        for row in spark.sql(f"SHOW TABLES IN {schema}").collect():
-            if not row.isTemporary:
-                found.append(Relation(schema, row.tableName, "view" if row.tableName in views else "table"))
+        views = _lasting_names(spark, f"SHOW VIEWS IN {schema}")
+        for name in _lasting_names(spark, f"SHOW TABLES IN {schema}"):
+            found.append(Relation(schema, name, "view" if name in views else "table"))
     return found
 
 
+def _lasting_names(spark: SparkSession, listing: str) -> list[str]:
+    return [name for _, name, temporary in spark.sql(listing).collect() if not temporary]
+
+
 def drop_relations(spark: SparkSession, schemas: Iterable[str]) -> list[Relation]:
     """Drop every view and then every table in ``schemas``, and return what was dropped."""
     relations = sorted(list_relations(spark, schemas), key=lambda relation: relation.kind == "table")

@@ -67,7 +67,7 @@ class VersionedTable:
     def create(self, schema: StructType) -> None:
         """Make the table exist, without rows, unless it does."""
         if not self.exists():
-            self._commit(schema)
+            self._commit(schema, add=[])
 
     def read(self) -> DataFrame:
         """The rows of the current version. Filters on partition columns prune folders."""
@@ -75,7 +75,8 @@ class VersionedTable:
         return self._read(version.folders, StructType.fromJson(version.schema))
 
     def has_applied(self, batch_id: int | None) -> bool:
-        return batch_id is not None and (version := self._latest()) is not None and batch_id <= version.batch_id
+        version = None if batch_id is None else self._latest()
+        return version is not None and batch_id <= version.batch_id
 
     def append(self, rows: DataFrame, batch_id: int | None = None, arranged: bool = False) -> None:
         """Add rows. With ``arranged`` they are written by the tasks that hold them, without a shuffle."""
@@ -130,7 +131,8 @@ class VersionedTable:
         """The data files of the current version by partition."""
         found: dict[Partition, list[Entry]] = {}
         for folder in self._folders():
-            found.setdefault(partition_of(folder), []).extend(self._storage.glob(f"{self.root}/{folder}/*.parquet"))
+            files = self._storage.glob(f"{self.root}/{folder}/*.parquet")
+            found.setdefault(partition_of(folder), []).extend(files)
         return found
 
     def unused_folders(self) -> list[str]:
@@ -192,7 +194,10 @@ class VersionedTable:
         return [path[len(self.root) + 1 :] for path in self._leaf_folders(folder.path)]
 
     def _stage(self, incoming: DataFrame) -> tuple[list[str], list[str], list[str]]:
-        """Write ``incoming`` once: its folders in new partitions, those in stored ones, and the stored ones."""
+        """Write ``incoming`` once, which also shows the partitions it touches.
+
+        Returns its folders in new partitions, its folders in stored partitions, and those stored folders.
+        """
         stored = self._folders()
         written = self._write(incoming)
         shared = set(map(partition_of, stored)) & set(map(partition_of, written))
@@ -203,7 +208,7 @@ class VersionedTable:
         )
 
     def _commit(
-        self, schema: StructType, add: Sequence[str] = (), drop: Sequence[str] = (), batch_id: int | None = None
+        self, schema: StructType, add: Sequence[str], drop: Sequence[str] = (), batch_id: int | None = None
     ) -> None:
         base = self._latest() or Version(number=0, schema={}, folders=[], batch_id=-1)
         if not set(drop) <= set(base.folders):

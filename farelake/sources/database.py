@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from farelake.operators.frames import cached
+
 log = logging.getLogger(__name__)
 
 WRITE_ATTEMPTS = 3
@@ -86,7 +88,8 @@ class Database:
 
     def read(self, table: str, slices: Sequence[str] = ()) -> DataFrame:
         """The table's rows, with one task for each predicate in ``slices``."""
-        return self.spark.read.jdbc(self.url, table, predicates=list(slices) or None, properties=self.properties)
+        predicates = list(slices) or None
+        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=self.properties)
 
     def clock_slices(self, time_column: str, count: int | None = None) -> list[str]:
         """Predicates that split a table by the seconds of a time column, every row in exactly one.
@@ -117,16 +120,17 @@ class Database:
         in one transaction, so a task that is lost just after its commit writes them again when retried.
         The stored rows are therefore counted, and the load starts over if there are too many.
         """
-        expected = rows.count()
         writer = self._writer(rows, table, column_types).option("batchsize", batch_size)
-        for _ in range(WRITE_ATTEMPTS):
-            if keep_definition:
-                self.execute(f"TRUNCATE TABLE {table}")
-            writer.mode("append" if keep_definition else "overwrite").save()
-            stored = self.count(table)
-            if stored == expected:
-                return stored
-            log.warning("%s holds %d rows instead of %d", table, stored, expected)
+        with cached(rows):
+            expected = rows.count()
+            for _ in range(WRITE_ATTEMPTS):
+                if keep_definition:
+                    self.execute(f"TRUNCATE TABLE {table}")
+                writer.mode("append" if keep_definition else "overwrite").save()
+                stored = self.count(table)
+                if stored == expected:
+                    return stored
+                log.warning("%s holds %d rows instead of %d", table, stored, expected)
         raise OSError(f"{table} did not end up with {expected} rows in {WRITE_ATTEMPTS} attempts")
 
     def insert_unseen(self, target: str, staging: str, key: str, columns: Sequence[str]) -> int:

@@ -34,8 +34,8 @@ def file_period() -> Column:
 
 def of_months(rows: DataFrame, months: Sequence[Month]) -> DataFrame:
     """The rows of the given file months. The year is tested by itself too, for the scan to prune by."""
-    years = sorted({month.year for month in months})
-    return rows.where(F.col("source_year").isin(years) & file_period().isin([month.period for month in months]))
+    years, periods = sorted({month.year for month in months}), [month.period for month in months]
+    return rows.where(F.col("source_year").isin(years) & file_period().isin(periods))
 
 
 def between_months(rows: DataFrame, first: Month | None, last: Month | None) -> DataFrame:

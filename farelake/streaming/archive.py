@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from farelake.functions.times import from_epoch_millis, hour_label
+from farelake.operators.frames import cached
 from farelake.sinks.versioned import VersionedTable
 from farelake.sources.tables import MESSAGE_ENVELOPE
 from farelake.streaming import avro
@@ -63,13 +64,10 @@ class TriagedRideArchive(JsonRideArchive):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """The rides go last, because a batch counts as done once their table has it."""
-        batch.persist()
-        try:
+        with cached(batch):
             rejected = batch.where(F.col("reason").isNotNull())
             self.quarantine.append(rejected.select(*self._dead_letter.names), batch_id)
             super().store(batch.where(F.col("reason").isNull()), batch_id)
-        finally:
-            batch.unpersist()
 
     def dead_letters(self) -> DataFrame:
         return self.quarantine.read()

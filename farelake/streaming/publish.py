@@ -14,7 +14,7 @@ from farelake.sources.csv_files import CsvFiles
 from farelake.sources.tables import read_table
 from farelake.storage import work_folder
 from farelake.streaming import avro
-from farelake.streaming.rides import AVRO_SCHEMAS, JSON_FIELDS, check_json_messages, warning_counts
+from farelake.streaming.rides import AVRO_SCHEMAS, JSON_FIELDS, json_rides, warning_counts
 from farelake.streaming.topics import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
@@ -60,8 +60,8 @@ def publish_rides_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_folder(spark, "json_rides")
     topic = FolderTopic(spark, f"{folder}/topic", "string")
     publish_json(read_table(spark, tables_dir, YELLOW.table), topic, f"{folder}/quarantine")
-    checked = check_json_messages(topic.read())
-    return checked.withColumnRenamed("pickup_ms", "pickup_datetime").select("payload", *JSON_FIELDS)
+    decoded = json_rides(topic.read(), ["payload"]).withColumnRenamed("pickup_ms", "pickup_datetime")
+    return decoded.select("payload", *JSON_FIELDS)
 
 
 def publish_rides_avro(spark: SparkSession, tables_dir: str) -> DataFrame:

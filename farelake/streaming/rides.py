@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.feeds import schema_of
 from farelake.functions import variants
 from farelake.operators.frames import compute_once
 from farelake.streaming import avro
@@ -69,34 +70,36 @@ RIDE_COLUMNS = {
 }
 
 
+def _parse_json(messages: DataFrame) -> DataFrame:
+    """Add the five ride values. At least one of them is null unless the message is valid."""
+    parsed = compute_once(messages, ride=variants.whole_record(F.col("payload"), schema_of(JSON_FIELDS)))
+    values = parsed.select(*messages.columns, *(f"ride.{key}" for key in JSON_FIELDS))
+    return values.withColumnRenamed("pickup_datetime", "pickup_ms")
+
+
 def check_json_messages(messages: DataFrame) -> DataFrame:
-    """Add the five values of a ride, and the ``reason`` why a message is invalid, null if it is valid.
+    """Add the five ride values, and the ``reason`` why a message is invalid, null if it is valid.
 
     The reason is the first of ``empty``, ``not_object``, ``missing_field`` and ``wrong_type`` that applies.
+    Only invalid messages are parsed a second time to find it.
     """
-    payload, ride = F.col("payload"), F.col("ride")
-    parsed = compute_once(messages, ride=variants.members(variants.whole_json(payload)))
-    values = {
-        name: variants.as_integer(ride[name]) if kind == "bigint" else variants.as_number(ride[name])
-        for name, kind in JSON_FIELDS.items()
-    }
-    fault = (
-        F.when(payload.isNull() | (payload == ""), "empty")
-        .when(ride.isNull(), "not_object")
-        .when(reduce(or_, (variants.is_missing(ride[name]) for name in JSON_FIELDS)), "missing_field")
-        .otherwise("wrong_type")
-    )
-    return (
-        compute_once(parsed, **values)
-        .withColumn("reason", F.when(reduce(or_, (F.col(name).isNull() for name in JSON_FIELDS)), fault))
-        .withColumnRenamed("pickup_datetime", "pickup_ms")
-        .drop("ride")
-    )
+
+    def fault_of(members: Column) -> Column:
+        return (
+            F.when(F.coalesce("payload", F.lit("")) == "", "empty")
+            .when(members.isNull(), "not_object")
+            .when(reduce(or_, (variants.is_missing(members[key]) for key in JSON_FIELDS)), "missing_field")
+            .otherwise("wrong_type")
+        )
+
+    fault = F.transform(F.array(variants.members(variants.whole_json(F.col("payload")))), fault_of)[0]
+    invalid = reduce(or_, (F.col(name).isNull() for name in RIDE_COLUMNS))
+    return _parse_json(messages).withColumn("reason", F.when(invalid, fault))
 
 
 def json_rides(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The columns in ``keep`` and the five ride values, for the valid messages of a JSON topic."""
-    return check_json_messages(messages).where(F.col("reason").isNull()).select(*keep, *RIDE_COLUMNS)
+    return _parse_json(messages).dropna(subset=list(RIDE_COLUMNS)).select(*keep, *RIDE_COLUMNS)
 
 
 def avro_rides(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

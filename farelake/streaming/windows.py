@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelake.functions.money import exact_sum, to_cents
 from farelake.functions.times import FIRST_MILLI, LAST_MILLI, from_epoch_millis, window_start
+from farelake.operators.frames import cached
 from farelake.operators.lookup import look_up
 from farelake.sources.database import Database
 from farelake.sources.tables import read_table, stream_table
@@ -43,6 +44,16 @@ class _WatermarkedWindows(StreamJob):
 
     partition_by = ("day",)
 
+    def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
+        """Start with at most one state store per core. The state is small, and every batch commits all."""
+        spark, setting = stream.sparkSession, "spark.sql.shuffle.partitions"
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+        try:
+            return super().start(stream, live)
+        finally:
+            spark.conf.set(setting, usual)
+
     def rows(self, stream: DataFrame) -> DataFrame:
         pickup = F.col("pickup_ms")
         event_time = F.when(pickup.between(FIRST_MILLI, LAST_MILLI), F.timestamp_millis(pickup))
@@ -80,14 +91,12 @@ class MirroredTripWindows(TripWindows):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """The database goes first: a batch carries whole totals, so sending it twice does no harm."""
-        changed, staging = batch.persist().drop(*self.partition_by), f"{self.mirror}_staging"
-        try:
+        changed, staging = batch.drop(*self.partition_by), f"{self.mirror}_staging"
+        with cached(batch):
             self.database.create_table(self.mirror, changed, index="window_start")
             self.database.replace(changed, staging)
             self.database.upsert(self.mirror, staging, WINDOW_KEY, changed.columns)
             super().store(batch, batch_id)
-        finally:
-            batch.unpersist()
 
 
 class ClosedWindows(_WatermarkedWindows):

@@ -95,7 +95,9 @@ def assert_matches_sql(frame: DataFrame, tables_dir: str, query: str) -> None:
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
-def trip(feed: Feed = YELLOW, pickup: str | None = "2019-01-05 08:00:00", seconds: int = 600, **values) -> dict:
+def trip(
+    feed: Feed = YELLOW, pickup: str | None = "2019-01-05 08:00:00", seconds: float = 600, **values
+) -> dict:
     """A made-up raw trip; ``values`` override its columns."""
     start = datetime.fromisoformat(pickup) if pickup else None
     usual = {
