@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.feeds import FEEDS, FLAG_COLUMN, Feed
 from farelake.functions.parsing import NULL_WORDS, null_if_in, parse_columns
-from farelake.operators.frames import local_rows, union_all
+from farelake.operators.frames import union_all
 from farelake.session import side_by_side
 from farelake.sources.csv_files import CsvFiles, header_names
 from farelake.sources.lake import Lake, months_in
@@ -102,9 +102,10 @@ def ingest_with_metrics(
         )
     )
     rows = lake.read_united(feeds, years, months).groupBy(*FOLDER_KEY).agg(F.count("*").alias("row_count"))
+    files = union_all(lake.files(feed, years).withColumn("source_taxi", F.lit(feed.name)) for feed in feeds)
     metrics = (
         delivered.join(rows, FOLDER_KEY, "left")
-        .join(_stored_bytes(lake, feeds), FOLDER_KEY, "left")
+        .join(files.groupBy(*FOLDER_KEY).agg(F.sum("length").alias("parquet_bytes")), FOLDER_KEY, "left")
         .fillna(0, ["row_count", "parquet_bytes"])
         .select(*FOLDER_KEY, "file_count", "row_count", "source_columns", "parquet_bytes")
     )
@@ -113,16 +114,6 @@ def ingest_with_metrics(
     return spark.read.schema(metrics.schema).json(saved)
 
 
-def _stored_bytes(lake: Lake, feeds: Sequence[Feed]) -> DataFrame:
-    sizes = [
-        (feed.name, *month, sum(file.size for file in files))
-        for feed in feeds
-        for month, files in lake.files(feed).items()
-    ]
-    schema = "source_taxi string, source_year int, source_month int, parquet_bytes bigint"
-    return local_rows(lake.spark, sizes, schema)
-
-
 def lake_trips(spark: SparkSession, lake_root: str) -> DataFrame:
     """Every row in the lake, both feeds under common column names."""
     return Lake(spark, lake_root).read_united().select(*LAKE_COLUMNS)

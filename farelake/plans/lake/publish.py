@@ -53,7 +53,7 @@ def publish(
 
 
 def _publish_feed(lake: Lake, destination: Lake, feed: Feed) -> list[tuple]:
-    months = sorted(lake.files(feed))
+    months = lake.months(feed)
     sent = _totals(lake, feed, months)
     arrived: dict[Month, _Totals] = {}
     pending = months

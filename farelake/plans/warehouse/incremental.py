@@ -7,6 +7,7 @@ so each of them reads and rewrites only the months that the new rows fall in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.feeds import Feed
 from farelake.functions.times import month_start
@@ -33,8 +34,10 @@ class StagingTable:
         """
         if full_refresh or not self.stored.exists():
             self.stored.replace(self._staged(raw))
-        else:
-            self.stored.upsert(after_high_water(self._staged(raw), self.read(), "pickup_datetime"), TRIP_KEY)
+            return
+        last_month = max((month for (month,) in self.stored.partitions() if month), default=None)
+        latest = self.stored.read().where(F.col("pickup_month") == F.lit(last_month).cast("date"))
+        self.stored.upsert(after_high_water(self._staged(raw), latest, "pickup_datetime"), TRIP_KEY)
 
     def merge_newest(self, new_rows: DataFrame) -> None:
         """Add late trips, and let re-sent ones replace the staged. A key with a null matches nothing."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -17,16 +17,43 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every stream runs in a session of its own. These two let all of them share the generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
+# On one machine the data is small, and the time goes into fixed costs per task, file and column expression.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+        "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
+
+
+def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the library's preferred settings. Without ``master``, spark-submit decides.
 
-def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the library's preferred settings. Without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("farelake").config(map={**SETTINGS, **(settings or {})})
+    No result depends on these settings, so every job also runs in a session made elsewhere.
+    """
+    preferred = SETTINGS | (LOCAL_SETTINGS if master and is_local(master) else {})
+    builder = SparkSession.builder.appName("farelake").config(map={**preferred, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether the master runs all tasks in one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

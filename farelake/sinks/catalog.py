@@ -5,13 +5,17 @@ Names go into SQL as written, so they must come from trusted settings.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Literal, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from farelake.storage import Storage
+from farelake.storage import Storage, unique_name
+
+log = logging.getLogger(__name__)
 
 
 class Relation(NamedTuple):
@@ -48,9 +52,26 @@ def replace_table(
 ) -> None:
     """Drop the table if it exists and create it from ``rows``."""
     writer = laid_out(rows, partition_by, cluster_by).write.option("partitionOverwriteMode", "dynamic")
+    rows.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
+    if folder := _folder_beside_leftovers(rows.sparkSession, table):
+        writer = writer.option("path", folder)
     writer.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=list(partition_by))
 
 
+def _folder_beside_leftovers(spark: SparkSession, table: str) -> str | None:
+    """A fresh folder for a new table, if its usual one is taken by files that the catalog does not know.
+
+    A killed job leaves such files. They may be someone else's, so they are reported and left alone.
+    """
+    schema, _, name = table.lower().rpartition(".")
+    home = spark.catalog.getDatabase(schema or spark.catalog.currentDatabase()).locationUri
+    usual = f"{unquote(home)}/{name}"
+    if not any(Storage(spark).glob(f"{usual}/*")):
+        return None
+    log.warning("%s holds files of no table, so %s is stored beside it", usual, table)
+    return unique_name(usual)
+
+
 def create_table(
     like: DataFrame, table: str, partition_by: Sequence[str] = (), comments: Mapping[str, str] | None = None
 ) -> None:

@@ -24,9 +24,9 @@ def write_named_files(
     with scratch_folder(spark, "_staging", folder) as staging:
         writer.text(staging, compression="gzip" if gzip else "none", lineSep="\n")
         for part in storage.glob(f"{staging}/file_name=*/part-*"):
-            name = unquote(part.path.split("/")[-2].removeprefix("file_name="))
+            name = unquote(part.split("/")[-2].removeprefix("file_name="))
             if "/" in name:
                 raise ValueError(f"{name!r} is not a plain file name")
             target = f"{folder}/{name}{'.gz' if gzip else ''}"
             if not storage.exists(target):
-                storage.move(part.path, target)
+                storage.move(part, target)

@@ -19,11 +19,12 @@ from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.operators.merge import unseen_rows, upserted
 from farelake.sinks import catalog
-from farelake.storage import Entry, OwnFolder, Storage
+from farelake.storage import OwnFolder, Storage
 
 # How many versions a replaced folder stays readable for, so that running queries can finish.
 KEPT_VERSIONS = 100
@@ -127,13 +128,19 @@ class VersionedTable:
             rows = arrange(self._read(stored, schema))
             self._commit(schema, add=self._write(rows, arranged=True), drop=stored)
 
-    def files(self) -> dict[Partition, list[Entry]]:
-        """The data files of the current version by partition."""
-        found: dict[Partition, list[Entry]] = {}
-        for folder in self._folders():
-            files = self._storage.glob(f"{self.root}/{folder}/*.parquet")
-            found.setdefault(partition_of(folder), []).extend(files)
-        return found
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold rows, known without reading any."""
+        return set(map(partition_of, self._folders()))
+
+    def file_totals(self) -> DataFrame:
+        """Each partition's values, with the number of its ``files`` that hold rows, and their ``bytes``."""
+        version = self._current()
+        return (
+            self._scan(version.folders, StructType.fromJson(version.schema))
+            .where(F.col("_metadata.row_index") == 0)
+            .groupBy(*self.partition_by)
+            .agg(F.count("*").alias("files"), F.sum("_metadata.file_size").alias("bytes"))
+        )
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read, for a retention job to remove while no job writes.
@@ -179,11 +186,14 @@ class VersionedTable:
 
     def _leaf_folders(self, pattern: str) -> list[str]:
         levels = "".join(f"/{column}=*" for column in self.partition_by)
-        return [entry.path for entry in self._storage.glob(pattern + levels)]
+        return list(self._storage.glob(pattern + levels))
 
-    def _read(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.root)
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).select(*schema.names)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+
+    def _read(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        return self._scan(folders, schema).select(*schema.names)
 
     def _write(self, rows: DataFrame, arranged: bool = False) -> list[str]:
         """Write rows to a new folder, which no version lists yet, and return its partition folders."""

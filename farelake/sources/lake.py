@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.feeds import FEEDS, FILE_MONTH_COLUMNS, Feed, Month, schema_of
 from farelake.operators.frames import union_all
 from farelake.sinks import catalog
-from farelake.storage import Entry, Storage, scratch_folder, unique_name
+from farelake.storage import Storage, scratch_folder, unique_name
 
 # Text columns that a tagged lake stores in every row, for readers that cannot see file paths.
 TAG_TYPES = {"source_taxi": "string", "source_year": "string", "source_month": "string"}
@@ -22,6 +21,9 @@ def path_number_sql(levels_up: int) -> str:
     return f"int(substring_index(substring_index(_metadata.file_path, '/', {-levels_up - 1}), '/', 1))"
 
 
+_FILE_MONTH = (f"{path_number_sql(2)} AS source_year", f"{path_number_sql(1)} AS source_month")
+
+
 def months_in(rows: DataFrame) -> list[Month]:
     """The file months that occur in ``rows``, in calendar order."""
     return sorted(Month(*month) for month in rows.select(*FILE_MONTH_COLUMNS).distinct().collect())
@@ -65,30 +67,27 @@ class Lake:
         self._storage.make_folder(self.folder(feed))
         return self.folder(feed)
 
+    def months(self, feed: Feed) -> list[Month]:
+        """The months that the feed has a folder for, in calendar order."""
+        folders = self._storage.glob(f"{self.folder(feed)}/[0-9]*/[0-9]*")
+        return sorted(Month(*map(int, folder.split("/")[-2:])) for folder in folders)
+
     def years(self) -> list[int]:
         """The years that any feed has a folder for."""
-        folders = (entry for feed in FEEDS for entry in self._storage.glob(f"{self.folder(feed)}/[0-9]*"))
-        return sorted({int(folder.path.rpartition("/")[2]) for folder in folders})
+        return sorted({month.year for feed in FEEDS for month in self.months(feed)})
 
-    def files(self, feed: Feed) -> dict[Month, list[Entry]]:
-        """The feed's data files by month."""
-        found = defaultdict(list)
-        for file in self._storage.glob(f"{self.folder(feed)}/[0-9]*/[0-9]*/*.parquet"):
-            year, month, _ = file.path.rsplit("/", 3)[1:]
-            found[Month(int(year), int(month))].append(file)
-        return dict(found)
+    def files(self, feed: Feed, years: Sequence[int] = ()) -> DataFrame:
+        """``source_year``, ``source_month`` and ``length`` in bytes of each data file. None is opened."""
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        return reader.load(self._year_folders(feed, years), "binaryFile").selectExpr(*_FILE_MONTH, "length")
 
     def read(self, feed: Feed, years: Sequence[int] = (), months: Sequence[int] = ()) -> DataFrame:
         """The feed's trip columns with ``source_year`` and ``source_month`` from the file path.
 
         Only the chosen years' folders are listed, and only the chosen months' files are opened.
         """
-        wanted = "{" + ",".join(f"{year:04}" for year in sorted(set(years))) + "}" if years else "[0-9]*"
-        folders = [entry.path for entry in self._storage.glob(f"{self.folder(feed)}/{wanted}")]
         reader = self.spark.read.schema(schema_of(feed.types())).option("recursiveFileLookup", True)
-        trips = reader.parquet(*folders).selectExpr(
-            "*", f"{path_number_sql(2)} AS source_year", f"{path_number_sql(1)} AS source_month"
-        )
+        trips = reader.parquet(*self._year_folders(feed, years)).selectExpr("*", *_FILE_MONTH)
         return trips.where(F.col("source_month").isin(*months)) if months else trips
 
     def read_united(
@@ -121,12 +120,17 @@ class Lake:
         ]
         columns = [*feed.columns, *(tags if self.tagged else ())]
         stored = of_months(trips, months).select(*columns, file_period().alias("period"))
-        before = self.files(feed)
-        self._overwrite(stored, {(month.period,): self.folder(feed, month) for month in months})
-        after = self.files(feed) if before else {}
-        for month in months:
-            if month in before and before[month] == after.get(month):
-                stored.drop("period").limit(0).write.parquet(self.folder(feed, month), mode="overwrite")
+        folders = {(month.period,): self.folder(feed, month) for month in months}
+        old_files = {path: next(self._storage.glob(f"{path}/*.parquet"), None) for path in folders.values()}
+        self._overwrite(stored, folders)
+        for folder, old_file in old_files.items():
+            # Spark replaces only the partitions that get rows.
+            if old_file and self._storage.exists(old_file):
+                stored.drop("period").limit(0).write.parquet(folder, mode="overwrite")
+
+    def _year_folders(self, feed: Feed, years: Sequence[int]) -> list[str]:
+        wanted = "{" + ",".join(f"{year:04}" for year in sorted(set(years))) + "}" if years else "[0-9]*"
+        return list(self._storage.glob(f"{self.folder(feed)}/{wanted}"))
 
     def _overwrite(self, rows: DataFrame, folders: dict[tuple, str]) -> None:
         """Write through a passing table whose partitions lie in ``folders``; Spark would name them k=v."""

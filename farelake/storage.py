@@ -6,14 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-class Entry(NamedTuple):
-    path: str
-    size: int
+from farelake.session import is_local
 
 
 class Storage:
@@ -36,10 +32,10 @@ class Storage:
         system, location = self._open(path)
         return system.makeQualified(location).toString()
 
-    def glob(self, pattern: str) -> list[Entry]:
+    def glob(self, pattern: str) -> Iterator[str]:
+        """The matching paths, in order."""
         system, location = self._open(pattern)
-        found = system.globStatus(location) or []
-        return [Entry(status.getPath().toString(), status.getLen()) for status in found]
+        return (status.getPath().toString() for status in system.globStatus(location) or [])
 
     def read_text(self, path: str) -> str:
         system, location = self._open(path)
@@ -101,7 +97,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-"))
     return context.getCheckpointDir()

@@ -2,42 +2,37 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.operators.frames import local_rows
 from farelake.operators.lookup import broadcast_if_small
-from farelake.sinks.versioned import Partition, VersionedTable
+from farelake.sinks.versioned import VersionedTable
+from farelake.storage import materialize
 from farelake.streaming.archive import ARCHIVE_FOLDERS
 
-FILE_BYTES = 64 * 1024 * 1024
+FILE_BYTES = 128 * 1024 * 1024
 
 
 def compact_archive(spark: SparkSession, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Rewrite each month that has more files than its size calls for, and count its files before and after.
 
-    All months switch to their new files in one step, and the archive job may keep running meanwhile.
+    A month is spread over as many tasks as it gets files. All months switch to their new files
+    in one step, and the archive job may keep running meanwhile.
     """
     table = VersionedTable(spark, folder, ARCHIVE_FOLDERS)
-    before = table.files()
-    due = {}
-    for month, files in before.items():
-        needed = math.ceil(sum(file.size for file in files) / file_bytes)
-        if needed < len(files):
-            due[month] = needed
-    plan = _per_month(spark, {month: (needed,) for month, needed in due.items()}, "files int")
+    before = materialize(table.file_totals(), "archive_files")
+    wanted = F.ceil(F.col("bytes") / file_bytes)
+    plan = before.where(wanted < F.col("files")).select(*ARCHIVE_FOLDERS, wanted.alias("wanted"))
+    due = {(year and str(year), month and str(month)): files for year, month, files in plan.collect()}
 
     def into_files(rides: DataFrame) -> DataFrame:
-        planned = rides.join(broadcast_if_small(plan), _same_month()).select(*rides.columns, "files")
-        file_no = F.pmod(F.xxhash64("message_id"), F.col("files"))
-        return planned.repartition(2 * sum(due.values()), *ARCHIVE_FOLDERS, file_no).drop("files")
+        file_no = F.pmod(F.xxhash64("message_id"), F.col("wanted"))
+        planned = _join_months(rides, broadcast_if_small(plan))
+        return planned.repartition(2 * sum(due.values()), *ARCHIVE_FOLDERS, file_no).drop("wanted")
 
     table.rewrite(due, into_files)
-    after = table.files()
-    counts = {month: (len(files), len(after[month])) for month, files in before.items()}
-    return _per_month(spark, counts, "files_before bigint, files_after bigint")
+    after = table.file_totals().selectExpr(*ARCHIVE_FOLDERS, "files AS files_after")
+    return _join_months(before.selectExpr(*ARCHIVE_FOLDERS, "files AS files_before"), after)
 
 
 def compact_and_summarize(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,13 +49,11 @@ def compact_and_summarize(spark: SparkSession, folder: str) -> DataFrame:
             F.max("pickup_datetime").alias("last_pickup"),
         )
     )
-    return months.join(files, _same_month(), "left").drop("year", "month")
-
-
-def _per_month(spark: SparkSession, values: dict[Partition, tuple], schema: str) -> DataFrame:
-    rows = [(year and int(year), month and int(month), *rest) for (year, month), rest in values.items()]
-    return local_rows(spark, rows, f"year int, month int, {schema}")
+    return _join_months(months, files)
 
 
-def _same_month() -> Column:
-    return F.expr("archive_year <=> year AND archive_month <=> month")
+def _join_months(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """Add the other columns of ``months``. Rides dated outside the calendar form a null month."""
+    renamed = months.withColumnsRenamed({"archive_year": "year", "archive_month": "month"})
+    same_month = F.expr("archive_year <=> year AND archive_month <=> month")
+    return rows.join(renamed, same_month, "left").drop("year", "month")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import gzip
 import json
-import math
 import os
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,13 +26,13 @@ NOON_MS = 1_612_094_400_000
 def start_session(folder: Path) -> SparkSession:
     """A local session. Its time zone has daylight saving, which no result may depend on."""
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
     # Tests are too short for the optimising compiler to pay off.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m")
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1")
     spark = get_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     spark._jvm.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
@@ -54,45 +54,42 @@ def run_sql(tables_dir: str, query: str) -> pa.Table:
         return pa.table(connection.sql(query))
 
 
-def _tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns)))
-
-
-def _sort_key(row: Sequence) -> tuple:
-    """Exact values first, so that noise in the last digits of a sum cannot reorder rows."""
-    exact = [str(value) for value in row if not isinstance(value, float)]
-    return [value is None for value in row], exact, [value for value in row if isinstance(value, float)]
-
-
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in ascending order, nulls last."""
-    rows = _tuples((frame.select(*columns) if columns else frame).toArrow())
+    table = (frame.select(*columns) if columns else frame).toArrow()
+    rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-def _close(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
-    return left == right
+def _column_types(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, str(field.type).split("<")[0]) for field in table.schema]
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
-    for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} instead of {wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by exact values first, so that noise in the last digits of a sum cannot reorder rows."""
+    sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    sortable.sort(key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in sortable])
 
 
-def _column_types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).split("<")[0]) for field in table.schema]
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Both have the same columns, types and rows, in any row order. Doubles agree to nine digits."""
+    got, wanted = _column_types(actual), _column_types(expected)
+    assert got == wanted, f"columns differ: {set(got) ^ set(wanted) or got}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        left, right = actual[name], expected[name]
+        if pa.types.is_floating(left.type):
+            np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
+        elif not left.equals(right):
+            for at, (one, other) in enumerate(zip(left.to_pylist(), right.to_pylist())):
+                assert one == other, f"{name} is {one!r} instead of {other!r} in {actual[at : at + 1].to_pylist()}"
 
 
 def assert_matches_sql(frame: DataFrame, tables_dir: str, query: str) -> None:
     """The frame has the columns, types and rows that DuckDB computes for the query."""
-    actual, expected = frame.toArrow(), run_sql(tables_dir, query)
-    got, wanted = _column_types(actual), _column_types(expected)
-    assert got == wanted, f"columns differ: {set(got) ^ set(wanted) or got}"
-    assert_same_rows(_tuples(actual), _tuples(expected))
+    assert_same_table(frame.toArrow(), run_sql(tables_dir, query))
 
 
 def trip(
