@@ -31,6 +31,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size for ``rows``. It is true for stored rows, and errs upwards after joins."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block. What a lost executor held is computed again."""

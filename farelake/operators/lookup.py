@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.frames import estimated_bytes
+
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 
@@ -16,8 +18,7 @@ def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     A larger side, or one of unknown size, is left to a shuffle join, where adaptive execution
     splits hot keys. Every broadcast hint in the library passes through this check.
     """
-    size = int(str(side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(side) if size <= limit_bytes else side
+    return F.broadcast(side) if estimated_bytes(side) <= limit_bytes else side
 
 
 def skew_safe(aggregated: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.feeds import FEEDS, Feed
@@ -20,6 +20,7 @@ from farelake.sinks.versioned import VersionedTable
 from farelake.sources.csv_files import ALL_CSV_FILES, CsvFiles, split_fields
 from farelake.sources.landing import Delivery
 from farelake.sources.text import read_documents, read_numbered
+from farelake.storage import materialize
 
 _AFTER_ALL_LINES = 2**63 - 1
 
@@ -33,23 +34,27 @@ def convert_to_json_arrays(
     so neither writing nor reading needs a whole array in memory. Existing JSON files are kept.
     """
     files = CsvFiles.read(spark, source, pattern)
-    keys = files.headers.selectExpr("file_name", "split(header, ',', -1) AS names").selectExpr(
-        "file_name",
-        "array_distinct(names) AS keys",
-        "transform(array_distinct(names), name -> int(array_position(names, name)) - 1) AS positions",
+    openers = files.lines.groupBy("file_name").agg(F.min("line_no").alias("first_no"))
+    layouts = (
+        files.headers.withColumn("names", split_fields("header"))
+        .join(openers, "file_name")
+        .selectExpr(
+            "file_name",
+            "first_no",
+            "array_distinct(names) AS keys",
+            "transform(array_distinct(names), name -> int(array_position(names, name)) - 1) AS positions",
+        )
     )
     record = F.to_json(F.map_from_arrays("keys", F.transform("positions", lambda at: F.get("fields", at))))
+    comma = F.when(F.col("line_no") > F.col("first_no"), ",").otherwise("")
     objects = (
         compute_once(files.lines, fields=split_fields("line_text"))
-        .join(broadcast_if_small(keys), "file_name")
-        .select("file_name", "line_no", record.alias("text"))
+        .join(broadcast_if_small(materialize(layouts, "json_layouts")), "file_name")
+        .select("file_name", "line_no", F.concat(comma, record).alias("line_text"))
     )
     brackets = files.headers.selectExpr("file_name", f"stack(2, 1L, '[', {_AFTER_ALL_LINES}L, ']')")
     pieces = objects.union(brackets).withColumn("file_name", F.regexp_replace("file_name", "csv$", "json"))
-
-    previous = F.lag("line_no").over(Window.partitionBy("file_name").orderBy("line_no"))
-    comma = F.when((previous > 1) & (F.col("line_no") < _AFTER_ALL_LINES), ",").otherwise("")
-    write_named_files(pieces, destination, text=F.concat(comma, "text"))
+    write_named_files(pieces, destination)
 
 
 def read_json_arrays(spark: SparkSession, folder: str) -> DataFrame:

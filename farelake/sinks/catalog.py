@@ -106,7 +106,6 @@ def declare_external(
     table: str,
     location: str,
     schema: str,
-    *,
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
     partition_by: Sequence[str] = (),
@@ -148,7 +147,8 @@ def list_relations(spark: SparkSession, schemas: Iterable[str]) -> list[Relation
 
 
 def _lasting_names(spark: SparkSession, listing: str) -> list[str]:
-    return [name for _, name, temporary in spark.sql(listing).collect() if not temporary]
+    """A listing also shows the session's temporary views, which belong to no schema."""
+    return [name for schema, name, _ in spark.sql(listing).collect() if schema]
 
 
 def drop_relations(spark: SparkSession, schemas: Iterable[str]) -> list[Relation]:

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from farelake.storage import Storage, scratch_folder
 
 
-def write_named_files(
-    lines: DataFrame, folder: str, gzip: bool = False, text: Column | str = "line_text"
-) -> None:
-    """Write each ``file_name`` as one UTF-8 file of its rows' ``text`` in ``line_no`` order.
+def write_named_files(lines: DataFrame, folder: str, gzip: bool = False) -> None:
+    """Write each ``file_name`` as one UTF-8 file of its rows' ``line_text`` in ``line_no`` order.
 
     Lines stream through a spilling sort, so a file may be larger than memory. Finished files are moved
     into ``folder`` one by one. A file that is already there is kept, so a stopped run can be repeated.
@@ -20,7 +18,7 @@ def write_named_files(
     spark = lines.sparkSession
     storage = Storage(spark)
     ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    writer = ordered.select("file_name", text).write.mode("append").partitionBy("file_name")
+    writer = ordered.select("file_name", "line_text").write.mode("append").partitionBy("file_name")
     with scratch_folder(spark, "_staging", folder) as staging:
         writer.text(staging, compression="gzip" if gzip else "none", lineSep="\n")
         for part in storage.glob(f"{staging}/file_name=*/part-*"):

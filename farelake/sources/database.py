@@ -56,26 +56,19 @@ class Database:
             result.next()
             return result.getLong(1)
 
-    def _lists(self, name: str, find) -> bool:
-        """Whether the metadata rows that ``find`` returns name ``name``, in the case the database stores."""
+    def has_table(self, table: str) -> bool:
         with self._connect() as connection:
             metadata = connection.getMetaData()
-            if metadata.storesUpperCaseIdentifiers():
-                name = name.upper()
-            elif metadata.storesLowerCaseIdentifiers():
-                name = name.lower()
-            return find(connection, metadata, name).next()
-
-    def has_table(self, table: str) -> bool:
-        def find(connection, metadata, name: str):
-            schema, _, bare = name.rpartition(".")
-            return metadata.getTables(None, schema or connection.getSchema(), bare, None)
-
-        return self._lists(table, find)
+            schema, _, name = _as_stored(metadata, table).rpartition(".")
+            schema = schema or connection.getSchema()
+            return _lists(metadata.getTables(None, schema, name, None), TABLE_SCHEM=schema, TABLE_NAME=name)
 
     def create_schema(self, schema: str) -> None:
         """Create the schema unless it exists."""
-        if not self._lists(schema, lambda _, metadata, name: metadata.getSchemas(None, name)):
+        with self._connect() as connection:
+            metadata = connection.getMetaData()
+            exists = _lists(metadata.getSchemas(), TABLE_SCHEM=_as_stored(metadata, schema))
+        if not exists:
             self.execute(f"CREATE SCHEMA {schema}")
 
     def create_table(self, table: str, like: DataFrame, column_types: str = "", index: str = "") -> None:
@@ -160,3 +153,18 @@ class Database:
             **self.properties, url=self.url, dbtable=table, numPartitions=self.connections
         )
         return writer.option("createTableColumnTypes", column_types) if column_types else writer
+
+
+def _as_stored(metadata, name: str) -> str:
+    """An unquoted name in the case that the database keeps it in."""
+    if metadata.storesUpperCaseIdentifiers():
+        return name.upper()
+    return name.lower() if metadata.storesLowerCaseIdentifiers() else name
+
+
+def _lists(listing, **wanted: str | None) -> bool:
+    """Whether a JDBC metadata listing has a row with these exact values. Its own search uses wildcards."""
+    while listing.next():
+        if all(listing.getString(column) == value for column, value in wanted.items()):
+            return True
+    return False

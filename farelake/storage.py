@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.session import is_local
 
+# The size that jobs aim for when they choose a number of output files.
+FILE_BYTES = 128 * 1024 * 1024
+
 
 class Storage:
     """Lists and moves files with the session's Hadoop settings. Table data never passes through it."""

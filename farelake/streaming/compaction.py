@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from farelake.operators.lookup import broadcast_if_small
 from farelake.sinks.versioned import VersionedTable
-from farelake.storage import materialize
+from farelake.storage import FILE_BYTES, materialize
 from farelake.streaming.archive import ARCHIVE_FOLDERS
 
-FILE_BYTES = 128 * 1024 * 1024
-
 
 def compact_archive(spark: SparkSession, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Rewrite each month that has more files than its size calls for, and count its files before and after.

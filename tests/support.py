@@ -5,19 +5,28 @@ from __future__ import annotations
 import gzip
 import json
 import os
-from collections.abc import Iterable, Sequence
+import struct
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from farelake.feeds import YELLOW, Feed
 from farelake.operators.frames import local_rows
 from farelake.session import get_session
 from farelake.sources.tables import SCHEMAS, table_path
+from farelake.storage import Storage, unique_name
+from farelake.streaming.rides import AVRO_SCHEMAS
 
 NOON = datetime(2021, 1, 31, 12)
 NOON_MS = 1_612_094_400_000
@@ -61,6 +70,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def values_of(spark: SparkSession, expression: Column, inputs: Iterable, data_type: str = "string") -> list:
+    """What the expression gives for each input, which it finds in the column ``value``."""
+    frame = local_rows(spark, enumerate(inputs), f"at int, value {data_type}").repartition(1)
+    return [result for _, result in sorted(frame.select("at", expression).collect())]
+
+
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("<")[0]) for field in table.schema]
 
@@ -84,7 +99,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
         elif not left.equals(right):
             for at, (one, other) in enumerate(zip(left.to_pylist(), right.to_pylist())):
-                assert one == other, f"{name} is {one!r} instead of {other!r} in {actual[at : at + 1].to_pylist()}"
+                assert one == other, f"{name} should be {other!r} in {actual.slice(at, 1).to_pylist()}"
 
 
 def assert_matches_sql(frame: DataFrame, tables_dir: str, query: str) -> None:
@@ -120,11 +135,13 @@ def raw_trips(spark: SparkSession, feed: Feed, trips: Iterable[dict]) -> DataFra
     return local_rows(spark, [list(each.values()) for each in trips], SCHEMAS[feed.table])
 
 
-def write_table(spark: SparkSession, folder: Path, name: str, rows: Iterable[Sequence | dict]) -> None:
-    """Add rows to a raw table in ``folder``."""
-    values = [list(row.values()) if isinstance(row, dict) else row for row in rows]
-    frame = local_rows(spark, values, SCHEMAS[name])
-    frame.coalesce(1).write.parquet(table_path(str(folder), name), mode="append")
+def write_table(folder: Path, name: str, rows: Iterable[Sequence | dict]) -> None:
+    """Add rows to a raw table in ``folder``, as one more file."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = Path(table_path(str(folder), name))
+    table.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, schema), table / f"{unique_name('part')}.parquet")
 
 
 def csv_line(values: dict, columns: Sequence[str] = YELLOW.columns) -> str:
@@ -143,3 +160,64 @@ def ride(seconds: float = 0, **values) -> str:
     """A made-up JSON ride, picked up some seconds after ``NOON``."""
     usual = {"pickup_location_id": 1, "dropoff_location_id": 2, "trip_distance": 1.5, "total_amount": 10.0}
     return json.dumps(usual | {"pickup_datetime": NOON_MS + round(seconds * 1000)} | values)
+
+
+def _varint(number: int) -> bytes:
+    rest, encoded = (number << 1) ^ (number >> 63), bytearray()
+    while rest > 0x7F:
+        encoded.append(rest & 0x7F | 0x80)
+        rest >>= 7
+    return bytes([*encoded, rest])
+
+
+def _avro_value(kind: str | list, value: object) -> bytes:
+    if isinstance(kind, list):
+        return _varint(0) if value is None else _varint(1) + _avro_value(kind[1], value)
+    if kind == "string":
+        return _varint(len(value.encode())) + value.encode()
+    return _varint(value) if kind in ("int", "long") else struct.pack(f"<{kind[0]}", value)
+
+
+def avro_message(record: dict, schema_id: int = 1) -> bytes:
+    """A framed record, encoded one value at a time and without the library's codec."""
+    fields = AVRO_SCHEMAS[schema_id]["fields"]
+    body = b"".join(_avro_value(field["type"], record.get(field["name"].lower())) for field in fields)
+    return b"\0" + schema_id.to_bytes(4, "big") + body
+
+
+def avro_record(seconds: float = 0, **values) -> dict:
+    """The required fields of the made-up ride that ``ride`` describes."""
+    pickup = NOON_MS + round(seconds * 1000)
+    charges = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge")
+    route = {"vendorid": 1, "pulocationid": 1, "dolocationid": 2, "trip_distance": 1.5, "total_amount": 10.0}
+    times = {YELLOW.pickup: pickup, YELLOW.dropoff: pickup + 600_000}
+    return dict.fromkeys(charges, 0.5) | route | times | values
+
+
+def avro_ride(seconds: float = 0, schema_id: int = 1, **values) -> bytes:
+    return avro_message(avro_record(seconds, **values), schema_id)
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run the frame and return the physical plan that it ended with."""
+    execution = frame._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("*.parquet"))
+
+
+@contextmanager
+def stopping_at_commit(below: str = "") -> Iterator[None]:
+    """Expect the block's job to stop just before it records a finished step in a path holding ``below``."""
+    publish = Storage.publish_text
+
+    def stop(storage: Storage, path: str, text: str) -> None:
+        if below in path:
+            raise InterruptedError("stopped by the test")
+        publish(storage, path, text)
+
+    with patch.object(Storage, "publish_text", stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
