@@ -54,6 +54,8 @@ def publish(
 
 def _publish_feed(lake: Lake, destination: Lake, feed: Feed) -> list[tuple]:
     months = lake.months(feed)
+    if not months:
+        return []
     sent = _totals(lake, feed, months)
     arrived: dict[Month, _Totals] = {}
     pending = months

@@ -39,7 +39,8 @@ def _best_k_means(profiles: DataFrame, clusters: int) -> KMeansModel:
     """Run k-means to convergence from several starts; prefer using all clusters, then the least spread."""
 
     def fit(seed: int) -> tuple[int, float, KMeansModel]:
-        model = KMeans(k=clusters, seed=seed, initSteps=3, maxIter=300, tol=1e-9).fit(profiles)
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        model = KMeans(k=clusters, seed=seed, initSteps=3, maxIter=300, tol=1e-9, solver="row").fit(profiles)
         return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost, model
 
     return min(side_by_side(profiles.sparkSession, fit, KMEANS_SEEDS), key=lambda attempt: attempt[:2])[2]

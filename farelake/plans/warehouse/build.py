@@ -74,10 +74,11 @@ class Warehouse:
         self.spark.catalog.createTable(table, source=connector, **options)
 
     def source(self, name: str) -> DataFrame:
-        """A raw table of this environment."""
+        """A raw table of this environment, with the files that have landed in it by now."""
         table = f"{self.schema('raw')}.{name}"
         if not self.spark.catalog.tableExists(table):
             raise LookupError(f"{self.environment} has no source {name!r}: the table {table} is missing")
+        self.spark.catalog.refreshTable(table)
         return self.spark.table(table)
 
     def preview(self, name: str, rows: int = 10) -> DataFrame:

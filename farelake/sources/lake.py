@@ -69,7 +69,7 @@ class Lake:
 
     def months(self, feed: Feed) -> list[Month]:
         """The months that the feed has a folder for, in calendar order."""
-        folders = self._storage.glob(f"{self.folder(feed)}/[0-9]*/[0-9]*")
+        folders = self._list(feed, "[0-9]*/[0-9]*")
         return sorted(Month(*map(int, folder.split("/")[-2:])) for folder in folders)
 
     def years(self) -> list[int]:
@@ -110,6 +110,7 @@ class Lake:
         By default the months are those of the rows' ``source_year`` and ``source_month``.
         A month's old files stay until the job has succeeded.
         """
+        self.make_folder(feed)
         months = months_in(trips) if months is None else months
         if not months:
             return
@@ -130,7 +131,13 @@ class Lake:
 
     def _year_folders(self, feed: Feed, years: Sequence[int]) -> list[str]:
         wanted = "{" + ",".join(f"{year:04}" for year in sorted(set(years))) + "}" if years else "[0-9]*"
-        return list(self._storage.glob(f"{self.folder(feed)}/{wanted}"))
+        return self._list(feed, wanted)
+
+    def _list(self, feed: Feed, pattern: str) -> list[str]:
+        """A misspelt root must not pass for an empty lake, or reports would be overwritten with nothing."""
+        if not self._storage.exists(self.root):
+            raise FileNotFoundError(f"there is no lake at {self.root}")
+        return list(self._storage.glob(f"{self.folder(feed)}/{pattern}"))
 
     def _overwrite(self, rows: DataFrame, folders: dict[tuple, str]) -> None:
         """Write through a passing table whose partitions lie in ``folders``; Spark would name them k=v."""

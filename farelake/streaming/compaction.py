@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.operators.frames import local_rows
 from farelake.operators.lookup import broadcast_if_small
 from farelake.sinks.versioned import VersionedTable
 from farelake.storage import FILE_BYTES, materialize
 from farelake.streaming.archive import ARCHIVE_FOLDERS
 
+_PLAN_SCHEMA = "archive_year int, archive_month int, tasks int, first_task int"
+
 
 def compact_archive(spark: SparkSession, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Rewrite each month that has more files than its size calls for, and count its files before and after.
@@ -20,15 +25,16 @@ def compact_archive(spark: SparkSession, folder: str, file_bytes: int = FILE_BYT
     table = VersionedTable(spark, folder, ARCHIVE_FOLDERS)
     before = materialize(table.file_totals(), "archive_files")
     wanted = F.ceil(F.col("bytes") / file_bytes)
-    plan = before.where(wanted < F.col("files")).select(*ARCHIVE_FOLDERS, wanted.alias("wanted"))
-    due = {(year and str(year), month and str(month)): files for year, month, files in plan.collect()}
+    due = before.where(wanted < F.col("files")).select(*ARCHIVE_FOLDERS, wanted.alias("tasks")).collect()
+    *first_tasks, all_tasks = accumulate((month.tasks for month in due), initial=0)
+    plan = local_rows(spark, [(*month, first) for month, first in zip(due, first_tasks)], _PLAN_SCHEMA)
 
     def into_files(rides: DataFrame) -> DataFrame:
-        file_no = F.pmod(F.xxhash64("message_id"), F.col("wanted"))
+        task = F.col("first_task") + F.pmod(F.hash("message_id"), F.col("tasks"))
         planned = _join_months(rides, broadcast_if_small(plan))
-        return planned.repartition(2 * sum(due.values()), *ARCHIVE_FOLDERS, file_no).drop("wanted")
+        return planned.repartitionById(all_tasks, task).select(*rides.columns)
 
-    table.rewrite(due, into_files)
+    table.rewrite({(year and str(year), month and str(month)) for year, month, _ in due}, into_files)
     after = table.file_totals().selectExpr(*ARCHIVE_FOLDERS, "files AS files_after")
     return _join_months(before.selectExpr(*ARCHIVE_FOLDERS, "files AS files_before"), after)
 

@@ -21,6 +21,10 @@ WATERMARK_DELAY = "5 seconds"
 
 WINDOW_KEY = ("window_start", "pulocationid")
 
+# Spark's watermark starts in 1970, which would make every earlier ride late. Event time therefore runs
+# exactly 2000 years ahead; only a query's progress reports show that.
+_CLOCK_LEAD_MS = 730_485 * 86_400_000
+
 
 def _window_start(minutes: int = WINDOW_MINUTES) -> Column:
     return window_start(F.col("pickup_ms"), minutes).alias("window_start")
@@ -39,7 +43,6 @@ class _WatermarkedWindows(StreamJob):
     """Trips, mean distance and revenue per location and window, waiting five seconds for late messages.
 
     Open windows live in the checkpoint. A message whose window the watermark has passed is dropped.
-    Spark's watermark starts at the epoch, so a ride dated before 1970 is always too late.
     """
 
     partition_by = ("day",)
@@ -56,10 +59,10 @@ class _WatermarkedWindows(StreamJob):
 
     def rows(self, stream: DataFrame) -> DataFrame:
         pickup = F.col("pickup_ms")
-        event_time = F.when(pickup.between(FIRST_MILLI, LAST_MILLI), F.timestamp_millis(pickup))
+        event_time = F.timestamp_millis(pickup + _CLOCK_LEAD_MS)
         return _with_day(
             rides_of(stream)
-            .withColumn("event_time", event_time)
+            .withColumn("event_time", F.when(pickup.between(FIRST_MILLI, LAST_MILLI), event_time))
             .withWatermark("event_time", WATERMARK_DELAY)
             .groupBy(F.window("event_time", f"{WINDOW_MINUTES} minutes"), "pickup_location_id")
             .agg(
@@ -67,7 +70,7 @@ class _WatermarkedWindows(StreamJob):
                 F.avg("trip_distance").alias("avg_distance"),
                 F.sum("total_amount").alias("total_revenue"),
             )
-            .withColumn("window", from_epoch_millis(F.unix_millis("window.start")))
+            .withColumn("window", from_epoch_millis(F.unix_millis("window.start") - _CLOCK_LEAD_MS))
             .withColumnsRenamed({"window": "window_start", "pickup_location_id": "pulocationid"})
         )
 
