@@ -9,6 +9,7 @@ from farelake.plans.reports import products
 from farelake.plans.reports import revenue as revenue_reports
 from farelake.plans.retrieval import passages
 from farelake.plans.warehouse import operations, queries
+from farelake.sinks import upkeep
 from farelake.streaming import audits, compaction, launch, windows
 from farelake.streaming import publish as topics
 
@@ -43,8 +44,10 @@ JOBS = {
     "consume-rides": launch.consume_rides,
     "match-topics": launch.match_topics,
     "watch-lake": launch.watch_lake,
-    "read-table": launch.read_versioned_table,
     "compact-archive": compaction.compact_archive,
+    "table-read": upkeep.read_versioned_table,
+    "table-compact": upkeep.compact,
+    "table-unused-folders": upkeep.list_unused_folders,
 }
 
 # These take just a folder of raw tables.

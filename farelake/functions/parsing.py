@@ -20,6 +20,7 @@ PLAIN_INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 WHOLE_DECIMAL = r"^ *+[+-]?(?:[0-9]++\.0*+|\.0++) *+\z"
 PLAIN_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+# A line of nothing but digits, times and flags, as nearly all are.
 PLAIN_LINE = r"^[0-9,.: YN-]{0,300}+\z"
 
 
@@ -47,14 +48,16 @@ def parse_columns(
     types: Mapping[str, str], *, lenient: bool = False, plain: Column | None = None
 ) -> list[Column]:
     """``parse`` for each text column named in ``types``, keeping the names."""
-    return [
-        parse(F.col(name), data_type, lenient=lenient, plain=plain).alias(name)
-        for name, data_type in types.items()
-    ]
+    first, *others = (parse(F.col(name), kind, lenient=lenient, plain=plain) for name, kind in types.items())
+    # Whole-stage code generation would put all conversions into one method that is too long for the JVM
+    # to compile, which halves their speed. A projection that holds a lambda gets small methods instead.
+    values = [F.transform(F.array(first), lambda value: value)[0], *others]
+    return [value.alias(name) for name, value in zip(types, values)]
 
 
-def null_if_in(text: Column, words: Sequence[str]) -> Column:
-    return F.when(~text.isin(*words), text)
+def null_if_missing(text: Column) -> Column:
+    """The text, or null if it is one of the ``NULL_WORDS``."""
+    return F.when(~text.isin(*NULL_WORDS), text)
 
 
 def trim_to_null(text: Column) -> Column:

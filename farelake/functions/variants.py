@@ -1,37 +1,41 @@
-"""Strict JSON parsing: into variants where the shape is open, and into structs where it is declared."""
+"""Strict JSON parsing: into a declared type where the shape is known, and into variants where it is open.
+
+Spark's parsers stop after the first value and ignore what follows. Parsing ``[text, null, null]``
+instead shows whether anything stood between the value and the end of the text.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "farelake:end-of-document"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def whole_json(text: Column) -> Column:
-    """The text as a variant if it is exactly one complete JSON value, otherwise null.
+def _padded(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(",null,null]"))
 
-    Spark's parser stops after the first value and ignores what follows. Parsing ``[text, mark]``
-    instead shows whether anything stood between the value and the end of the text.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
-    def first_if_alone(parsed: Column) -> Column:
-        alone = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-        return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
+def parse_padded(text: Column, data_type: str) -> Column:
+    """The costly half of reading text as ``data_type``. Compute it once and pass it to ``unpadded``."""
+    return F.from_json(_padded(text), f"array<{data_type}>", _STANDARD_JSON)
 
-    return F.transform(F.array(wrapped), first_if_alone)[0]
 
+def unpadded(parsed: Column) -> Column:
+    """The value if the text was exactly one complete JSON value of the type, otherwise null.
 
-def whole_record(text: Column, schema: str) -> Column:
-    """The text as a struct if it is exactly one complete JSON object, otherwise null.
-
-    A field that is absent or of another type is null. The struct ends in an extra field, for the mark.
+    In a struct, a field that is absent or of another type is null.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    records = F.from_json(wrapped, f"array<struct<{schema}, `{_END_MARK}` boolean>>", _STANDARD_JSON)
-    return F.transform(F.array(records), lambda both: F.when(F.get(both, 1)[_END_MARK], F.get(both, 0)))[0]
+    return F.when((F.array_size(parsed) == 3) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
+
+
+def whole_json(text: Column) -> Column:
+    """The text as a variant if it is exactly one complete JSON value, otherwise null."""
+
+    def first_if_alone(values: Column) -> Column:
+        return F.when((F.array_size(values) == 3) & F.is_variant_null(F.get(values, 1)), F.get(values, 0))
+
+    return F.transform(F.array(elements(F.try_parse_json(_padded(text)))), first_if_alone)[0]
 
 
 def member(value: Column, key: str) -> Column:

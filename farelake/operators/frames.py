@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farelake.storage import FILE_BYTES
+
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as a job's receipts, as a DataFrame that needs no Python worker to be read."""
@@ -36,6 +38,20 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def task_count(stored: DataFrame) -> int:
+    """Enough tasks to keep every core busy, and to give none much more than a file's worth of ``stored``."""
+    return max(stored.sparkSession.sparkContext.defaultParallelism, estimated_bytes(stored) // FILE_BYTES)
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores ahead of costly work on each row. A large one is left alone.
+
+    A scan cannot split a Parquet row group, so a small table may otherwise be read by a single task.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if estimated_bytes(stored) < cores * FILE_BYTES else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block. What a lost executor held is computed again."""

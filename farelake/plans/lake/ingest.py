@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.feeds import FEEDS, FLAG_COLUMN, Feed
-from farelake.functions.parsing import NULL_WORDS, null_if_in, parse_columns
+from farelake.functions.parsing import null_if_missing, parse_columns
 from farelake.operators.frames import union_all
 from farelake.session import side_by_side
 from farelake.sources.csv_files import CsvFiles, header_names
@@ -49,7 +49,7 @@ def typed_trips(files: CsvFiles, feed: Feed) -> DataFrame:
     texts = files.records([common.get(column, column) for column in feed.columns])
     return (
         texts.withColumnsRenamed({shared: own for own, shared in common.items()})
-        .withColumn(FLAG_COLUMN, null_if_in(F.col(FLAG_COLUMN), NULL_WORDS))
+        .withColumn(FLAG_COLUMN, null_if_missing(F.col(FLAG_COLUMN)))
         .select(*parse_columns(feed.types(), lenient=True, plain=F.col("is_plain")), *source_period())
     )
 

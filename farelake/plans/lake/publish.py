@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farelake.feeds import FEEDS, FILE_MONTH_COLUMNS, Feed, Month
 from farelake.operators.frames import local_rows
 from farelake.session import side_by_side
-from farelake.sources.lake import Lake, of_months
+from farelake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
@@ -56,12 +56,10 @@ def _publish_feed(lake: Lake, destination: Lake, feed: Feed) -> list[tuple]:
     months = lake.months(feed)
     if not months:
         return []
-    sent = _totals(lake, feed, months)
-    arrived: dict[Month, _Totals] = {}
-    pending = months
+    sent, pending = _totals(lake, feed), months
     for attempt in range(1, ATTEMPTS + 1):
         destination.replace_months(feed, lake.read(feed), pending)
-        arrived |= _totals(destination, feed, pending)
+        arrived = _totals(destination, feed)
         pending = [month for month in pending if arrived[month].rows != sent[month].rows]
         if not pending:
             return [
@@ -72,9 +70,7 @@ def _publish_feed(lake: Lake, destination: Lake, feed: Feed) -> list[tuple]:
     raise PublishError(f"{feed.name} did not arrive whole for {', '.join(map(str, pending))}")
 
 
-def _totals(lake: Lake, feed: Feed, months: Sequence[Month]) -> dict[Month, _Totals]:
-    counted = of_months(lake.read(feed), months).groupBy(*FILE_MONTH_COLUMNS)
-    found = defaultdict(_Totals)
-    for year, month, rows, amount in counted.agg(F.count("*"), F.sum("total_amount")).collect():
-        found[Month(year, month)] = _Totals(rows, amount)
-    return {month: found[month] for month in months}
+def _totals(lake: Lake, feed: Feed) -> defaultdict[Month, _Totals]:
+    counted = lake.read(feed).groupBy(*FILE_MONTH_COLUMNS).agg(F.count("*"), F.sum("total_amount"))
+    found = {Month(year, month): _Totals(rows, amount) for year, month, rows, amount in counted.collect()}
+    return defaultdict(_Totals, found)

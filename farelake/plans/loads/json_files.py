@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.feeds import FEEDS, Feed
@@ -15,6 +15,7 @@ from farelake.operators.dedup import keep_greatest
 from farelake.operators.frames import compute_once, union_all
 from farelake.operators.lookup import broadcast_if_small
 from farelake.plans.loads.staging import ID_MONTH, ROW_ID, id_month, identity_columns, stage, stamped
+from farelake.session import side_by_side
 from farelake.sinks.named_files import write_named_files
 from farelake.sinks.versioned import VersionedTable
 from farelake.sources.csv_files import ALL_CSV_FILES, CsvFiles, split_fields
@@ -23,6 +24,7 @@ from farelake.sources.text import read_documents, read_numbered
 from farelake.storage import materialize
 
 _AFTER_ALL_LINES = 2**63 - 1
+_RECORD = "map<string,string>"
 
 
 def convert_to_json_arrays(
@@ -63,14 +65,14 @@ def read_json_arrays(spark: SparkSession, folder: str) -> DataFrame:
     return lines.selectExpr(
         "file_name AS json_file",
         "line_no - 1 AS position",
-        "from_json(trim(LEADING ',' FROM line_text), 'map<string,string>') AS record",
+        f"from_json(trim(LEADING ',' FROM line_text), '{_RECORD}') AS record",
     )
 
 
-def _picked(columns: Sequence[str]) -> Column:
-    """The first of ``columns`` that ``names`` holds, read from ``texts``."""
-    found = ", ".join(f"nullif(array_position(names, '{column}'), 0)" for column in columns)
-    return F.expr(f"get(texts, int(coalesce({found}, 0)) - 1)")
+def _picked(columns: Sequence[str]) -> str:
+    """SQL for the first text that the record has under one of ``columns``."""
+    texts = (f"get(texts, int(array_position(names, '{column}')) - 1)" for column in columns)
+    return f"coalesce({', '.join(texts)})"
 
 
 def _with_names_and_texts(rows: DataFrame) -> DataFrame:
@@ -80,14 +82,14 @@ def _with_names_and_texts(rows: DataFrame) -> DataFrame:
 
 def outline_records(records: DataFrame) -> DataFrame:
     """For spot checks of a conversion: each record's number of keys and nulls, and three of its values."""
-    return _with_names_and_texts(records).select(
+    return _with_names_and_texts(records).selectExpr(
         "json_file",
         "position",
-        F.size("names").alias("key_count"),
-        (F.size("texts") - F.size(F.array_compact("texts"))).alias("null_count"),
-        _picked(["vendorid"]).alias("vendorid"),
-        _picked([feed.pickup for feed in FEEDS]).alias("pickup_datetime"),
-        _picked(["total_amount"]).alias("total_amount"),
+        "size(names) AS key_count",
+        "size(texts) - size(array_compact(texts)) AS null_count",
+        f"{_picked(['vendorid'])} AS vendorid",
+        f"{_picked([feed.pickup for feed in FEEDS])} AS pickup_datetime",
+        f"{_picked(['total_amount'])} AS total_amount",
     )
 
 
@@ -96,16 +98,18 @@ def array_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A file that is not one complete array gives a single row, which carries it as ``unreadable_text``.
     """
-    parsed = compute_once(documents, items=variants.elements(variants.whole_json(F.col("json_text"))))
-    unreadable = F.when(F.col("items").isNull(), F.col("json_text")).alias("unreadable_text")
-    items = parsed.select("file_name", unreadable, "items").select(
-        "file_name", "unreadable_text", F.posexplode_outer("items").alias("position", "item")
+    text = F.col("json_text")
+    # The variant parser is slower, so it gets only the files that hold more than objects, or are broken.
+    any_array = F.transform(variants.elements(variants.whole_json(text)), lambda item: item.try_cast(_RECORD))
+    parsed = compute_once(documents, parsed=variants.parse_padded(text, f"array<{_RECORD}>"))
+    records = (
+        compute_once(parsed, records=F.coalesce(variants.unpadded(F.col("parsed")), any_array))
+        .select("file_name", F.when(F.col("records").isNull(), text).alias("unreadable_text"), "records")
+        .select("file_name", "unreadable_text", F.posexplode_outer("records").alias("position", "record"))
+        .where(F.col("record").isNotNull() | F.col("unreadable_text").isNotNull())
     )
-    records = compute_once(items, record=F.col("item").try_cast("map<string,string>")).where(
-        F.col("record").isNotNull() | F.col("unreadable_text").isNotNull()
-    )
-    texts = (_picked([column]).alias(column) for column in columns)
-    return _with_names_and_texts(records).select("file_name", "unreadable_text", "position", *texts)
+    texts = (f"{_picked([column])} AS {column}" for column in columns)
+    return _with_names_and_texts(records).selectExpr("file_name", "unreadable_text", "position", *texts)
 
 
 def upsert_json_files(
@@ -125,12 +129,17 @@ def upsert_json_files(
     types = feed.types(code="string", integer="int", distance="decimal(18,3)", money="decimal(18,2)")
     typed = parse_columns({name: "string" if name == "trip_type" else kind for name, kind in types.items()})
     identity = identity_columns(feed)
-    for batch in Delivery.of(source, feed, year, month).batches():
+
+    def prepare(batch: Delivery) -> DataFrame:
         documents = read_documents(spark, source, batch.pattern("json"))
-        staged = stage(array_records(documents, feed.columns), f"{target}/staging")
-        unreadable = staged.selectExpr("file_name", "unreadable_text AS json_text").dropna()
-        unreadable.write.parquet(f"{target}/quarantine/batch={batch.label}", mode="overwrite")
+        staged = stage(array_records(documents, feed.columns), f"{target}/staging/{batch.kind}")
+        unreadable = staged.where(F.col("unreadable_text").isNotNull())
+        evidence = unreadable.selectExpr("file_name", "unreadable_text AS json_text")
+        evidence.write.parquet(f"{target}/quarantine/batch={batch.label}", mode="overwrite")
         records = staged.where(F.col("unreadable_text").isNull())
         rows = stamped(records, row_hash(identity), [*typed, id_month(identity), "position"])
-        table.upsert(keep_greatest(rows, [ROW_ID], ["filename", "position"]).drop("position"), [ROW_ID])
+        return keep_greatest(rows, [ROW_ID], ["filename", "position"]).drop("position")
+
+    for winners in side_by_side(spark, prepare, Delivery.of(source, feed, year, month).batches()):
+        table.upsert(winners, [ROW_ID])
     return table.read().drop(ID_MONTH)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.feeds import FILE_MONTH_COLUMNS, Feed, Month
 from farelake.functions.hashing import surrogate_key_sql
-from farelake.functions.times import file_month, month_start
+from farelake.functions.times import month_start
 from farelake.operators.dedup import count_copies
 from farelake.operators.lookup import broadcast_if_small
 from farelake.plans.loads.staging import ROW_ID, identity_columns
@@ -42,7 +42,7 @@ def merge_scheduled(
         .where(F.col("first_period") < F.col("last_period"))
         .select(row_id, "first_period")
     )
-    file_name = F.concat(F.lit(f"{feed.table}_"), file_month().cast("string").substr(1, 7), F.lit(".csv"))
+    file_name = F.expr(f"concat('{feed.table}_', source_year, '-', lpad(source_month, 2, '0'), '.csv')")
     incoming = (
         due.select(row_id, file_name.alias("filename"), "*", month_start(feed.pickup).alias("pickup_month"))
         .join(broadcast_if_small(materialize(resent, "resent_trips")), ROW_ID, "left")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.dedup import count_copies, keep_greatest
-from farelake.operators.frames import compute_once, local_rows
+from farelake.operators.frames import compute_once, local_rows, spread
 from farelake.operators.lookup import broadcast_if_small
 from farelake.sources.tables import read_table
 from farelake.storage import materialize, work_folder
@@ -72,7 +72,7 @@ class PassageStore:
 
     def replace(self, documents: DataFrame) -> None:
         """Drop what the store holds and embed ``documents`` (``doc_id``, ``text``) instead."""
-        split_passages(documents).write.parquet(f"{self.folder}/passages", mode="overwrite")
+        split_passages(spread(documents)).write.parquet(f"{self.folder}/passages", mode="overwrite")
         embed(self._read("passages")).write.parquet(f"{self.folder}/postings", mode="overwrite")
 
     def retrieve(self, questions: DataFrame, top: int = 5) -> DataFrame:

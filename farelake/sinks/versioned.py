@@ -36,6 +36,7 @@ Partition = tuple[str | None, ...]
 class Version:
     number: int
     schema: dict
+    partition_by: list[str]
     folders: list[str]
     batch_id: int
 
@@ -62,6 +63,11 @@ class VersionedTable:
         self._replaced: deque[tuple[int, OwnFolder]] = deque()
         self._last_seen = 0
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> VersionedTable:
+        """An existing table, partitioned as it was written."""
+        return cls(spark, root, cls(spark, root)._current().partition_by)
+
     def exists(self) -> bool:
         return self._latest() is not None
 
@@ -220,15 +226,18 @@ class VersionedTable:
     def _commit(
         self, schema: StructType, add: Sequence[str], drop: Sequence[str] = (), batch_id: int | None = None
     ) -> None:
-        base = self._latest() or Version(number=0, schema={}, folders=[], batch_id=-1)
+        base = self._latest() or Version(number=0, schema={}, partition_by=[], folders=[], batch_id=-1)
         if not set(drop) <= set(base.folders):
             raise RuntimeError(f"another job changed {self.root} meanwhile; run this one again")
         kept = set(base.folders) - set(drop)
         if kept and _column_types(StructType.fromJson(base.schema)) != _column_types(schema):
             raise ValueError(f"the rows do not have the columns of {self.root}")
+        if kept and tuple(base.partition_by) != self.partition_by:
+            raise ValueError(f"{self.root} is partitioned by {base.partition_by}")
         version = Version(
             number=base.number + 1,
             schema=schema.toNullable().jsonValue(),
+            partition_by=list(self.partition_by),
             folders=sorted(kept.union(add)),
             batch_id=base.batch_id if batch_id is None else batch_id,
         )

@@ -120,18 +120,21 @@ def _source_value(rows: DataFrame, field: StructField) -> Column:
     return F.col(field.name) if field.name in map(str.lower, rows.columns) else F.lit(None)
 
 
-def misfits(rows: DataFrame, schema: Mapping) -> Column:
-    """The names of the fields that a row cannot fill, for a null or an overflow; null if it fits."""
-    names = []
+def requirements(rows: DataFrame, schema: Mapping) -> dict[str, Column]:
+    """For each field that a row might not fill, for a null or an overflow, the condition that it does."""
+    conditions = {}
     for field in struct_type(schema):
         value = _source_value(rows, field)
-        lost = value.try_cast(field.dataType).isNull()
-        names.append(F.when(lost & value.isNotNull() if field.nullable else lost, field.name))
-    return F.nullif(F.concat_ws(",", *names), F.lit(""))
+        if field.dataType == IntegerType():
+            fits = value.between(-(2**31), 2**31 - 1)
+            conditions[field.name] = value.isNull() | fits if field.nullable else value.isNotNull() & fits
+        elif not field.nullable:
+            conditions[field.name] = value.isNotNull()
+    return conditions
 
 
 def encode(rows: DataFrame, schema_id: int, schema: Mapping) -> DataFrame:
-    """A framed ``payload`` for each row. Fields take the columns of their name; no row may be a misfit."""
+    """A framed ``payload`` for each row that meets the ``requirements``, from the columns named like fields."""
     layout = fields_of(schema)
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

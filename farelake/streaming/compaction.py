@@ -2,49 +2,20 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.operators.frames import local_rows
-from farelake.operators.lookup import broadcast_if_small
-from farelake.sinks.versioned import VersionedTable
-from farelake.storage import FILE_BYTES, materialize
+from farelake.sinks.upkeep import compact, read_versioned_table
 from farelake.streaming.archive import ARCHIVE_FOLDERS
 
-_PLAN_SCHEMA = "archive_year int, archive_month int, tasks int, first_task int"
-
-
-def compact_archive(spark: SparkSession, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Rewrite each month that has more files than its size calls for, and count its files before and after.
-
-    A month is spread over as many tasks as it gets files. All months switch to their new files
-    in one step, and the archive job may keep running meanwhile.
-    """
-    table = VersionedTable(spark, folder, ARCHIVE_FOLDERS)
-    before = materialize(table.file_totals(), "archive_files")
-    wanted = F.ceil(F.col("bytes") / file_bytes)
-    due = before.where(wanted < F.col("files")).select(*ARCHIVE_FOLDERS, wanted.alias("tasks")).collect()
-    *first_tasks, all_tasks = accumulate((month.tasks for month in due), initial=0)
-    plan = local_rows(spark, [(*month, first) for month, first in zip(due, first_tasks)], _PLAN_SCHEMA)
-
-    def into_files(rides: DataFrame) -> DataFrame:
-        task = F.col("first_task") + F.pmod(F.hash("message_id"), F.col("tasks"))
-        planned = _join_months(rides, broadcast_if_small(plan))
-        return planned.repartitionById(all_tasks, task).select(*rides.columns)
-
-    table.rewrite({(year and str(year), month and str(month)) for year, month, _ in due}, into_files)
-    after = table.file_totals().selectExpr(*ARCHIVE_FOLDERS, "files AS files_after")
-    return _join_months(before.selectExpr(*ARCHIVE_FOLDERS, "files AS files_before"), after)
 
-
-def compact_and_summarize(spark: SparkSession, folder: str) -> DataFrame:
+def compact_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Compact a JSON ride archive, and give each month's rides, revenue and pickups with its file counts."""
-    files = compact_archive(spark, folder)
-    months = (
-        VersionedTable(spark, folder, ARCHIVE_FOLDERS)
-        .read()
+    files = compact(spark, folder).withColumnsRenamed({"archive_year": "year", "archive_month": "month"})
+    # Rides dated outside the calendar form a null month.
+    same_month = F.expr("archive_year <=> year AND archive_month <=> month")
+    return (
+        read_versioned_table(spark, folder)
         .groupBy(*ARCHIVE_FOLDERS)
         .agg(
             F.count("*").alias("rides"),
@@ -52,12 +23,6 @@ def compact_and_summarize(spark: SparkSession, folder: str) -> DataFrame:
             F.min("pickup_datetime").alias("first_pickup"),
             F.max("pickup_datetime").alias("last_pickup"),
         )
+        .join(files, same_month, "left")
+        .drop("year", "month")
     )
-    return _join_months(months, files)
-
-
-def _join_months(rows: DataFrame, months: DataFrame) -> DataFrame:
-    """Add the other columns of ``months``. Rides dated outside the calendar form a null month."""
-    renamed = months.withColumnsRenamed({"archive_year": "year", "archive_month": "month"})
-    same_month = F.expr("archive_year <=> year AND archive_month <=> month")
-    return rows.join(renamed, same_month, "left").drop("year", "month")

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.feeds import YELLOW
-from farelake.sinks.versioned import VersionedTable
 from farelake.sources.database import Database
 from farelake.sources.lake import Lake
 from farelake.sources.tables import read_table, read_zones
@@ -99,8 +98,3 @@ def match_topics(
 def watch_lake(spark: SparkSession, lake_root: str, folder: str, live: bool = False) -> DataFrame:
     """Keep revenue by zone, month and service current as new files land in the lake."""
     return _run(LakeRevenue(spark, folder), Lake(spark, lake_root).stream_united(), live)
-
-
-def read_versioned_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The current rows of a table that a stream job or a merge keeps."""
-    return VersionedTable(spark, folder).read()

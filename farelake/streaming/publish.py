@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,11 +25,12 @@ log = logging.getLogger(__name__)
 REPLAY_LINES = 100
 
 
-def _set_aside(trips: DataFrame, bad_columns: Column, quarantine: str) -> DataFrame:
-    """Add the trips that have ``bad_columns`` to the quarantine, and return the others."""
-    rejected = trips.withColumn("bad_columns", bad_columns).where(F.col("bad_columns").isNotNull())
-    rejected.write.parquet(quarantine, mode="append")
-    return trips.where(bad_columns.isNull())
+def _set_aside(trips: DataFrame, requirements: Mapping[str, Column], quarantine: str) -> DataFrame:
+    """Return the trips that meet the condition for each column, and add the others to the quarantine."""
+    meets_all = reduce(and_, requirements.values())
+    bad_columns = F.concat_ws(",", *(F.when(~met, name) for name, met in requirements.items()))
+    trips.where(~meets_all).withColumn("bad_columns", bad_columns).write.parquet(quarantine, mode="append")
+    return trips.where(meets_all)
 
 
 def publish_json(trips: DataFrame, topic: Topic, quarantine: str) -> dict[str, int]:
@@ -35,8 +39,7 @@ def publish_json(trips: DataFrame, topic: Topic, quarantine: str) -> dict[str, i
     Doubtful values are published unchanged. Their counts are logged and returned.
     """
     sources = ["pulocationid", "dolocationid", "trip_distance", "total_amount", YELLOW.pickup]
-    missing = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in sources))
-    complete = _set_aside(trips, F.nullif(missing, F.lit("")), quarantine)
+    complete = _set_aside(trips, {name: F.col(name).isNotNull() for name in sources}, quarantine)
     rides = complete.select(*sources[:-1], epoch_millis(YELLOW.pickup)).toDF(*JSON_FIELDS)
 
     warnings = Observation()
@@ -52,7 +55,8 @@ def publish_avro(trips: DataFrame, topic: Topic, quarantine: str, schema_id: int
     """Publish each trip as a framed Avro record; one that does not fit the schema is quarantined."""
     schema = AVRO_SCHEMAS[schema_id]
     rides = trips.withColumns({time: epoch_millis(time) for time in (YELLOW.pickup, YELLOW.dropoff)})
-    topic.publish(avro.encode(_set_aside(rides, avro.misfits(rides, schema), quarantine), schema_id, schema))
+    fitting = _set_aside(rides, avro.requirements(rides, schema), quarantine)
+    topic.publish(avro.encode(fitting, schema_id, schema))
 
 
 def publish_rides_json(spark: SparkSession, tables_dir: str) -> DataFrame:

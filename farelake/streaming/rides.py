@@ -72,9 +72,13 @@ RIDE_COLUMNS = {
 
 def _parse_json(messages: DataFrame) -> DataFrame:
     """Add the five ride values. At least one of them is null unless the message is valid."""
-    parsed = compute_once(messages, ride=variants.whole_record(F.col("payload"), schema_of(JSON_FIELDS)))
-    values = parsed.select(*messages.columns, *(f"ride.{key}" for key in JSON_FIELDS))
-    return values.withColumnRenamed("pickup_datetime", "pickup_ms")
+    parsed = variants.parse_padded(F.col("payload"), f"struct<{schema_of(JSON_FIELDS)}>")
+    return (
+        compute_once(messages, parsed=parsed)
+        .withColumn("ride", variants.unpadded(F.col("parsed")))
+        .selectExpr(*messages.columns, "ride.*")
+        .withColumnRenamed("pickup_datetime", "pickup_ms")
+    )
 
 
 def check_json_messages(messages: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from farelake.streaming.rides import rides_of
 
 WINDOW_MINUTES = 10
 WATERMARK_DELAY = "5 seconds"
+CORES_PER_STATE_STORE = 4
 
 WINDOW_KEY = ("window_start", "pulocationid")
 
@@ -48,10 +49,10 @@ class _WatermarkedWindows(StreamJob):
     partition_by = ("day",)
 
     def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
-        """Start with at most one state store per core. The state is small, and every batch commits all."""
+        """Start with few state stores. They get pre-aggregated rows, and every batch commits all of them."""
         spark, setting = stream.sparkSession, "spark.sql.shuffle.partitions"
         usual = spark.conf.get(setting)
-        spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+        spark.conf.set(setting, max(spark.sparkContext.defaultParallelism // CORES_PER_STATE_STORE, 2))
         try:
             return super().start(stream, live)
         finally:

@@ -120,3 +120,9 @@ def test_only_one_complete_json_value_is_whole(spark):
     broken = [None, "", " ", "[1", "[1] x", "[1],[2]", "[1]]", '{"a": 1}{"a": 2}', "{'a': 1}", "[NaN]"]
     found = values_of(spark, variants.whole_json(F.col("value")).isNotNull(), [*whole, *broken])
     assert found == [True] * len(whole) + [False] * len(broken)
+
+
+def test_only_one_complete_value_of_the_declared_type_is_taken(spark):
+    texts = [" [1, null] ", "[]", None, "", "null", "[1", "[1] x", "[1],[2]", "[1],null", "[1],null]", "{}"]
+    value = variants.unpadded(variants.parse_padded(F.col("value"), "array<int>"))
+    assert values_of(spark, value, texts) == [[1, None], []] + [None] * 9

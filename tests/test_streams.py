@@ -8,10 +8,11 @@ import pytest
 
 from farelake.feeds import GREEN, YELLOW
 from farelake.operators.frames import local_rows
+from farelake.sinks.upkeep import compact
 from farelake.sources.lake import Lake
 from farelake.sources.tables import read_zones, table_path
 from farelake.streaming import archive, windows
-from farelake.streaming.compaction import compact_and_summarize, compact_archive
+from farelake.streaming.compaction import compact_archive
 from farelake.streaming.lake_revenue import LakeRevenue
 from farelake.streaming.matching import TopicMatch, both_topics
 from farelake.streaming.topics import FolderTopic
@@ -195,7 +196,7 @@ def test_compaction_keeps_every_row_also_after_a_stop(spark, scattered, send, ru
         compact_archive(spark, scattered.table.root)
     assert rows_of(scattered.result()) == rides
     for files in (6, 1):
-        summary = compact_and_summarize(spark, scattered.table.root)
+        summary = compact_archive(spark, scattered.table.root)
         counts = rows_of(summary, "archive_month", "rides", "files_before", "files_after")
         assert counts == [(1, 600, files, 1), (2, 1, 1, 1), (None, 1, 1, 1)]
     assert rows_of(scattered.result()) == rides
@@ -204,5 +205,5 @@ def test_compaction_keeps_every_row_also_after_a_stop(spark, scattered, send, ru
 
 def test_a_large_month_is_compacted_into_several_files(spark, scattered):
     largest = max(month.bytes for month in scattered.table.file_totals().collect())
-    january, *_ = rows_of(compact_archive(spark, scattered.table.root, file_bytes=largest // 3 + 1))
+    january, *_ = rows_of(compact(spark, scattered.table.root, file_bytes=largest // 3 + 1))
     assert january == (2021, 1, 6, 3)

@@ -3,7 +3,7 @@
 import pytest
 
 from farelake.operators.frames import local_rows
-from farelake.sinks import versioned
+from farelake.sinks import upkeep, versioned
 from farelake.sinks.versioned import VersionedTable
 from tests.support import rows_of, stopping_at_commit
 
@@ -107,3 +107,18 @@ def test_the_catalog_shows_the_registered_version(spark, table, frame, schema):
     table.upsert(frame((1, "new", "a")), ["key"])
     table.register(f"{schema}.current")
     assert rows_of(spark.table(f"{schema}.current"), "key", "text", "part") == rows_of(table.read())
+
+
+def test_rows_under_other_partitions_are_refused(spark, table, frame):
+    with pytest.raises(ValueError, match="partitioned by"):
+        VersionedTable(spark, table.root, ["text"]).append(frame((4, "new", "a")))
+
+
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_any_table_can_be_compacted_knowing_only_its_folder(spark, tmp_path, frame, partition_by):
+    for _ in range(2):
+        VersionedTable(spark, str(tmp_path), partition_by).append(frame(*FIRST_ROWS).coalesce(1))
+    counts = rows_of(upkeep.compact(spark, str(tmp_path)), "files_before", "files_after")
+    assert counts == [(2, 1)] * (3 if partition_by else 1)
+    assert rows_of(upkeep.read_versioned_table(spark, str(tmp_path))) == sorted(FIRST_ROWS * 2)
+    assert upkeep.list_unused_folders(spark, str(tmp_path)).count() == 2 * len(counts)
