@@ -4,11 +4,11 @@ from farelake.plans.analytics import estimates, revenue, routes
 from farelake.plans.lake import backfill, expose, ingest, publish, zones
 from farelake.plans.loads import insert_only, json_files, monthly_tables, schedule, text_final
 from farelake.plans.predictions import demand, trip_models
-from farelake.plans.quality import amounts, duplicates, feeds, files, model_tests
+from farelake.plans.quality import amounts, duplicates, feeds, files, model_tests, monitors
 from farelake.plans.reports import products
 from farelake.plans.reports import revenue as revenue_reports
 from farelake.plans.retrieval import passages
-from farelake.plans.warehouse import operations, queries
+from farelake.plans.warehouse import history, operations, queries
 from farelake.sinks import upkeep
 from farelake.streaming import audits, compaction, launch, windows
 from farelake.streaming import publish as topics
@@ -59,6 +59,7 @@ QUERIES = (
     queries.dim_zones,
     queries.fct_trips,
     queries.fct_monthly_zone_revenue,
+    history.trip_history,
     products.product_avg_price,
     model_tests.staging_tests,
     model_tests.mart_tests,
@@ -76,6 +77,9 @@ QUERIES = (
     feeds.delivery_delays,
     amounts.unbalanced_totals,
     amounts.reversed_trips,
+    amounts.fare_outliers,
+    monitors.daily_volume_anomalies,
+    monitors.measure_drift,
     files.csv_header_drift,
     files.csv_cast_failures,
     files.correction_diff,
@@ -103,6 +107,7 @@ QUERIES = (
     topics.file_head_sorted,
     audits.avro_frame_census,
     audits.late_message_audit,
+    audits.message_delay_percentiles,
     windows.window_summary,
 )
 

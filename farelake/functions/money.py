@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EXACT_TYPE = "decimal(28,9)"
+_TOO_LARGE = 9e18
+
 
 def exact_sum(amount: str) -> Column:
-    """Add doubles as decimals, so that the order of addition cannot tip a half cent either way."""
-    return F.sum(F.col(amount).cast("decimal(28,9)"))
+    """Add doubles as decimals, so that the order of addition cannot tip a half cent either way.
+
+    An amount beyond the decimals' range does not fail the job. It makes its sum too large for ``to_cents``.
+    """
+    beyond_range = (F.signum(amount) * _TOO_LARGE).cast(_EXACT_TYPE)
+    return F.sum(F.coalesce(F.col(amount).try_cast(_EXACT_TYPE), beyond_range))
 
 
 def to_cents(amount: Column, digits: int = 18) -> Column:

@@ -52,6 +52,11 @@ def spread(stored: DataFrame) -> DataFrame:
     return stored.repartition(cores) if estimated_bytes(stored) < cores * FILE_BYTES else stored
 
 
+def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange rows for a partitioned write: one task for a small partition, and many for a large one."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block. What a lost executor held is computed again."""

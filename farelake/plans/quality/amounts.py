@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.money import exact_sum, to_cents
 from farelake.functions.times import month_start
+from farelake.operators.lookup import skew_safe
+from farelake.operators.ordered import exact_percentiles
 from farelake.plans.warehouse.staging import TRIP_KEY, read_renamed_trips, read_staged_trips
+from farelake.storage import materialize
+
+MIN_ROUTE_TRIPS = 20
+
+# A fare is far out if it lies this many interquartile ranges beyond a quartile.
+FENCE_RANGES = 3
 
 CHARGES = (
     "fare_amount",
@@ -64,3 +74,23 @@ def reversed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
         to_cents(exact_sum("amount")).alias("reversed_amount"),
         to_cents(exact_sum("matched_amount")).alias("matched_amount"),
     )
+
+
+def fare_outliers(spark: SparkSession, tables_dir: str, min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
+    """The staged trips whose fare is far out for their route and tariff: meter faults and overcharges.
+
+    Only routes with ``min_trips`` are judged. Their interquartile range counts as at least 1,
+    so that a few cents off a flat fare raise nothing.
+    """
+    route = ["pickup_location_id", "dropoff_location_id", "ratecode_id"]
+    fare = to_cents(F.col("fare_amount")).alias("fare")
+    priced = read_staged_trips(spark, tables_dir).select("service_type", *TRIP_KEY, "trip_distance", fare)
+    trips = materialize(priced.dropna(subset=[*route, "fare"]), "priced_trips")
+    shares = {"low": Fraction(1, 4), "median_fare": Fraction(1, 2), "high": Fraction(3, 4)}
+    quartiles = exact_percentiles(trips, route, "fare", shares, "route_trips")
+    margin = FENCE_RANGES * F.greatest(F.col("high") - F.col("low"), F.lit(1))
+    return (
+        trips.join(skew_safe(quartiles.where(F.col("route_trips") >= min_trips)), route)
+        .where(~F.col("fare").between(F.col("low") - margin, F.col("high") + margin))
+        .select(*trips.columns, "median_fare", "route_trips")
+    )

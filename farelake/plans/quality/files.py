@@ -20,6 +20,7 @@ from farelake.sources.csv_files import CsvFiles, header_names, split_fields
 from farelake.sources.landing import is_correction, source_period, source_taxi
 from farelake.sources.tables import read_table
 from farelake.sources.text import read_documents
+from farelake.storage import materialize
 
 VERDICTS = ("blank", "valid", "lenient_only", "invalid")
 
@@ -94,20 +95,21 @@ def cast_failures(files: CsvFiles) -> DataFrame:
 def diff_corrections(files: CsvFiles) -> DataFrame:
     """Whether each line of a correction file is ``new``, ``changed`` or ``unchanged`` against first files.
 
-    An insert-only merge would hide the changed ones. First files are reduced to one row per trip
+    An insert-only merge would hide the changed ones. First files are reduced to one row per corrected trip
     and one per text before the joins, so a trip with very many copies multiplies nothing.
     """
-    month = ["source_taxi", *FILE_MONTH_COLUMNS]
+    same_trip = ["source_taxi", *FILE_MONTH_COLUMNS, "trip"]
     trip = F.array_join(F.array(*_TRIP_TEXTS), ",", "").alias("trip")
     lines = files.records(_TRIP_TEXTS).select(*files.lines.columns, source_taxi(), *source_period(), trip)
-    trips = count_copies(lines.where(~is_correction()), [*month, "trip"], "earlier_lines")
-    first_lines = files.lines.where(~is_correction()).select(source_taxi(), *source_period(), "line_text")
-    texts = count_copies(first_lines, [*month, "line_text"], "equal_lines")
+    corrections = lines.where(is_correction())
+    all_texts = count_copies(lines.where(~is_correction()), [*same_trip, "line_text"], "equal_lines")
+    corrected = skew_safe(corrections.select(*same_trip).distinct())
+    texts = materialize(all_texts.join(corrected, same_trip, "left_semi"), "corrected_lines")
+    trips = texts.groupBy(*same_trip).agg(F.sum("equal_lines").alias("earlier_lines"))
     status = F.when(F.col("earlier_lines").isNull(), "new").when(F.col("equal_lines").isNull(), "changed")
     return (
-        lines.where(is_correction())
-        .join(skew_safe(trips), [*month, "trip"], "left")
-        .join(skew_safe(texts), [*month, "line_text"], "left")
+        corrections.join(skew_safe(trips), same_trip, "left")
+        .join(texts, [*same_trip, "line_text"], "left")
         .select(
             "file_name",
             "line_no",

@@ -1,8 +1,11 @@
 """The data tests and audits stated independently in DuckDB SQL, for tests to compare with."""
 
+from itertools import pairwise
+
 from farelake.feeds import FEEDS, GREEN, YELLOW
 from farelake.plans.quality.amounts import CHARGES
 from farelake.plans.quality.feeds import CODE_LISTS, MEASURES
+from farelake.plans.quality.monitors import BAND_EDGES
 from farelake.plans.warehouse.sql import MONTHLY_ZONE_REVENUE, STAGED_TRIPS, TRIP_FACTS
 from farelake.sources.sql import CSV_HEADERS, CSV_LINES, PICKUP_MONTH, RAW_TRIPS, field
 
@@ -276,3 +279,62 @@ REVERSED_TRIPS = f"""
     FROM totals refund LEFT JOIN totals charge ON charge.trip = refund.trip AND charge.total = -refund.total
     WHERE refund.total < 0 GROUP BY ALL
 """
+
+FARE_OUTLIERS = f"""
+    WITH trips AS (
+        SELECT service_type, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id,
+               vendor_id, ratecode_id, trip_distance, fare_amount::TEXT::DECIMAL(18, 2) AS fare
+        FROM ({STAGED_TRIPS}) WHERE fare_amount IS NOT NULL),
+    routes AS (
+        SELECT pickup_location_id, dropoff_location_id, ratecode_id, count(*) AS route_trips,
+               quantile_disc(fare, 0.25) AS low, quantile_disc(fare, 0.5) AS median_fare,
+               quantile_disc(fare, 0.75) AS high
+        FROM trips GROUP BY ALL HAVING count(*) >= 20)
+    SELECT trips.*, median_fare, route_trips FROM trips NATURAL JOIN routes
+    WHERE greatest(low - fare, fare - high) > 3 * greatest(high - low, 1)
+"""
+
+DAILY_VOLUME_ANOMALIES = f"""
+    WITH months AS (
+        SELECT DISTINCT service_type, make_date(source_year, source_month, 1) AS month FROM ({RAW_TRIPS})),
+    days AS (
+        SELECT service_type, pickup_date, count(pickup_datetime) AS trips
+        FROM (SELECT service_type, month + unnest(range(day(last_day(month))))::INT AS pickup_date
+              FROM months)
+        NATURAL LEFT JOIN (SELECT *, pickup_datetime::DATE AS pickup_date FROM ({STAGED_TRIPS}))
+        GROUP BY ALL),
+    compared AS (
+        SELECT today.*, median(earlier.trips) AS usual_trips
+        FROM days today LEFT JOIN days earlier ON earlier.service_type = today.service_type
+         AND today.pickup_date - earlier.pickup_date IN (7, 14, 21, 28, 35, 42, 49, 56)
+        GROUP BY ALL)
+    SELECT *, (trips - usual_trips) / sqrt(1 + usual_trips + (usual_trips / 10) ** 2) AS deviation,
+           (abs(deviation) > 4) IS TRUE AS unusual
+    FROM compared
+"""
+
+_BANDS = (
+    "value IS NULL",
+    "value < 0",
+    "value = 0",
+    *(f"value > {low} AND value <= {high}" for low, high in pairwise(BAND_EDGES)),
+    f"value > {BAND_EDGES[-1]}",
+)
+_SHARES = ", ".join(f"(count(*) FILTER ({band}) + 0.5) / (count(*) + {len(_BANDS) / 2})" for band in _BANDS)
+_MEASURE_VALUES = _union(
+    f"SELECT service_type, source_year, source_month, '{name}' AS column_name, {name} AS value FROM raw"
+    for name in MEASURES
+)
+
+MEASURE_DRIFT = f"""
+    WITH raw AS ({RAW_TRIPS}),
+    files AS (
+        SELECT * EXCLUDE (value), count(*) AS row_count, [{_SHARES}] AS now
+        FROM ({_MEASURE_VALUES}) GROUP BY ALL)
+    SELECT * EXCLUDE (now, was),
+           list_sum([(pair[1] - pair[2]) * ln(pair[1] / pair[2]) FOR pair IN list_zip(now, was)])
+               AS stability_index,
+           (stability_index > 0.25) IS TRUE AS drifted
+    FROM (SELECT *, lag(now) OVER in_order AS was FROM files
+          WINDOW in_order AS (PARTITION BY service_type, column_name ORDER BY source_year, source_month))
+"""

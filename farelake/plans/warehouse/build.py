@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from graphlib import TopologicalSorter
 
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from farelake.feeds import Month
 from farelake.functions.times import month_start
 from farelake.operators.expectations import evaluate
-from farelake.operators.frames import is_among, local_rows, union_all
+from farelake.operators.frames import gathered, is_among, local_rows, union_all
 from farelake.plans.warehouse.incremental import StagingTable
+from farelake.plans.warehouse.marts import MART_KEY
 from farelake.plans.warehouse.models import LAYERS, MODELS, STAGING_MODELS, Model, select_models
 from farelake.session import side_by_side
 from farelake.sinks import catalog
@@ -128,11 +129,20 @@ class Warehouse:
 
         changed = dict(side_by_side(self.spark, restage, STAGING_MODELS))
         for model in (model for model in MODELS.values() if model.partition_by):
-            rows, table = self._compute(model, changed), self.full_name(model.name)
-            catalog.insert(rows, table, model.partition_by, model.cluster_by, overwrite=True)
+            rows = self._laid_out(model, self._compute(model, changed))
+            catalog.insert(rows, self.full_name(model.name), overwrite=True)
             changed[model.name] = self.relation(model.name).where(is_among(*model.partition_by, months))
         return months
 
+    def revenue_overview(self, refreshed: Collection[date | None]) -> DataFrame:
+        """The mart's trips and revenue, with a mark on the months that ``refresh_months`` returned."""
+        return self.relation("fct_monthly_zone_revenue").select(
+            *MART_KEY,
+            F.col("total_monthly_trips").alias("trips"),
+            F.col("revenue_monthly_total_amount").alias("revenue"),
+            is_among("revenue_month", refreshed).alias("refreshed"),
+        )
+
     def test(self, selection: Sequence[str] = ()) -> DataFrame:
         """Run the declared tests against the built models. A failing test stops no other."""
         return union_all(
@@ -187,7 +197,7 @@ class Warehouse:
         elif model.staged_feed:
             self._stage(model, between_months(self.source(*model.sources), None, through), full_refresh)
         else:
-            catalog.replace_table(self._compute(model, {}), name, model.partition_by, model.cluster_by)
+            catalog.replace_table(self._laid_out(model, self._compute(model, {})), name, model.partition_by)
         log.info("built %s", name)
 
     def _stage(self, model: Model, raw: DataFrame, full_refresh: bool) -> None:
@@ -196,7 +206,7 @@ class Warehouse:
             catalog.replace_table(model.definition(raw), name)
         else:
             table = self._staging_table(model)
-            table.refresh(raw, full_refresh or not self.spark.catalog.tableExists(name))
+            table.refresh(raw, full_refresh or not self._is_built(model))
             table.stored.register(name)
 
     def _compute(self, model: Model, given: Mapping[str, DataFrame]) -> DataFrame:
@@ -205,7 +215,7 @@ class Warehouse:
         for name in model.upstream:
             if name in given:
                 inputs[name] = given[name]
-            elif not MODELS[name].is_view and self.spark.catalog.tableExists(self.full_name(name)):
+            elif not MODELS[name].is_view and self._is_built(MODELS[name]):
                 inputs[name] = self.relation(name)
             else:
                 inputs[name] = self._compute(MODELS[name], given)
@@ -213,6 +223,18 @@ class Warehouse:
             return self.spark.sql(model.definition, **inputs)
         return model.definition(*inputs.values())
 
+    def _laid_out(self, model: Model, rows: DataFrame) -> DataFrame:
+        """The rows in the tasks and the order in which they are written.
+
+        Trips that are read from monthly staging tables are in place already, which spares them a shuffle.
+        """
+        staged_by_month = self.environment == "prod" and all(map(self._is_built, STAGING_MODELS))
+        rows = rows if model.is_per_trip and staged_by_month else gathered(rows, model.partition_by)
+        return rows.sortWithinPartitions(*model.partition_by, *model.cluster_by) if model.cluster_by else rows
+
+    def _is_built(self, model: Model) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(model.name))
+
     def _staging_table(self, model: Model) -> StagingTable:
         folder = f"{self.location}/{self.schema(model.layer)}/{model.name}"
         return StagingTable(self.spark, folder, model.staged_feed)

@@ -30,6 +30,7 @@ class Model:
     cluster_by: tuple[str, ...] = ()
     tests: tuple[Expectation, ...] = ()
     staged_feed: Feed | None = None
+    is_per_trip: bool = False
 
     @property
     def is_view(self) -> bool:
@@ -108,6 +109,7 @@ _ALL = (
         partition_by=("pickup_month",),
         cluster_by=("service_type", "pickup_borough"),
         tests=(Unique("trip_id"), *_not_null("trip_id", "service_type"), *_TRIP_TESTS, _KNOWN_SERVICE),
+        is_per_trip=True,
     ),
     Model(
         "fct_monthly_zone_revenue",

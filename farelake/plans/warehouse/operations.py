@@ -33,10 +33,12 @@ def build(
     return warehouse.build_and_test(select, full_refresh)
 
 
-def refresh(spark: SparkSession, location: str, first: Month, last: Month | None = None) -> None:
+def refresh(spark: SparkSession, location: str, first: Month, last: Month | None = None) -> DataFrame:
     """Take newly arrived monthly files into the prod warehouse, rewriting only the months they touch."""
-    months = Warehouse(spark, location, "prod").refresh_months(first, last)
+    warehouse = Warehouse(spark, location, "prod")
+    months = warehouse.refresh_months(first, last)
     log.info("rewrote %d pickup months", len(months))
+    return warehouse.revenue_overview(months)
 
 
 def run_tests(

@@ -2,13 +2,14 @@
 
 from farelake.feeds import GREEN, YELLOW, Feed
 from farelake.plans.warehouse.marts import FACT_COLUMNS
+from farelake.plans.warehouse.staging import STAGED_COLUMNS, TRIP_KEY
 from farelake.sources.sql import PICKUP_MONTH
 from farelake.sources.tables import LOOKUPS
 
 
-def staged(feed: Feed, where: str = "true") -> str:
-    """The staged trips among the feed's raw rows that meet a condition."""
-    green = feed == GREEN
+def staged(feed: Feed, where: str = "true", per_file: bool = False) -> str:
+    """The staged trips among the feed's raw rows that meet a condition, in all files or in each."""
+    green, file = feed == GREEN, ", source_year, source_month" if per_file else ""
     return f"""
         SELECT vendorid AS vendor_id, ratecodeid AS ratecode_id,
                pulocationid AS pickup_location_id, dolocationid AS dropoff_location_id,
@@ -18,10 +19,11 @@ def staged(feed: Feed, where: str = "true") -> str:
                passenger_count, trip_distance, store_and_fwd_flag AS store_and_forward_flag,
                fare_amount, extra, mta_tax, tip_amount, tolls_amount,
                {"ehail_fee" if green else "NULL::DOUBLE"} AS ehail_fee,
-               improvement_surcharge, congestion_surcharge, total_amount
+               improvement_surcharge, congestion_surcharge, total_amount {file}
         FROM {feed.table} WHERE {where}
         QUALIFY 1 = row_number() OVER (
-            PARTITION BY vendorid, ratecodeid, {feed.pickup}, {feed.dropoff}, pulocationid, dolocationid
+            PARTITION BY vendorid, ratecodeid, {feed.pickup}, {feed.dropoff},
+                         pulocationid, dolocationid {file}
             ORDER BY {", ".join(column + " DESC NULLS LAST" for column in feed.columns)})
     """
 
@@ -83,3 +85,14 @@ WAREHOUSE_INVENTORY = " UNION ALL ".join(
         ("fct_monthly_zone_revenue", "marts", "table", MONTHLY_ZONE_REVENUE),
     ]
 )
+
+_STAGED_FILES = " UNION ALL ".join(f"({staged(feed, per_file=True)})" for feed in (GREEN, YELLOW))
+_IN_ORDER = f"WINDOW in_order AS (PARTITION BY service_type, {', '.join(TRIP_KEY)} ORDER BY valid_from)"
+_CHANGED = " OR ".join(f"{name} IS DISTINCT FROM lag({name}) OVER in_order" for name in STAGED_COLUMNS)
+
+TRIP_HISTORY = f"""
+    WITH delivered AS (SELECT *, make_date(source_year, source_month, 1) AS valid_from FROM ({_STAGED_FILES}))
+    SELECT {", ".join(STAGED_COLUMNS)}, (row_number() OVER in_order)::INT AS version_no,
+           valid_from, lead(valid_from) OVER in_order AS valid_to
+    FROM (FROM delivered {_IN_ORDER} QUALIFY {_CHANGED}) {_IN_ORDER}
+"""

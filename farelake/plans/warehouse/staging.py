@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,19 +64,21 @@ def staged_names(feed: Feed) -> list[str]:
     return [renamed.get(column, column) for column in feed.columns]
 
 
-def rename(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's trip columns under their staged names, with ``service_type``. Repeats stay."""
-    renamed = raw.select(*feed.columns).toDF(*staged_names(feed))
+def rename(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    """The feed's trip columns under their staged names, those in ``keep``, and ``service_type``."""
+    renamed = raw.select(*feed.columns, *keep).toDF(*staged_names(feed), *keep)
     return renamed.withColumn("service_type", F.lit(feed.service_type))
 
 
-def stage_trips(raw: DataFrame, feed: Feed) -> DataFrame:
-    """One row per trip key: the greatest version of the trip, comparing the feed's columns in order."""
-    survivors = keep_greatest(rename(raw, feed).drop("service_type"), TRIP_KEY)
+def stage_trips(raw: DataFrame, feed: Feed, within: Sequence[str] = ()) -> DataFrame:
+    """One row per trip key: the greatest version of the trip, comparing the feed's columns in order.
+
+    Rows that differ in the raw columns ``within`` are staged apart, and keep those columns.
+    """
+    survivors = keep_greatest(rename(raw, feed, within).drop("service_type"), [*TRIP_KEY, *within])
     filled = {**_DEFAULTS, "service_type": f"'{feed.service_type}'"}
-    return survivors.selectExpr(
-        *(name if name in survivors.columns else f"{filled[name]} AS {name}" for name in STAGED_COLUMNS)
-    )
+    staged = (name if name in survivors.columns else f"{filled[name]} AS {name}" for name in STAGED_COLUMNS)
+    return survivors.selectExpr(*staged, *within)
 
 
 def read_staged_trips(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,18 +40,9 @@ def create_schema(spark: SparkSession, schema: str, location: str | None = None)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{place}")
 
 
-def laid_out(rows: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
-    """Arrange rows for writing: few files per partition, large partitions split, each file sorted."""
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    return rows.sortWithinPartitions(*partition_by, *cluster_by) if cluster_by else rows
-
-
-def replace_table(
-    rows: DataFrame, table: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
-) -> None:
-    """Drop the table if it exists and create it from ``rows``."""
-    writer = laid_out(rows, partition_by, cluster_by).write.option("partitionOverwriteMode", "dynamic")
+def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+    """Drop the table if it exists and create it from ``rows``, written by the tasks that hold them."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
     rows.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
     if folder := _folder_beside_leftovers(rows.sparkSession, table):
         writer = writer.option("path", folder)
@@ -86,19 +77,12 @@ def create_table(
     )
 
 
-def insert(
-    rows: DataFrame,
-    table: str,
-    partition_by: Sequence[str] = (),
-    cluster_by: Sequence[str] = (),
-    overwrite: bool = False,
-) -> None:
+def insert(rows: DataFrame, table: str, overwrite: bool = False) -> None:
     """Append to a table, matching columns by name.
 
     In a table that this module created, ``overwrite`` replaces just the partitions that get rows.
     """
-    ordered = rows.select(*rows.sparkSession.table(table).columns)
-    laid_out(ordered, partition_by, cluster_by).write.insertInto(table, overwrite=overwrite)
+    rows.select(*rows.sparkSession.table(table).columns).write.insertInto(table, overwrite=overwrite)
 
 
 def declare_external(

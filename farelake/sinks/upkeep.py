@@ -40,7 +40,7 @@ def compact(spark: SparkSession, folder: str, file_bytes: int = FILE_BYTES) -> D
     plan = local_rows(spark, [(*each, first) for each, first in zip(due, first_tasks)], _PLAN_SCHEMA)
 
     def into_files(rows: DataFrame) -> DataFrame:
-        planned = rows.withColumn("_partition", partition).join(broadcast_if_small(plan), "_partition", "left")
+        planned = rows.join(broadcast_if_small(plan), partition == F.col("_partition"), "left")
         task = F.col("_first_task") + F.pmod(F.hash(*rows.columns), F.col("_tasks"))
         return planned.repartitionById(all_tasks, task).select(*rows.columns)
 

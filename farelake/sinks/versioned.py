@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelake.operators.frames import gathered
 from farelake.operators.merge import unseen_rows, upserted
 from farelake.sinks import catalog
 from farelake.storage import OwnFolder, Storage
@@ -205,7 +206,7 @@ class VersionedTable:
         """Write rows to a new folder, which no version lists yet, and return its partition folders."""
         folder = self._storage.new_folder(self.root, "write=w")
         self._own_folders[folder.name] = folder
-        rows = rows if arranged else catalog.laid_out(rows, self.partition_by)
+        rows = rows if arranged else gathered(rows, self.partition_by)
         rows.write.parquet(folder.path, mode="append", partitionBy=list(self.partition_by))
         return [path[len(self.root) + 1 :] for path in self._leaf_folders(folder.path)]
 

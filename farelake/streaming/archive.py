@@ -20,15 +20,23 @@ ARCHIVE_FOLDERS = ("archive_year", "archive_month")
 DEAD_LETTER_SCHEMA = f"{MESSAGE_ENVELOPE}, payload string, reason string"
 
 
-def _archive_folder(pickup_ms: str) -> list[Column]:
-    day = from_epoch_millis(F.col(pickup_ms)).cast("date")
-    return [F.year(day).alias("archive_year"), F.month(day).alias("archive_month")]
+class RideArchive(StreamJob):
+    """Parquet in folders by UTC year and month: of the pickup, or else of the time the ride is archived."""
 
+    partition_by = ARCHIVE_FOLDERS
 
-class JsonRideArchive(StreamJob):
-    """Every valid JSON message as Parquet, in folders by year and month of the pickup."""
+    def __init__(self, spark: SparkSession, folder: str, by_processing_time: bool = False):
+        super().__init__(spark, folder)
+        self.by_processing_time = by_processing_time
 
-    partition_by = ARCHIVE_FOLDERS
+    def _folder_of(self, pickup_ms: str) -> list[Column]:
+        millis = F.unix_millis(F.current_timestamp()) if self.by_processing_time else F.col(pickup_ms)
+        day = from_epoch_millis(millis).cast("date")
+        return [F.year(day).alias("archive_year"), F.month(day).alias("archive_month")]
+
+
+class JsonRideArchive(RideArchive):
+    """The five values of every valid JSON message."""
 
     def rows(self, stream: DataFrame) -> DataFrame:
         return json_rides(stream, ["message_id"])
@@ -42,15 +50,15 @@ class JsonRideArchive(StreamJob):
             "total_amount",
             from_epoch_millis(F.col("pickup_ms")).alias("pickup_datetime"),
             F.col("pickup_ms").alias("pickup_timestamp_ms"),
-            *_archive_folder("pickup_ms"),
+            *self._folder_of("pickup_ms"),
         )
 
 
 class TriagedRideArchive(JsonRideArchive):
     """The JSON archive, with every invalid message diverted to a quarantine with its reason."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, f"{folder}/rides")
+    def __init__(self, spark: SparkSession, folder: str, by_processing_time: bool = False):
+        super().__init__(spark, f"{folder}/rides", by_processing_time)
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
         self._dead_letter = StructType.fromDDL(DEAD_LETTER_SCHEMA)
 
@@ -73,14 +81,14 @@ class TriagedRideArchive(JsonRideArchive):
         return self.quarantine.read()
 
 
-class AvroRideArchive(StreamJob):
-    """The full record of every valid Avro message, of any schema version, by year and month of the pickup."""
-
-    partition_by = ARCHIVE_FOLDERS
+class AvroRideArchive(RideArchive):
+    """The full record of every valid Avro message, of any schema version."""
 
     def rows(self, stream: DataFrame) -> DataFrame:
-        records = avro.decode(stream, AVRO_SCHEMAS, keep=["message_id"])
-        return records.select("*", *_archive_folder("tpep_pickup_datetime"))
+        return avro.decode(stream, AVRO_SCHEMAS, keep=["message_id"])
+
+    def stored_form(self, batch: DataFrame) -> DataFrame:
+        return batch.select("*", *self._folder_of("tpep_pickup_datetime"))
 
 
 class DistinctRides(StreamJob):

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.operators.ordered import with_earlier_max
+from farelake.functions.times import epoch_millis, from_epoch_millis, seconds_between, window_start
+from farelake.operators.ordered import exact_percentiles, with_earlier_max
 from farelake.sources.tables import read_table, stream_table
 from farelake.storage import materialize, scratch_folder, work_folder
 from farelake.streaming import avro
@@ -73,6 +75,19 @@ def lateness(messages: DataFrame, delays: Sequence[int] = DELAY_SECONDS) -> Data
     )
 
 
+def delays_by_hour(messages: DataFrame) -> DataFrame:
+    """For each hour of arrival, exact percentiles of the whole seconds from pickup to arrival."""
+    delays = (
+        rides_of(messages, ["produced_at"])
+        .withColumn("pickup", from_epoch_millis(F.col("pickup_ms")))
+        .select(window_start(epoch_millis("produced_at"), 60), seconds_between("pickup", "produced_at"))
+        .toDF("arrival_hour", "seconds")
+        .dropna()
+    )
+    shares = {f"p{percent}_seconds": Fraction(percent, 100) for percent in (50, 95, 99)}
+    return exact_percentiles(delays, ["arrival_hour"], "seconds", shares, "messages")
+
+
 def ride_quality_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the recorded JSON topic, flag doubtful amounts and distances, and log how many there are."""
     job = RideWarnings(spark, work_folder(spark, "ride_warnings"))
@@ -89,3 +104,8 @@ def avro_frame_census(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_message_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many rides of the recorded JSON topic each of several watermark delays would lose."""
     return lateness(read_table(spark, tables_dir, "ride_json_messages"))
+
+
+def message_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after their pickup the rides of the recorded JSON topic arrive, hour by hour."""
+    return delays_by_hour(read_table(spark, tables_dir, "ride_json_messages"))

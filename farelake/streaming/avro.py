@@ -134,7 +134,7 @@ def requirements(rows: DataFrame, schema: Mapping) -> dict[str, Column]:
 
 
 def encode(rows: DataFrame, schema_id: int, schema: Mapping) -> DataFrame:
-    """A framed ``payload`` for each row that meets the ``requirements``, from the columns named like fields."""
+    """A framed ``payload`` for each row, which must meet the ``requirements``. Fields go by column name."""
     layout = fields_of(schema)
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -62,6 +62,8 @@ def consume_rides(
     folder: str,
     avro: bool = False,
     live: bool = False,
+    batch_limit: int | None = None,
+    by_processing_time: bool = False,
     tables_dir: str | None = None,
     database: Database | None = None,
     database_table: str = "trip_windows",
@@ -71,20 +73,26 @@ def consume_rides(
     The jobs are json-archive, avro-archive, triaged-archive, distinct-rides, warnings, trip-windows,
     closed-windows, updating-windows, sliding-demand, busy-spells and borough-revenue. The last reads
     the zones in ``tables_dir``. Given a ``database``, trip-windows also upserts into a table there.
+    ``by_processing_time`` files an archive's rides under the current month instead of their pickup's.
+    ``batch_limit`` works off a backlog in batches of that many Kafka messages, or files of a folder.
     """
     if job not in CONSUMERS:
         raise ValueError(f"unknown job {job!r}; expected one of {list(CONSUMERS)}")
     if database and job != "trip-windows":
         raise ValueError("only trip-windows writes to a database")
+    if by_processing_time and not issubclass(CONSUMERS[job], archive.RideArchive):
+        raise ValueError("only the archives can be filed by processing time")
     if job == "borough-revenue":
         if not tables_dir:
             raise ValueError("borough-revenue needs tables_dir, for the zones")
         consumer = windows.BoroughRevenue(spark, folder, read_zones(spark, tables_dir))
     elif database:
         consumer = windows.MirroredTripWindows(spark, folder, database, database_table)
+    elif by_processing_time:
+        consumer = CONSUMERS[job](spark, folder, by_processing_time=True)
     else:
         consumer = CONSUMERS[job](spark, folder)
-    return _run(consumer, open_topic(spark, topic, avro).stream(), live)
+    return _run(consumer, open_topic(spark, topic, avro).stream(batch_limit), live)
 
 
 def match_topics(

@@ -89,3 +89,12 @@ REPLAY_ORDER = f"""
     FROM (SELECT *, {converted(field("pickup_datetime"), "timestamp_ntz")} AS pickup_datetime
           FROM ({CSV_LINES}) QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_no) <= 100)
 """
+
+DELAYS_BY_HOUR = f"""
+    SELECT arrival_hour, len(seconds) AS messages, seconds[(messages + 1) // 2] AS p50_seconds,
+           seconds[(95 * messages + 99) // 100] AS p95_seconds,
+           seconds[(99 * messages + 99) // 100] AS p99_seconds
+    FROM (SELECT date_trunc('hour', produced_at) AS arrival_hour,
+                 list_sort(list(floor(epoch(produced_at - pickup_datetime))::BIGINT)) AS seconds
+          FROM ({JSON_RIDES}) GROUP BY 1)
+"""

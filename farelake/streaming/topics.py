@@ -33,13 +33,11 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(self.folder)
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The messages from the earliest on."""
+    def stream(self, batch_limit: int | None = None) -> DataFrame:
+        """The messages from the earliest on, at most ``batch_limit`` files in a batch."""
         Storage(self.spark).make_folder(self.folder)
-        reader = self.spark.readStream.schema(self._schema)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(self.folder)
+        limit = {"maxFilesPerTrigger": batch_limit} if batch_limit else {}
+        return self.spark.readStream.schema(self._schema).options(**limit).parquet(self.folder)
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that already have their id, shard and arrival time."""
@@ -93,8 +91,10 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return self.as_messages(self.spark.read.load(format="kafka", **self.source_options()))
 
-    def stream(self) -> DataFrame:
-        return self.as_messages(self.spark.readStream.load(format="kafka", **self.source_options()))
+    def stream(self, batch_limit: int | None = None) -> DataFrame:
+        """The messages from the earliest on, at most ``batch_limit`` of them in a batch."""
+        limit = {"maxOffsetsPerTrigger": batch_limit} if batch_limit else {}
+        return self.as_messages(self.spark.readStream.load(format="kafka", **self.source_options(), **limit))
 
     def publish(self, payloads: DataFrame) -> None:
         """Send one message for each ``payload``. Delivery is at least once."""

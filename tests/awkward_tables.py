@@ -48,7 +48,8 @@ LOOKUPS = {
     "trip_type_lookup": ((1, "Hailed"), (2, "Booked")),
 }
 
-ODD_TEXTS = ("", " ", " 12 ", "1.0", "1.5", "7.125", "-.5", "2.", "02", "1e3", "NaN", "NA", "N/A", "$9.50", "é")
+ODD_NUMBERS = (" 12 ", "1.0", "1.5", "7.125", "-.5", "2.", "02", "1e3")
+ODD_TEXTS = ("", " ", *ODD_NUMBERS, "NaN", "NA", "N/A", "$9.50", "é")
 ODD_TIMES = ("2019-02-30 08:00:00", "2019-1-5 08:00:00", "2019-01-05T08:00:00", "2019-01-05 24:00:00")
 
 BROKEN_RIDES = (
@@ -174,7 +175,10 @@ def _ride_values(random: Random) -> list[tuple[float, int, dict]]:
         (
             random.choice((0, 0, 8, 12, 20, 23, -100_000)) * 3600 + random.choice(offsets),
             random.choice((12, 12, 34, 7, 999)),
-            {"trip_distance": random.choice((1.5, 0, -2, 1000, 1000.5)), "total_amount": random.choice((10, -3.5))},
+            {
+                "trip_distance": random.choice((1.5, 0, -2, 1000, 1000.5)),
+                "total_amount": random.choice((10, -3.5)),
+            },
         )
         for _ in range(300)
     ]
@@ -194,8 +198,8 @@ def _avro_rides(random: Random) -> list[bytes | None]:
         values = {"pulocationid": location, "dolocationid": 4} | measures | random.choice(({}, optional))
         whole.append(avro_ride(seconds, random.choice((1, 2)), **values))
     first = whole[0]
-    broken = [None, b"", b"\0\0\0", b"\1" + first[1:], b"\0\xff\xff\xff\xff" + first[5:], first[:5], first[:-1]]
-    return [*whole, first + b"surplus", *broken]
+    bad_frames = [None, b"", b"\0\0\0", b"\1" + first[1:], b"\0\xff\xff\xff\xff" + first[5:]]
+    return [*whole, first + b"surplus", *bad_frames, first[:5], first[:-1]]
 
 
 def _messages(random: Random, payloads: list) -> list[tuple]:
@@ -205,9 +209,10 @@ def _messages(random: Random, payloads: list) -> list[tuple]:
 
 def _product_pages(random: Random) -> list[str]:
     def page() -> str:
-        brands = ({}, {"brand": None}, {"brand": ""}, {"brand": "Acme"}, {"brand": "acme "}, {"brand": "Éclat"})
+        brands = ({}, *({"brand": name} for name in (None, "", "Acme", "acme ", "Éclat")))
         prices = ({}, {"price": None}, {"price": "9.99"}, {"price": 10}, {"price": 0.01}, {"price": -2.675})
         return json.dumps({"products": [random.choice(brands) | random.choice(prices) for _ in range(20)]})
 
     unpriced = '{"products": [{"brand": "Free"}, 5, null]}'
-    return [page(), page(), page(), page()[:-1], unpriced, '{"products": {}}', '{"message": "made up"}', "[]", ""]
+    no_products = ['{"products": {}}', '{"message": "made up"}', "[]", ""]
+    return [page(), page(), page(), page()[:-1], unpriced, *no_products]

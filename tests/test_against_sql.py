@@ -4,10 +4,11 @@ import pytest
 
 from farelake.plans.analytics import estimates, revenue, routes
 from farelake.plans.analytics import sql as analytics_sql
-from farelake.plans.quality import amounts, duplicates, feeds, files, model_tests
+from farelake.plans.quality import amounts, duplicates, feeds, files, model_tests, monitors
 from farelake.plans.quality import sql as quality_sql
 from farelake.plans.reports import products
 from farelake.plans.reports import sql as report_sql
+from farelake.plans.warehouse import history
 from farelake.plans.warehouse import queries as warehouse
 from farelake.plans.warehouse import sql as warehouse_sql
 from farelake.streaming import audits, publish, windows
@@ -24,6 +25,7 @@ EXPECTED = {
     warehouse.fct_monthly_zone_revenue: warehouse_sql.MONTHLY_ZONE_REVENUE,
     warehouse.lookups_load: warehouse_sql.LOOKUP_ROWS,
     warehouse.warehouse_build: warehouse_sql.WAREHOUSE_INVENTORY,
+    history.trip_history: warehouse_sql.TRIP_HISTORY,
     products.product_avg_price: report_sql.AVERAGE_PRICE_BY_BRAND,
     model_tests.staging_tests: quality_sql.STAGING_TEST_RESULTS,
     model_tests.mart_tests: quality_sql.MART_TEST_RESULTS,
@@ -41,6 +43,9 @@ EXPECTED = {
     feeds.delivery_delays: quality_sql.DELIVERY_DELAYS,
     amounts.unbalanced_totals: quality_sql.UNBALANCED_TOTALS,
     amounts.reversed_trips: quality_sql.REVERSED_TRIPS,
+    amounts.fare_outliers: quality_sql.FARE_OUTLIERS,
+    monitors.daily_volume_anomalies: quality_sql.DAILY_VOLUME_ANOMALIES,
+    monitors.measure_drift: quality_sql.MEASURE_DRIFT,
     files.csv_header_drift: quality_sql.CSV_HEADER_DRIFT,
     files.csv_cast_failures: quality_sql.CSV_CAST_FAILURES,
     files.correction_diff: quality_sql.CORRECTION_DIFF,
@@ -59,6 +64,7 @@ EXPECTED = {
     audits.ride_quality_warnings: topic_sql.RIDE_WARNINGS,
     audits.avro_frame_census: topic_sql.FRAME_CENSUS,
     audits.late_message_audit: topic_sql.LATENESS_BY_DELAY,
+    audits.message_delay_percentiles: topic_sql.DELAYS_BY_HOUR,
     windows.window_summary: topic_sql.WINDOW_SUMMARY,
     windows.stream_closed_windows: topic_sql.CLOSED_WINDOWS,
 }

@@ -16,7 +16,7 @@ def test_replacing_drops_old_partitions_but_overwriting_keeps_them(spark, schema
     table = f"{schema}.numbers"
     catalog.replace_table(frame(("gone", 0)), table, ["part"])
     catalog.replace_table(frame(("a", 1), ("b", 2), (None, 3)), table, ["part"])
-    catalog.insert(frame(("b", 4), (None, 5)), table, ["part"], overwrite=True)
+    catalog.insert(frame(("b", 4), (None, 5)), table, overwrite=True)
     assert rows_of(spark.table(table), "part", "number") == [("a", 1), ("b", 4), (None, 5)]
 
 

@@ -33,7 +33,10 @@ def test_the_readme_examples_are_valid_command_lines():
 
 @pytest.mark.parametrize(
     ("line", "complaint"),
-    [("lake-ingest --source in", "--lake-root"), ("lake-ingest --source a --lake-root b --feeds blue", "blue")],
+    [
+        ("lake-ingest --source in", "--lake-root"),
+        ("lake-ingest --source in --lake-root out --feeds blue", "blue"),
+    ],
 )
 def test_a_wrong_line_is_refused_before_spark_starts(capsys, line, complaint):
     with pytest.raises(SystemExit):

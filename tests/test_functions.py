@@ -21,7 +21,9 @@ TIMES = [
     datetime(9999, 12, 31, 23, 59, 59),
 ]
 
-NOT_NUMBERS = dict.fromkeys([None, "", " ", ".", "-", "1e3", "NaN", "Infinity", "1d", "$9.50", "1 2", "1\n", "١"])
+NOT_NUMBERS = dict.fromkeys(
+    [None, "", " ", ".", "-", "1e3", "NaN", "Infinity", "1d", "$9.50", "1 2", "1\n", "١"]
+)
 
 CONVERSIONS = {
     "double": {"12": 12.0, " -0.35 ": -0.35, ".43": 0.43, "2.": 2.0, "+02": 2.0, "9" * 400: None},
@@ -54,9 +56,11 @@ def test_only_valid_times_in_the_plain_form_convert(spark):
 
 def test_row_hash_has_three_forms_and_takes_nulls_as_empty(spark):
     parts = [F.lit("é"), "value", F.lit("4")]
-    forms = F.struct(hashing.row_hash(parts), *(hashing.row_hash(parts, "|", form) for form in ("HEX", "bytes")))
+    with_pipes = (hashing.row_hash(parts, "|", form) for form in ("HEX", "bytes"))
+    forms = F.struct(hashing.row_hash(parts), *with_pipes)
     joined, piped = hashlib.md5("é4".encode()), hashlib.md5("é||4".encode())
-    assert values_of(spark, forms, [None]) == [(joined.hexdigest(), piped.hexdigest().upper(), piped.digest())]
+    expected = (joined.hexdigest(), piped.hexdigest().upper(), piped.digest())
+    assert values_of(spark, forms, [None]) == [expected]
 
 
 def test_plain_number_is_short_and_has_no_exponent(spark):
@@ -115,6 +119,12 @@ def test_exact_sum_does_not_lose_a_half_cent(spark):
     assert amounts.agg(money.to_cents(money.exact_sum("amount"))).first()[0] == Decimal("0.01")
 
 
+def test_an_absurd_amount_nulls_only_its_own_sum(spark):
+    amounts = local_rows(spark, [(1, 1e300), (1, 2.0), (2, None), (2, 2.0)], "key int, amount double")
+    sums = amounts.groupBy("key").agg(money.to_cents(money.exact_sum("amount")))
+    assert rows_of(sums) == [(1, None), (2, 2)]
+
+
 def test_only_one_complete_json_value_is_whole(spark):
     whole = [' {"a": 1} ', "[]", '["],", {"b": [1]}]', "17"]
     broken = [None, "", " ", "[1", "[1] x", "[1],[2]", "[1]]", '{"a": 1}{"a": 2}', "{'a': 1}", "[NaN]"]

@@ -39,12 +39,13 @@ def root(tmp_path):
 
 
 def test_ingest_keeps_every_line_and_nulls_what_does_not_convert(spark, tmp_path, root):
-    lines = [trip(vendorid="1.0", store_and_fwd_flag="NA"), trip(vendorid="1.5", fare_amount="$9"), "", "junk"]
-    write_csv(tmp_path / "in/yellow_tripdata_2020-03_1.csv.gz", lines)
+    trips = [trip(vendorid="1.0", store_and_fwd_flag="NA"), trip(vendorid="1.5", fare_amount="$9")]
+    write_csv(tmp_path / "in/yellow_tripdata_2020-03_1.csv.gz", [*trips, "", "junk"])
     write_csv(tmp_path / "in/green_tripdata_2019-01_1_fix.csv.gz", [trip(GREEN)], ["fare_amount", "vendorid"])
     ingest(spark, f"{tmp_path}/in", str(root))
 
-    assert rows_of(lake_trips(spark, str(root)), *FOLDER_KEY, "vendorid", "store_and_fwd_flag", "fare_amount") == [
+    stored = lake_trips(spark, str(root))
+    assert rows_of(stored, *FOLDER_KEY, "vendorid", "store_and_fwd_flag", "fare_amount") == [
         ("green", 2019, 1, 1, None, 7.0),
         ("yellow", 2020, 3, 1, None, 7.0),
         ("yellow", 2020, 3, None, "N", None),

@@ -38,7 +38,8 @@ def decoded(spark, payloads):
 def test_extreme_records_encode_as_the_specification_says(spark):
     records, columns = random_records(2), avro.struct_type(AVRO_SCHEMAS[2])
     rows = local_rows(spark, [record.values() for record in records], columns.toDDL()).coalesce(1)
-    assert rows_of(avro.encode(rows, 2, AVRO_SCHEMAS[2])) == sorted((avro_message(each, 2),) for each in records)
+    expected = sorted((avro_message(each, 2),) for each in records)
+    assert rows_of(avro.encode(rows, 2, AVRO_SCHEMAS[2])) == expected
 
 
 def test_the_java_avro_library_writes_the_same_bytes(spark):
@@ -54,7 +55,9 @@ def test_the_java_avro_library_writes_the_same_bytes(spark):
 def test_records_of_both_schemas_decode_from_one_batch(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 37})
     mixed = [(1 + at % 2, pair[at % 2]) for at, pair in enumerate(zip(random_records(1), random_records(2)))]
-    expected = [{"at": at, "schema_id": id_, "airport_fee": None} | each for at, (id_, each) in enumerate(mixed)]
+    expected = [
+        {"at": at, "schema_id": id_, "airport_fee": None} | each for at, (id_, each) in enumerate(mixed)
+    ]
     assert decoded(spark, [avro_message(record, schema_id) for schema_id, record in mixed]) == expected
 
 
@@ -125,7 +128,8 @@ def test_misfits_are_quarantined_and_doubtful_values_counted(spark, tmp_path):
 
     publish.publish_avro(trips, FolderTopic(spark, f"{tmp_path}/avro", "binary"), f"{tmp_path}/not_avro")
     assert rows_of(spark.read.parquet(f"{tmp_path}/not_json"), "bad_columns") == [("pulocationid",)] * 2
-    assert rows_of(spark.read.parquet(f"{tmp_path}/not_avro"), "bad_columns") == [("pulocationid",), ("vendorid",)]
+    not_avro = spark.read.parquet(f"{tmp_path}/not_avro")
+    assert rows_of(not_avro, "bad_columns") == [("pulocationid",), ("vendorid",)]
 
 
 def test_kafka_records_become_messages(spark):

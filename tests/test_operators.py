@@ -116,8 +116,10 @@ def test_each_kind_of_expectation_counts_its_own_failures(flawed):
 
 def test_the_rows_behind_failures_can_be_listed(flawed):
     declared = [NotNull("key"), NotNull("text"), AcceptedValues("text", ("Y", "N"))]
-    assert rows_of(expectations.null_rows(flawed, declared), "column_name") == [("key",)] * 2 + [("text",)] * 2
-    assert rows_of(expectations.unexpected_values(flawed, declared, "n")) == [("text", "", 1), ("text", "y", 2)]
+    with_nulls = expectations.null_rows(flawed, declared)
+    assert rows_of(with_nulls, "column_name") == [("key",)] * 2 + [("text",)] * 2
+    unexpected = expectations.unexpected_values(flawed, declared, "n")
+    assert rows_of(unexpected) == [("text", "", 1), ("text", "y", 2)]
 
 
 def test_a_required_expectation_stops_the_job(flawed):

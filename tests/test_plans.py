@@ -25,6 +25,8 @@ from tests.support import executed_plan, raw_trips, trip
 # HotSpot leaves longer methods to its interpreter.
 COMPILED_METHOD_BYTES = 8000
 
+DECIMAL_TYPES = GREEN.types(money="decimal(18,2)")
+
 
 @pytest.fixture(autouse=True)
 def whole_plans_and_no_automatic_broadcasts(configure):
@@ -48,11 +50,13 @@ def test_zones_are_attached_without_shuffling_trips(spark, awkward_tables, stage
 
 def test_a_side_beyond_the_size_limit_is_not_broadcast(spark, awkward_tables, staged):
     zones = broadcast_if_small(read_zones(spark, awkward_tables), limit_bytes=100)
-    assert "Broadcast" not in executed_plan(staged.join(zones, staged.pickup_location_id == zones.location_id))
+    located = staged.join(zones, staged.pickup_location_id == zones.location_id)
+    assert "Broadcast" not in executed_plan(located)
 
 
 def test_the_high_water_mark_reaches_the_scan(staged):
-    plan = executed_plan(after_high_water(staged, staged.where("year(pickup_datetime) = 2019"), "pickup_datetime"))
+    stored = staged.where("year(pickup_datetime) = 2019")
+    plan = executed_plan(after_high_water(staged, stored, "pickup_datetime"))
     assert re.search(r"PushedFilters: \[[^]]*GreaterThan\(tpep_pickup_datetime,2019", plan)
 
 
@@ -78,7 +82,8 @@ def test_a_yearly_report_reads_only_its_year_and_its_columns(spark, tmp_path):
 
 
 def test_file_heads_are_cut_before_the_shuffle(spark, awkward_tables):
-    assert re.search(r"WindowGroupLimit .* 100, Partial", executed_plan(file_head_sorted(spark, awkward_tables)))
+    plan = executed_plan(file_head_sorted(spark, awkward_tables))
+    assert re.search(r"WindowGroupLimit .* 100, Partial", plan)
 
 
 def test_a_message_is_parsed_once_however_many_fields_are_tested(spark, awkward_tables):
@@ -87,7 +92,8 @@ def test_a_message_is_parsed_once_however_many_fields_are_tested(spark, awkward_
 
 
 def test_only_a_small_table_is_spread(spark):
-    assert spread(spark.range(10, numPartitions=1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    small = spark.range(10, numPartitions=1)
+    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     large = spark.range(10**12)
     assert spread(large) is large
 
@@ -97,7 +103,7 @@ def test_only_a_small_table_is_spread(spark):
     [
         lambda files: typed_trips(files, GREEN),
         lambda files: convert_strictly(files.records(GREEN.columns, null_if_missing), GREEN.types(), True),
-        lambda files: convert_strictly(files.records(GREEN.columns, trim_to_null), GREEN.types(money="decimal")),
+        lambda files: convert_strictly(files.records(GREEN.columns, trim_to_null), DECIMAL_TYPES),
     ],
 )
 def test_conversions_stay_short_enough_for_the_jvm_to_compile(spark, awkward_tables, configure, convert):

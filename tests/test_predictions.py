@@ -13,7 +13,9 @@ from tests.support import data_folder, rows_of, run_sql, trip, write_table
 
 MODELS = (trip_models.fare_model, trip_models.trip_duration_model, trip_models.generous_tip_model)
 
-TRAINING = "FROM yellow_tripdata WHERE year(tpep_pickup_datetime) = 2019 AND trip_distance BETWEEN 1e-9 AND 100"
+TRAINING = (
+    "FROM yellow_tripdata WHERE year(tpep_pickup_datetime) = 2019 AND trip_distance BETWEEN 1e-9 AND 100"
+)
 SECONDS = "date_sub('second', tpep_pickup_datetime, tpep_dropoff_datetime)"
 
 
@@ -44,14 +46,15 @@ def test_generous_tips_are_ranked_above_the_others(spark, scale):
 
 @pytest.mark.parametrize("model", MODELS)
 @pytest.mark.parametrize("training_trips", [0, 1, 40])
-def test_any_trip_gets_a_prediction_that_the_scored_year_cannot_change(spark, tmp_path, model, training_trips):
+def test_any_trip_gets_a_prediction_that_its_own_year_cannot_change(spark, tmp_path, model, training_trips):
     def ride(pickup, miles, **values):
         usual = {"trip_distance": miles, "fare_amount": 3 + 2.5 * miles, "tip_amount": 3.0}
         return trip(YELLOW, pickup, 100 * miles + 60, **usual | values)
 
     unseen = [{}, {"ratecodeid": 77, "pulocationid": 999}, {"ratecodeid": None, "dolocationid": None}]
     write_table(tmp_path, "taxi_zones", ZONES)
-    write_table(tmp_path, YELLOW.table, [ride("2019-06-03 08:00:00", 1 + at / 4) for at in range(training_trips)])
+    training = [ride("2019-06-03 08:00:00", 1 + at / 4) for at in range(training_trips)]
+    write_table(tmp_path, YELLOW.table, training)
     write_table(tmp_path, YELLOW.table, [ride("2020-01-05 23:00:00", 2.0, **values) for values in unseen])
 
     def predictions():
@@ -66,11 +69,12 @@ def test_any_trip_gets_a_prediction_that_the_scored_year_cannot_change(spark, tm
 def test_zone_clusters_are_a_stable_and_tight_grouping(spark):
     tables = data_folder("sf0.1")
     pickups = f"SELECT pulocationid AS zone, hour(pickup_datetime) AS hour FROM ({RAW_TRIPS})"
-    counts = run_sql(tables, pickups).drop_null().to_pandas().value_counts().unstack(fill_value=0).sort_index()
-    counts = counts[counts.sum(axis=1) >= 20]
+    counts = run_sql(tables, pickups).drop_null().to_pandas().value_counts().unstack(fill_value=0)
+    counts = counts[counts.sum(axis=1) >= 20].sort_index()
     profiles = counts.div(counts.sum(axis=1), axis=0).to_numpy()
 
-    zones, totals, clusters, distances = map(np.array, zip(*rows_of(demand.zone_demand_clusters(spark, tables))))
+    grouped = rows_of(demand.zone_demand_clusters(spark, tables))
+    zones, totals, clusters, distances = map(np.array, zip(*grouped))
     assert list(zones) == list(counts.index) and list(totals) == list(counts.sum(axis=1))
     centres = np.array([profiles[clusters == cluster].mean(axis=0) for cluster in range(4)])
     to_centres = ((profiles[:, None] - centres) ** 2).sum(axis=2)
@@ -91,7 +95,8 @@ def test_as_many_clusters_are_used_as_profiles_differ(spark, tmp_path, hours):
 
 def test_the_forecast_beats_the_mean_of_history(spark):
     tables = data_folder("sf0.1")
-    means = f"""SELECT borough, count(*) / 700 AS mean FROM ({RAW_TRIPS}) JOIN taxi_zones ON pulocationid = locationid
+    means = f"""SELECT borough, count(*) / 700 AS mean
+                FROM ({RAW_TRIPS}) JOIN taxi_zones ON pulocationid = locationid
                 WHERE pickup_datetime::DATE BETWEEN '2019-01-01' AND '2020-11-30' GROUP BY ALL"""
     forecast = demand.demand_forecast(spark, tables).toArrow().to_pandas()
     days = forecast.merge(run_sql(tables, means).to_pandas(), how="left").fillna({"mean": 0})

@@ -12,9 +12,14 @@ from farelake.sources.lake import Lake
 from tests.support import raw_trips, rows_of, trip, write_csv
 
 JANUARY = datetime(2019, 1, 1)
-SHOWN = ("service_type", "revenue_zone", "revenue_month", "revenue_monthly_fare", "avg_monthly_passenger_count")
-
-REPORT_OF_2019 = [("green", 12, JANUARY, 7.0, 1.0), ("yellow", 12, JANUARY, 12.0, 2.0), ("yellow", *[None] * 4)]
+KEY = ("service_type", "revenue_zone", "revenue_month")
+SHOWN = (*KEY, "revenue_monthly_fare", "avg_monthly_passenger_count")
+
+REPORT_OF_2019 = [
+    ("green", 12, JANUARY, 7.0, 1.0),
+    ("yellow", 12, JANUARY, 12.0, 2.0),
+    ("yellow", None, None, None, None),
+]
 REPORT_OF_2020 = [("yellow", 12, JANUARY, 7.0, 1.0)]
 
 

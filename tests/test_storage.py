@@ -24,7 +24,8 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
 
 
 def test_only_single_process_masters_are_local():
-    assert list(filter(is_local, ["local", "local[8]", "local-cluster[2,1,1024]", "yarn"])) == ["local", "local[8]"]
+    masters = ["local", "local[8]", "local-cluster[2,1,1024]", "yarn"]
+    assert list(filter(is_local, masters)) == ["local", "local[8]"]
 
 
 def test_a_scratch_folder_takes_nothing_else_with_it(spark, tmp_path):

@@ -1,6 +1,6 @@
 """Stream jobs, fed made-up rides in waves and restarted for each wave."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from itertools import count
 
@@ -8,15 +8,26 @@ import pytest
 
 from farelake.feeds import GREEN, YELLOW
 from farelake.operators.frames import local_rows
-from farelake.sinks.upkeep import compact
+from farelake.sinks.upkeep import compact, read_versioned_table
 from farelake.sources.lake import Lake
 from farelake.sources.tables import read_zones, table_path
 from farelake.streaming import archive, windows
 from farelake.streaming.compaction import compact_archive
 from farelake.streaming.lake_revenue import LakeRevenue
+from farelake.streaming.launch import consume_rides
 from farelake.streaming.matching import TopicMatch, both_topics
 from farelake.streaming.topics import FolderTopic
-from tests.support import NOON, NOON_MS, avro_ride, raw_trips, ride, rows_of, stopping_at_commit, trip, write_table
+from tests.support import (
+    NOON,
+    NOON_MS,
+    avro_ride,
+    raw_trips,
+    ride,
+    rows_of,
+    stopping_at_commit,
+    trip,
+    write_table,
+)
 
 DAY = 86_400
 
@@ -84,7 +95,8 @@ def test_every_message_lands_in_exactly_one_output(send, run, tmp_path):
     with stopping_at_commit("job/rides"):
         run(archive.TriagedRideArchive, send(ride(DAY), None))
     job = run(archive.TriagedRideArchive, send(ride(pickup_datetime=2**62)))
-    assert rows_of(job.dead_letters(), "message_id", "payload", "reason") == [(2, "{", "not_object"), (4, None, "empty")]
+    rejected = rows_of(job.dead_letters(), "message_id", "payload", "reason")
+    assert rejected == [(2, "{", "not_object"), (4, None, "empty")]
     assert rows_of(job.result(), "message_id", "pickup_datetime") == [(1, at(0.001)), (3, at(DAY)), (5, None)]
     assert job.table.partitions() == {("2021", "1"), ("2021", "2"), (None, None)}
 
@@ -128,7 +140,8 @@ def test_windows_are_mirrored_into_a_database(send, run, database):
 def test_each_ride_lies_in_three_sliding_windows(send, run):
     run(windows.SlidingDemand, send(ride(600)))
     job = run(windows.SlidingDemand, send(ride(599.999)))
-    expected = [(at(start), at(start + 1800), trips) for start, trips in ((-1200, 1), (-600, 2), (0, 2), (600, 1))]
+    trips_from = {-1200: 1, -600: 2, 0: 2, 600: 1}
+    expected = [(at(start), at(start + 1800), trips) for start, trips in trips_from.items()]
     assert rows_of(job.result(), "window_start", "window_end", "num_trips") == expected
 
 
@@ -161,7 +174,8 @@ def test_a_live_consumer_goes_on_when_the_other_stops(spark, send, run, tmp_path
 
 def test_partners_match_however_far_apart_they_arrive(send, run):
     run(TopicMatch, both_topics(send(ride(0), ride(1)), send(avro_ride(2), avro_ride(3))))
-    job = run(TopicMatch, both_topics(send(ride(0), ride(2), arrival=0.0005), send(avro_ride(0), arrival=DAY)))
+    later = send(ride(0), ride(2), arrival=0.0005), send(avro_ride(0), arrival=DAY)
+    job = run(TopicMatch, both_topics(*later))
     assert rows_of(job.result(), "pickup_ms", "json_messages", "avro_messages", "status", "lag_ms") == [
         (NOON_MS, 2, 1, "both", DAY * 1000),
         (NOON_MS + 1000, 1, 0, "json_only", None),
@@ -207,3 +221,16 @@ def test_a_large_month_is_compacted_into_several_files(spark, scattered):
     largest = max(month.bytes for month in scattered.table.file_totals().collect())
     january, *_ = rows_of(compact(spark, scattered.table.root, file_bytes=largest // 3 + 1))
     assert january == (2021, 1, 6, 3)
+
+
+@pytest.mark.parametrize(("job", "message"), [("json-archive", ride), ("avro-archive", avro_ride)])
+def test_a_backlog_is_archived_in_batches_under_the_month_of_processing(spark, send, tmp_path, job, message):
+    for second in range(2):
+        send(message(second))
+    (topic,) = map(str, tmp_path.iterdir())
+    folder, avro, began = f"{tmp_path}/job", job.startswith("avro"), datetime.now(UTC)
+    assert consume_rides(spark, job, topic, folder, avro, batch_limit=1, by_processing_time=True).count() == 2
+
+    stored = read_versioned_table(spark, folder)
+    months = {(time.year, time.month) for time in (began, datetime.now(UTC))}
+    assert len(stored.inputFiles()) == 2 and set(rows_of(stored, *archive.ARCHIVE_FOLDERS)) <= months
