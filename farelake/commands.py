@@ -35,6 +35,7 @@ JOBS = {
     "report-to-warehouse": revenue_reports.deliver_yearly_report,
     "report-in-database": revenue_reports.report_in_database,
     "report-from-csv": revenue_reports.report_from_csv,
+    "warehouse-bind": operations.bind,
     "warehouse-build": operations.build,
     "warehouse-refresh": operations.refresh,
     "warehouse-test": operations.run_tests,
@@ -50,7 +51,7 @@ JOBS = {
     "table-unused-folders": upkeep.list_unused_folders,
 }
 
-# These take just a folder of raw tables.
+# These take just the raw tables.
 QUERIES = (
     queries.stg_green_trips,
     queries.stg_yellow_trips,

@@ -16,11 +16,17 @@ def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     """Ask for a broadcast only if the side's stored size is within the limit.
 
     A larger side, or one of unknown size, is left to a shuffle join, where adaptive execution
-    splits hot keys. Every broadcast hint in the library passes through this check.
+    splits hot keys.
     """
     return F.broadcast(side) if estimated_bytes(side) <= limit_bytes else side
 
 
+def broadcast_hint(sides: Mapping[str, DataFrame], limit_bytes: int = BROADCAST_LIMIT_BYTES) -> str:
+    """``broadcast_if_small`` for SQL text: a hint that names those of the aliased sides that are small."""
+    small = [alias for alias, side in sides.items() if estimated_bytes(side) <= limit_bytes]
+    return f"/*+ BROADCAST({', '.join(small)}) */" if small else ""
+
+
 def skew_safe(aggregated: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its own grouping keys with rows that may have a hot key.
 

@@ -25,19 +25,19 @@ def _has_route() -> Column:
     return F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull()
 
 
-def approx_fare_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_fare_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of fares, per service and pickup month."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("fare_amount", list(shares.values()), QUANTILE_ACCURACY)
     return (
-        read_raw_trips(spark, tables_dir)
+        read_raw_trips(spark, tables)
         .where(F.col("fare_amount").isNotNull())
         .groupBy("service_type", month_start("pickup_datetime").alias("revenue_month"))
         .agg(F.count("*").alias("fares"), *(quantiles[at].alias(name) for at, name in enumerate(shares)))
     )
 
 
-def approx_distinct_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_distinct_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct trips and routes per monthly file, year and feed, from merged monthly sketches."""
     # xxhash64 skips nulls, so it also has to be told where they are.
     trip = F.xxhash64(*_TRIP, *(F.col(name).isNull() for name in _TRIP))
@@ -45,7 +45,7 @@ def approx_distinct_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     levels = ["service_type", *FILE_MONTH_COLUMNS]
     sketched = {"est_trips": trip, "est_routes": route}
     return (
-        read_raw_trips(spark, tables_dir)
+        read_raw_trips(spark, tables)
         .groupBy(*levels)
         .agg(
             F.count("*").alias("row_count"),
@@ -59,12 +59,12 @@ def approx_distinct_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_busy_routes(spark: SparkSession, tables_dir: str, min_share: float = 0.0015) -> DataFrame:
+def approx_busy_routes(spark: SparkSession, tables: str, min_share: float = 0.0015) -> DataFrame:
     """The routes that carry at least ``min_share`` of all trips.
 
     Routes are few enough for every task to count all of them, which is as cheap as a sketch and exact.
     """
-    trips = read_raw_trips(spark, tables_dir).where(_has_route())
+    trips = read_raw_trips(spark, tables).where(_has_route())
     routes = materialize(count_copies(trips, _ROUTE, "est_trips"), "route_counts")
     counted = routes.withColumn("all_trips", routes.agg(F.sum("est_trips")).scalar())
     return counted.where(F.col("est_trips") >= F.col("all_trips") * min_share)

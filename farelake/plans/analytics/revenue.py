@@ -16,30 +16,30 @@ from farelake.plans.warehouse.staging import read_staged_trips
 from farelake.sources.tables import LOOKUPS, read_table, read_zones
 
 
-def _labelled(rows: DataFrame, tables_dir: str, lookup: str, name: str | None = None) -> DataFrame:
+def _labelled(rows: DataFrame, tables: str, lookup: str, name: str | None = None) -> DataFrame:
     code, label = LOOKUPS[lookup]
-    labels = read_table(rows.sparkSession, tables_dir, lookup)
+    labels = read_table(rows.sparkSession, tables, lookup)
     return look_up(rows, code, labels, code, {label: name or label}, UNKNOWN)
 
 
-def _monthly_zone_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _monthly_zone_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Trips, and revenue to the cent, by pickup zone name, service and month of the dated trips."""
     by_location = (
-        read_staged_trips(spark, tables_dir)
+        read_staged_trips(spark, tables)
         .where(F.col("pickup_datetime").isNotNull())
         .groupBy("pickup_location_id", "service_type", month_start("pickup_datetime").alias("revenue_month"))
         .agg(F.count("*").alias("trips"), exact_sum("total_amount").alias("revenue"))
     )
     revenue = to_cents(F.coalesce(F.sum("revenue"), F.lit(0)))
     return (
-        with_zone(by_location, read_zones(spark, tables_dir), "pickup")
+        with_zone(by_location, read_zones(spark, tables), "pickup")
         .fillna(UNKNOWN_ZONE, ["pickup_zone"])
         .groupBy("pickup_zone", "service_type", "revenue_month")
         .agg(F.sum("trips").alias("trips"), revenue.alias("revenue"))
     )
 
 
-def zone_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_revenue_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Each zone's monthly revenue against the month before and the year before, and for the year to date."""
     revenue, year = F.col("revenue"), F.year("revenue_month")
     series = ["pickup_zone", "service_type"]
@@ -47,7 +47,7 @@ def zone_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     this_year = Window.partitionBy(*series, year).orderBy("revenue_month")
     month_before = F.max(revenue).over(calendar.rangeBetween(-1, -1))
     year_before = F.max(revenue).over(calendar.rangeBetween(-12, -12))
-    return _monthly_zone_totals(spark, tables_dir).select(
+    return _monthly_zone_totals(spark, tables).select(
         *series,
         "revenue_month",
         "revenue",
@@ -59,10 +59,10 @@ def zone_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def top_zones_by_month(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
+def top_zones_by_month(spark: SparkSession, tables: str, top: int = 5) -> DataFrame:
     """The highest-earning pickup zones of each service and month, with their share of its revenue."""
     month = Window.partitionBy("service_type", "revenue_month")
-    ranked = _monthly_zone_totals(spark, tables_dir).select(
+    ranked = _monthly_zone_totals(spark, tables).select(
         "service_type",
         "revenue_month",
         F.row_number().over(month.orderBy(F.desc("revenue"), "pickup_zone")).alias("zone_rank"),
@@ -74,10 +74,10 @@ def top_zones_by_month(spark: SparkSession, tables_dir: str, top: int = 5) -> Da
     return ranked.where(F.col("zone_rank") <= top)
 
 
-def revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_rollup(spark: SparkSession, tables: str) -> DataFrame:
     """Revenue subtotals by service, pickup borough and zone, and a grand total."""
     by_location = (
-        read_staged_trips(spark, tables_dir)
+        read_staged_trips(spark, tables)
         .groupBy("service_type", "pickup_location_id")
         .agg(
             F.count("*").alias("trips"),
@@ -90,7 +90,7 @@ def revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     levels = ["service_type", "pickup_borough", "pickup_zone"]
     level_name = F.lit(["zone", "borough", "service", "all"])[F.bit_count(F.grouping_id())]
     return (
-        with_zone(by_location, read_zones(spark, tables_dir), "pickup")
+        with_zone(by_location, read_zones(spark, tables), "pickup")
         .rollup(*levels)
         .agg(
             level_name.alias("rollup_level"),
@@ -101,11 +101,11 @@ def revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def borough_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def borough_flows(spark: SparkSession, tables: str) -> DataFrame:
     """The origin-destination table between boroughs: trips, revenue, mean minutes and share of the origin."""
     minutes = F.expr(minutes_crossed_sql("pickup_datetime", "dropoff_datetime"))
     by_route = (
-        read_staged_trips(spark, tables_dir)
+        read_staged_trips(spark, tables)
         .groupBy("service_type", "pickup_location_id", "dropoff_location_id")
         .agg(
             F.count("*").alias("trips"),
@@ -114,7 +114,7 @@ def borough_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count(minutes).alias("timed"),
         )
     )
-    zones = read_zones(spark, tables_dir)
+    zones = read_zones(spark, tables)
     origin = Window.partitionBy("service_type", "pickup_borough")
     return (
         with_zone(with_zone(by_route, zones, "pickup"), zones, "dropoff")
@@ -128,11 +128,11 @@ def borough_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payment_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Payment methods per service and month: share of trips, revenue, and tips as a share of fares."""
     tippable = (F.col("fare_amount") > 0) & F.col("tip_amount").isNotNull()
     by_code = (
-        read_staged_trips(spark, tables_dir)
+        read_staged_trips(spark, tables)
         .groupBy("service_type", month_start("pickup_datetime").alias("revenue_month"), "payment_type")
         .agg(
             F.count("*").alias("trips"),
@@ -143,7 +143,7 @@ def payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     trips, month = F.sum("trips"), Window.partitionBy("service_type", "revenue_month")
     return (
-        _labelled(by_code, tables_dir, "payment_type_lookup", "payment_type_description")
+        _labelled(by_code, tables, "payment_type_lookup", "payment_type_description")
         .groupBy("service_type", "revenue_month", "payment_type_description")
         .agg(
             trips.alias("trips"),
@@ -154,7 +154,7 @@ def payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def vendor_rate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def vendor_rate_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Trips, revenue, and mean fare and distance by vendor, tariff and trip type, with their labels."""
     codes = ["service_type", "vendor_id", "ratecode_id", "trip_type"]
     measures = {
@@ -164,9 +164,9 @@ def vendor_rate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         "avg_fare": F.avg("fare_amount"),
         "avg_distance": F.avg("trip_distance"),
     }
-    trips = read_staged_trips(spark, tables_dir)
+    trips = read_staged_trips(spark, tables)
     summary = trips.groupBy(*codes).agg(*(measure.alias(name) for name, measure in measures.items()))
     lookups = ("vendor_lookup", "ratecode_lookup", "trip_type_lookup")
     for lookup in lookups:
-        summary = _labelled(summary, tables_dir, lookup)
+        summary = _labelled(summary, tables, lookup)
     return summary.select(*codes, *(LOOKUPS[lookup][1] for lookup in lookups), *measures)

@@ -24,12 +24,12 @@ PLAUSIBLE_SECONDS = (60, 10_800)
 MIN_TRIPS_PER_LEG = 3
 
 
-def zone_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_hourly_demand(spark: SparkSession, tables: str) -> DataFrame:
     """Each listed zone's staged trips for every hour of the week, Monday being 1, quiet hours included."""
     slot = F.weekday(F.col("pickup_datetime").cast("date")) * 24 + F.hour("pickup_datetime")
-    dated = read_trip_keys(spark, tables_dir).where(F.col("pickup_datetime").isNotNull())
+    dated = read_trip_keys(spark, tables).where(F.col("pickup_datetime").isNotNull())
     pickups = dated.select(F.col("pickup_location_id").alias("location_id"), slot.alias("slot"))
-    week = read_zones(spark, tables_dir).select(
+    week = read_zones(spark, tables).select(
         "location_id", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("slot")
     )
     return (
@@ -45,11 +45,11 @@ def zone_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def route_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_duration_percentiles(spark: SparkSession, tables: str) -> DataFrame:
     """The exact median and 90th percentile of the staged trips' travel time, for every route."""
     route = ["pickup_location_id", "dropoff_location_id"]
     durations = (
-        read_trip_keys(spark, tables_dir)
+        read_trip_keys(spark, tables)
         .where(F.col("dropoff_datetime") > F.col("pickup_datetime"))
         .dropna(subset=route)
         .select(*route, seconds_between("pickup_datetime", "dropoff_datetime").alias("seconds"))
@@ -58,7 +58,7 @@ def route_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
     return exact_percentiles(durations, route, "seconds", shares, "trips")
 
 
-def peak_occupied_cabs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def peak_occupied_cabs(spark: SparkSession, tables: str) -> DataFrame:
     """Per service and day, the most trips under way in any one second and when that first was.
 
     Only staged trips of a plausible duration count, from their pickup's second up to their dropoff's.
@@ -66,7 +66,7 @@ def peak_occupied_cabs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     day = SECONDS_PER_DAY
     spans = (
-        read_trip_keys(spark, tables_dir)
+        read_trip_keys(spark, tables)
         .where(seconds_between("pickup_datetime", "dropoff_datetime").between(*PLAUSIBLE_SECONDS))
         .withColumn("midnight", F.col("pickup_datetime").cast("date").cast("timestamp_ntz"))
         .withColumns({end: seconds_between("midnight", f"{end}_datetime") for end in ("pickup", "dropoff")})
@@ -91,24 +91,24 @@ def peak_occupied_cabs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _links(spark: SparkSession, tables: str) -> DataFrame:
     """Every raw trip with both locations, as a link from ``src`` to ``dst`` that took ``seconds``."""
     seconds = seconds_between("pickup_datetime", "dropoff_datetime")
-    trips = read_raw_trips(spark, tables_dir).select("pulocationid", "dolocationid", seconds)
+    trips = read_raw_trips(spark, tables).select("pulocationid", "dolocationid", seconds)
     return trips.toDF("src", "dst", "seconds").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
-def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_flow_rank(spark: SparkSession, tables: str) -> DataFrame:
     """Where cabs end up in the long run if they follow passenger flows: the zones' weighted PageRank."""
-    flows = materialize(count_copies(_links(spark, tables_dir), ["src", "dst"], "weight"), "zone_flows")
+    flows = materialize(count_copies(_links(spark, tables), ["src", "dst"], "weight"), "zone_flows")
     ends = flows.selectExpr("stack(2, src, weight, 0L, dst, 0L, weight) AS (node, pickups, dropoffs)")
     traffic = ends.groupBy("node").agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
     return traffic.join(page_rank(flows), "node").withColumnRenamed("node", "location_id")
 
 
-def zone_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_travel_times(spark: SparkSession, tables: str) -> DataFrame:
     """The quickest time between any two zones, chaining the median times of routes that are driven often."""
-    plausible = _links(spark, tables_dir).where(
+    plausible = _links(spark, tables).where(
         (F.col("src") != F.col("dst")) & F.col("seconds").between(*PLAUSIBLE_SECONDS)
     )
     medians = exact_percentiles(plausible, ["src", "dst"], "seconds", {"cost": Fraction(1, 2)}, "trips")

@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 def backfill(
     spark: SparkSession,
-    tables_dir: str,
+    tables: str,
     lake_root: str,
     feeds: Sequence[Feed] = FEEDS,
     years: Sequence[int] = (),
@@ -37,7 +37,7 @@ def backfill(
     storage = Storage(spark)
 
     def fill(feed: Feed) -> None:
-        trips = read_table(spark, tables_dir, feed.table)
+        trips = read_table(spark, tables, feed.table)
         for column, chosen in (("source_year", years), ("source_month", months)):
             trips = trips.where(F.col(column).isin(*chosen)) if chosen else trips
         marks = {month: f"{lake.folder(feed, month)}/_SUCCESS" for month in months_in(trips)}

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.feeds import FEEDS, Feed, schema_of
+from farelake.feeds import FEEDS, FILE_MONTH_COLUMNS, Feed, schema_of
 from farelake.operators.frames import local_rows, union_all
 from farelake.session import side_by_side
 from farelake.sinks import catalog
-from farelake.sources.lake import TAG_TYPES, Lake, path_number_sql
+from farelake.sources.lake import PATH_MONTH_SQL, PATH_YEAR_SQL, TAG_TYPES, Lake
 
 LOAD_REPORT_SCHEMA = "table_name string, rows_added bigint, total_rows bigint, total_amount double"
 
@@ -26,6 +26,7 @@ def load_raw_tables(
 ) -> DataFrame:
     """Append lake months to one raw table per feed, creating it if missing, and report each table's size.
 
+    The tables are partitioned by file month, so that a monthly refresh reads only what is new.
     This is a plain append: loading a month twice stores it twice.
     """
     lake = Lake(spark, lake_root)
@@ -33,7 +34,7 @@ def load_raw_tables(
 
     def load(feed: Feed) -> tuple:
         table, trips, load_size = f"{schema}.{feed.table}", lake.read(feed, years, months), Observation()
-        catalog.create_table(trips, table)
+        catalog.create_table(trips, table, FILE_MONTH_COLUMNS)
         catalog.insert(trips.observe(load_size, F.count("*").alias("rows")), table)
         totals = spark.table(table).agg(F.count("*"), F.sum("total_amount")).first()
         return (feed.table, load_size.get["rows"], *totals)
@@ -90,8 +91,8 @@ def create_analytics_views(
                    passenger_count,
                    trip_distance,
                    try_cast(total_amount AS DECIMAL(10, 2)) AS total_amount,
-                   {path_number_sql(2)} AS file_year,
-                   {path_number_sql(1)} AS file_month
+                   {PATH_YEAR_SQL} AS file_year,
+                   {PATH_MONTH_SQL} AS file_month
             FROM {external_table(schema, feed)}
         """
         catalog.create_view(spark, view, query, replace=False)

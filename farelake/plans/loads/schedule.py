@@ -24,7 +24,7 @@ def trip_table(spark: SparkSession, target: str, feed: Feed) -> VersionedTable:
 
 
 def merge_scheduled(
-    spark: SparkSession, tables_dir: str, target: str, feed: Feed, start: date, end: date | None = None
+    spark: SparkSession, tables: str, target: str, feed: Feed, start: date, end: date | None = None
 ) -> DataFrame:
     """Merge the monthly files from ``start`` to ``end`` into the feed's table, and return the load log.
 
@@ -32,7 +32,7 @@ def merge_scheduled(
     That is what merging month after month would give, but a range takes a single merge: the few trips
     that occur in several of its months are found first, and kept only in the earliest.
     """
-    raw = between_months(read_table(spark, tables_dir, feed.table), None, Month.of(end or start))
+    raw = between_months(read_table(spark, tables, feed.table), None, Month.of(end or start))
     due = between_months(raw, Month.of(start), None)
     identity = identity_columns(feed)
     row_id = F.expr(surrogate_key_sql(identity, doubles=["fare_amount", "trip_distance"])).alias(ROW_ID)

@@ -46,9 +46,9 @@ def _best_k_means(profiles: DataFrame, clusters: int) -> KMeansModel:
     return min(side_by_side(profiles.sparkSession, fit, KMEANS_SEEDS), key=lambda attempt: attempt[:2])[2]
 
 
-def zone_demand_clusters(spark: SparkSession, tables_dir: str, clusters: int = 4) -> DataFrame:
+def zone_demand_clusters(spark: SparkSession, tables: str, clusters: int = 4) -> DataFrame:
     """Group pickup zones into types by the daily rhythm of their demand."""
-    profiles = materialize(hourly_profiles(read_raw_trips(spark, tables_dir)), "hourly_profiles")
+    profiles = materialize(hourly_profiles(read_raw_trips(spark, tables)), "hourly_profiles")
     if profiles.isEmpty():
         return profiles.selectExpr("location_id", "pickups", "0 AS cluster", "0D AS squared_distance")
     model = _best_k_means(profiles, clusters)
@@ -64,7 +64,7 @@ def zone_demand_clusters(spark: SparkSession, tables_dir: str, clusters: int = 4
 
 def demand_forecast(
     spark: SparkSession,
-    tables_dir: str,
+    tables: str,
     history_start: date = date(2019, 1, 1),
     first_day: date = date(2020, 12, 1),
     last_day: date = date(2020, 12, 31),
@@ -75,8 +75,8 @@ def demand_forecast(
     share of all its history. Nothing dated ``first_day`` or later has any influence.
     """
     day, trips = F.col("pickup_date"), F.col("actual_trips")
-    zones = read_zones(spark, tables_dir).select("location_id", "borough")
-    pickups = read_raw_trips(spark, tables_dir).selectExpr(
+    zones = read_zones(spark, tables).select("location_id", "borough")
+    pickups = read_raw_trips(spark, tables).selectExpr(
         "pulocationid AS location_id", "date(pickup_datetime) AS pickup_date"
     )
     counts = (

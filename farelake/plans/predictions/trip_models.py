@@ -106,10 +106,10 @@ LOG_DURATION = TripModel("gaussian", ("root_miles", "log_miles"), ("day_hour", *
 GENEROUS_TIP = TripModel("binomial", ("root_miles", "log_miles"), ("day_part", *_AREAS), untrained=0.5)
 
 
-def _measured_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _measured_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Yellow trips of a plausible length, with the borough and service zone at each end as its area."""
-    zones = read_zones(spark, tables_dir).withColumn("area", F.concat_ws("/", "borough", "service_zone"))
-    trips = read_table(spark, tables_dir, YELLOW.table).withColumnsRenamed(YELLOW.common_time_names)
+    zones = read_zones(spark, tables).withColumn("area", F.concat_ws("/", "borough", "service_zone"))
+    trips = read_table(spark, tables, YELLOW.table).withColumnsRenamed(YELLOW.common_time_names)
     trips = trips.where((F.col("trip_distance") > 0) & (F.col("trip_distance") <= MAX_MILES))
     for location, area in zip(("pulocationid", "dolocationid"), _AREAS):
         trips = look_up(trips, location, zones, "location_id", {"area": area})
@@ -126,10 +126,10 @@ def _score_next_year(model: TripModel, trips: DataFrame, label: Column, training
     return predict(trips.where(_picked_up_in(training_year + 1)))
 
 
-def fare_model(spark: SparkSession, tables_dir: str, training_year: int = 2019) -> DataFrame:
+def fare_model(spark: SparkSession, tables: str, training_year: int = 2019) -> DataFrame:
     """The expected fare of each trip in the year after training, to quote prices and spot odd fares."""
     fare = F.col("fare_amount")
-    trips = _measured_trips(spark, tables_dir).where((fare > 0) & (fare <= MAX_FARE))
+    trips = _measured_trips(spark, tables).where((fare > 0) & (fare <= MAX_FARE))
     return _score_next_year(FARE, trips, fare, training_year).select(
         "pickup_datetime",
         "pulocationid",
@@ -141,11 +141,11 @@ def fare_model(spark: SparkSession, tables_dir: str, training_year: int = 2019)
     )
 
 
-def trip_duration_model(spark: SparkSession, tables_dir: str, training_year: int = 2019) -> DataFrame:
+def trip_duration_model(spark: SparkSession, tables: str, training_year: int = 2019) -> DataFrame:
     """The expected duration of each trip in the year after training. Rush hours act as factors on it."""
     shortest, longest = PLAUSIBLE_SECONDS
     trips = (
-        _measured_trips(spark, tables_dir)
+        _measured_trips(spark, tables)
         .withColumn("duration_seconds", seconds_between("pickup_datetime", "dropoff_datetime"))
         .where(F.col("duration_seconds").between(shortest, longest))
     )
@@ -159,11 +159,11 @@ def trip_duration_model(spark: SparkSession, tables_dir: str, training_year: int
     )
 
 
-def generous_tip_model(spark: SparkSession, tables_dir: str, training_year: int = 2019) -> DataFrame:
+def generous_tip_model(spark: SparkSession, tables: str, training_year: int = 2019) -> DataFrame:
     """For each tipped trip in the year after training, the chance of a tip above a fifth of the fare."""
     tip, fare = F.col("tip_amount"), F.col("fare_amount")
     generous = F.coalesce(to_cents(tip) * 5 > to_cents(fare), tip * 5 > fare)
-    trips = _measured_trips(spark, tables_dir).where((tip > 0) & (fare > 0)).withColumn("generous", generous)
+    trips = _measured_trips(spark, tables).where((tip > 0) & (fare > 0)).withColumn("generous", generous)
     return _score_next_year(GENEROUS_TIP, trips, F.col("generous").cast("double"), training_year).select(
         "pickup_datetime",
         "pulocationid",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.money import exact_sum, to_cents
 from farelake.functions.times import month_start
-from farelake.operators.lookup import skew_safe
+from farelake.operators.lookup import broadcast_if_small
 from farelake.operators.ordered import exact_percentiles
 from farelake.plans.warehouse.staging import TRIP_KEY, read_renamed_trips, read_staged_trips
 from farelake.storage import materialize
@@ -31,7 +31,7 @@ CHARGES = (
 )
 
 
-def unbalanced_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unbalanced_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Per service, vendor and month, the staged trips whose total is not the sum of their charges.
 
     A missing charge counts as zero, and a trip without a total is left out. Gaps are taken to the cent.
@@ -40,7 +40,7 @@ def unbalanced_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     without_noise = (F.col("total_amount") - charged).try_cast("decimal(24,6)")
     gap = F.col("gap")
     return (
-        read_staged_trips(spark, tables_dir)
+        read_staged_trips(spark, tables)
         .where(F.col("total_amount").isNotNull())
         .withColumn("gap", to_cents(without_noise))
         .groupBy("service_type", "vendor_id", month_start("pickup_datetime").alias("revenue_month"))
@@ -53,7 +53,7 @@ def unbalanced_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def reversed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reversed_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Per service and month, the records with a negative total and whether they cancel a charge.
 
     A reversal matches if a row with the same trip key has the opposite total. Staging keeps one row
@@ -61,7 +61,7 @@ def reversed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     total = F.col("total_amount")
     reversals = (
-        read_renamed_trips(spark, tables_dir)
+        read_renamed_trips(spark, tables)
         .where(total != 0)
         .groupBy(*TRIP_KEY, "service_type", F.abs(total).alias("amount"))
         .agg(F.bool_or(total < 0).alias("reversed"), F.bool_or(total > 0).alias("matched"))
@@ -76,7 +76,7 @@ def reversed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def fare_outliers(spark: SparkSession, tables_dir: str, min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
+def fare_outliers(spark: SparkSession, tables: str, min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
     """The staged trips whose fare is far out for their route and tariff: meter faults and overcharges.
 
     Only routes with ``min_trips`` are judged. Their interquartile range counts as at least 1,
@@ -84,13 +84,14 @@ def fare_outliers(spark: SparkSession, tables_dir: str, min_trips: int = MIN_ROU
     """
     route = ["pickup_location_id", "dropoff_location_id", "ratecode_id"]
     fare = to_cents(F.col("fare_amount")).alias("fare")
-    priced = read_staged_trips(spark, tables_dir).select("service_type", *TRIP_KEY, "trip_distance", fare)
+    priced = read_staged_trips(spark, tables).select("service_type", *TRIP_KEY, "trip_distance", fare)
     trips = materialize(priced.dropna(subset=[*route, "fare"]), "priced_trips")
     shares = {"low": Fraction(1, 4), "median_fare": Fraction(1, 2), "high": Fraction(3, 4)}
     quartiles = exact_percentiles(trips, route, "fare", shares, "route_trips")
+    judged = materialize(quartiles.where(F.col("route_trips") >= min_trips), "route_fares")
     margin = FENCE_RANGES * F.greatest(F.col("high") - F.col("low"), F.lit(1))
     return (
-        trips.join(skew_safe(quartiles.where(F.col("route_trips") >= min_trips)), route)
+        trips.join(broadcast_if_small(judged), route)
         .where(~F.col("fare").between(F.col("low") - margin, F.col("high") + margin))
         .select(*trips.columns, "median_fare", "route_trips")
     )

@@ -28,21 +28,21 @@ CANDIDATE_KEYS = {
 }
 
 
-def duplicate_trip_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+def duplicate_trip_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Combinations that should identify one trip, but occur several times in a raw feed."""
     keys = ["service_type", "vendorid", *_TIMES, *_LOCATIONS, "store_and_fwd_flag", "ratecodeid"]
-    return repeated(read_raw_trips(spark, tables_dir), keys, "row_count")
+    return repeated(read_raw_trips(spark, tables), keys, "row_count")
 
 
-def distinct_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_trips(spark: SparkSession, tables: str) -> DataFrame:
     """The yellow feed without exact copies. Every version that differs stays, with its number of copies."""
-    return count_copies(read_table(spark, tables_dir, YELLOW.table), YELLOW.columns)
+    return count_copies(read_table(spark, tables, YELLOW.table), YELLOW.columns)
 
 
-def trip_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trip_key_audit(spark: SparkSession, tables: str) -> DataFrame:
     """For each feed and candidate key, how many different records the key would wrongly merge."""
     vendor, *locations = (F.col(name).cast("string") for name in ("vendorid", *_LOCATIONS))
-    records = read_raw_trips(spark, tables_dir).drop(*FILE_MONTH_COLUMNS).distinct()
+    records = read_raw_trips(spark, tables).drop(*FILE_MONTH_COLUMNS).distinct()
     records = records.withColumn("joined_text", joined_text([vendor, *map(time_text, _TIMES), *locations]))
     groups = union_all(
         count_copies(records, [*columns, "service_type"]).select(
@@ -75,9 +75,9 @@ def _versions_per_trip(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Explain, month by month, the gap between raw rows and staged trips as copies and other versions."""
-    trips = union_all(_versions_per_trip(read_table(spark, tables_dir, feed.table), feed) for feed in FEEDS)
+    trips = union_all(_versions_per_trip(read_table(spark, tables, feed.table), feed) for feed in FEEDS)
     return trips.groupBy("service_type", month_start("pickup_datetime").alias("revenue_month")).agg(
         F.sum("copies").alias("raw_rows"),
         F.sum(F.col("copies") - F.col("versions")).alias("exact_copies"),
@@ -109,6 +109,6 @@ def cluster_resent_trips(trips: DataFrame, seconds: int = RESEND_SECONDS) -> Dat
     )
 
 
-def resent_trip_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resent_trip_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Trips that were sent again with slightly different times, which deduplication by key misses."""
-    return cluster_resent_trips(read_raw_trips(spark, tables_dir))
+    return cluster_resent_trips(read_raw_trips(spark, tables))

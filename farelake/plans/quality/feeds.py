@@ -39,14 +39,14 @@ MEASURES = (
 _FILE = ["service_type", *FILE_MONTH_COLUMNS]
 
 
-def unknown_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unknown_codes(spark: SparkSession, tables: str) -> DataFrame:
     """Codes in the raw feeds that their lookup lacks, with their rows and the files they came in."""
     listed = union_all(
-        read_table(spark, tables_dir, table).select(F.lit(column), code).toDF("column_name", "code")
+        read_table(spark, tables, table).select(F.lit(column), code).toDF("column_name", "code")
         for column, (table, code) in CODE_LISTS.items()
     )
     used = (
-        read_raw_trips(spark, tables_dir)
+        read_raw_trips(spark, tables)
         .withColumn("file_month", file_month())
         .unpivot(["service_type", "file_month"], list(CODE_LISTS), "column_name", "code")
         .where(F.col("code").isNotNull())
@@ -60,9 +60,9 @@ def unknown_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return used.join(listed, ["column_name", "code"], "left_anti").select(*used.columns)
 
 
-def file_period_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def file_period_audit(spark: SparkSession, tables: str) -> DataFrame:
     """For each monthly file, its trips dated outside the month and those a high-water load would skip."""
-    trips = read_raw_trips(spark, tables_dir).select(*_FILE, "pickup_datetime")
+    trips = read_raw_trips(spark, tables).select(*_FILE, "pickup_datetime")
     pickup, month = F.col("pickup_datetime"), month_start("pickup_datetime")
     in_order = Window.partitionBy("service_type").orderBy(*FILE_MONTH_COLUMNS)
     earlier_files = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -85,9 +85,9 @@ def file_period_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.join(behind, _FILE)
 
 
-def trip_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trip_column_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Nulls, zeros, negatives, distinct values, range and mean of each measure in each monthly file."""
-    values = read_raw_trips(spark, tables_dir).unpivot(_FILE, list(MEASURES), "column_name", "value")
+    values = read_raw_trips(spark, tables).unpivot(_FILE, list(MEASURES), "column_name", "value")
     value, copies = F.col("value"), F.col("copies")
     conditions = {"null_count": value.isNull(), "zero_count": value == 0, "negative_count": value < 0}
     return (
@@ -104,7 +104,7 @@ def trip_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delivery_delays(spark: SparkSession, tables: str) -> DataFrame:
     """How many months after its pickup a row is delivered, to tell when a month's figures are complete.
 
     ``share_delivered`` is the share of the feed's dated rows that come with at most that delay.
@@ -112,7 +112,7 @@ def delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     months_late = (F.col("source_year") - F.expr("year(date(pickup_datetime))")) * 12 + (
         F.col("source_month") - F.expr("month(date(pickup_datetime))")
     )
-    delays = read_raw_trips(spark, tables_dir).select("service_type", months_late.alias("months_late"))
+    delays = read_raw_trips(spark, tables).select("service_type", months_late.alias("months_late"))
     feed, rows = Window.partitionBy("service_type"), F.sum("row_count")
     return count_copies(delays.dropna(), delays.columns, "row_count").withColumn(
         "share_delivered", rows.over(feed.orderBy("months_late")) / rows.over(feed)

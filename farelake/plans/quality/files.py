@@ -140,25 +140,25 @@ def check_delivery(spark: SparkSession, source: str, check: str = "headers") ->
     return csv_checks[check](CsvFiles.read(spark, source))
 
 
-def _csv_table(spark: SparkSession, tables_dir: str) -> CsvFiles:
-    return CsvFiles.from_lines(read_table(spark, tables_dir, "trip_csv_lines"))
+def _csv_table(spark: SparkSession, tables: str) -> CsvFiles:
+    return CsvFiles.from_lines(read_table(spark, tables, "trip_csv_lines"))
 
 
-def csv_header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+def csv_header_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Compare each CSV file's header and line widths with its feed's declared columns."""
-    return header_drift(_csv_table(spark, tables_dir))
+    return header_drift(_csv_table(spark, tables))
 
 
-def csv_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def csv_cast_failures(spark: SparkSession, tables: str) -> DataFrame:
     """Count the CSV values that strict and lenient conversion would turn into nulls."""
-    return cast_failures(_csv_table(spark, tables_dir))
+    return cast_failures(_csv_table(spark, tables))
 
 
-def correction_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+def correction_diff(spark: SparkSession, tables: str) -> DataFrame:
     """Show which lines of the correction files are new, changed or already delivered."""
-    return diff_corrections(_csv_table(spark, tables_dir))
+    return diff_corrections(_csv_table(spark, tables))
 
 
-def json_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+def json_file_check(spark: SparkSession, tables: str) -> DataFrame:
     """Check that each JSON trip file is well formed, and give its size and number of records."""
-    return check_json_arrays(read_table(spark, tables_dir, "trip_json_files"))
+    return check_json_arrays(read_table(spark, tables, "trip_json_files"))

@@ -27,30 +27,30 @@ _KEY_AS_REPORTED = (
 
 
 def _per_staging_model(
-    spark: SparkSession, tables_dir: str, check: Callable[[Model, DataFrame], DataFrame]
+    spark: SparkSession, tables: str, check: Callable[[Model, DataFrame], DataFrame]
 ) -> DataFrame:
     """The findings of ``check(model, raw rows)`` for both feeds, each marked by its ``model``."""
     findings = []
     for model in STAGING_MODELS:
-        raw = read_table(spark, tables_dir, *model.sources)
+        raw = read_table(spark, tables, *model.sources)
         findings.append(check(model, raw).select(F.lit(model.name).alias("model"), "*"))
     return union_all(findings)
 
 
-def staging_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def staging_tests(spark: SparkSession, tables: str) -> DataFrame:
     """One result for each declared test of the staged feeds, passing tests included."""
     return _per_staging_model(
-        spark, tables_dir, lambda model, raw: evaluate(stage_trips(raw, model.staged_feed), model.tests)
+        spark, tables, lambda model, raw: evaluate(stage_trips(raw, model.staged_feed), model.tests)
     )
 
 
-def mart_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mart_tests(spark: SparkSession, tables: str) -> DataFrame:
     """Build the fact table and the monthly mart, and give one result for each of their declared tests."""
     models = ["fct_trips", "fct_monthly_zone_revenue"]
-    return build_sandbox(spark, tables_dir, models).test(models)
+    return build_sandbox(spark, tables, models).test(models)
 
 
-def not_null_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def not_null_failures(spark: SparkSession, tables: str) -> DataFrame:
     """The key of each staged trip that lacks a required value, once per missing column.
 
     All required columns are key columns, so the scan keeps only failing rows and deduplicates those.
@@ -59,18 +59,18 @@ def not_null_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     def failing_keys(model: Model, raw: DataFrame) -> DataFrame:
         return null_rows(rename(raw, model.staged_feed).select(*_KEY_AS_REPORTED), model.tests).distinct()
 
-    return _per_staging_model(spark, tables_dir, failing_keys)
+    return _per_staging_model(spark, tables, failing_keys)
 
 
-def accepted_values_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def accepted_values_failures(spark: SparkSession, tables: str) -> DataFrame:
     """Each unexpected code or flag in the staged feeds, with the number of trips that carry it."""
 
     def unexpected(model: Model, raw: DataFrame) -> DataFrame:
         return unexpected_values(stage_trips(raw, model.staged_feed), model.tests, "trips")
 
-    return _per_staging_model(spark, tables_dir, unexpected)
+    return _per_staging_model(spark, tables, unexpected)
 
 
-def unique_trip_id_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unique_trip_id_failures(spark: SparkSession, tables: str) -> DataFrame:
     """The values behind each ``trip_id`` that several staged trips share."""
-    return repeated(read_staged_trips(spark, tables_dir), TRIP_ID_COLUMNS, "trips")
+    return repeated(read_staged_trips(spark, tables), TRIP_ID_COLUMNS, "trips")

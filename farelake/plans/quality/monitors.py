@@ -26,16 +26,16 @@ BANDS = len(BAND_EDGES) + 3
 DRIFT_THRESHOLD = 0.25
 
 
-def daily_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_volume_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     """Each day's staged trips against the median of its weekday in the eight weeks before, to spot outages.
 
     Every day of a delivered month has a row, also one without trips. ``deviation`` is in standard
     deviations, and null while there is no earlier day to compare with.
     """
     day = ["service_type", "pickup_date"]
-    pickups = read_trip_keys(spark, tables_dir).withColumn("pickup_date", F.expr("date(pickup_datetime)"))
+    pickups = read_trip_keys(spark, tables).withColumn("pickup_date", F.expr("date(pickup_datetime)"))
     delivered_days = (
-        read_raw_trips(spark, tables_dir)
+        read_raw_trips(spark, tables)
         .select("service_type", *FILE_MONTH_COLUMNS)
         .distinct()
         .select("service_type", F.explode(F.sequence(file_month(), F.last_day(file_month()))))
@@ -53,7 +53,7 @@ def daily_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def measure_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+def measure_drift(spark: SparkSession, tables: str) -> DataFrame:
     """How far each measure's distribution moved since the feed's previous file, as a new unit or fee does.
 
     ``stability_index`` is the population stability index over fixed bands, null for a feed's first file.
@@ -62,7 +62,7 @@ def measure_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     file = ["service_type", *FILE_MONTH_COLUMNS]
     edges_below = " + ".join(f"int(value > {edge}D)" for edge in BAND_EDGES)
     banded = (
-        read_raw_trips(spark, tables_dir)
+        read_raw_trips(spark, tables)
         .unpivot(file, list(MEASURES), "column_name", "value")
         .withColumn("band", F.expr(f"coalesce(int(value >= 0) + {edges_below}, {BANDS - 1})"))
     )

@@ -47,8 +47,8 @@ def average_price_by_brand(products: DataFrame) -> DataFrame:
 
 
 def product_avg_price(
-    spark: SparkSession, tables_dir: str, fields: Sequence[str] = DEFAULT_FIELDS
+    spark: SparkSession, tables: str, fields: Sequence[str] = DEFAULT_FIELDS
 ) -> DataFrame:
     """Save the chosen fields of every product, and rank the brands by average price."""
-    pages = read_table(spark, tables_dir, "product_pages")
+    pages = read_table(spark, tables, "product_pages")
     return average_price_by_brand(save_reduced_products(pages, work_folder(spark, "products"), fields))

@@ -128,9 +128,9 @@ class PassageStore:
 
 
 def document_question_answering(
-    spark: SparkSession, tables_dir: str, questions: Sequence[str] = STANDING_QUESTIONS
+    spark: SparkSession, tables: str, questions: Sequence[str] = STANDING_QUESTIONS
 ) -> DataFrame:
     """Embed all documents into a fresh store, and answer the questions from it."""
     store = PassageStore(spark, work_folder(spark, "passages"))
-    store.replace(read_table(spark, tables_dir, "documents"))
+    store.replace(read_table(spark, tables, "documents"))
     return store.answer(local_rows(spark, enumerate(questions, 1), "question_id int, question string"))

@@ -9,11 +9,13 @@ from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farelake.feeds import Month
 from farelake.functions.times import month_start
 from farelake.operators.expectations import evaluate
 from farelake.operators.frames import gathered, is_among, local_rows, union_all
+from farelake.operators.lookup import broadcast_hint
 from farelake.plans.warehouse.incremental import StagingTable
 from farelake.plans.warehouse.marts import MART_KEY
 from farelake.plans.warehouse.models import LAYERS, MODELS, STAGING_MODELS, Model, select_models
@@ -61,18 +63,21 @@ class Warehouse:
     def full_name(self, model: str) -> str:
         return f"{self.schema(MODELS[model].layer)}.{model}"
 
-    def bind_sources(self, tables_dir: str, selection: Sequence[str] = ()) -> None:
+    def bind_sources(self, tables: str, selection: Sequence[str] = ()) -> None:
         """Declare the raw tables behind the selected models as external tables, copying nothing."""
         raw = self.create_schema("raw")
         models = select_models("+" + name.removeprefix("+") for name in selection)
         for name in sorted({name for model in models for name in model.sources}):
-            catalog.declare_external(self.spark, f"{raw}.{name}", table_path(tables_dir, name), SCHEMAS[name])
+            catalog.declare_external(self.spark, f"{raw}.{name}", table_path(tables, name), SCHEMAS[name])
 
     def bind_connector(self, name: str, connector: str, options: Mapping[str, str]) -> None:
-        """Declare a raw table that a Spark connector, such as ``jdbc`` or a cloud warehouse's, reads."""
+        """Declare a raw table that a Spark connector reads. Text formats get the table's declared types."""
         table = f"{self.create_schema('raw')}.{name}"
+        schema = StructType.fromDDL(SCHEMAS[name]) if connector in ("csv", "json") else None
+        if "path" in options:
+            options = {**options, "path": Storage(self.spark).qualify(options["path"])}
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.catalog.createTable(table, source=connector, **options)
+        self.spark.catalog.createTable(table, source=connector, schema=schema, **options)
 
     def source(self, name: str) -> DataFrame:
         """A raw table of this environment, with the files that have landed in it by now."""
@@ -193,7 +198,7 @@ class Warehouse:
         if model.is_view:
             inputs = {source: f"{self.schema('raw')}.{source}" for source in model.sources}
             inputs |= {parent: self.full_name(parent) for parent in model.upstream}
-            catalog.create_view(self.spark, name, model.definition.format(**inputs))
+            catalog.create_view(self.spark, name, self._view_sql(model).format(**inputs))
         elif model.staged_feed:
             self._stage(model, between_months(self.source(*model.sources), None, through), full_refresh)
         else:
@@ -212,17 +217,21 @@ class Warehouse:
     def _compute(self, model: Model, given: Mapping[str, DataFrame]) -> DataFrame:
         """The model's rows. ``given`` stands in for upstream tables, also for those behind a view."""
         inputs = {name: self.source(name) for name in model.sources}
-        for name in model.upstream:
-            if name in given:
-                inputs[name] = given[name]
-            elif not MODELS[name].is_view and self._is_built(MODELS[name]):
-                inputs[name] = self.relation(name)
-            else:
-                inputs[name] = self._compute(MODELS[name], given)
+        inputs |= {name: self._upstream(name, given) for name in model.upstream}
         if model.is_view:
-            return self.spark.sql(model.definition, **inputs)
+            return self.spark.sql(self._view_sql(model), **inputs)
         return model.definition(*inputs.values())
 
+    def _upstream(self, name: str, given: Mapping[str, DataFrame]) -> DataFrame:
+        if name in given:
+            return given[name]
+        is_stored = not MODELS[name].is_view and self._is_built(MODELS[name])
+        return self.relation(name) if is_stored else self._compute(MODELS[name], given)
+
+    def _view_sql(self, model: Model) -> str:
+        lookups = {name: self._upstream(name, {}) for name in model.lookups}
+        return model.definition.replace("{hint}", broadcast_hint(lookups))
+
     def _laid_out(self, model: Model, rows: DataFrame) -> DataFrame:
         """The rows in the tasks and the order in which they are written.
 

@@ -33,10 +33,10 @@ def trip_versions(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def trip_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trip_history(spark: SparkSession, tables: str) -> DataFrame:
     """Every version of every trip, valid from the file month that brought it until the one that changed it.
 
     ``valid_to`` is excluded, and null for the latest version. A trip that is sent again unchanged
     gets no new version.
     """
-    return union_all(trip_versions(read_table(spark, tables_dir, feed.table), feed) for feed in FEEDS)
+    return union_all(trip_versions(read_table(spark, tables, feed.table), feed) for feed in FEEDS)

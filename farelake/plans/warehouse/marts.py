@@ -1,6 +1,7 @@
 """The models above staging: the intermediate views, the trip fact table and the monthly revenue mart.
 
-Views are SQL text, because the catalog stores them that way. Braces name their inputs.
+Views are SQL text, because the catalog stores them that way. Braces name their inputs, and ``{hint}``
+is where the hint goes if an input is small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -83,12 +84,14 @@ UNITED_VIEW = f"""
 """
 
 ENRICHED_VIEW = f"""
-    SELECT {surrogate_key_sql(TRIP_ID_COLUMNS, doubles=["fare_amount", "trip_distance"])} AS trip_id,
+    SELECT {{hint}}
+           {surrogate_key_sql(TRIP_ID_COLUMNS, doubles=["fare_amount", "trip_distance"])} AS trip_id,
            trips.*,
            {minutes_crossed_sql("pickup_datetime", "dropoff_datetime")} AS trip_duration_minutes,
-           coalesce(payments.description, '{UNKNOWN}') AS payment_type_description
+           coalesce(payment_type_lookup.description, '{UNKNOWN}') AS payment_type_description
     FROM {{int_trips_unioned}} AS trips
-    LEFT JOIN {{payment_type_lookup}} AS payments ON trips.payment_type = payments.payment_type
+    LEFT JOIN {{payment_type_lookup}} AS payment_type_lookup
+           ON trips.payment_type = payment_type_lookup.payment_type
 """
 
 

@@ -19,13 +19,18 @@ LAYERS = ("raw", "lookup", "staging", "intermediate", "marts")
 
 @dataclass(frozen=True)
 class Model:
-    """A view is defined by SQL text; a table by a function of its ``sources`` and ``upstream`` models."""
+    """A view is defined by SQL text; a table by a function of its ``sources`` and ``upstream`` models.
+
+    ``lookups`` are the upstream models that a view joins under their own name, and may broadcast.
+    ``staged_feed`` marks a staging table, and ``is_per_trip`` a table with one row per staged trip.
+    """
 
     name: str
     layer: str
     definition: str | Callable[..., DataFrame]
     sources: tuple[str, ...] = ()
     upstream: tuple[str, ...] = ()
+    lookups: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     tests: tuple[Expectation, ...] = ()
@@ -98,6 +103,7 @@ _ALL = (
         "intermediate",
         marts.ENRICHED_VIEW,
         upstream=("int_trips_unioned", "payment_type_lookup"),
+        lookups=("payment_type_lookup",),
         tests=(Unique("trip_id"), NotNull("trip_id")),
     ),
     Model("dim_zones", "marts", lambda zones: zones, upstream=("stg_taxi_zones",), tests=_ZONE_TESTS),

@@ -15,21 +15,37 @@ from farelake.storage import materialize
 log = logging.getLogger(__name__)
 
 
+def bind(
+    spark: SparkSession,
+    location: str,
+    source: str,
+    connector: str,
+    options: Sequence[str] = (),
+    environment: str = "dev",
+) -> None:
+    """Declare a raw table that a Spark connector reads, such as ``csv``, ``jdbc`` or a cloud warehouse's.
+
+    ``options`` are the connector's, each as ``key=value``.
+    """
+    settings = dict(option.split("=", 1) for option in options)
+    Warehouse(spark, location, environment).bind_connector(source, connector, settings)
+
+
 def build(
     spark: SparkSession,
     location: str,
     environment: str = "dev",
     select: Sequence[str] = (),
     full_refresh: bool = False,
-    tables_dir: str | None = None,
+    tables: str | None = None,
 ) -> DataFrame:
     """Build and test the selected models, or all. ``+name`` selects a model and what it is made from.
 
-    With ``tables_dir``, the raw tables are first bound to the Parquet files in that folder.
+    With ``tables``, the raw tables are first bound to the Parquet files in that folder.
     """
     warehouse = Warehouse(spark, location, environment)
-    if tables_dir:
-        warehouse.bind_sources(tables_dir, select)
+    if tables:
+        warehouse.bind_sources(tables, select)
     return warehouse.build_and_test(select, full_refresh)
 
 

@@ -14,59 +14,59 @@ from farelake.plans.warehouse.marts import FACT_COLUMNS, MART_KEY
 from farelake.sources.tables import LOOKUPS
 
 
-def build_sandbox(spark: SparkSession, tables_dir: str, selection: Sequence[str]) -> Warehouse:
+def build_sandbox(spark: SparkSession, tables: str, selection: Sequence[str]) -> Warehouse:
     """A new warehouse over the raw tables, with the selected models built."""
     warehouse = Warehouse.sandbox(spark)
-    warehouse.bind_sources(tables_dir, selection)
+    warehouse.bind_sources(tables, selection)
     warehouse.build(selection)
     return warehouse
 
 
-def _built(spark: SparkSession, tables_dir: str, selected: str) -> DataFrame:
-    return build_sandbox(spark, tables_dir, [selected]).relation(selected.removeprefix("+"))
+def _built(spark: SparkSession, tables: str, selected: str) -> DataFrame:
+    return build_sandbox(spark, tables, [selected]).relation(selected.removeprefix("+"))
 
 
-def stg_green_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stg_green_trips(spark: SparkSession, tables: str) -> DataFrame:
     """The green staging table: common names, one row per trip key."""
-    return _built(spark, tables_dir, "stg_green_tripdata")
+    return _built(spark, tables, "stg_green_tripdata")
 
 
-def stg_yellow_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stg_yellow_trips(spark: SparkSession, tables: str) -> DataFrame:
     """The yellow staging table: common names, one row per trip key."""
-    return _built(spark, tables_dir, "stg_yellow_tripdata")
+    return _built(spark, tables, "stg_yellow_tripdata")
 
 
-def trips_unioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trips_unioned(spark: SparkSession, tables: str) -> DataFrame:
     """The view that unites both staging tables."""
-    return _built(spark, tables_dir, "+int_trips_unioned")
+    return _built(spark, tables, "+int_trips_unioned")
 
 
-def trips_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trips_enriched(spark: SparkSession, tables: str) -> DataFrame:
     """The view that gives each united trip an id, a duration and a payment description."""
-    return _built(spark, tables_dir, "+int_trips_clean_and_enrich")
+    return _built(spark, tables, "+int_trips_clean_and_enrich")
 
 
-def dim_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dim_zones(spark: SparkSession, tables: str) -> DataFrame:
     """The zone dimension. Fails if its tests do, because a repeated id would multiply trips in joins."""
-    warehouse = build_sandbox(spark, tables_dir, ["+dim_zones"])
+    warehouse = build_sandbox(spark, tables, ["+dim_zones"])
     require_passed(warehouse.test(["dim_zones"]))
     return warehouse.relation("dim_zones")
 
 
-def fct_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fct_trips(spark: SparkSession, tables: str) -> DataFrame:
     """The trip fact table, stored by pickup month and sorted by service and borough."""
-    return _built(spark, tables_dir, "fct_trips").select(*FACT_COLUMNS)
+    return _built(spark, tables, "fct_trips").select(*FACT_COLUMNS)
 
 
-def fct_monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fct_monthly_zone_revenue(spark: SparkSession, tables: str) -> DataFrame:
     """The revenue mart by pickup zone, month and service."""
-    mart = _built(spark, tables_dir, "fct_monthly_zone_revenue")
+    mart = _built(spark, tables, "fct_monthly_zone_revenue")
     return mart.select(*MART_KEY, *mart.drop(*MART_KEY).columns)
 
 
-def lookups_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lookups_load(spark: SparkSession, tables: str) -> DataFrame:
     """The stored codes and labels of the four lookups, after a load and a reload. Fails on a bad key."""
-    warehouse = build_sandbox(spark, tables_dir, list(LOOKUPS))
+    warehouse = build_sandbox(spark, tables, list(LOOKUPS))
     warehouse.build(list(LOOKUPS))
     require_passed(warehouse.test(list(LOOKUPS)))
     return union_all(
@@ -75,15 +75,15 @@ def lookups_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, tables: str) -> DataFrame:
     """Build and test the whole warehouse, and list its relations with their row counts."""
     warehouse = Warehouse.sandbox(spark)
-    warehouse.bind_sources(tables_dir)
+    warehouse.bind_sources(tables)
     return warehouse.build_and_test()
 
 
-def warehouse_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+def warehouse_preview(spark: SparkSession, tables: str) -> DataFrame:
     """Ten rows of the green feed, read by its source name."""
     warehouse = Warehouse.sandbox(spark)
-    warehouse.bind_sources(tables_dir, ["stg_green_tripdata"])
+    warehouse.bind_sources(tables, ["stg_green_tripdata"])
     return warehouse.preview("green_tripdata")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.feeds import FEEDS, Feed
 from farelake.operators.dedup import keep_greatest
 from farelake.operators.frames import union_all
-from farelake.sources.tables import read_table
+from farelake.sources.tables import read_table, warehouse_schema
 
 # What identifies a trip within its feed. The times come first because they tell trips apart soonest.
 TRIP_KEY = (
@@ -81,16 +81,20 @@ def stage_trips(raw: DataFrame, feed: Feed, within: Sequence[str] = ()) -> DataF
     return survivors.selectExpr(*staged, *within)
 
 
-def read_staged_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The staged trips of both feeds, computed from the raw tables without storing them."""
-    return union_all(stage_trips(read_table(spark, tables_dir, feed.table), feed) for feed in FEEDS)
+def read_staged_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """The staged trips of both feeds: as a warehouse stores them, or else computed from the raw tables."""
+    if staging := warehouse_schema(tables, "staging"):
+        return union_all(spark.table(f"{staging}.stg_{feed.table}").select(*STAGED_COLUMNS) for feed in FEEDS)
+    return union_all(stage_trips(read_table(spark, tables, feed.table), feed) for feed in FEEDS)
 
 
-def read_renamed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_renamed_trips(spark: SparkSession, tables: str) -> DataFrame:
     """All raw rows of both feeds under the staged names."""
-    return union_all(rename(read_table(spark, tables_dir, feed.table), feed) for feed in FEEDS)
+    return union_all(rename(read_table(spark, tables, feed.table), feed) for feed in FEEDS)
 
 
-def read_trip_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_trip_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Only ``service_type`` and the key of each staged trip, which needs no choice among versions."""
-    return read_renamed_trips(spark, tables_dir).select(*TRIP_KEY, "service_type").distinct()
+    if warehouse_schema(tables, "staging"):
+        return read_staged_trips(spark, tables).select(*TRIP_KEY, "service_type")
+    return read_renamed_trips(spark, tables).select(*TRIP_KEY, "service_type").distinct()

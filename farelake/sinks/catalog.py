@@ -41,12 +41,21 @@ def create_schema(spark: SparkSession, schema: str, location: str | None = None)
 
 
 def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Drop the table if it exists and create it from ``rows``, written by the tasks that hold them."""
+    """Create the table from ``rows``. One that exists stays readable until its successor is complete."""
+    spark = rows.sparkSession
+    old = spark.catalog.getTable(table) if spark.catalog.tableExists(table) else None
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    rows.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
-    if folder := _folder_beside_leftovers(rows.sparkSession, table):
+    owns_folder = old is not None and old.tableType == "MANAGED"
+    if not owns_folder and (folder := _folder_beside_leftovers(spark, table)):
         writer = writer.option("path", folder)
-    writer.saveAsTable(table, format="parquet", mode="overwrite", partitionBy=list(partition_by))
+    successor = unique_name(table) if old else table
+    writer.saveAsTable(successor, format="parquet", partitionBy=list(partition_by))
+    if old:
+        spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
+        if partition_by:
+            # Spark's in-memory catalog moves the files, but leaves the partitions pointing at the old folder.
+            spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
 
 
 def _folder_beside_leftovers(spark: SparkSession, table: str) -> str | None:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from collections import deque
 from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
@@ -227,6 +228,17 @@ class VersionedTable:
     def _commit(
         self, schema: StructType, add: Sequence[str], drop: Sequence[str] = (), batch_id: int | None = None
     ) -> None:
+        """Publish the next version. If another job takes its number first, build on that job's version."""
+        while True:
+            version = self._next_version(schema, add, drop, batch_id)
+            with suppress(FileExistsError):
+                self._storage.publish_text(self._version_path(version.number), json.dumps(asdict(version)))
+                break
+        self._clear_own_folders(version)
+
+    def _next_version(
+        self, schema: StructType, add: Sequence[str], drop: Sequence[str], batch_id: int | None
+    ) -> Version:
         base = self._latest() or Version(number=0, schema={}, partition_by=[], folders=[], batch_id=-1)
         if not set(drop) <= set(base.folders):
             raise RuntimeError(f"another job changed {self.root} meanwhile; run this one again")
@@ -235,15 +247,13 @@ class VersionedTable:
             raise ValueError(f"the rows do not have the columns of {self.root}")
         if kept and tuple(base.partition_by) != self.partition_by:
             raise ValueError(f"{self.root} is partitioned by {base.partition_by}")
-        version = Version(
+        return Version(
             number=base.number + 1,
             schema=schema.toNullable().jsonValue(),
             partition_by=list(self.partition_by),
             folders=sorted(kept.union(add)),
             batch_id=base.batch_id if batch_id is None else batch_id,
         )
-        self._storage.publish_text(self._version_path(version.number), json.dumps(asdict(version)))
-        self._clear_own_folders(version)
 
     def _clear_own_folders(self, version: Version) -> None:
         """Remove folders that this object wrote and that no recent version reads."""

@@ -16,12 +16,19 @@ from farelake.storage import Storage, scratch_folder, unique_name
 TAG_TYPES = {"source_taxi": "string", "source_year": "string", "source_month": "string"}
 
 
-def path_number_sql(levels_up: int) -> str:
-    """The number that names a folder above the scanned file: 1 is its month, 2 its year."""
-    return f"int(substring_index(substring_index(_metadata.file_path, '/', {-levels_up - 1}), '/', 1))"
+def _path_number_sql(back: int, digits: int) -> str:
+    """The number that starts ``back`` bytes before the scanned file's name.
 
+    This runs for every row, and cutting bytes is several times faster than searching text.
+    """
+    start = f"-octet_length(_metadata.file_name) - {back}"
+    return f"int(string(substr(binary(_metadata.file_path), {start}, {digits})))"
 
-_FILE_MONTH = (f"{path_number_sql(2)} AS source_year", f"{path_number_sql(1)} AS source_month")
+
+PATH_YEAR_SQL = _path_number_sql(len("yyyy/MM/"), 4)
+PATH_MONTH_SQL = _path_number_sql(len("MM/"), 2)
+
+_FILE_MONTH = (f"{PATH_YEAR_SQL} AS source_year", f"{PATH_MONTH_SQL} AS source_month")
 
 
 def months_in(rows: DataFrame) -> list[Month]:

@@ -1,9 +1,14 @@
-"""Raw tables kept as ``<name>.parquet`` in one folder."""
+"""The raw tables.
+
+Jobs find them by ``tables``: a folder that holds each as ``<name>.parquet``, or a built warehouse,
+such as ``warehouse://taxi_prod``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farelake.feeds import FEEDS, schema_of
 from farelake.operators.frames import union_all
@@ -32,30 +37,40 @@ SCHEMAS = {
 }
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+def warehouse_schema(tables: str, layer: str) -> str | None:
+    """The catalog schema of a layer if ``tables`` names a warehouse; None if it names a folder."""
+    scheme, _, name = tables.partition("://")
+    return f"{name}_{layer}" if name and scheme == "warehouse" else None
+
+
+def table_path(tables: str, name: str) -> str:
+    if warehouse_schema(tables, "raw"):
+        raise ValueError(f"this job reads the files of {name}, so it needs a folder and not {tables}")
+    return f"{tables.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A raw table with its declared schema. It may be a single file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """A raw table with its declared schema. In a folder, it may be a single file or a folder of files."""
+    if raw := warehouse_schema(tables, "raw"):
+        return spark.table(f"{raw}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """A raw table as a stream. Spark streams a single file only if a pattern names it, hence the braces."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(tables_dir, "{" + name + "}"))
+    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(tables, "{" + name + "}"))
 
 
-def read_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_raw_trips(spark: SparkSession, tables: str) -> DataFrame:
     """All rows of both feeds, with ``service_type``, ``pickup_datetime`` and ``dropoff_datetime``."""
     return union_all(
-        read_table(spark, tables_dir, feed.table)
+        read_table(spark, tables, feed.table)
         .withColumnsRenamed(feed.common_time_names)
         .withColumn("service_type", F.lit(feed.service_type))
         for feed in FEEDS
     )
 
 
-def read_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_zones(spark: SparkSession, tables: str) -> DataFrame:
     """The zones keyed by ``location_id``, as in the zone dimension."""
-    return read_table(spark, tables_dir, "taxi_zones").withColumnRenamed("locationid", "location_id")
+    return read_table(spark, tables, "taxi_zones").withColumnRenamed("locationid", "location_id")

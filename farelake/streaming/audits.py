@@ -88,24 +88,24 @@ def delays_by_hour(messages: DataFrame) -> DataFrame:
     return exact_percentiles(delays, ["arrival_hour"], "seconds", shares, "messages")
 
 
-def ride_quality_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ride_quality_warnings(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the recorded JSON topic, flag doubtful amounts and distances, and log how many there are."""
     job = RideWarnings(spark, work_folder(spark, "ride_warnings"))
-    job.catch_up(stream_table(spark, tables_dir, "ride_json_messages"))
+    job.catch_up(stream_table(spark, tables, "ride_json_messages"))
     log.warning("ride warnings: %s", job.counts())
     return job.result()
 
 
-def avro_frame_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+def avro_frame_census(spark: SparkSession, tables: str) -> DataFrame:
     """Count the messages and bytes of the recorded Avro topic by schema id and framing fault."""
-    return frame_census(read_table(spark, tables_dir, "ride_avro_messages"))
+    return frame_census(read_table(spark, tables, "ride_avro_messages"))
 
 
-def late_message_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_message_audit(spark: SparkSession, tables: str) -> DataFrame:
     """How many rides of the recorded JSON topic each of several watermark delays would lose."""
-    return lateness(read_table(spark, tables_dir, "ride_json_messages"))
+    return lateness(read_table(spark, tables, "ride_json_messages"))
 
 
-def message_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def message_delay_percentiles(spark: SparkSession, tables: str) -> DataFrame:
     """How long after their pickup the rides of the recorded JSON topic arrive, hour by hour."""
-    return delays_by_hour(read_table(spark, tables_dir, "ride_json_messages"))
+    return delays_by_hour(read_table(spark, tables, "ride_json_messages"))

@@ -48,11 +48,11 @@ def _run(job: StreamJob, stream: DataFrame, live: bool) -> DataFrame:
 
 
 def publish_rides(
-    spark: SparkSession, tables_dir: str, topic: str, quarantine: str, avro: bool = False
+    spark: SparkSession, tables: str, topic: str, quarantine: str, avro: bool = False
 ) -> None:
     """Publish the yellow trips to a topic, which is a folder or ``kafka://<servers>/<topic>``."""
     publish = publish_avro if avro else publish_json
-    publish(read_table(spark, tables_dir, YELLOW.table), open_topic(spark, topic, avro), quarantine)
+    publish(read_table(spark, tables, YELLOW.table), open_topic(spark, topic, avro), quarantine)
 
 
 def consume_rides(
@@ -64,7 +64,7 @@ def consume_rides(
     live: bool = False,
     batch_limit: int | None = None,
     by_processing_time: bool = False,
-    tables_dir: str | None = None,
+    tables: str | None = None,
     database: Database | None = None,
     database_table: str = "trip_windows",
 ) -> DataFrame:
@@ -72,7 +72,7 @@ def consume_rides(
 
     The jobs are json-archive, avro-archive, triaged-archive, distinct-rides, warnings, trip-windows,
     closed-windows, updating-windows, sliding-demand, busy-spells and borough-revenue. The last reads
-    the zones in ``tables_dir``. Given a ``database``, trip-windows also upserts into a table there.
+    the zones in ``tables``. Given a ``database``, trip-windows also upserts into a table there.
     ``by_processing_time`` files an archive's rides under the current month instead of their pickup's.
     ``batch_limit`` works off a backlog in batches of that many Kafka messages, or files of a folder.
     """
@@ -83,9 +83,9 @@ def consume_rides(
     if by_processing_time and not issubclass(CONSUMERS[job], archive.RideArchive):
         raise ValueError("only the archives can be filed by processing time")
     if job == "borough-revenue":
-        if not tables_dir:
-            raise ValueError("borough-revenue needs tables_dir, for the zones")
-        consumer = windows.BoroughRevenue(spark, folder, read_zones(spark, tables_dir))
+        if not tables:
+            raise ValueError("borough-revenue needs tables, for the zones")
+        consumer = windows.BoroughRevenue(spark, folder, read_zones(spark, tables))
     elif database:
         consumer = windows.MirroredTripWindows(spark, folder, database, database_table)
     elif by_processing_time:

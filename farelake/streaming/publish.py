@@ -59,20 +59,20 @@ def publish_avro(trips: DataFrame, topic: Topic, quarantine: str, schema_id: int
     topic.publish(avro.encode(fitting, schema_id, schema))
 
 
-def publish_rides_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_rides_json(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the yellow feed to a new JSON folder topic; return each payload beside its decoded values."""
     folder = work_folder(spark, "json_rides")
     topic = FolderTopic(spark, f"{folder}/topic", "string")
-    publish_json(read_table(spark, tables_dir, YELLOW.table), topic, f"{folder}/quarantine")
+    publish_json(read_table(spark, tables, YELLOW.table), topic, f"{folder}/quarantine")
     decoded = json_rides(topic.read(), ["payload"]).withColumnRenamed("pickup_ms", "pickup_datetime")
     return decoded.select("payload", *JSON_FIELDS)
 
 
-def publish_rides_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_rides_avro(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the yellow feed to a new Avro folder topic; return each payload beside its decoded pickup."""
     folder = work_folder(spark, "avro_rides")
     topic = FolderTopic(spark, f"{folder}/topic", "binary")
-    publish_avro(read_table(spark, tables_dir, YELLOW.table), topic, f"{folder}/quarantine")
+    publish_avro(read_table(spark, tables, YELLOW.table), topic, f"{folder}/quarantine")
     return avro.decode(topic.read(), AVRO_SCHEMAS, ["payload"], [YELLOW.pickup, "pulocationid"]).select(
         "payload", F.col(YELLOW.pickup).alias("pickup_ms"), F.col("pulocationid").cast("bigint")
     )
@@ -95,6 +95,6 @@ def replay_order(files: CsvFiles, lines: int = REPLAY_LINES) -> DataFrame:
     )
 
 
-def file_head_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
+def file_head_sorted(spark: SparkSession, tables: str) -> DataFrame:
     """The first hundred records of each CSV file, put in pickup order for a replay."""
-    return replay_order(CsvFiles.from_lines(read_table(spark, tables_dir, "trip_csv_lines")))
+    return replay_order(CsvFiles.from_lines(read_table(spark, tables, "trip_csv_lines")))

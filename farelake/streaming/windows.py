@@ -10,6 +10,7 @@ from farelake.functions.money import exact_sum, to_cents
 from farelake.functions.times import FIRST_MILLI, LAST_MILLI, from_epoch_millis, window_start
 from farelake.operators.frames import cached
 from farelake.operators.lookup import look_up
+from farelake.session import briefly_set
 from farelake.sources.database import Database
 from farelake.sources.tables import read_table, stream_table
 from farelake.storage import work_folder
@@ -50,13 +51,9 @@ class _WatermarkedWindows(StreamJob):
 
     def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
         """Start with few state stores. They get pre-aggregated rows, and every batch commits all of them."""
-        spark, setting = stream.sparkSession, "spark.sql.shuffle.partitions"
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, max(spark.sparkContext.defaultParallelism // CORES_PER_STATE_STORE, 2))
-        try:
+        stores = max(stream.sparkSession.sparkContext.defaultParallelism // CORES_PER_STATE_STORE, 2)
+        with briefly_set(stream.sparkSession, "spark.sql.shuffle.partitions", stores):
             return super().start(stream, live)
-        finally:
-            spark.conf.set(setting, usual)
 
     def rows(self, stream: DataFrame) -> DataFrame:
         pickup = F.col("pickup_ms")
@@ -234,17 +231,17 @@ def reconcile_with_archive(windows: DataFrame, archived: DataFrame) -> DataFrame
     return in_archive.join(in_table, "window_start", "full")
 
 
-def window_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def window_summary(spark: SparkSession, tables: str) -> DataFrame:
     """One line per ten-minute window over all messages of the recorded JSON topic, late ones included."""
-    rides = rides_of(read_table(spark, tables_dir, "ride_json_messages"))
+    rides = rides_of(read_table(spark, tables, "ride_json_messages"))
     windows = rides.groupBy(_window_start(), "pickup_location_id").agg(
         F.count("*").alias("num_trips"), exact_sum("total_amount").alias("total_revenue")
     )
     return summarize_windows(windows)
 
 
-def stream_closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_closed_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the recorded JSON topic, and return the ten-minute windows that the watermark closed."""
     job = ClosedWindows(spark, work_folder(spark, "closed_windows"))
-    job.catch_up(stream_table(spark, tables_dir, "ride_json_messages"))
+    job.catch_up(stream_table(spark, tables, "ride_json_messages"))
     return job.result()

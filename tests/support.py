@@ -52,11 +52,11 @@ def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def run_sql(tables_dir: str, query: str) -> pa.Table:
+def run_sql(tables: str, query: str) -> pa.Table:
     """Run DuckDB SQL over the raw tables in a folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            path = Path(table_path(tables_dir, name))
+            path = Path(table_path(tables, name))
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
@@ -102,9 +102,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
                 assert one == other, f"{name} should be {other!r} in {actual.slice(at, 1).to_pylist()}"
 
 
-def assert_matches_sql(frame: DataFrame, tables_dir: str, query: str) -> None:
+def assert_matches_sql(frame: DataFrame, tables: str, query: str) -> None:
     """The frame has the columns, types and rows that DuckDB computes for the query."""
-    assert_same_table(frame.toArrow(), run_sql(tables_dir, query))
+    assert_same_table(frame.toArrow(), run_sql(tables, query))
 
 
 def trip(

@@ -20,6 +20,15 @@ def test_replacing_drops_old_partitions_but_overwriting_keeps_them(spark, schema
     assert rows_of(spark.table(table), "part", "number") == [("a", 1), ("b", 4), (None, 5)]
 
 
+def test_a_failed_rebuild_leaves_the_old_table(spark, schema, frame):
+    table = f"{schema}.numbers"
+    catalog.replace_table(frame(("a", 1)), table, ["part"])
+    failing = frame(("b", 2)).repartition(1).selectExpr("part", "int(raise_error('broken')) AS number")
+    with pytest.raises(Exception, match="broken"):
+        catalog.replace_table(failing, table, ["part"])
+    assert rows_of(spark.table(table), "part", "number") == [("a", 1)]
+
+
 def test_files_that_a_killed_job_left_neither_block_a_table_nor_are_removed(spark, tmp_path, schema, frame):
     frame(("left", 0)).write.parquet(str(tmp_path / "schema/numbers"))
     leftovers = data_files(tmp_path)

@@ -8,6 +8,7 @@ import pytest
 from farelake import cli
 from farelake.commands import COMMANDS
 from farelake.feeds import GREEN, YELLOW
+from tests.awkward_tables import LOOKUPS
 from tests.support import rows_of, trip, write_csv, write_table
 
 README = (Path(__file__).parents[1] / "README.md").read_text()
@@ -54,9 +55,31 @@ def test_from_csv_files_to_a_report(spark, farelake, tmp_path, capsys):
     assert rows_of(report, "service_type", "revenue_monthly_fare") == [("yellow", 14.0)]
 
 
+def test_from_csv_files_through_the_warehouse_to_an_analysis(spark, farelake, tmp_path):
+    write_csv(tmp_path / "in/yellow_tripdata_2019-01_1.csv.gz", [trip(), trip(), trip(seconds=60)])
+    write_csv(tmp_path / "zones.csv", ["12,Harbour,N/A,"], ["locationid", "borough", "zone", "service_zone"])
+    write_csv(tmp_path / "codes.csv", ["1,First"], ["code", "label"])
+    farelake("lake-ingest --source ~/in --lake-root ~/lake")
+    farelake("lake-to-warehouse --lake-root ~/lake --schema taxi_prod_raw")
+    farelake("load-zones --csv-path ~/zones.csv --parquet-path ~/zones --table taxi_prod_raw.taxi_zones")
+    prod, codes = "--location ~/warehouse --environment prod", "--options path=~/codes.csv header=true"
+    for lookup in LOOKUPS:
+        farelake(f"warehouse-bind {prod} --source {lookup} --connector csv {codes}")
+    farelake(f"warehouse-build {prod}")
+    farelake(f"warehouse-test {prod} --select fct_monthly_zone_revenue --strict")
+
+    for analysis in ("top-zones-by-month", "route-duration-percentiles"):
+        farelake(f"{analysis} --tables warehouse://taxi_prod --save-to ~/{analysis}")
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{analysis}"), "trips") == [(2,)]
+    mart = spark.table("taxi_prod_marts.fct_monthly_zone_revenue")
+    assert rows_of(mart, "pickup_zone", "revenue_monthly_total_amount") == [("N/A", 16.0)]
+    with pytest.raises(ValueError, match="needs a folder"):
+        farelake("fct-trips --tables warehouse://taxi_prod")
+
+
 def test_from_trips_through_a_topic_to_a_database(spark, farelake, tmp_path, database):
     write_table(tmp_path, YELLOW.table, [trip(), trip()])
-    farelake("publish-rides --tables-dir ~ --topic ~/topic --quarantine ~/bad")
+    farelake("publish-rides --tables ~ --topic ~/topic --quarantine ~/bad")
     consume = "consume-rides --job trip-windows --topic ~/topic --folder ~/windows"
     farelake(f"{consume} --database {database.url} --save-to ~/saved")
     for windows in (spark.read.parquet(f"{tmp_path}/saved"), database.read("trip_windows")):

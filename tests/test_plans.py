@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from farelake.feeds import GREEN, YELLOW
 from farelake.functions.parsing import null_if_missing, trim_to_null
 from farelake.operators.frames import spread
-from farelake.operators.lookup import broadcast_if_small
+from farelake.operators.lookup import broadcast_hint, broadcast_if_small
 from farelake.operators.merge import after_high_water, unseen_rows
 from farelake.plans.lake.ingest import typed_trips
 from farelake.plans.loads.staging import convert_strictly
 from farelake.plans.reports import revenue
 from farelake.plans.warehouse.marts import with_zone
+from farelake.plans.warehouse.queries import trips_enriched
 from farelake.plans.warehouse.staging import stage_trips
 from farelake.sources.csv_files import CsvFiles
 from farelake.sources.lake import Lake
 from farelake.sources.tables import read_table, read_zones
 from farelake.streaming.publish import file_head_sorted
 from farelake.streaming.rides import json_rides
-from tests.support import executed_plan, raw_trips, trip
+from tests.support import executed_plan, raw_trips, rows_of, trip
 
 # HotSpot leaves longer methods to its interpreter.
 COMPILED_METHOD_BYTES = 8000
@@ -48,10 +49,15 @@ def test_zones_are_attached_without_shuffling_trips(spark, awkward_tables, stage
     assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_the_enriched_view_needs_no_shuffle(spark, awkward_tables):
+    assert "Exchange hashpartitioning" not in executed_plan(trips_enriched(spark, awkward_tables))
+
+
 def test_a_side_beyond_the_size_limit_is_not_broadcast(spark, awkward_tables, staged):
     zones = broadcast_if_small(read_zones(spark, awkward_tables), limit_bytes=100)
     located = staged.join(zones, staged.pickup_location_id == zones.location_id)
     assert "Broadcast" not in executed_plan(located)
+    assert broadcast_hint({"zones": zones}, limit_bytes=100) == ""
 
 
 def test_the_high_water_mark_reaches_the_scan(staged):
@@ -81,6 +87,14 @@ def test_a_yearly_report_reads_only_its_year_and_its_columns(spark, tmp_path):
     assert "partial_sum" in plan and "dolocationid" not in plan
 
 
+def test_a_filter_on_the_file_month_leaves_other_files_unopened(spark, tmp_path):
+    lake = Lake(spark, f"{tmp_path}/the lake")
+    lake.replace_months(YELLOW, raw_trips(spark, YELLOW, [trip(), trip(source_month=12)]))
+    # Corrupted on purpose, so that opening it would fail the scan.
+    (tmp_path / "the lake/yellow/2019/01/broken.parquet").write_text("not Parquet")
+    assert rows_of(lake.read(YELLOW, months=[12]), "source_year", "source_month") == [(2019, 12)]
+
+
 def test_file_heads_are_cut_before_the_shuffle(spark, awkward_tables):
     plan = executed_plan(file_head_sorted(spark, awkward_tables))
     assert re.search(r"WindowGroupLimit .* 100, Partial", plan)

@@ -5,6 +5,7 @@ import pytest
 from farelake.operators.frames import local_rows
 from farelake.sinks import upkeep, versioned
 from farelake.sinks.versioned import VersionedTable
+from farelake.storage import Storage
 from tests.support import rows_of, stopping_at_commit
 
 FIRST_ROWS = [(1, "old", "a"), (2, "old", "b/c:d"), (3, "old", None)]
@@ -78,6 +79,17 @@ def test_rows_appended_during_a_rewrite_are_kept(spark, table, frame):
     assert rows_of(table.read()) == [*FIRST_ROWS, (4, "new", "a")]
 
 
+def test_of_two_jobs_that_commit_at_once_the_second_builds_on_the_first(spark, table, frame, monkeypatch):
+    def just_after_another_job(storage, path, text):
+        monkeypatch.undo()
+        VersionedTable(spark, table.root, ["part"]).append(frame((4, "first", "a")))
+        storage.publish_text(path, text)
+
+    monkeypatch.setattr(Storage, "publish_text", just_after_another_job)
+    table.append(frame((5, "second", "a")))
+    assert rows_of(table.read()) == [*FIRST_ROWS, (4, "first", "a"), (5, "second", "a")]
+
+
 def test_a_rewrite_fails_if_its_rows_were_replaced_meanwhile(spark, table, frame):
     def while_another_job_upserts(rows):
         VersionedTable(spark, table.root, ["part"]).upsert(frame((1, "new", "a")), ["key"])
