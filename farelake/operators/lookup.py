@@ -12,18 +12,19 @@ from farelake.operators.frames import estimated_bytes
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
 
-def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Ask for a broadcast only if the side's stored size is within the limit.
+def is_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether the side's stored size is known to be within the limit. Every broadcast hint depends on it."""
+    return estimated_bytes(side) <= limit_bytes
 
-    A larger side, or one of unknown size, is left to a shuffle join, where adaptive execution
-    splits hot keys.
-    """
-    return F.broadcast(side) if estimated_bytes(side) <= limit_bytes else side
+
+def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Ask for a broadcast of a small side. Any other takes a shuffle join, whose hot keys Spark splits."""
+    return F.broadcast(side) if is_small(side, limit_bytes) else side
 
 
 def broadcast_hint(sides: Mapping[str, DataFrame], limit_bytes: int = BROADCAST_LIMIT_BYTES) -> str:
     """``broadcast_if_small`` for SQL text: a hint that names those of the aliased sides that are small."""
-    small = [alias for alias, side in sides.items() if estimated_bytes(side) <= limit_bytes]
+    small = [alias for alias, side in sides.items() if is_small(side, limit_bytes)]
     return f"/*+ BROADCAST({', '.join(small)}) */" if small else ""
 
 

@@ -10,16 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.lookup import skew_safe
+from farelake.operators.lookup import broadcast_if_small, is_small, skew_safe
 
 
 def unseen_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What an insert-only merge adds: incoming rows whose key is not stored. Repeats among them all stay.
 
-    Stored keys are made distinct first, so a hot key is heavy on the incoming side only,
-    and that side adaptive execution can split.
+    A small batch looks its keys up in one scan of the table, which is not shuffled. For a large one,
+    stored keys are made distinct, so a hot key is heavy only on the side that adaptive execution can split.
     """
-    seen = skew_safe(stored.select(*keys).distinct())
+    stored_keys = stored.select(*keys)
+    if is_small(incoming):
+        sought = F.broadcast(incoming.select(*keys).distinct())
+        seen = F.broadcast(stored_keys.join(sought, list(keys), "left_semi").distinct())
+    else:
+        seen = skew_safe(stored_keys.distinct())
     return incoming.join(seen, list(keys), "left_anti").select(*incoming.columns)
 
 
@@ -28,7 +33,7 @@ def upserted(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Dat
 
     ``incoming`` must hold each key once; ``keep_greatest`` picks winners where it does not.
     """
-    kept = stored.join(incoming.select(*keys), list(keys), "left_anti")
+    kept = stored.join(broadcast_if_small(incoming.select(*keys)), list(keys), "left_anti")
     return incoming.unionByName(kept).select(*stored.columns)
 
 

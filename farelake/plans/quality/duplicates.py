@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,17 +41,26 @@ def distinct_trips(spark: SparkSession, tables: str) -> DataFrame:
     return count_copies(read_table(spark, tables, YELLOW.table), YELLOW.columns)
 
 
+def _count_by_each_key(records: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The ``copies`` of every value of every key within its feed, marked by ``key_name``, in one pass."""
+    columns = list(dict.fromkeys(column for key in keys.values() for column in key))
+
+    def grouping_id(key: Sequence[str]) -> int:
+        return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in key)
+
+    names = (F.when(F.grouping_id() == grouping_id(key), name) for name, key in keys.items())
+    sets = [["service_type", *key] for key in keys.values()]
+    return records.groupingSets(sets, "service_type", *columns).agg(
+        F.coalesce(*names).alias("key_name"), F.count("*").alias("copies")
+    )
+
+
 def trip_key_audit(spark: SparkSession, tables: str) -> DataFrame:
     """For each feed and candidate key, how many different records the key would wrongly merge."""
     vendor, *locations = (F.col(name).cast("string") for name in ("vendorid", *_LOCATIONS))
     records = read_raw_trips(spark, tables).drop(*FILE_MONTH_COLUMNS).distinct()
     records = records.withColumn("joined_text", joined_text([vendor, *map(time_text, _TIMES), *locations]))
-    groups = union_all(
-        count_copies(records, [*columns, "service_type"]).select(
-            "service_type", F.lit(name).alias("key_name"), "copies"
-        )
-        for name, columns in CANDIDATE_KEYS.items()
-    )
+    groups = _count_by_each_key(records, CANDIDATE_KEYS)
     return groups.groupBy("service_type", "key_name").agg(
         F.sum("copies").alias("records"),
         F.count("*").alias("distinct_keys"),

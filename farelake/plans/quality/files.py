@@ -70,7 +70,10 @@ def header_drift(files: CsvFiles) -> DataFrame:
 
 
 def cast_failures(files: CsvFiles) -> DataFrame:
-    """Per feed and numeric column, how many values are blank, valid, only leniently valid or invalid."""
+    """Per feed and numeric column, how many values are blank, valid, only leniently valid or invalid.
+
+    Equal texts are counted first, so each distinct one is judged only once.
+    """
     columns = list(dict.fromkeys(name for feed in FEEDS for name in _numeric_columns(feed)))
     text, is_integer = F.col("text"), F.col("column_name").isin(*INTEGER_COLUMNS)
     for_integer = F.when(text.rlike(PLAIN_INTEGER), "valid").when(text.rlike(WHOLE_DECIMAL), "lenient_only")
@@ -80,12 +83,10 @@ def cast_failures(files: CsvFiles) -> DataFrame:
         .when(text.rlike(PLAIN_DECIMAL), "valid")
         .otherwise("invalid")
     )
+    fields = files.records(columns).unpivot(source_taxi(), columns, "column_name", "text")
     return (
-        files.records(columns)
-        .select(source_taxi(), *columns)
-        .unpivot("source_taxi", columns, "column_name", "text")
-        .groupBy("source_taxi", "column_name", verdict.alias("verdict"))
-        .agg(F.count("*").alias("copies"))
+        count_copies(fields, fields.columns)
+        .withColumn("verdict", verdict)
         .groupBy("source_taxi", "column_name")
         .agg(*(_copies_where(F.col("verdict") == name).alias(name) for name in VERDICTS))
         .where(F.array_contains(_names_of_feed(_numeric_columns), F.col("column_name")))

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from farelake.functions import variants
 from farelake.functions.money import to_cents
-from farelake.operators.frames import compute_once
 from farelake.sources.tables import read_table
 from farelake.storage import work_folder
 
@@ -22,9 +22,9 @@ def reduce_products(pages: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS) ->
 
     An absent key becomes ``"N/A"``, while an explicit null stays null.
     """
-    products = variants.elements(variants.member(variants.whole_json(F.col("json_text")), "products"))
-    items = pages.select(F.explode(products).alias("item"))
-    objects = compute_once(items, product=variants.members(F.col("item"))).dropna(subset="product")
+    kept = StructType([StructField(name, VariantType()) for name in fields])
+    products = variants.member(variants.whole_json(F.col("json_text")), "products").try_cast(ArrayType(kept))
+    objects = pages.select(F.explode(products).alias("product")).dropna()
     absent = F.lit(ABSENT).cast("variant")
     return objects.select(*(F.coalesce(F.col("product")[name], absent).alias(name) for name in fields))
 

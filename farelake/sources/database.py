@@ -115,6 +115,7 @@ class Database:
         """
         writer = self._writer(rows, table, column_types).option("batchsize", batch_size)
         with cached(rows):
+            # An Observation would stay at zero: the JDBC writer does not report to it.
             expected = rows.count()
             for _ in range(WRITE_ATTEMPTS):
                 if keep_definition:

@@ -34,7 +34,9 @@ def test_repeated_takes_nulls_as_equal(spark):
     assert rows_of(repeated(frame, ["key"])) == [(None, 2)]
 
 
-def test_an_insert_only_merge_keeps_repeats_and_null_keys(spark):
+@pytest.mark.parametrize("small_batch", [True, False])
+def test_an_insert_only_merge_keeps_repeats_and_null_keys(spark, monkeypatch, small_batch):
+    monkeypatch.setattr("farelake.operators.merge.is_small", lambda side: small_batch)
     stored = local_rows(spark, [(1, "old"), (1, "old"), (None, "old")], PAIRS)
     incoming = local_rows(spark, [(1, "new"), (2, "new"), (2, "new"), (None, "new")], PAIRS)
     assert rows_of(unseen_rows(stored, incoming, ["key"])) == [(2, "new"), (2, "new"), (None, "new")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelake.feeds import GREEN, YELLOW
 from farelake.functions.parsing import null_if_missing, trim_to_null
 from farelake.operators.frames import spread
-from farelake.operators.lookup import broadcast_hint, broadcast_if_small
+from farelake.operators.lookup import broadcast_hint, broadcast_if_small, is_small
 from farelake.operators.merge import after_high_water, unseen_rows
 from farelake.plans.lake.ingest import typed_trips
 from farelake.plans.loads.staging import convert_strictly
@@ -66,7 +66,13 @@ def test_the_high_water_mark_reaches_the_scan(staged):
     assert re.search(r"PushedFilters: \[[^]]*GreaterThan\(tpep_pickup_datetime,2019", plan)
 
 
-def test_a_hot_key_in_a_merge_is_split_across_tasks(spark, configure):
+def test_a_small_batch_is_merged_without_shuffling_the_table(spark):
+    unseen = unseen_rows(spark.range(2_000_000), spark.range(-2, 2), ["id"])
+    assert rows_of(unseen) == [(-2,), (-1,)]
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*Range \(0, 2000000", executed_plan(unseen))
+
+
+def test_a_hot_key_in_a_large_merge_is_split_across_tasks(spark, configure):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -74,8 +80,10 @@ def test_a_hot_key_in_a_merge_is_split_across_tasks(spark, configure):
             "spark.sql.shuffle.partitions": 40,
         }
     )
-    rows = spark.range(30_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id))")
-    assert "skew=true" in executed_plan(unseen_rows(rows.where("key % 2 = 0"), rows, ["key"]))
+    rows = spark.range(600_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id))")
+    unseen = unseen_rows(rows.where("key % 2 = 0"), rows, ["key"])
+    assert not is_small(rows) and "skew=true" in executed_plan(unseen)
+    assert unseen.count() == 200_000
 
 
 def test_a_yearly_report_reads_only_its_year_and_its_columns(spark, tmp_path):
