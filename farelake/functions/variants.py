@@ -1,7 +1,7 @@
 """Strict JSON parsing: into a declared type where the shape is known, and into variants where it is open.
 
-Spark's parsers stop after the first value and ignore what follows. Parsing ``[text, null, null]``
-instead shows whether anything stood between the value and the end of the text.
+Spark's parsers stop after the first value and ignore what follows. The text is therefore padded to
+``{"values": [text], <mark>: true}``: it was exactly one value if the list has one and the mark is reached.
 """
 
 from __future__ import annotations
@@ -9,16 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END_MARK = "farelake_end"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _padded(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(",null,null]"))
+    return F.concat(F.lit('{"values":['), text, F.lit(f'],"{_END_MARK}":true}}'))
+
+
+def _padded_type(data_type: str) -> str:
+    return f"struct<values: array<{data_type}>, {_END_MARK}: boolean>"
 
 
 def parse_padded(text: Column, data_type: str) -> Column:
     """The costly half of reading text as ``data_type``. Compute it once and pass it to ``unpadded``."""
-    return F.from_json(_padded(text), f"array<{data_type}>", _STANDARD_JSON)
+    return F.from_json(_padded(text), _padded_type(data_type), _STANDARD_JSON)
 
 
 def unpadded(parsed: Column) -> Column:
@@ -26,16 +31,13 @@ def unpadded(parsed: Column) -> Column:
 
     In a struct, a field that is absent or of another type is null.
     """
-    return F.when((F.array_size(parsed) == 3) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
+    return F.when(parsed[_END_MARK] & (F.array_size(parsed["values"]) == 1), F.get(parsed["values"], 0))
 
 
 def whole_json(text: Column) -> Column:
     """The text as a variant if it is exactly one complete JSON value, otherwise null."""
-
-    def first_if_alone(values: Column) -> Column:
-        return F.when((F.array_size(values) == 3) & F.is_variant_null(F.get(values, 1)), F.get(values, 0))
-
-    return F.transform(F.array(elements(F.try_parse_json(_padded(text)))), first_if_alone)[0]
+    parsed = F.try_parse_json(_padded(text)).try_cast(_padded_type("variant"))
+    return F.transform(F.array(parsed), unpadded)[0]
 
 
 def member(value: Column, key: str) -> Column:

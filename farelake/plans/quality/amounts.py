@@ -79,7 +79,7 @@ def reversed_trips(spark: SparkSession, tables: str) -> DataFrame:
 def fare_outliers(spark: SparkSession, tables: str, min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
     """The staged trips whose fare is far out for their route and tariff: meter faults and overcharges.
 
-    Only routes with ``min_trips`` are judged. Their interquartile range counts as at least 1,
+    Only routes with ``min_trips`` are examined. Their interquartile range counts as at least 1,
     so that a few cents off a flat fare raise nothing.
     """
     route = ["pickup_location_id", "dropoff_location_id", "ratecode_id"]
@@ -88,10 +88,10 @@ def fare_outliers(spark: SparkSession, tables: str, min_trips: int = MIN_ROUTE_T
     trips = materialize(priced.dropna(subset=[*route, "fare"]), "priced_trips")
     shares = {"low": Fraction(1, 4), "median_fare": Fraction(1, 2), "high": Fraction(3, 4)}
     quartiles = exact_percentiles(trips, route, "fare", shares, "route_trips")
-    judged = materialize(quartiles.where(F.col("route_trips") >= min_trips), "route_fares")
+    busy = materialize(quartiles.where(F.col("route_trips") >= min_trips), "route_fares")
     margin = FENCE_RANGES * F.greatest(F.col("high") - F.col("low"), F.lit(1))
     return (
-        trips.join(broadcast_if_small(judged), route)
+        trips.join(broadcast_if_small(busy), route)
         .where(~F.col("fare").between(F.col("low") - margin, F.col("high") + margin))
         .select(*trips.columns, "median_fare", "route_trips")
     )

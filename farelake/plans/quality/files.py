@@ -72,7 +72,7 @@ def header_drift(files: CsvFiles) -> DataFrame:
 def cast_failures(files: CsvFiles) -> DataFrame:
     """Per feed and numeric column, how many values are blank, valid, only leniently valid or invalid.
 
-    Equal texts are counted first, so each distinct one is judged only once.
+    Equal texts are counted first, so each distinct one is classified only once.
     """
     columns = list(dict.fromkeys(name for feed in FEEDS for name in _numeric_columns(feed)))
     text, is_integer = F.col("text"), F.col("column_name").isin(*INTEGER_COLUMNS)

@@ -212,7 +212,7 @@ _NUMERIC_TEXTS = _union(
 
 CSV_CAST_FAILURES = rf"""
     WITH lines AS ({CSV_LINES}),
-    judged AS (
+    classified AS (
         SELECT *, CASE WHEN text = '' THEN 'blank'
                        WHEN NOT regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)') THEN 'invalid'
                        WHEN NOT is_integer OR NOT contains(text, '.') THEN 'valid'
@@ -222,7 +222,7 @@ CSV_CAST_FAILURES = rf"""
            count(*) FILTER (outcome = 'valid') AS valid,
            count(*) FILTER (outcome = 'lenient') AS lenient_only,
            count(*) FILTER (outcome = 'invalid') AS invalid
-    FROM judged GROUP BY ALL
+    FROM classified GROUP BY ALL
 """
 
 CORRECTION_DIFF = f"""

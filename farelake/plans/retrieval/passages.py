@@ -19,6 +19,7 @@ from farelake.sources.tables import read_table
 from farelake.storage import materialize, work_folder
 
 SENTENCES_PER_PASSAGE = 6
+MAX_PUSHED_TERMS = 500
 NO_ANSWER = "The documents do not say."
 
 STANDING_QUESTIONS = (
@@ -64,7 +65,7 @@ def embed(passages: DataFrame) -> DataFrame:
 
 
 class PassageStore:
-    """Passages and their postings, kept as Parquet below ``folder``."""
+    """Passages and their postings, kept as Parquet below ``folder``. Each postings file is in term order."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -73,7 +74,8 @@ class PassageStore:
     def replace(self, documents: DataFrame) -> None:
         """Drop what the store holds and embed ``documents`` (``doc_id``, ``text``) instead."""
         split_passages(spread(documents)).write.parquet(f"{self.folder}/passages", mode="overwrite")
-        embed(self._read("passages")).write.parquet(f"{self.folder}/postings", mode="overwrite")
+        postings = embed(self._read("passages")).sortWithinPartitions("term")
+        postings.write.parquet(f"{self.folder}/postings", mode="overwrite")
 
     def retrieve(self, questions: DataFrame, top: int = 5) -> DataFrame:
         """The ``top`` passages for each ``question_id`` and ``question``, with cosine score and rank."""
@@ -105,10 +107,16 @@ class PassageStore:
     def _read(self, part: str) -> DataFrame:
         return self.spark.read.schema(_SCHEMAS[part]).parquet(f"{self.folder}/{part}")
 
+    def _postings_for(self, asked: DataFrame) -> DataFrame:
+        """At least the postings of each asked ``term``. For a few terms, the scan skips all other pages."""
+        terms = [row.term for row in asked.select("term").distinct().take(MAX_PUSHED_TERMS + 1)]
+        postings = self._read("postings")
+        return postings.where(F.col("term").isin(terms)) if len(terms) <= MAX_PUSHED_TERMS else postings
+
     def _weighted_terms(self, questions: DataFrame) -> DataFrame:
         """Each question's known terms, weighted by their rarity and scaled to length 1."""
         asked = questions.select("question_id", F.explode(terms_of("question")).alias("term"))
-        matching = self._read("postings").join(broadcast_if_small(asked), "term", "left_semi")
+        matching = self._postings_for(asked).join(broadcast_if_small(asked), "term", "left_semi")
         rarity = F.log1p(self._read("passages").count() / F.col("copies"))
         length = F.sqrt(F.sum(rarity * rarity).over(Window.partitionBy("question_id")))
         weighted = asked.join(count_copies(matching, ["term"]), "term")
@@ -117,7 +125,7 @@ class PassageStore:
     def _search(self, terms: DataFrame, top: int) -> DataFrame:
         ranking = Window.partitionBy("question_id").orderBy(F.desc("score"), *_PASSAGE)
         best = (
-            self._read("postings")
+            self._postings_for(terms)
             .join(broadcast_if_small(terms), "term")
             .groupBy("question_id", *_PASSAGE)
             .agg(F.round(F.sum(F.col("weight") * F.col("rarity")), 9).alias("score"))

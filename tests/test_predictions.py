@@ -1,4 +1,4 @@
-"""Models are judged on the year they did not see, and must not learn from it."""
+"""Models are scored on the year they did not see, and must not learn from it."""
 
 from datetime import date, timedelta
 

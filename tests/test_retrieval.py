@@ -22,7 +22,9 @@ def test_passages_cover_each_document_whole(spark):
     assert split[-1] == (4, 0, ["no end"]) and len(split) == 18
 
 
-def test_retrieval_matches_scoring_every_passage(spark, tmp_path):
+@pytest.mark.parametrize("pushed_terms", [passages.MAX_PUSHED_TERMS, 1])
+def test_retrieval_matches_scoring_every_passage(spark, tmp_path, monkeypatch, pushed_terms):
+    monkeypatch.setattr(passages, "MAX_PUSHED_TERMS", pushed_terms)
     random, words = Random(6), ["the", "the", "the", "Cab", "fare", "zone", "été", "toll", "7", "night"]
     texts = [" ".join(random.choices(words, k=random.randrange(1, 9))) for _ in range(60)]
     terms = [set(re.findall(r"\w+", text.lower())) for text in texts]
