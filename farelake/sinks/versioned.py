@@ -87,10 +87,10 @@ class VersionedTable:
         version = None if batch_id is None else self._latest()
         return version is not None and batch_id <= version.batch_id
 
-    def append(self, rows: DataFrame, batch_id: int | None = None, arranged: bool = False) -> None:
-        """Add rows. With ``arranged`` they are written by the tasks that hold them, without a shuffle."""
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows, written by the tasks that hold them. Their small files are left to compaction."""
         if not self.has_applied(batch_id):
-            self._commit(rows.schema, add=self._write(rows, arranged), batch_id=batch_id)
+            self._commit(rows.schema, add=self._write(rows, arranged=True), batch_id=batch_id)
 
     def replace(self, rows: DataFrame) -> None:
         stored = self._folders()

@@ -200,7 +200,7 @@ def scattered(spark, tmp_path):
     job = archive.JsonRideArchive(spark, f"{tmp_path}/job")
     payloads = [*(ride(second) for second in range(600)), ride(DAY), ride(pickup_datetime=2**62)]
     messages = local_rows(spark, enumerate(payloads, 1000), "message_id bigint, payload string")
-    job.table.append(job.stored_form(job.rows(messages)).repartition(6), arranged=True)
+    job.table.append(job.stored_form(job.rows(messages)).repartition(6))
     return job
 
 
