@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.lookup import broadcast_if_small, skew_safe
-from farelake.storage import materialize, scratch_folder
+from farelake.storage import Steps, materialize, scratch_folder
 
 # A matrix for this many nodes takes 8 MiB.
 DENSE_NODE_LIMIT = 1024
@@ -132,17 +132,18 @@ def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
         return materialize(best.drop("improved"), "shortest_paths")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, parent: str | None = None) -> DataFrame:
     """Each ``node`` with its ``component``, the least node it is connected to. Least nodes are left out.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). The edge count never grows, and a chain takes logarithmically many steps.
-    Nodes may be of any ordered type.
+    Nodes may be of any ordered type. The result is stored under ``parent``, by default the shared folder.
     """
     ordered = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
-    links = materialize(ordered.where(F.col("high") != F.col("low")).distinct(), "components")
+    steps = Steps(edges.sparkSession, "components", parent)
+    links = steps.store(ordered.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "components")
+        links = steps.store(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 

@@ -16,6 +16,9 @@ Result = TypeVar("Result")
 
 _SETTINGS_LOCK = Lock()
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CLEANUP_LOCK = Lock()
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -70,6 +73,23 @@ def briefly_set(spark: SparkSession, key: str, value: object) -> Iterator[None]:
             spark.conf.set(key, usual)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of the block's queries as each ends, instead of at some later garbage collection.
+
+    A concurrent query of the session may do the same, which changes no result.
+    """
+    with _CLEANUP_LOCK:
+        was_off = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+        spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        if was_off:
+            with _CLEANUP_LOCK:
+                spark.conf.set(_SHUFFLE_CLEANUP, False)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

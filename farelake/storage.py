@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.session import is_local
+from farelake.session import is_local, releasing_shuffles
 
 # The size that jobs aim for when they choose a number of output files.
 FILE_BYTES = 128 * 1024 * 1024
@@ -125,8 +125,26 @@ def materialize(rows: DataFrame, purpose: str, parent: str | None = None) -> Dat
     """Write ``rows`` to shared storage and read them back.
 
     This cuts the lineage in a way that survives lost executors, and gives the planner a true size.
+    The shuffles that led to ``rows`` are not needed again, so their disk space is freed at once.
     """
     spark = rows.sparkSession
     path = f"{parent or shared_folder(spark)}/{unique_name(purpose)}"
-    rows.write.parquet(path)
+    with releasing_shuffles(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Steps:
+    """The stored state of an iteration. Each step removes the one before it, so only the last one stays."""
+
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
+        self._storage, self._purpose, self._parent = Storage(spark), purpose, parent or shared_folder(spark)
+        self._current: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = self._storage.new_folder(self._parent, self._purpose)
+        stored = materialize(rows, "step", folder.path)
+        if self._current:
+            self._current.remove()
+        self._current = folder
+        return stored
