@@ -48,20 +48,27 @@ class Storage:
         finally:
             stream.close()
 
+    def write_bytes(self, path: str, content: bytes) -> None:
+        system, location = self._open(path)
+        stream = system.create(location, True)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file in place. A stop may leave only a part of it."""
+        self.write_bytes(path, text.encode())
+
     def publish_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         folder, name = path.rsplit("/", 1)
         draft = f"{folder}/{unique_name('_' + name)}"
-        system, location = self._open(draft)
-        stream = system.create(location, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+        self.write_text(draft, text)
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file. An existing target is an error and is never replaced."""
+        """Rename a file or a folder. An existing target is an error and is never replaced."""
         system, location = self._open(target)
         if system.exists(location):
             raise FileExistsError(target)
