@@ -6,7 +6,6 @@ equal anchors, and neighbouring windows mostly share theirs, so there is about o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +18,7 @@ from farelake.llm.batches import flat_bytes, mix, offsets_of, run_starts, slices
 from farelake.llm.shared_keys import KEY_COLUMNS, key_columns, shared_keys
 from farelake.operators.lookup import broadcast_if_small
 from farelake.storage import materialize, scratch_folder
+from farelake.tasks import Batches, map_batches
 
 MIN_WINDOW_BYTES = 8
 EXCERPT_WINDOWS = 1 << 16
@@ -63,23 +63,23 @@ def suspect_excerpts(texts: DataFrame, length: int, parent: str) -> DataFrame:
     id with its windows' anchors. All copies of a window therefore have the same leader.
     """
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Batches) -> Batches:
         for piece in slices(batches, "text", _SCAN_BYTES):
             runs = anchor(*flat_bytes(piece["text"]), length)
             columns = key_columns(piece["doc_id"].to_numpy(), runs.anchors, runs.offsets)
             yield pa.record_batch([piece["doc_id"], *columns], names=["doc_id", "keys", "holders"])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         return (_excerpts(piece, length) for piece in slices(batches, "text", _SCAN_BYTES))
 
     with scratch_folder(texts.sparkSession, "anchors", parent) as scratch:
-        anchors = texts.select("doc_id", "text").mapInArrow(scan, f"doc_id bigint, {KEY_COLUMNS}")
+        anchors = map_batches(texts.select("doc_id", "text"), scan, f"doc_id bigint, {KEY_COLUMNS}")
         by_document = shared_keys(materialize(anchors, "anchors", scratch)).groupBy("doc_id")
         listed = by_document.agg(F.collect_list(F.struct("key", "leader")).alias("shared"))
         shared = materialize(listed.select("doc_id", "shared.key", "shared.leader"), "shared_anchors", parent)
     suspects = texts.join(broadcast_if_small(shared), "doc_id")
     schema = "doc_id bigint, text_key bigint, start bigint, excerpt binary, leader bigint"
-    return materialize(suspects.mapInArrow(cut, schema), "excerpts", parent)
+    return materialize(map_batches(suspects, cut, schema), "excerpts", parent)
 
 
 def _excerpts(docs: pa.RecordBatch, length: int) -> pa.RecordBatch:

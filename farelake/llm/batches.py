@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from farelake.llm.columns import carried, column
+from farelake.tasks import Batches, map_batches
 
 SLICE_BYTES = 2 << 20
 
@@ -30,16 +31,16 @@ def annotate(
     added = StructType.fromDDL(schema)
     kept = rows.select(*carried(keep, added.names)).schema
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for piece in slices(batches, 0, slice_size):
             yield pa.record_batch([*piece.columns[1:], *compute(piece[0])], names=kept.names + added.names)
 
     inputs = rows.select(column(source), *map(column, kept.names))
     numbered = inputs.toDF(*(f"c{at}" for at in range(len(inputs.columns))))
-    return numbered.mapInArrow(run, StructType(kept.fields + added.fields))
+    return map_batches(numbered, run, StructType(kept.fields + added.fields))
 
 
-def slices(batches: Iterable[pa.RecordBatch], by: int | str, size: int) -> Iterator[pa.RecordBatch]:
+def slices(batches: Batches, by: int | str, size: int) -> Batches:
     """Cut batches so that a slice holds about ``size`` bytes or list items of a column. Rows stay whole."""
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_nested(batch[by].type) else pc.binary_length

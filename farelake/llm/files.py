@@ -1,24 +1,11 @@
-"""Binary files that tasks read and write in a shared store, and the vocabulary files of tokenizers."""
+"""Folders that the tasks of one job fill with a file each."""
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
-from contextlib import contextmanager
-from pathlib import Path
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
-from farelake.storage import Storage, unique_name
-
-
-def vocabulary_file(path: str | None, default_name: str) -> bytes:
-    """A tokenizer's file, by default from ``TOKENIZER_DIR``. Tasks are sent the content and need no copy."""
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()
+from farelake.storage import Storage
 
 
 def new_output_folder(spark: SparkSession, folder: str) -> str:
@@ -30,32 +17,6 @@ def new_output_folder(spark: SparkSession, folder: str) -> str:
     return storage.qualify(folder)
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's form of a Hadoop path, which is not escaped and calls S3 ``s3a``."""
-    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
-
-
-def open_file(path: str) -> pa.NativeFile:
-    """Open a file for reads at any offset."""
-    system, location = _locate(path)
-    return system.open_input_file(location)
-
-
 def task_file_name(suffix: str) -> str:
     """A name that all attempts of the running task agree on, and that sorts in the order of the partitions."""
     return f"part-{TaskContext.get().partitionId():07d}{suffix}"
-
-
-@contextmanager
-def whole_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name and rename it at the end, so that a lost task leaves no half file."""
-    system, location = _locate(folder)
-    draft = f"{location}/{unique_name('_draft')}"
-    stream = system.open_output_stream(draft, compression=None)
-    try:
-        with stream:
-            yield stream
-    except BaseException:
-        system.delete_file(draft)
-        raise
-    system.move(draft, f"{location}/{name}")

@@ -74,7 +74,7 @@ def _sample_value(number: int) -> str:
     uniform and independent of r. The value then becomes c * u2 * (u1 * u2) ** t, and t is 0 whenever
     weight * u2 < 1. With c >= 1 - u3 * u4, most terms are ruled out before any logarithm is taken.
     """
-    u1, u2, u3, u4 = (_uniform(4 * number + draw) for draw in range(4))
+    u1, u2, u3, u4 = _uniforms(number)
     step = f"floor(log({u1} * {u2}, {u1} / weight))"
     return f"""CASE
         WHEN weight * {u2} >= 1 THEN -ln({u3} * {u4}) * {u2} * pow({u1} * {u2}, {step})
@@ -82,6 +82,6 @@ def _sample_value(number: int) -> str:
     END"""
 
 
-def _uniform(seed: int) -> str:
-    """SQL for a number strictly between 0 and 1 that depends only on the term and the seed."""
-    return f"((double(hash(term, {seed})) + {2**31 + 0.5}D) * {2.0**-32}D)"
+def _uniforms(number: int) -> list[str]:
+    """SQL for four numbers strictly between 0 and 1 that depend only on the term and the sample."""
+    return [f"((double(hash(term, {4 * number + draw})) + {2**31 + 0.5}D) * {2.0**-32}D)" for draw in range(4)]

@@ -9,7 +9,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -27,6 +26,7 @@ from farelake.llm.shingles import shingle_sets
 from farelake.operators.graph import connected_components
 from farelake.operators.lookup import broadcast_if_small, skew_safe
 from farelake.storage import materialize, scratch_folder
+from farelake.tasks import Batches, map_batches
 
 
 def similarity_classes(
@@ -86,7 +86,7 @@ def _sign(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
     """Each row's set size, a digest of its set, and its signatures. A row that takes no part has no digest."""
     names = ["doc_id", "text_key", "n_shingles", "set_key", "keys", "holders"]
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Batches) -> Batches:
         for piece in slices(batches, "text", SLICE_BYTES):
             ids, sets = piece["doc_id"], list(shingle_sets(piece["text"], width))
             active = [each if has_id else each[:0] for each, has_id in zip(sets, ids.is_valid().to_pylist())]
@@ -96,7 +96,7 @@ def _sign(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
             keys = key_columns(ids.fill_null(0).to_numpy(), np.concatenate(signatures), offsets)
             yield pa.record_batch([ids, piece["text_key"], pa.array(map(len, sets)), digests, *keys], names=names)
 
-    return texts.mapInArrow(sign, f"doc_id bigint, text_key bigint, n_shingles bigint, set_key binary, {KEY_COLUMNS}")
+    return map_batches(texts, sign, f"doc_id bigint, text_key bigint, n_shingles bigint, set_key binary, {KEY_COLUMNS}")
 
 
 def _equal_sets(signed: DataFrame) -> DataFrame:

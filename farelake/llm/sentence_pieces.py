@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from farelake.llm.batches import annotate, distinct_units, flat_bytes, offsets_of
-from farelake.llm.files import vocabulary_file
 from farelake.llm.piece_lattice import COST_UNIT, PieceLattice, lattice_for
+from farelake.llm.tables import vocabulary_file
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
 

@@ -7,8 +7,6 @@ name of its ``holder``, so a key that a third of all documents have does not flo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.batches import binary_array, flat_bytes, run_starts, slices
 from farelake.operators.frames import estimated_bytes
+from farelake.tasks import Batches, map_batches
 
 KEY_COLUMNS = "keys array<bigint>, holders array<bigint>"
 
@@ -42,7 +41,7 @@ def shared_keys(stored: DataFrame) -> DataFrame:
     """
     buckets = bucket_count(stored.sparkSession, estimated_bytes(stored), _BUCKET_BYTES)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Batches) -> Batches:
         for piece in slices(batches, "keys", _SLICE_KEYS):
             keys, holders = (piece[name].flatten().to_numpy() for name in ("keys", "holders"))
             owners = np.repeat(piece["doc_id"].to_numpy(), piece["keys"].value_lengths())
@@ -60,7 +59,7 @@ def shared_keys(stored: DataFrame) -> DataFrame:
         return pa.table({"doc_id": holders[shared], "key": keys[shared], "leader": least[shared]})
 
     keyed = stored.select("doc_id", "keys", "holders")
-    packets = keyed.mapInArrow(pack, "bucket bigint, keys binary, holders binary")
+    packets = map_batches(keyed, pack, "bucket bigint, keys binary, holders binary")
     across = packets.groupBy("bucket").applyInArrow(lead, "doc_id bigint, key bigint, leader bigint")
     within = keyed.select("doc_id", F.inline(F.arrays_zip("keys", "holders"))).where("doc_id != holders")
     # A key and its holder name a group of at most one slice, which takes the least leader known to it.

@@ -1,7 +1,10 @@
-"""The tables of a corpus: ``documents``, ``pages`` and ``benchmark``, each ``<name>.parquet`` in a folder."""
+"""What the operators read: the tables ``documents``, ``pages`` and ``benchmark``, and tokenizer files."""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.sources.tables import table_path
@@ -10,3 +13,8 @@ from farelake.sources.tables import table_path
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """A table with all the columns that it has, since a pipeline carries them along."""
     return spark.read.parquet(table_path(tables, name))
+
+
+def vocabulary_file(path: str | None, default_name: str) -> bytes:
+    """A tokenizer's file, by default from ``TOKENIZER_DIR``. Tasks are sent the content and need no copy."""
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -12,9 +11,11 @@ from pyspark.sql import functions as F
 
 from farelake.llm.batches import binary_array, cuts, offsets_of, slices
 from farelake.llm.byte_bpe import encoder_for
-from farelake.llm.files import new_output_folder, open_file, task_file_name, vocabulary_file, whole_file
+from farelake.llm.files import new_output_folder, task_file_name
 from farelake.llm.plane_format import PLANE_BITS, ShardReader, ShardWriter
+from farelake.llm.tables import vocabulary_file
 from farelake.storage import Storage
+from farelake.tasks import Batches, map_batches, open_file, whole_file
 
 _MANIFEST_SCHEMA = "file string, n_tokens bigint, start bigint"
 _ENCODE_BYTES = 4 << 20
@@ -43,7 +44,7 @@ def write_token_files(
     definition = vocabulary_file(tokenizer_path, "byte_bpe_50k.json")
     target = new_output_folder(docs.sparkSession, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         pieces = slices(batches, "text", _ENCODE_BYTES)
         if (first := next(pieces, None)) is None:
             return
@@ -58,7 +59,7 @@ def write_token_files(
 
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     ranges = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order)
-    shards = ranges.sortWithinPartitions(*order).mapInArrow(write, "file string, n_tokens bigint")
+    shards = map_batches(ranges.sortWithinPartitions(*order), write, "file string, n_tokens bigint")
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     shards.withColumn("start", start).write.parquet(f"{target}/manifest")
 
@@ -68,16 +69,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
     source = Storage(spark).qualify(folder)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         for shard in (shard for batch in batches for shard in batch.to_pylist()):
             with open_file(f"{source}/{shard['file']}") as file:
                 yield from _documents(ShardReader(file), shard["start"])
 
     shards = manifest.repartition(max(manifest.count(), 1))
-    return shards.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return map_batches(shards, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
-def _documents(shard: ShardReader, shard_start: int) -> Iterator[pa.RecordBatch]:
+def _documents(shard: ShardReader, shard_start: int) -> Batches:
     offsets = offsets_of(shard.documents["n_tokens"])
     for first, last in cuts(shard.documents["n_tokens"], _READ_IDS):
         documents, bounds = shard.documents[first:last], offsets[first : last + 1]

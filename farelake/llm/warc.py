@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import gzip
 import uuid
-from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain
 from string import punctuation
@@ -18,10 +17,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelake.llm.batches import SLICE_BYTES, slices
-from farelake.llm.files import new_output_folder, open_file, task_file_name, whole_file
+from farelake.llm.files import new_output_folder, task_file_name
 from farelake.llm.warc_members import Member, members_starting_in
 from farelake.operators.lookup import broadcast_if_small, skew_safe
 from farelake.storage import materialize, scratch_folder
+from farelake.tasks import Batches, map_batches, open_file, whole_file
 
 RECORD_SCHEMA = """
     file string, offset bigint, record_type string, record_id string, refers_to string, page_id bigint,
@@ -49,7 +49,7 @@ def write_warc(
     target = new_output_folder(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         rows = (row for piece in slices(batches, "payload", SLICE_BYTES) for row in piece.to_pylist())
         written = 0
         if first := next(rows, None):
@@ -73,7 +73,7 @@ def write_warc(
         copies = broadcast_if_small(revisits.select("page_id", "sha1").toDF("copy_id", "copy_sha1"))
         is_copy = F.col("page_id").eqNullSafe(F.col("copy_id")) & (F.col("sha1") == F.col("copy_sha1"))
         records = captures.join(copies, is_copy, "left_anti").unionByName(revisits, allowMissingColumns=True)
-        return records.mapInArrow(write, "records bigint").agg(F.sum("records")).first()[0] or 0
+        return map_batches(records, write, "records bigint").agg(F.sum("records")).first()[0] or 0
 
 
 def _revisits(heads: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> Da
     ranges = listing.load(path).where("length > 0").select("path", F.explode(starts).alias("start"))
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         rows, held = [], 0
         for split in (split for batch in batches for split in batch.to_pylist()):
             with open_file(split["path"]) as archive:
@@ -141,7 +141,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> Da
                         rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition(max(ranges.count(), 1)).mapInArrow(read, RECORD_SCHEMA)
+    return map_batches(ranges.repartition(max(ranges.count(), 1)), read, RECORD_SCHEMA)
 
 
 def _row(file: str, member: Member) -> dict:
