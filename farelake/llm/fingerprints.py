@@ -20,25 +20,26 @@ from farelake.operators.frames import compute_once
 _HOPELESS = 40.0
 
 
-def fingerprint(docs: DataFrame, samples: int = 32, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns and the ``fingerprint`` of the whole ``text``, a list of ``samples`` integers.
+def fingerprint(docs: DataFrame, samples: int = 32, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keys`` columns and the ``fingerprint`` of the whole ``text``, a list of ``samples`` integers.
 
     Words are separated by white space and compared in lower case. All texts without a word, null included,
-    share one fingerprint. There is one result per row, null ids and repeated rows included, and it depends
-    on nothing but the text. ``fingerprint`` replaces a kept column of that name.
+    share one fingerprint. There is one result per row, null keys and repeated rows included, and it depends
+    on nothing but the text. An empty table gives an empty one. ``fingerprint`` replaces a key of that name.
 
     Terms are counted inside their row and reduced to minima before the shuffle, which moves only results.
+    Every term is grouped by the keys, so they should be short, and the text itself is refused as one.
     """
-    if samples < 1:
-        raise ValueError("samples must be at least 1")
-    kept = carried(keep, ["fingerprint"])
-    keys = [f"key{at}" for at in range(len(kept))]
-    texts = docs.select(*kept, F.xxhash64("text"), "text").toDF(*keys, "text_key", "text")
+    if samples < 1 or "text" in keys:
+        raise ValueError("samples must be at least 1, and text cannot be a key")
+    kept = carried(keys, ["fingerprint"])
+    numbered = [f"key{at}" for at in range(len(kept))]
+    texts = docs.select(*kept, F.xxhash64("text"), "text").toDF(*numbered, "text_key", "text")
     minima = [F.expr(f"min({_sample_value(number)}) AS least{number}") for number in range(samples)]
-    reduced = _weighted_terms(texts).groupBy(*keys, "text_key").agg(F.expr("count_if(at = 0) AS copies"), *minima)
+    reduced = _weighted_terms(texts).groupBy(*numbered, "text_key").agg(F.expr("count_if(at = 0) AS copies"), *minima)
     # A value is a function of the term and its step alone, so it stands for that pair.
     signature = F.array(*(F.hash(f"least{number}") for number in range(samples)))
-    rows = reduced.select(*keys, signature.alias("fingerprint"), F.explode(F.sequence(F.lit(1), "copies")))
+    rows = reduced.select(*numbered, signature.alias("fingerprint"), F.explode(F.sequence(F.lit(1), "copies")))
     return rows.drop("col").toDF(*docs.select(*kept).columns, "fingerprint")
 
 
@@ -61,9 +62,10 @@ def _weighted_terms(texts: DataFrame) -> DataFrame:
     ordered = compute_once(hashed.drop("words"), terms=F.sort_array("hashes")).drop("hashes")
     run_ends = "filter(sequence(1, size(terms)), end -> NOT terms[end - 1] <=> get(terms, end))"
     runs = compute_once(ordered, ends=F.expr(run_ends), cutoff=_HOPELESS / F.size("terms"))
-    return runs.select("*", F.posexplode("ends").alias("at", "end")).withColumns(
-        {"term": F.expr("terms[end - 1]"), "weight": F.expr("double(end - coalesce(get(ends, at - 1), 0))")}
-    )
+    # The pairs are made before they are exploded, so that no row has to carry its document's arrays along.
+    pairs = "transform(ends, (end, at) -> (terms[end - 1] AS term, end - coalesce(get(ends, at - 1), 0D) AS weight))"
+    exploded = runs.select("*", F.posexplode(F.expr(pairs)).alias("at", "pair"))
+    return exploded.select(*texts.drop("text").columns, "cutoff", "at", "pair.*")
 
 
 def _sample_value(number: int) -> str:

@@ -1,5 +1,5 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -55,18 +55,18 @@ def test_odd_rows_and_clashing_columns(spark):
     long = prose("long", 150_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "b A a"), (4, "b A a"), (None, "a\tb  a "), (4, "c")]
     docs = with_clashing_columns(documents(spark, [*rows, (5, long), (6, f"{long} {'tail ' * 150_000}")]))
-    signed = fingerprint(docs, keep=docs.columns)
-    assert sorted(signed.columns) == sorted(docs.columns)
-    found = rows_of(signed, "text", "fingerprint")
-    by_text = dict(found)
-    assert len(found) == 9 and all(len(each) == 32 for each in by_text.values())
-    assert by_text[None] == by_text[""] == by_text[" \n"] != by_text["b A a"] == by_text["a\tb  a "] != by_text["c"]
-    assert len(set(map(tuple, by_text.values()))) == 5
+    keys = docs.drop("text").columns
+    signed = fingerprint(docs, keys=keys)
+    assert sorted(signed.columns) == sorted(keys)
+    alike = defaultdict(list)
+    for doc_id, signature in rows_of(signed, "doc_id", "fingerprint"):
+        alike[tuple(signature)].append(doc_id)
+    assert sorted(alike.values()) == [[1, 2, 3], [4], [4, 4, None], [5], [6]] and set(map(len, alike)) == {32}
     assert fingerprint(documents(spark, [])).isEmpty()
 
 
 def test_only_results_are_shuffled_and_no_python_runs(spark):
-    plan = executed_plan(fingerprint(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text"), samples=2))
+    plan = executed_plan(fingerprint(documents(spark, [(1, "a b"), (2, "c")]), samples=2))
     _, below = plan.split("Exchange hashpartitioning")
     assert "partial_min" in below and "Python" not in plan
 
