@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+from pyspark.sql.types import StructField, StructType, VariantType
 
-from farelake.functions import variants
+from farelake.functions import strict_json
 from farelake.functions.money import to_cents
 from farelake.sources.tables import read_table
 from farelake.storage import work_folder
@@ -23,7 +23,7 @@ def reduce_products(pages: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS) ->
     An absent key becomes ``"N/A"``, while an explicit null stays null.
     """
     kept = StructType([StructField(name, VariantType()) for name in fields])
-    products = variants.member(variants.whole_json(F.col("json_text")), "products").try_cast(ArrayType(kept))
+    products = strict_json.objects_in_array(F.col("json_text"), f"struct<{kept.toDDL()}>", member="products")
     objects = pages.select(F.explode(products).alias("product")).dropna()
     absent = F.lit(ABSENT).cast("variant")
     return objects.select(*(F.coalesce(F.col("product")[name], absent).alias(name) for name in fields))
@@ -38,7 +38,7 @@ def save_reduced_products(pages: DataFrame, output: str, fields: Sequence[str] =
 
 def average_price_by_brand(products: DataFrame) -> DataFrame:
     """Each brand's exact mean price in cents, dearest first. A price that is no JSON number is ignored."""
-    price = variants.as_number(F.col("price"), "decimal(34,14)")
+    price = strict_json.as_number(F.col("price"), "decimal(34,14)")
     return (
         products.groupBy(F.col("brand").cast("string").alias("brand"))
         .agg(to_cents(F.avg(price)).alias("avg_price"))

@@ -1,13 +1,15 @@
 """Column expressions, each beside plain Python or values worked out by hand."""
 
 import hashlib
+import json
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.functions import hashing, money, parsing, times, variants
+from farelake.functions import hashing, money, parsing, strict_json, times
 from farelake.operators.frames import local_rows
 from tests.support import rows_of, values_of
 
@@ -119,20 +121,44 @@ def test_exact_sum_does_not_lose_a_half_cent(spark):
     assert amounts.agg(money.to_cents(money.exact_sum("amount"))).first()[0] == Decimal("0.01")
 
 
-def test_an_absurd_amount_nulls_only_its_own_sum(spark):
-    amounts = local_rows(spark, [(1, 1e300), (1, 2.0), (2, None), (2, 2.0)], "key int, amount double")
+def test_absurd_amounts_null_only_their_own_sum_and_never_cancel(spark):
+    rows = [(1, 1e300), (1, 2.0), (2, None), (2, 2.0), (3, 1e20), (3, -3e20), (3, 5.0)]
+    amounts = local_rows(spark, rows, "key int, amount double")
     sums = amounts.groupBy("key").agg(money.to_cents(money.exact_sum("amount")))
-    assert rows_of(sums) == [(1, None), (2, 2)]
+    assert rows_of(sums) == [(1, None), (2, 2), (3, None)]
 
 
 def test_only_one_complete_json_value_is_whole(spark):
-    whole = [' {"a": 1} ', "[]", '["],", {"b": [1]}]', "17"]
+    whole = [' {"a": 1} ', "[]", '["],", {"b": [1]}]', "17", '{"a": 1, "a": 2}']
     broken = [None, "", " ", "[1", "[1] x", "[1],[2]", "[1]]", '{"a": 1}{"a": 2}', "{'a': 1}", "[NaN]"]
-    found = values_of(spark, variants.whole_json(F.col("value")).isNotNull(), [*whole, *broken])
-    assert found == [True] * len(whole) + [False] * len(broken)
+    # Made up to pass for the padding that the parser adds.
+    forged = ['{}],"farelake_end":true} junk', '{},"end":null} junk', '{},"x":1', '1,"value":{}', '{}],"x":[1']
+    found = values_of(spark, strict_json.whole_value(F.col("value"), "string").isNotNull(), [*whole, *broken, *forged])
+    assert found == [True] * len(whole) + [False] * len(broken + forged)
 
 
 def test_only_one_complete_value_of_the_declared_type_is_taken(spark):
     texts = [" [1, null] ", "[]", None, "", "null", "[1", "[1] x", "[1],[2]", "[1],null", "[1],null]", "{}"]
-    value = variants.unpadded(variants.parse_padded(F.col("value"), "array<int>"))
+    value = strict_json.whole_value(F.col("value"), "array<int>")
     assert values_of(spark, value, texts) == [[1, None], []] + [None] * 9
+
+
+def test_damaged_arrays_are_judged_as_a_standard_parser_judges_them(spark):
+    sound = json.dumps([{"a": "x\"]", "b": [1, {"c": None}]}, "{}", 2.5, None, [], {"a": "é"}, {}])
+    damaged = [sound[:at] + mark + sound[at + 1 :] for at in range(len(sound)) for mark in ("", *'"{}[],:\\x')]
+    texts = [sound, '[{"a":"1","a":"2"},{"b":"1"}]', *damaged, *(sound[:at] for at in range(len(sound)))]
+
+    def outline(text):
+        with suppress(ValueError):
+            return [isinstance(item, dict) for item in value] if isinstance(value := json.loads(text), list) else None
+
+    objects = strict_json.objects_in_array(F.col("value"), "map<string,string>")
+    found = F.struct(strict_json.array_length(F.col("value")), F.transform(objects, lambda each: each.isNotNull()))
+    expected = [(None if each is None else len(each), each) for each in map(outline, texts)]
+    assert values_of(spark, found, texts) == expected
+
+
+def test_an_array_of_150_megabytes_is_counted(spark):
+    record = F.concat(F.lit('{"note":"'), F.repeat(F.col("id").cast("string"), 1000), F.lit('"},'))
+    text = F.concat(F.lit("["), F.repeat(record, 150_000), F.lit("{}]"))
+    assert spark.range(1).select(strict_json.array_length(text)).first() == (150_001,)
