@@ -1,21 +1,28 @@
-"""Money that is reported to the cent."""
+"""Money that is reported to the cent. An amount too large for that makes its result null, and never wrong."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_EXACT_TYPE = "decimal(28,9)"
-_TOO_LARGE = 9e18
+
+def as_exact(amount: Column) -> Column:
+    """The amount as a decimal with room below the cent; null beyond its range."""
+    return amount.try_cast("decimal(28,9)")
 
 
 def exact_sum(amount: str) -> Column:
     """Add doubles as decimals, so that the order of addition cannot tip a half cent either way.
 
-    An amount beyond the decimals' range does not fail the job. It makes its sum too large for ``to_cents``.
+    A missing amount counts as zero, so the sum is null only if an amount is beyond the decimals' range.
     """
-    beyond_range = (F.signum(amount) * _TOO_LARGE).cast(_EXACT_TYPE)
-    return F.sum(F.coalesce(F.col(amount).try_cast(_EXACT_TYPE), beyond_range))
+    return complete_sum(as_exact(F.coalesce(amount, F.lit(0))))
+
+
+def complete_sum(part: Column, over: WindowSpec | None = None) -> Column:
+    """The sum of a group or a window, which is unknown as soon as one of its parts is."""
+    total, unknown = F.try_sum(part), F.bool_or(part.isNull())
+    return F.when(~unknown.over(over), total.over(over)) if over else F.when(~unknown, total)
 
 
 def to_cents(amount: Column, digits: int = 18) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.money import exact_sum, ratio, to_cents
+from farelake.functions.money import complete_sum, exact_sum, ratio, to_cents
 from farelake.functions.times import minutes_crossed_sql, month_start
 from farelake.operators.lookup import look_up
 from farelake.plans.warehouse.marts import UNKNOWN, UNKNOWN_ZONE, with_zone
@@ -30,7 +30,7 @@ def _monthly_zone_totals(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy("pickup_location_id", "service_type", month_start("pickup_datetime").alias("revenue_month"))
         .agg(F.count("*").alias("trips"), exact_sum("total_amount").alias("revenue"))
     )
-    revenue = to_cents(F.coalesce(F.sum("revenue"), F.lit(0)))
+    revenue = to_cents(complete_sum(F.col("revenue")))
     return (
         with_zone(by_location, read_zones(spark, tables), "pickup")
         .fillna(UNKNOWN_ZONE, ["pickup_zone"])
@@ -55,7 +55,7 @@ def zone_revenue_trend(spark: SparkSession, tables: str) -> DataFrame:
         year_before.alias("previous_year_revenue"),
         ratio(revenue, month_before).alias("month_ratio"),
         ratio(revenue, year_before).alias("year_ratio"),
-        to_cents(F.sum(revenue).over(this_year)).alias("year_to_date"),
+        to_cents(complete_sum(revenue, this_year)).alias("year_to_date"),
     )
 
 
@@ -69,7 +69,7 @@ def top_zones_by_month(spark: SparkSession, tables: str, top: int = 5) -> DataFr
         "pickup_zone",
         "trips",
         "revenue",
-        ratio(F.col("revenue"), F.sum("revenue").over(month)).alias("revenue_share"),
+        ratio(F.col("revenue"), complete_sum(F.col("revenue"), month)).alias("revenue_share"),
     )
     return ranked.where(F.col("zone_rank") <= top)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.money import ratio
-from farelake.functions.times import seconds_between
+from farelake.functions.times import CALENDAR_START, seconds_between
 from farelake.operators.dedup import count_copies
 from farelake.operators.graph import page_rank, shortest_paths
 from farelake.operators.ordered import exact_percentiles
@@ -61,33 +61,44 @@ def route_duration_percentiles(spark: SparkSession, tables: str) -> DataFrame:
 def peak_occupied_cabs(spark: SparkSession, tables: str) -> DataFrame:
     """Per service and day, the most trips under way in any one second and when that first was.
 
-    Only staged trips of a plausible duration count, from their pickup's second up to their dropoff's.
-    They are cut at midnight and reduced to net changes per second, so a day sorts at most 86,401 rows.
+    Every staged trip with a positive duration counts, from its pickup's second up to its dropoff's, and for
+    one second at least. Trips are reduced to net changes per second, so a day sorts at most 86,400 rows, and
+    only each day's balance is carried to the next.
     """
-    day = SECONDS_PER_DAY
-    spans = (
+    pickup, dropoff = (seconds_between(CALENDAR_START, f"{end}_datetime") for end in ("pickup", "dropoff"))
+    changes = (
         read_trip_keys(spark, tables)
-        .where(seconds_between("pickup_datetime", "dropoff_datetime").between(*PLAUSIBLE_SECONDS))
-        .withColumn("midnight", F.col("pickup_datetime").cast("date").cast("timestamp_ntz"))
-        .withColumns({end: seconds_between("midnight", f"{end}_datetime") for end in ("pickup", "dropoff")})
-        .withColumn("later", F.explode(F.expr(f"sequence(0, int((dropoff - 1) div {day}))")))
+        .where(F.col("dropoff_datetime") > F.col("pickup_datetime"))
+        .withColumns({"since": pickup, "until": F.greatest(dropoff, pickup + 1)})
+        .selectExpr("service_type", "stack(2, since, 1, until, -1) AS (second, change)")
+        .withColumn("day", F.expr(f"second div {SECONDS_PER_DAY}"))
     )
-    changes = spans.selectExpr(
-        "service_type",
-        "date(midnight) + later AS service_date",
-        f"stack(2, greatest(pickup - later * {day}, 0), 1, least(dropoff - later * {day}, {day}), -1)"
-        " AS (second, change)",
+    since_midnight = Window.partitionBy("service_type", "day").orderBy("second")
+    in_order = Window.partitionBy("service_type").orderBy("day")
+    days = (
+        changes.groupBy("service_type", "day", "second")
+        .agg(F.sum(F.sum("change")).over(since_midnight).alias("gain"))
+        .groupBy("service_type", "day")
+        .agg(
+            F.max_by("gain", "second").alias("balance"),
+            F.min("second").alias("first_change"),
+            F.min(F.struct((-F.col("gain")).alias("loss"), "second")).alias("peak"),
+        )
+        .withColumns({"overnight": F.sum("balance").over(in_order), "next_day": F.lead("day").over(in_order)})
     )
-    so_far = Window.partitionBy("service_type", "service_date").orderBy("second")
-    first_peak = F.min_by("second", F.struct(-F.col("occupied"), "second"))
+    # Up to the day's first change the cabs of the night before count, and on a day without any change only they.
+    midnight = f"each_day * {SECONDS_PER_DAY}"
+    peak = f"""CASE WHEN each_day > day THEN (-balance AS loss, {midnight} AS second)
+                    WHEN first_change > {midnight} AND peak.loss >= 0 THEN (0L AS loss, {midnight} AS second)
+                    ELSE peak END"""
     return (
-        changes.groupBy("service_type", "service_date", "second")
-        .agg(F.sum(F.sum("change")).over(so_far).alias("occupied"))
-        .groupBy("service_type", "service_date")
-        .agg(
-            F.max("occupied").alias("peak_cabs"),
-            F.timestamp_add("SECOND", first_peak, F.expr("to_timestamp_ntz(service_date)")).alias("peak_at"),
+        days.withColumn("each_day", F.expr("explode(sequence(day, if(overnight > 0, next_day - 1, day)))"))
+        .withColumn("peak", F.expr(peak))
+        .withColumn("peak_at", F.timestamp_add("SECOND", "peak.second", F.expr(CALENDAR_START)))
+        .selectExpr(
+            "service_type", "date(peak_at) AS service_date", "overnight - balance - peak.loss AS peak_cabs", "peak_at"
         )
+        .where("peak_cabs > 0")
     )
 
 

@@ -106,9 +106,9 @@ BUSY_ROUTES = f"""
 PEAK_OCCUPIED_CABS = f"""
     WITH spans AS (
         SELECT service_type, date_trunc('second', pickup_datetime) AS since,
-               date_trunc('second', dropoff_datetime) AS until,
-               unnest(list_distinct([pickup_datetime::DATE, dropoff_datetime::DATE])) AS service_date
-        FROM ({STAGED_TRIPS}) WHERE {_SECONDS} BETWEEN 60 AND 10800),
+               greatest(date_trunc('second', dropoff_datetime), since + INTERVAL 1 SECOND) AS until,
+               unnest(generate_series(since::DATE, until::DATE, INTERVAL 1 DAY))::DATE AS service_date
+        FROM ({STAGED_TRIPS}) WHERE dropoff_datetime > pickup_datetime),
     moments AS (
         SELECT DISTINCT service_type, service_date, greatest(since, service_date) AS moment FROM spans)
     SELECT service_type, service_date, count(*) AS peak_cabs, moment AS peak_at

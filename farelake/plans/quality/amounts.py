@@ -4,17 +4,25 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.money import exact_sum, to_cents
+from farelake.functions.money import complete_sum, exact_sum, to_cents
 from farelake.functions.times import month_start
 from farelake.operators.lookup import broadcast_if_small
 from farelake.operators.ordered import exact_percentiles
 from farelake.plans.warehouse.staging import TRIP_KEY, read_renamed_trips, read_staged_trips
-from farelake.storage import materialize
+from farelake.storage import materialize, scratch_folder
 
-MIN_ROUTE_TRIPS = 20
+MIN_PEER_TRIPS = 20
+
+# What a trip's peers have in common with it, from the closest peers to the widest.
+PEERS = {
+    "route": ("ratecode_id", "pickup_location_id", "dropoff_location_id"),
+    "tariff and distance": ("ratecode_id", "distance_band"),
+    "distance": ("distance_band",),
+    "all trips": (),
+}
 
 # A fare is far out if it lies this many interquartile ranges beyond a quartile.
 FENCE_RANGES = 3
@@ -35,20 +43,25 @@ def unbalanced_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Per service, vendor and month, the staged trips whose total is not the sum of their charges.
 
     A missing charge counts as zero, and a trip without a total is left out. Gaps are taken to the cent.
+    One too large for that is unbalanced like any other, and makes its sum null.
     """
     charged = sum(F.coalesce(name, F.lit(0.0)) for name in CHARGES)
-    without_noise = (F.col("total_amount") - charged).try_cast("decimal(24,6)")
-    gap = F.col("gap")
+    difference, gap = F.col("difference"), F.col("gap")
+
+    def total_where(is_on_side: Column) -> Column:
+        return to_cents(complete_sum(F.when(is_on_side, F.abs(gap)).otherwise(0)))
+
     return (
         read_staged_trips(spark, tables)
         .where(F.col("total_amount").isNotNull())
-        .withColumn("gap", to_cents(without_noise))
+        .withColumn("difference", F.col("total_amount") - charged)
+        .withColumn("gap", to_cents(difference.try_cast("decimal(24,6)")))
         .groupBy("service_type", "vendor_id", month_start("pickup_datetime").alias("revenue_month"))
         .agg(
             F.count("*").alias("trips"),
-            F.count_if(gap != 0).alias("unbalanced_trips"),
-            to_cents(F.sum(F.greatest(gap, F.lit(0)))).alias("above_charges"),
-            to_cents(F.sum(F.greatest(-gap, F.lit(0)))).alias("below_charges"),
+            F.count_if(~gap.eqNullSafe(0)).alias("unbalanced_trips"),
+            total_where(difference > 0).alias("above_charges"),
+            total_where(difference < 0).alias("below_charges"),
         )
     )
 
@@ -76,22 +89,34 @@ def reversed_trips(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def fare_outliers(spark: SparkSession, tables: str, min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
-    """The staged trips whose fare is far out for their route and tariff: meter faults and overcharges.
+def fare_outliers(spark: SparkSession, tables: str, min_trips: int = MIN_PEER_TRIPS) -> DataFrame:
+    """The staged trips whose fare is far out among their peers: meter faults and overcharges.
 
-    Only routes with ``min_trips`` are examined. Their interquartile range counts as at least 1,
-    so that a few cents off a flat fare raise nothing.
+    Every trip with a fare is judged, by the closest peers that number ``min_trips``: those of its route and
+    tariff, its tariff and distance, its distance, or else all trips. A distance band spans a factor of 1.4.
+    An interquartile range counts as at least 1, so that a few cents off a flat fare raise nothing.
     """
-    route = ["pickup_location_id", "dropoff_location_id", "ratecode_id"]
-    fare = to_cents(F.col("fare_amount")).alias("fare")
-    priced = read_staged_trips(spark, tables).select("service_type", *TRIP_KEY, "trip_distance", fare)
-    trips = materialize(priced.dropna(subset=[*route, "fare"]), "priced_trips")
+    fare = F.col("fare")
+    band = F.floor(2 * F.log2("trip_distance")).alias("distance_band")
+    priced = read_staged_trips(spark, tables).withColumnRenamed("fare_amount", "fare").where(fare.isNotNull())
+    described = ["service_type", *TRIP_KEY, "trip_distance", "fare"]
+    with scratch_folder(spark, "fare_outliers") as scratch:
+        trips = materialize(priced.select(*described, F.struct(*PEERS["route"], band).alias("kind")), "trips", scratch)
+        quartiles = materialize(_closest_quartiles(trips, min_trips), "quartiles", scratch)
+        low, high = F.col("low"), F.col("high")
+        # Half a cent keeps the noise of doubles from tipping a fare that lies just on the fence.
+        is_far_out = F.greatest(low - fare, fare - high) > FENCE_RANGES * F.greatest(high - low, F.lit(1)) + 0.005
+        outliers = trips.join(broadcast_if_small(quartiles), "kind").where(is_far_out)
+        return materialize(outliers.select(*described, "peers", "peer_trips", "median_fare"), "fare_outliers")
+
+
+def _closest_quartiles(trips: DataFrame, min_trips: int) -> DataFrame:
+    """For each ``kind`` of trip, the fare quartiles of the peers that it is judged by."""
+    groups = (F.array(*(F.col("kind")[name] for name in shared)).cast("array<bigint>") for shared in PEERS.values())
+    circles = F.posexplode(F.array(*groups)).alias("circle", "shared")
     shares = {"low": Fraction(1, 4), "median_fare": Fraction(1, 2), "high": Fraction(3, 4)}
-    quartiles = exact_percentiles(trips, route, "fare", shares, "route_trips")
-    busy = materialize(quartiles.where(F.col("route_trips") >= min_trips), "route_fares")
-    margin = FENCE_RANGES * F.greatest(F.col("high") - F.col("low"), F.lit(1))
-    return (
-        trips.join(broadcast_if_small(busy), route)
-        .where(~F.col("fare").between(F.col("low") - margin, F.col("high") + margin))
-        .select(*trips.columns, "median_fare", "route_trips")
-    )
+    quartiles = exact_percentiles(trips.select(circles, "fare"), ["circle", "shared"], "fare", shares, "peer_trips")
+    usable = quartiles.where((F.col("peer_trips") >= min_trips) | (F.col("circle") == len(PEERS) - 1))
+    offers = trips.select("kind").distinct().select("kind", circles).join(usable, ["circle", "shared"])
+    closest = offers.groupBy("kind").agg(F.min(F.struct("circle", "peer_trips", *shares)).alias("closest"))
+    return closest.select("kind", "closest.*", F.lit(list(PEERS))[F.col("closest.circle")].alias("peers"))

@@ -20,7 +20,9 @@ UNUSUAL_DEVIATION = 4
 
 # Upper edges of the bands that values are counted in. Negative, higher and null values have a band each.
 BAND_EDGES = (0, 0.5, 1, 2, 3, 5, 10, 15, 20, 30, 50, 100)
-BANDS = len(BAND_EDGES) + 3
+
+# Fixed fees take few values and move by cents, so each value is a band of its own.
+FEES = ("extra", "mta_tax", "improvement_surcharge", "congestion_surcharge")
 
 # The customary population stability index above which a distribution has clearly moved.
 DRIFT_THRESHOLD = 0.25
@@ -29,23 +31,22 @@ DRIFT_THRESHOLD = 0.25
 def daily_volume_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     """Each day's staged trips against the median of its weekday in the eight weeks before, to spot outages.
 
-    Every day of a delivered month has a row, also one without trips. ``deviation`` is in standard
-    deviations, and null while there is no earlier day to compare with.
+    Every day from a feed's first file to its last has a row, also in a month whose file never came.
+    ``deviation`` is in standard deviations, and null while there is no earlier day to compare with.
     """
     day = ["service_type", "pickup_date"]
     pickups = read_trip_keys(spark, tables).withColumn("pickup_date", F.expr("date(pickup_datetime)"))
-    delivered_days = (
+    calendar = (
         read_raw_trips(spark, tables)
-        .select("service_type", *FILE_MONTH_COLUMNS)
-        .distinct()
-        .select("service_type", F.explode(F.sequence(file_month(), F.last_day(file_month()))))
+        .groupBy("service_type")
+        .agg(F.explode(F.sequence(F.min(file_month()), F.last_day(F.max(file_month())))))
         .toDF(*day)
     )
     weekday = Window.partitionBy("service_type", F.weekday("pickup_date")).orderBy(F.unix_date("pickup_date"))
     weeks_before, usual = weekday.rangeBetween(-7 * WEEKS_COMPARED, -1), F.col("usual_trips")
     noise = F.sqrt(1 + usual + (USUAL_VARIATION * usual) ** 2)
     return (
-        delivered_days.join(count_copies(pickups, day, "trips"), day, "left")
+        calendar.join(count_copies(pickups, day, "trips"), day, "left")
         .fillna(0, ["trips"])
         .withColumn("usual_trips", F.percentile("trips", 0.5).over(weeks_before))
         .withColumn("deviation", (F.col("trips") - usual) / noise)
@@ -56,26 +57,32 @@ def daily_volume_anomalies(spark: SparkSession, tables: str) -> DataFrame:
 def measure_drift(spark: SparkSession, tables: str) -> DataFrame:
     """How far each measure's distribution moved since the feed's previous file, as a new unit or fee does.
 
-    ``stability_index`` is the population stability index over fixed bands, null for a feed's first file.
-    Every band is given half a row more than it has, which keeps the index finite.
+    ``stability_index`` is the population stability index, null for a feed's first file. Fees are compared by
+    value and other measures by fixed bands. Each band that either file uses is given half a row more than it
+    has, which keeps the index finite.
     """
-    file = ["service_type", *FILE_MONTH_COLUMNS]
+    series, file = ["service_type", "column_name"], ["service_type", *FILE_MONTH_COLUMNS]
     edges_below = " + ".join(f"int(value > {edge}D)" for edge in BAND_EDGES)
+    band = F.when(F.col("column_name").isin(*FEES), F.rint(F.col("value") * 100) + 0.0)
     banded = (
         read_raw_trips(spark, tables)
         .unpivot(file, list(MEASURES), "column_name", "value")
-        .withColumn("band", F.expr(f"coalesce(int(value >= 0) + {edges_below}, {BANDS - 1})"))
+        .withColumn("band", F.struct(band.otherwise(F.expr(f"int(value >= 0) + {edges_below}"))))
     )
-    counts = (F.sum(F.when(F.col("band") == band, F.col("copies")).otherwise(0)) for band in range(BANDS))
-    shares = F.array(*((count + 0.5) / (F.sum("copies") + 0.5 * BANDS) for count in counts))
-    in_order = Window.partitionBy("service_type", "column_name").orderBy(*FILE_MONTH_COLUMNS)
-    terms = F.zip_with("shares", "earlier", lambda now, before: (now - before) * F.log(now / before))
-    return (
+    histograms = (
         count_copies(banded, [*file, "column_name", "band"])
         .groupBy(*file, "column_name")
-        .agg(F.sum("copies").alias("row_count"), shares.alias("shares"))
-        .withColumn("earlier", F.lag("shares").over(in_order))
-        .withColumn("stability_index", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
+        .agg(F.sum("copies").alias("row_count"), F.collect_list(F.struct("band", "copies")).alias("now"))
+        .withColumn("was", F.lag("now").over(Window.partitionBy(*series).orderBy(*FILE_MONTH_COLUMNS)))
+    )
+    paired = """map_values(map_zip_with(map_from_entries(now), map_from_entries(was),
+        (band, now, was) -> struct(coalesce(now, 0) + 0.5D AS now, coalesce(was, 0) + 0.5D AS was)))"""
+    totals = {side: F.expr(f"aggregate(bands.{side}, 0D, (sum, rows) -> sum + rows)") for side in ("now", "was")}
+    index = """aggregate(bands, 0D, (sum, band) ->
+        sum + (band.now / now - band.was / was) * ln(band.now / now / (band.was / was)))"""
+    return (
+        histograms.withColumn("bands", F.expr(paired))
+        .withColumns(totals)
+        .select(*file, "column_name", "row_count", F.expr(index).alias("stability_index"))
         .withColumn("drifted", F.coalesce(F.col("stability_index") > DRIFT_THRESHOLD, F.lit(False)))
-        .drop("shares", "earlier")
     )

@@ -1,11 +1,10 @@
 """The data tests and audits stated independently in DuckDB SQL, for tests to compare with."""
 
-from itertools import pairwise
 
 from farelake.feeds import FEEDS, GREEN, YELLOW
 from farelake.plans.quality.amounts import CHARGES
 from farelake.plans.quality.feeds import CODE_LISTS, MEASURES
-from farelake.plans.quality.monitors import BAND_EDGES
+from farelake.plans.quality.monitors import BAND_EDGES, FEES
 from farelake.plans.warehouse.sql import MONTHLY_ZONE_REVENUE, STAGED_TRIPS, TRIP_FACTS
 from farelake.sources.sql import CSV_HEADERS, CSV_LINES, PICKUP_MONTH, RAW_TRIPS, field
 
@@ -283,24 +282,32 @@ REVERSED_TRIPS = f"""
 FARE_OUTLIERS = f"""
     WITH trips AS (
         SELECT service_type, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id,
-               vendor_id, ratecode_id, trip_distance, fare_amount::TEXT::DECIMAL(18, 2) AS fare
+               vendor_id, ratecode_id, trip_distance, fare_amount AS fare,
+               if(trip_distance > 0, floor(2 * log2(trip_distance))::BIGINT, NULL) AS band,
+               row_number() OVER () AS trip
         FROM ({STAGED_TRIPS}) WHERE fare_amount IS NOT NULL),
-    routes AS (
-        SELECT pickup_location_id, dropoff_location_id, ratecode_id, count(*) AS route_trips,
-               quantile_disc(fare, 0.25) AS low, quantile_disc(fare, 0.5) AS median_fare,
-               quantile_disc(fare, 0.75) AS high
-        FROM trips GROUP BY ALL HAVING count(*) >= 20)
-    SELECT trips.*, median_fare, route_trips FROM trips NATURAL JOIN routes
-    WHERE greatest(low - fare, fare - high) > 3 * greatest(high - low, 1)
+    circles AS (
+        SELECT *, unnest([1, 2, 3, 4]) AS circle,
+               unnest(['route', 'tariff and distance', 'distance', 'all trips']) AS peers,
+               unnest([[ratecode_id, pickup_location_id, dropoff_location_id], [ratecode_id, band], [band], []])
+                   AS shared
+        FROM trips),
+    compared AS (
+        SELECT *, count(*) OVER alike AS peer_trips, quantile_disc(fare, [0.25, 0.5, 0.75]) OVER alike AS q
+        FROM circles WINDOW alike AS (PARTITION BY circle, shared))
+    SELECT * EXCLUDE (band, trip, circle, shared, q), q[2] AS median_fare
+    FROM (FROM compared WHERE peer_trips >= 20 OR circle = 4 QUALIFY circle = min(circle) OVER (PARTITION BY trip))
+    WHERE greatest(q[1] - fare, fare - q[3]) > 3 * greatest(q[3] - q[1], 1) + 0.005
 """
 
 DAILY_VOLUME_ANOMALIES = f"""
-    WITH months AS (
-        SELECT DISTINCT service_type, make_date(source_year, source_month, 1) AS month FROM ({RAW_TRIPS})),
+    WITH spans AS (
+        SELECT service_type, min(make_date(source_year, source_month, 1)) AS since,
+               last_day(max(make_date(source_year, source_month, 1))) AS until
+        FROM ({RAW_TRIPS}) GROUP BY 1),
     days AS (
         SELECT service_type, pickup_date, count(pickup_datetime) AS trips
-        FROM (SELECT service_type, month + unnest(range(day(last_day(month))))::INT AS pickup_date
-              FROM months)
+        FROM (SELECT service_type, since + unnest(range(until - since + 1))::INT AS pickup_date FROM spans)
         NATURAL LEFT JOIN (SELECT *, pickup_datetime::DATE AS pickup_date FROM ({STAGED_TRIPS}))
         GROUP BY ALL),
     compared AS (
@@ -313,28 +320,28 @@ DAILY_VOLUME_ANOMALIES = f"""
     FROM compared
 """
 
-_BANDS = (
-    "value IS NULL",
-    "value < 0",
-    "value = 0",
-    *(f"value > {low} AND value <= {high}" for low, high in pairwise(BAND_EDGES)),
-    f"value > {BAND_EDGES[-1]}",
-)
-_SHARES = ", ".join(f"(count(*) FILTER ({band}) + 0.5) / (count(*) + {len(_BANDS) / 2})" for band in _BANDS)
-_MEASURE_VALUES = _union(
-    f"SELECT service_type, source_year, source_month, '{name}' AS column_name, {name} AS value FROM raw"
+_FIXED_BAND = f"if(value < 0, -1, if(value >= 0, len([edge FOR edge IN {list(BAND_EDGES)} IF edge < value]), NULL))"
+_MEASURE_BANDS = _union(
+    f"""SELECT service_type, source_year, source_month, '{name}' AS column_name, {name} AS value,
+               {"round_even(value * 100, 0)" if name in FEES else _FIXED_BAND} AS band FROM raw"""
     for name in MEASURES
 )
 
 MEASURE_DRIFT = f"""
     WITH raw AS ({RAW_TRIPS}),
-    files AS (
-        SELECT * EXCLUDE (value), count(*) AS row_count, [{_SHARES}] AS now
-        FROM ({_MEASURE_VALUES}) GROUP BY ALL)
-    SELECT * EXCLUDE (now, was),
-           list_sum([(pair[1] - pair[2]) * ln(pair[1] / pair[2]) FOR pair IN list_zip(now, was)])
-               AS stability_index,
+    banded AS (
+        SELECT *, dense_rank() OVER (PARTITION BY service_type ORDER BY source_year, source_month) AS file
+        FROM ({_MEASURE_BANDS})),
+    counts AS (
+        SELECT service_type, column_name, file + age AS file, band,
+               count(*) FILTER (age = 0) + 0.5::DOUBLE AS now, count(*) FILTER (age = 1) + 0.5::DOUBLE AS was
+        FROM (SELECT *, unnest([0, 1]) AS age FROM banded) GROUP BY 1, 2, 3, 4),
+    indexes AS (
+        SELECT service_type, column_name, file, sum((now - was) * ln(now / was)) AS stability_index
+        FROM (SELECT * REPLACE (now / sum(now) OVER pair AS now, was / sum(was) OVER pair AS was) FROM counts
+              WHERE file > 1 WINDOW pair AS (PARTITION BY service_type, column_name, file))
+        GROUP BY ALL)
+    SELECT service_type, source_year, source_month, column_name, count(*) AS row_count, stability_index,
            (stability_index > 0.25) IS TRUE AS drifted
-    FROM (SELECT *, lag(now) OVER in_order AS was FROM files
-          WINDOW in_order AS (PARTITION BY service_type, column_name ORDER BY source_year, source_month))
+    FROM banded NATURAL LEFT JOIN indexes GROUP BY ALL
 """

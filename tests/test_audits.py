@@ -1,14 +1,18 @@
 """Each audit finds a fault that was planted in made-up rows."""
 
 from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 
 from farelake.feeds import GREEN, YELLOW
+from farelake.plans.analytics.routes import peak_occupied_cabs
 from farelake.plans.quality import amounts, monitors
+from farelake.plans.quality.feeds import delivery_delays
 from farelake.plans.quality.files import check_delivery
 from farelake.plans.warehouse.history import trip_history
-from tests.support import rows_of, trip, write_csv, write_table
+from farelake.streaming.audits import message_delay_percentiles
+from tests.support import NOON, NOON_MS, ride, rows_of, trip, write_csv, write_table
 
 
 @pytest.fixture
@@ -33,17 +37,81 @@ def test_a_trip_gets_a_new_version_only_when_a_file_changes_it(spark, tables_of)
     ]
 
 
-def test_only_fares_beyond_the_fences_of_a_busy_route_are_outliers(spark, tables_of):
-    fares = [7.0] * 20 + [3.99, 4.0, 10.0, 10.01, None]
-    busy = [trip(seconds=at, fare_amount=fare) for at, fare in enumerate(fares)]
-    quiet = [each | {"ratecodeid": 2} for each in busy[10:]]
-    outliers = amounts.fare_outliers(spark, tables_of(busy * 2 + quiet))
-    assert rows_of(outliers.selectExpr("double(fare)", "median_fare", "route_trips")) == [
-        (3.99, 7, 24),
-        (10.01, 7, 24),
+def test_only_fares_beyond_the_fences_of_their_route_are_outliers(spark, tables_of):
+    fares = [7.0] * 20 + [3.99, 4.0, 10.0, 10.01, 1e17, None]
+    trips = [trip(seconds=at, fare_amount=fare) for at, fare in enumerate(fares)]
+    outliers = amounts.fare_outliers(spark, tables_of(trips * 2))
+    assert rows_of(outliers, "fare", "peers", "peer_trips", "median_fare") == [
+        (fare, "route", 25, 7) for fare in (3.99, 10.01, 1e17)
     ]
 
 
+def test_trips_on_quiet_routes_are_judged_by_wider_peers(spark, tables_of):
+    usual = [trip(seconds=at) for at in range(20)]
+    quiet = [trip(seconds=at, dolocationid=1, fare_amount=fare) for at, fare in enumerate([7.0, 7.5, 900.0])]
+    alone = [trip(ratecodeid=None, fare_amount=901.0), trip(pulocationid=None, trip_distance=None, fare_amount=902.0)]
+    assert rows_of(amounts.fare_outliers(spark, tables_of(usual + quiet + alone)), "fare", "peers", "peer_trips") == [
+        (900, "tariff and distance", 23),
+        (901, "distance", 24),
+        (902, "all trips", 25),
+    ]
+
+
+def test_totals_off_by_a_cent_or_by_an_absurd_amount_are_unbalanced(spark, tables_of):
+    totals = {1: [7.3, 7.304, 7.31, 5.0, None], 2: [1e17, 7.0]}
+    trips = [
+        trip(seconds=at, vendorid=vendor, extra=0.1, mta_tax=0.2, total_amount=total)
+        for vendor in totals
+        for at, total in enumerate(totals[vendor])
+    ]
+    assert rows_of(amounts.unbalanced_totals(spark, tables_of(trips)).drop("service_type", "revenue_month")) == [
+        (1, 4, 2, Decimal("0.01"), Decimal("2.30")),
+        (2, 2, 2, None, Decimal("0.30")),
+    ]
+
+
+def test_a_reversal_matches_only_the_same_trip_and_amount(spark, tables_of):
+    totals = [(1, 8.0), (1, -8.0), (1, -8.0), (2, 5.0), (2, -4.0), (3, -8.0), (4, 0.0)]
+    found = amounts.reversed_trips(spark, tables_of(trip(seconds=at, total_amount=total) for at, total in totals))
+    assert rows_of(found) == [("Yellow", date(2019, 1, 1), 3, 1, 20, 8)]
+
+
+def test_delays_count_the_months_from_pickup_to_file(spark, tables_of):
+    trips = [*(trip(source_month=month) for month in (1, 1, 3)), trip(pickup="2019-02-01"), trip(pickup=None)]
+    delays = delivery_delays(spark, tables_of(trips))
+    assert rows_of(delays.drop("service_type")) == [(-1, 1, 0.25), (0, 2, 0.75), (2, 1, 1)]
+
+
+def test_every_trip_with_a_positive_duration_occupies_a_cab(spark, tables_of):
+    spans = {"05 08:00:00": 45, "05 08:00:10": 0.5, "05 07:00:00": 65 * 3600, "05 08:00:45": 600, "05 08:00:09": -5}
+    spans |= {"07 09:00:00": 60, "09 23:00:00": 7200}
+    trips = [trip(pickup=f"2019-01-{start}", seconds=seconds) for start, seconds in spans.items()]
+    peaks = {"05 08:00:10": 3, "06 00:00:00": 1, "07 09:00:00": 2, "09 23:00:00": 1, "10 00:00:00": 1}
+    found = rows_of(peak_occupied_cabs(spark, tables_of(trips)), "peak_at", "peak_cabs")
+    assert {f"{time:%d %H:%M:%S}": cabs for time, cabs in found} == peaks
+
+
+def test_message_delays_round_down_and_include_absurd_clocks(spark, tmp_path):
+    payloads = [*(ride(-late) for late in range(1, 98)), ride(0.001), *[ride(pickup_datetime=-(2**63))] * 2, "{"]
+    write_table(tmp_path, "ride_json_messages", [(at, 0, NOON, payload) for at, payload in enumerate(payloads)])
+    assert rows_of(message_delay_percentiles(spark, str(tmp_path))) == [(NOON, 100, 49, 94, (NOON_MS + 2**63) // 1000)]
+
+
+def test_a_month_whose_file_never_came_is_unusual(spark, tables_of):
+    days = [date(2019, month, day) for month in (1, 3) for day in range(1, 32)]
+    trips = [trip(pickup=f"{day} 08:00:00", seconds=at, source_month=day.month) for day in days for at in range(40)]
+    february = monitors.daily_volume_anomalies(spark, tables_of(trips)).where("month(pickup_date) = 2")
+    found = rows_of(february, "pickup_date", "trips", "unusual")
+    assert len(found) == 28 and found[:21] == [(date(2019, 2, day), 0, True) for day in range(1, 22)]
+
+
+def test_a_fee_that_rises_by_cents_is_drift(spark, tables_of):
+    names, fees = ("improvement_surcharge", "congestion_surcharge"), {1: (0.3, 2.5), 2: (0.5, 2.5), 3: (0.5, 2.75)}
+    trips = [trip(source_month=month, **dict(zip(names, values))) for month, values in fees.items()]
+    drifted = monitors.measure_drift(spark, tables_of(trips * 30)).where("drifted")
+    assert rows_of(drifted, "source_month", "column_name") == [(2, names[0]), (3, names[1])]
+
+
 def test_a_day_without_trips_is_unusual_and_does_not_taint_later_weeks(spark, tables_of):
     outage = date(2019, 1, 22)
     days = {date(2019, 1, 1) + timedelta(days=later) for later in range(31)} - {outage}
