@@ -1,135 +1,88 @@
 """Graph algorithms over edge tables with the columns ``src`` and ``dst``.
 
-A graph between zones stays small however many trips were aggregated into it. Ranks and shortest paths
-therefore count the nodes first: up to ``DENSE_NODE_LIMIT`` they work on a matrix of bounded size,
-and beyond it they iterate with joins, storing each step in shared storage.
+All of them iterate with joins until nothing changes, and keep their state in shared storage, so that neither
+the size of the graph nor a lost executor matters.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.lookup import broadcast_if_small, skew_safe
 from farelake.storage import Steps, materialize, scratch_folder
 
-# A matrix for this many nodes takes 8 MiB.
-DENSE_NODE_LIMIT = 1024
-
-_PATH_SCHEMA = "src bigint, dst bigint, cost bigint, hops int"
-
-
-def _nodes(edges: DataFrame) -> DataFrame:
-    return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-
+# Rounds that run as one plan before the state is stored and tested for convergence.
+_WALKS_PER_STEP = 10
+_RELAXATIONS_PER_STEP = 4
 
-def _dense_form(
-    edges: DataFrame, value: str, absent: int, limit: int
-) -> tuple[np.ndarray, np.ndarray] | None:
-    """The node ids and the matrix of edge values, or None if there are more than ``limit`` nodes."""
-    nodes = np.sort(_nodes(edges).limit(limit + 1).toArrow()["node"].to_numpy())
-    if len(nodes) > limit:
-        return None
-    src, dst, values = (column.to_numpy() for column in edges.select("src", "dst", value).toArrow().columns)
-    matrix = np.full((len(nodes), len(nodes)), absent, dtype=np.int64)
-    matrix[np.searchsorted(nodes, src), np.searchsorted(nodes, dst)] = values
-    return nodes, matrix
 
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """Weighted PageRank as ``node`` and ``score``, for distinct edges with a positive ``weight``.
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, dense_limit: int = DENSE_NODE_LIMIT
-) -> DataFrame:
-    """Weighted PageRank as ``node`` and ``score``, for distinct edges with a positive integer ``weight``.
-
-    A node without outgoing edges spreads its score over all nodes. Pass stored edges: they are read often.
+    A node without outgoing edges spreads its score over all nodes. The walk ends once several rounds together
+    move less than ``tolerance`` of the total score. Pass stored edges: they are read several times.
+    """
+    with scratch_folder(edges.sparkSession, "page_rank") as scratch:
+        moves = materialize(_moves(edges, damping), "moves", scratch)
+        steps = Steps(edges.sparkSession, "shares", scratch)
+        shares, moved = moves.where(F.col("src").isNull()).selectExpr("dst AS node", "chance AS share"), 1.0
+        while moved > tolerance:
+            walked = shares
+            for _ in range(_WALKS_PER_STEP):
+                leaving = walked.join(broadcast_if_small(moves), F.col("node").eqNullSafe(F.col("src")))
+                walked = leaving.groupBy(F.col("dst").alias("node")).agg(F.expr("sum(share * chance) AS share"))
+            both = walked.selectExpr("*", "share AS change").union(shares.selectExpr("node", "0D", "-share"))
+            shares = steps.store(both.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("share", "change"))))
+            moved = shares.agg(F.sum(F.abs("change"))).first()[0] or 0.0
+        nodes = shares.where(F.col("node").isNotNull())
+        score = F.col("share") / nodes.agg(F.sum("share")).scalar()
+        return materialize(nodes.select("node", score.alias("score")), "page_rank")
+
+
+def _moves(edges: DataFrame, damping: float) -> DataFrame:
+    """The walk's ``chance`` of going from ``src`` to ``dst``. Jumps pass through one extra node, null.
+
+    That spares each round a sum over all nodes. Half of its share stays put, which keeps the walk from swinging.
     """
-    dense = _dense_form(edges, "weight", 0, dense_limit)
-    if dense is None:
-        return _page_rank_by_joins(edges, damping, tolerance)
-    nodes, weights = dense
-    follow = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
-    visits = np.linalg.solve(np.eye(len(nodes)) - damping * follow.T, np.ones(len(nodes)))
-    return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "score": visits / visits.sum()}))
+    ends = edges.selectExpr("stack(2, src, double(weight), dst, 0D) AS (src, weight)")
+    nodes = ends.groupBy("src").agg(F.sum("weight").alias("outgoing"))
+    each = 0.5 / max(nodes.count(), 1)
+    jumps = nodes.selectExpr(
+        f"stack(3, src, NULL, if(outgoing > 0, {1 - damping}D, 1D), NULL, src, {each}D, NULL, NULL, {each}D)"
+    )
+    follows = edges.join(skew_safe(nodes), "src").selectExpr("src", "dst", f"{damping}D * weight / outgoing AS chance")
+    return follows.union(jumps)
 
 
-def _page_rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Add up the visits of one walker per node until all have jumped; scores are shares of the visits."""
-    with scratch_folder(edges.sparkSession, "page_rank") as scratch:
-        outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-        chance = (damping * F.col("weight") / F.col("outgoing")).alias("chance")
-        moves = materialize(edges.join(outgoing, "src").select("src", "dst", chance), "moves", scratch)
-        state = _nodes(edges).select("node", F.lit(1.0).alias("walking"), F.lit(1.0).alias("visits"))
-        for _ in range(math.ceil(math.log(tolerance) / math.log(damping))):
-            arriving = F.col("walking") * F.col("chance")
-            moved = moves.join(broadcast_if_small(state), F.col("src") == F.col("node")).select(
-                F.col("dst").alias("node"), arriving.alias("walking"), arriving.alias("visits")
-            )
-            step = (
-                moved.unionByName(state.withColumn("walking", F.lit(0.0)))
-                .groupBy("node")
-                .agg(F.sum("walking").alias("walking"), F.sum("visits").alias("visits"))
-            )
-            state = materialize(step, "visits", scratch)
-        score = F.col("visits") / state.agg(F.sum("visits")).scalar()
-        return materialize(state.select("node", score.alias("score")), "page_rank")
-
-
-def shortest_paths(edges: DataFrame, dense_limit: int = DENSE_NODE_LIMIT) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least ``cost`` from each node to each other one it reaches, and the fewest ``hops`` at that cost.
 
-    Edges must be distinct, with a positive integer ``cost`` below 2**40. Pass stored edges.
+    This is Bellman-Ford from all nodes at once, and each round extends only the paths that just improved.
+    Edges must be distinct and stored, with a positive integer ``cost``.
     """
-    dense = _dense_form(edges, "cost", -1, dense_limit)
-    if dense is None:
-        return _shortest_paths_by_joins(edges)
-    spark = edges.sparkSession
-    graph = spark.sparkContext.broadcast(dense)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, costs = graph.value
-        size, unreached = len(nodes), 2**61
-        # A path has fewer hops than there are nodes, so one integer orders by cost and then by hops.
-        lengths = np.where(costs < 0, unreached, costs * size + 1)
-        for start in (start for batch in batches for start in batch["id"].to_pylist()):
-            best = np.full(size, unreached)
-            best[start] = 0
-            improved = np.array([start])
-            while len(improved):
-                offers = (best[improved, None] + lengths[improved]).min(axis=0)
-                improved = np.flatnonzero(offers < best)
-                best[improved] = offers[improved]
-            ends = np.flatnonzero((best > 0) & (best < unreached))
-            cost, hops = np.divmod(best[ends], size)
-            columns = [np.full(len(ends), nodes[start]), nodes[ends], cost, hops.astype(np.int32)]
-            yield pa.record_batch(columns, names=["src", "dst", "cost", "hops"])
-
-    starts = len(dense[0])
-    return spark.range(0, starts, numPartitions=starts // 128 + 1).mapInArrow(search, _PATH_SCHEMA)
-
-
-def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
-    """Bellman-Ford from all nodes at once; each step extends only the paths that just improved."""
-    onward = broadcast_if_small(edges.select("src", "dst", "cost").toDF("via", "next", "next_cost"))
+    ends = edges.selectExpr("dst AS via").distinct()
+    # A free move from each end to itself carries a path over, so that a round reads the state only once.
+    staying = ends.selectExpr("via", "true AS stays", "via AS next", "0L AS next_cost")
+    onward = edges.selectExpr("src", "false", "dst", "cost")
     best = edges.select("src", "dst", "cost", F.lit(1).alias("hops"), F.lit(True).alias("improved"))
     with scratch_folder(edges.sparkSession, "shortest_paths") as scratch:
-        while not (frontier := best.where("improved")).isEmpty():
-            extended = frontier.join(onward, F.col("dst") == F.col("via")).selectExpr(
-                "src", "next AS dst", "cost + next_cost AS cost", "hops + 1 AS hops", "improved"
-            )
-            step = (
-                extended.unionByName(best.withColumn("improved", F.lit(False)))
-                .where(F.col("src") != F.col("dst"))
-                .groupBy("src", "dst")
-                .agg(F.min(F.struct("cost", "hops", "improved")).alias("path"))
-                .select("src", "dst", "path.*")
-            )
-            best = materialize(step, "paths", scratch)
-        return materialize(best.drop("improved"), "shortest_paths")
+        moves = broadcast_if_small(materialize(staying.union(onward), "moves", scratch))
+        steps = Steps(edges.sparkSession, "shortest_paths")
+        while not best.where("improved").isEmpty():
+            for _ in range(_RELAXATIONS_PER_STEP):
+                best = _relaxed(best, moves)
+            best = steps.store(best)
+    return best.drop("improved")
+
+
+def _relaxed(best: DataFrame, moves: DataFrame) -> DataFrame:
+    options = best.selectExpr("*", "dst AS via", "explode(if(improved, array(true, false), array(true))) AS stays")
+    offers = options.join(moves, ["via", "stays"]).selectExpr(
+        "src", "next AS dst", "(cost + next_cost AS cost, hops + int(NOT stays) AS hops, NOT stays AS improved) AS path"
+    )
+    cheapest = offers.where("src != dst").groupBy("src", "dst").agg(F.min("path").alias("path"))
+    return cheapest.select("src", "dst", "path.*")
 
 
 def connected_components(edges: DataFrame, parent: str | None = None) -> DataFrame:

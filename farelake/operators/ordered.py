@@ -36,16 +36,16 @@ def exact_percentiles(
 
 
 def with_earlier_max(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, name: str
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, name: str, parent: str | None = None
 ) -> DataFrame:
     """Add the greatest ``value`` among the earlier rows of the same non-null keys; null for the first row.
 
     A plain window would sort a whole key in one task. Here the rows are cut into even, ordered slices,
     each slice is scanned by itself, and only the slices' maxima are carried from one to the next.
-    The slices are stored, so that a retried task cannot see other boundaries.
+    The slices are stored under ``parent``, so that a retried task cannot see other boundaries.
     """
     ranges = rows.repartitionByRange(*keys, *order_by).withColumn("slice", F.spark_partition_id())
-    sliced = materialize(ranges, "ordered_slices")
+    sliced = materialize(ranges, "ordered_slices", parent)
     earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*keys, "slice")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.graph import connected_components
 from farelake.operators.lookup import broadcast_if_small
-from farelake.storage import materialize
+from farelake.storage import materialize, scratch_folder
 
 # Steps to the neighbouring cells; the other four are these seen from the other side.
 _DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))
@@ -28,16 +28,16 @@ def cluster_nearby(points: DataFrame, keys: Sequence[str], x: str, y: str, reach
     cells need linking, and only to their eight neighbours. Work is linear in the points however dense
     they are, and no task handles more than a strip of one group.
     """
-    candidates = materialize(_not_alone(points, keys, x, reach), "cluster_candidates")
-    placed = candidates.withColumns(
-        {"cell_x": F.expr(f"{x} div {reach}"), "cell_y": F.expr(f"{y} div {reach}")}
-    )
-    components = connected_components(_linked_cells(placed, keys, x, y, reach))
-    return (
-        placed.withColumn("node", _cell(keys, F.col("cell_x"), F.col("cell_y")))
-        .join(broadcast_if_small(components), "node", "left")
-        .select(*points.columns, F.coalesce("component", "node").alias("cluster"))
-    )
+    with scratch_folder(points.sparkSession, "clusters") as scratch:
+        candidates = materialize(_not_alone(points, keys, x, reach), "candidates", scratch)
+        placed = candidates.withColumns({"cell_x": F.expr(f"{x} div {reach}"), "cell_y": F.expr(f"{y} div {reach}")})
+        components = connected_components(_linked_cells(placed, keys, x, y, reach), scratch)
+        clustered = (
+            placed.withColumn("node", _cell(keys, F.col("cell_x"), F.col("cell_y")))
+            .join(broadcast_if_small(components), "node", "left")
+            .select(*points.columns, F.coalesce("component", "node").alias("cluster"))
+        )
+        return materialize(clustered, "clusters")
 
 
 def _cell(keys: Sequence[str], cell_x: Column, cell_y: Column) -> Column:

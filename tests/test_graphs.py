@@ -8,13 +8,11 @@ import pytest
 
 from farelake.feeds import GREEN, YELLOW
 from farelake.operators.frames import local_rows
-from farelake.operators.graph import DENSE_NODE_LIMIT, connected_components, page_rank, shortest_paths
+from farelake.operators.graph import connected_components, page_rank, shortest_paths
 from farelake.operators.proximity import cluster_nearby
 from farelake.plans.analytics.routes import zone_flow_rank, zone_travel_times
 from tests.support import rows_of, trip, write_table
 
-either_method = pytest.mark.parametrize("dense_limit", [DENSE_NODE_LIMIT, 0], ids=["matrix", "joins"])
-
 
 def walked_scores(weights: dict, damping: float = 0.85) -> dict:
     nodes = {node for edge in weights for node in edge}
@@ -51,18 +49,30 @@ def edge_table(spark, values: dict, name: str):
     return local_rows(spark, rows, f"src bigint, dst bigint, {name} bigint")
 
 
-@either_method
-def test_page_rank_matches_a_long_walk(spark, dense_limit):
-    weights = {(1, 2): 5, (1, 3): 1, (2, 1): 1, (2, 2): 2, (3, -4): 7, (5, 1): 1}
-    ranked = page_rank(edge_table(spark, weights, "weight"), 0.5, tolerance=1e-5, dense_limit=dense_limit)
-    assert dict(rows_of(ranked)) == pytest.approx(walked_scores(weights, 0.5), abs=1e-5)
+@pytest.mark.parametrize(
+    "weights",
+    [
+        {(1, 2): 5, (1, 3): 1, (2, 1): 1, (2, 2): 2, (3, -4): 7, (5, 1): 1},
+        {(1, 2): 1, (2, 1): 1, (3, 1): 1, (4, 4): 9},
+        {(0, leaf): 1 for leaf in range(1, 30)},
+    ],
+    ids=["mixed", "traps", "dead ends"],
+)
+def test_page_rank_matches_a_long_walk(spark, weights):
+    ranked = page_rank(edge_table(spark, weights, "weight"), 0.5, tolerance=1e-7)
+    assert dict(rows_of(ranked)) == pytest.approx(walked_scores(weights, 0.5), abs=1e-7)
 
 
-@either_method
-def test_shortest_paths_match_trying_every_stop(spark, dense_limit):
+def test_shortest_paths_match_trying_every_stop(spark):
     random = Random(3)
-    costs = {tuple(random.sample(range(14), 2)): random.randrange(1, 5) for _ in range(40)} | {(20, 21): 9}
-    assert rows_of(shortest_paths(edge_table(spark, costs, "cost"), dense_limit)) == all_paths(costs)
+    costs = {tuple(random.sample(range(14), 2)): random.randrange(1, 5) for _ in range(40)}
+    costs |= {(node, node + 1): 9 for node in range(20, 31)}
+    assert rows_of(shortest_paths(edge_table(spark, costs, "cost"))) == all_paths(costs)
+
+
+def test_a_graph_without_edges_has_no_ranks_and_no_paths(spark):
+    assert page_rank(edge_table(spark, {}, "weight")).isEmpty()
+    assert shortest_paths(edge_table(spark, {}, "cost")).isEmpty()
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

@@ -48,3 +48,10 @@ def test_jobs_side_by_side_keep_their_order_and_their_failures(spark):
     assert side_by_side(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda size: 1 / size, [1, 0])
+
+
+def test_an_iteration_leaves_only_its_last_step(spark, tmp_path):
+    steps, rows = storage.Steps(spark, "doubling", str(tmp_path)), spark.range(1)
+    for _ in range(3):
+        rows = steps.store(rows.union(rows))
+    assert rows.count() == 8 and len(list(tmp_path.iterdir())) == 1
