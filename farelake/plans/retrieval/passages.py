@@ -22,6 +22,12 @@ SENTENCES_PER_PASSAGE = 6
 MAX_PUSHED_TERMS = 500
 NO_ANSWER = "The documents do not say."
 
+# The least share of a question's weight that a sentence must hold to count as its answer.
+MIN_COVERAGE = 0.5
+
+# Words that only make a question of a statement, so no answer is expected to repeat them.
+QUESTION_WORDS = ("what", "which", "who", "whom", "whose", "when", "where", "why", "how", "do", "does", "did")
+
 STANDING_QUESTIONS = (
     "Which version of the Apache License applies?",
     "Which version of the GNU General Public License applies?",
@@ -82,7 +88,10 @@ class PassageStore:
         return self._search(self._weighted_terms(questions), top)
 
     def answer(self, questions: DataFrame, top: int = 5) -> DataFrame:
-        """Answer each question with the retrieved sentence that covers most of it, and cite its passage."""
+        """Answer each question with the retrieved sentence that covers most of it, and cite its passage.
+
+        The question is declined if no sentence reaches ``MIN_COVERAGE``.
+        """
         terms = self._weighted_terms(questions)
         sentences = self._search(terms, top).select(
             "question_id",
@@ -96,6 +105,7 @@ class PassageStore:
             .join(terms, ["question_id", "term"])
             .groupBy(*sentences.columns)
             .agg(F.round(F.sum(F.col("rarity") ** 2), 9).alias("coverage"))
+            .where(F.col("coverage") >= MIN_COVERAGE)
         )
         best = keep_greatest(covered, ["question_id"], ["coverage", "score"])
         return (
@@ -114,12 +124,13 @@ class PassageStore:
         return postings.where(F.col("term").isin(terms)) if len(terms) <= MAX_PUSHED_TERMS else postings
 
     def _weighted_terms(self, questions: DataFrame) -> DataFrame:
-        """Each question's known terms, weighted by their rarity and scaled to length 1."""
-        asked = questions.select("question_id", F.explode(terms_of("question")).alias("term"))
+        """Each question's terms, weighted by their rarity and scaled to length 1. Unknown ones are the rarest."""
+        terms = F.array_except(terms_of("question"), F.lit(list(QUESTION_WORDS)))
+        asked = questions.select("question_id", F.explode(terms).alias("term"))
         matching = self._postings_for(asked).join(broadcast_if_small(asked), "term", "left_semi")
-        rarity = F.log1p(self._read("passages").count() / F.col("copies"))
+        rarity = F.log1p(max(self._read("passages").count(), 1) / F.coalesce("copies", F.lit(1)))
         length = F.sqrt(F.sum(rarity * rarity).over(Window.partitionBy("question_id")))
-        weighted = asked.join(count_copies(matching, ["term"]), "term")
+        weighted = asked.join(count_copies(matching, ["term"]), "term", "left")
         return materialize(weighted.select("question_id", "term", (rarity / length).alias("rarity")), "terms")
 
     def _search(self, terms: DataFrame, top: int) -> DataFrame:

@@ -28,7 +28,7 @@ def test_retrieval_matches_scoring_every_passage(spark, tmp_path, monkeypatch, p
     random, words = Random(6), ["the", "the", "the", "Cab", "fare", "zone", "été", "toll", "7", "night"]
     texts = [" ".join(random.choices(words, k=random.randrange(1, 9))) for _ in range(60)]
     terms = [set(re.findall(r"\w+", text.lower())) for text in texts]
-    holders = {term: sum(term in each for each in terms) for term in ("the", "été", "7")}
+    holders = {term: sum(term in each for each in terms) for term in ("the", "été", "7")} | {"unheard": 1}
     rarity = {term: math.log1p(len(texts) / count) for term, count in holders.items()}
     length = math.hypot(*rarity.values())
     scores = [sum(rarity.get(term, 0) for term in each) / length / math.sqrt(len(each)) for each in terms]
@@ -44,11 +44,11 @@ def test_retrieval_matches_scoring_every_passage(spark, tmp_path, monkeypatch, p
 
 def test_answers_are_quoted_from_anywhere_in_a_document_or_declined(spark, tmp_path):
     fact = "The night surcharge starts at eight."
-    documents = [(1, "The cab waits. " * 5000 + fact), (2, "The night is long."), (3, "!")]
+    documents = [(1, "The cab waits. " * 5000 + fact), (2, "The night is long."), (3, "!"), (4, "WHAT!! Point.")]
     write_table(tmp_path, "documents", documents)
-    questions = ["When does the night surcharge start?", "Zeppelins?", ""]
+    questions = ["When does the night surcharge start?", "Zeppelins?", "", "What is the boiling point of xenon?"]
     answers = passages.document_question_answering(spark, str(tmp_path), questions)
-    declined = [(number, passages.NO_ANSWER, None) for number in (2, 3)]
+    declined = [(number, passages.NO_ANSWER, None) for number in (2, 3, 4)]
     assert rows_of(answers, "question_id", "answer", "doc_id") == [(1, fact, 1), *declined]
 
 
