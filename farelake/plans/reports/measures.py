@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+AVERAGED = ("passenger_count", "trip_distance")
+
 
 def monthly_sums(amounts: Sequence[str]) -> list[Column]:
     """``revenue_monthly_<amount>`` for each amount; the fare's is called ``revenue_monthly_fare``."""
     return [F.sum(name).alias("revenue_monthly_" + name.replace("fare_amount", "fare")) for name in amounts]
 
 
-def monthly_averages() -> list[Column]:
-    return [F.avg(name).alias(f"avg_monthly_{name}") for name in ("passenger_count", "trip_distance")]
+def monthly_averages(mean: Callable[[str], Column] = F.avg) -> list[Column]:
+    return [mean(name).alias(f"avg_monthly_{name}") for name in AVERAGED]

@@ -216,6 +216,8 @@ class Warehouse:
 
     def _compute(self, model: Model, given: Mapping[str, DataFrame]) -> DataFrame:
         """The model's rows. ``given`` stands in for upstream tables, also for those behind a view."""
+        if model.short_cut and not any(name in given or self._is_built(MODELS[name]) for name in model.upstream):
+            model = model.short_cut
         inputs = {name: self.source(name) for name in model.sources}
         inputs |= {name: self._upstream(name, given) for name in model.upstream}
         if model.is_view:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.hashing import surrogate_key_sql
+from farelake.functions.money import ratio
 from farelake.functions.times import minutes_crossed_sql, month_start
 from farelake.operators.lookup import look_up
-from farelake.plans.reports.measures import monthly_averages, monthly_sums
+from farelake.plans.reports.measures import AVERAGED, monthly_averages, monthly_sums
 from farelake.plans.warehouse.staging import STAGED_COLUMNS
 
 UNKNOWN = "Unknown"
@@ -114,3 +115,17 @@ def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
         F.col("pickup_month").alias("revenue_month"),
         "service_type",
     ).agg(*monthly_sums(MART_AMOUNTS), F.count("*").alias("total_monthly_trips"), *monthly_averages())
+
+
+def monthly_zone_revenue_of_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The same mart straight from staged trips. They are added up by location, and only the totals are named."""
+    month = month_start("pickup_datetime").alias("revenue_month")
+    totals = trips.groupBy("pickup_location_id", month, "service_type").agg(
+        F.count("*").alias("trips"),
+        *(F.sum(F.col(name).cast("double")).alias(name) for name in (*MART_AMOUNTS, *AVERAGED)),
+        *(F.count(name).alias(f"known_{name}") for name in AVERAGED),
+    )
+    named = with_zone(totals, zones, "pickup").fillna(UNKNOWN_ZONE, ["pickup_zone"])
+    means = monthly_averages(lambda name: ratio(F.sum(name), F.sum(f"known_{name}")))
+    count = F.sum("trips").alias("total_monthly_trips")
+    return named.groupBy(*MART_KEY).agg(*monthly_sums(MART_AMOUNTS), count, *means)

@@ -23,6 +23,7 @@ class Model:
 
     ``lookups`` are the upstream models that a view joins under their own name, and may broadcast.
     ``staged_feed`` marks a staging table, and ``is_per_trip`` a table with one row per staged trip.
+    ``short_cut`` gives the same rows more cheaply when the upstream tables are not stored.
     """
 
     name: str
@@ -36,6 +37,7 @@ class Model:
     tests: tuple[Expectation, ...] = ()
     staged_feed: Feed | None = None
     is_per_trip: bool = False
+    short_cut: Model | None = None
 
     @property
     def is_view(self) -> bool:
@@ -129,6 +131,12 @@ _ALL = (
             *_not_null(*marts.MART_KEY, "revenue_monthly_total_amount", "total_monthly_trips"),
             _KNOWN_SERVICE,
         ),
+        short_cut=Model(
+            "fct_monthly_zone_revenue",
+            "marts",
+            marts.monthly_zone_revenue_of_trips,
+            upstream=("int_trips_unioned", "dim_zones"),
+        ),
     ),
 )
 
