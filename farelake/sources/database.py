@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from farelake.operators.frames import cached
+from farelake.storage import materialize, scratch_folder, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +46,17 @@ class Database:
         """A column name as Spark spells it in the tables it creates."""
         return self._dialect.quoteIdentifier(column)
 
-    def execute(self, statement: str) -> int:
-        """Run one statement as its own transaction and return the number of rows it changed."""
+    def execute(self, *statements: str) -> int:
+        """Run statements as one transaction and return the number of rows they changed."""
         with self._connect() as connection:
-            return connection.createStatement().executeLargeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                changed = sum(connection.createStatement().executeLargeUpdate(each) for each in statements)
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+            return changed
 
     def count(self, table: str) -> int:
         with self._connect() as connection:
@@ -71,32 +79,36 @@ class Database:
         if not exists:
             self.execute(f"CREATE SCHEMA {schema}")
 
-    def create_table(self, table: str, like: DataFrame, column_types: str = "", index: str = "") -> None:
-        """Create an empty table with the columns of ``like``, and an index on one, unless it exists."""
-        if self.has_table(table):
-            return
-        self._writer(like.limit(0), table, column_types).save()
-        if index:
-            self.execute(f"CREATE INDEX {table.rpartition('.')[2]}_{index} ON {table} ({self.quote(index)})")
+    def create_table(self, table: str, like: DataFrame, column_types: str = "", indexes: Sequence[str] = ()) -> None:
+        """Create an empty table with the columns of ``like``, and an index on each of some, unless it exists."""
+        if not self.has_table(table):
+            self._writer(like.limit(0), table, column_types).save()
+            self._index(table, indexes)
 
     def read(self, table: str, slices: Sequence[str] = ()) -> DataFrame:
-        """The table's rows, with one task for each predicate in ``slices``."""
-        predicates = list(slices) or None
-        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=self.properties)
+        """The table's rows, with one query for each predicate in ``slices``."""
+        rows = self.spark.read.jdbc(self.url, table, predicates=list(slices) or None, properties=self.properties)
+        return rows.coalesce(self.connections)
 
-    def clock_slices(self, time_column: str, count: int | None = None) -> list[str]:
-        """Predicates that split a table by the seconds of a time column, every row in exactly one.
+    def time_slices(self, table: str, time_column: str, count: int | None = None) -> list[str]:
+        """Predicates for ranges of a time column with about as many rows each, and one for its nulls.
 
-        Unlike ranges of dates or zones, these stay even despite wrong clocks and busy zones.
+        An index on the column serves each of them. The cuts come from the database's own count of each day's
+        rows, so clocks that are years off do not skew them.
         """
-        count = min(count or self.connections, self.connections, 60)
+        count = min(count or self.connections, self.connections)
         if count < 2:
             return []
         column = self.quote(time_column)
-        second = f"{{fn SECOND({column})}}"
-        cuts = [60 * at // count for at in range(1, count)]
-        between = [f"{second} >= {low} AND {second} < {high}" for low, high in zip(cuts, cuts[1:])]
-        return [f"{second} < {cuts[0]} OR {column} IS NULL", *between, f"{second} >= {cuts[-1]}"]
+        days = self.read(
+            f"(SELECT MIN({column}) AS earliest, MAX({column}) AS latest, COUNT(*) AS total FROM {table} "
+            f"WHERE {column} IS NOT NULL GROUP BY CAST({column} AS DATE)) per_day"
+        )
+        cuts = [f"{{ts '{cut.isoformat(' ', 'seconds')}'}}" for cut in _even_cuts(sorted(days.collect()), count)]
+        if not cuts:
+            return []
+        between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
+        return [f"{column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}", f"{column} IS NULL"]
 
     def replace(
         self,
@@ -105,27 +117,41 @@ class Database:
         *,
         batch_size: int = 10_000,
         column_types: str = "",
-        keep_definition: bool = False,
+        indexes: Sequence[str] = (),
     ) -> int:
         """Make the table hold exactly ``rows`` and return their number.
 
-        The table is recreated, or with ``keep_definition`` only emptied. Each task commits its rows
-        in one transaction, so a task that is lost just after its commit writes them again when retried.
-        The stored rows are therefore counted, and the load starts over if there are too many.
+        They are loaded into a new table, which then takes the old one's place in a single transaction.
+        Readers never see half a load, and a failed one leaves the old table as it was.
         """
-        writer = self._writer(rows, table, column_types).option("batchsize", batch_size)
-        with cached(rows):
-            # An Observation would stay at zero: the JDBC writer does not report to it.
-            expected = rows.count()
+        schema, dot, _ = table.rpartition(".")
+        successor = f"{schema}{dot}{unique_name('load')}"
+        self.create_table(successor, rows, column_types)
+        try:
+            stored = self.refill(rows, successor, batch_size)
+            self._index(successor, indexes)
+            self.execute(*[f"DROP TABLE {table}"] * self.has_table(table), self._renaming(successor, table))
+        except BaseException:
+            self.execute(f"DROP TABLE {successor}")
+            raise
+        return stored
+
+    def refill(self, rows: DataFrame, staging: str, batch_size: int = 10_000) -> int:
+        """Empty a staging table, load exactly ``rows`` into it and return their number.
+
+        Each task commits its rows in one transaction, so a task that is lost just after its commit writes them
+        again when retried. The stored rows are therefore counted, and the load starts over if there are too many.
+        """
+        with scratch_folder(self.spark, "database_load") as scratch:
+            settled = materialize(rows, "rows", scratch)
+            expected = settled.count()
             for _ in range(WRITE_ATTEMPTS):
-                if keep_definition:
-                    self.execute(f"TRUNCATE TABLE {table}")
-                writer.mode("append" if keep_definition else "overwrite").save()
-                stored = self.count(table)
-                if stored == expected:
+                self.execute(f"TRUNCATE TABLE {staging}")
+                self._writer(settled, staging).option("batchsize", batch_size).mode("append").save()
+                if (stored := self.count(staging)) == expected:
                     return stored
-                log.warning("%s holds %d rows instead of %d", table, stored, expected)
-        raise OSError(f"{table} did not end up with {expected} rows in {WRITE_ATTEMPTS} attempts")
+                log.warning("%s holds %d rows instead of %d", staging, stored, expected)
+        raise OSError(f"{staging} did not end up with {expected} rows in {WRITE_ATTEMPTS} attempts")
 
     def insert_unseen(self, target: str, staging: str, key: str, columns: Sequence[str]) -> int:
         """Insert-only merge inside the database, as one transaction. Returns the number of rows added."""
@@ -149,13 +175,37 @@ class Database:
             f"WHEN NOT MATCHED THEN INSERT ({', '.join(names)}) VALUES ({values})"
         )
 
-    def _writer(self, rows: DataFrame, table: str, column_types: str) -> DataFrameWriter:
+    def _index(self, table: str, columns: Sequence[str]) -> None:
+        for column in columns:
+            self.execute(f"CREATE INDEX {unique_name(f'by_{column}')} ON {table} ({self.quote(column)})")
+
+    def _renaming(self, old: str, new: str) -> str:
+        """The statement that renames a table within its schema, which every database spells differently."""
+        jvm = self.spark._jvm
+        with self._connect() as connection:
+            names = [_as_stored(connection.getMetaData(), name).rpartition(".") for name in (old, new)]
+            namespace = self.spark.sparkContext._gateway.new_array(jvm.java.lang.String, 1)
+            namespace[0] = names[0][0] or connection.getSchema() or connection.getCatalog()
+        identifier = jvm.org.apache.spark.sql.connector.catalog.Identifier
+        return self._dialect.renameTable(*(identifier.of(namespace, name) for _, _, name in names))
+
+    def _writer(self, rows: DataFrame, table: str, column_types: str = "") -> DataFrameWriter:
         writer = rows.write.format("jdbc").options(
             **self.properties, url=self.url, dbtable=table, numPartitions=self.connections
         )
         return writer.option("createTableColumnTypes", column_types) if column_types else writer
 
 
+def _even_cuts(days: Sequence[tuple[datetime, datetime, int]], count: int) -> list[datetime]:
+    """Times that part the rows into ``count`` equal shares, taking a day's rows as evenly spread."""
+    share, cuts, before = sum(int(rows) for *_, rows in days) / count, [], 0
+    for earliest, latest, rows in days:
+        while len(cuts) < count - 1 and (due := share * (len(cuts) + 1) - before) < rows:
+            cuts.append(earliest + (latest - earliest) * (due / int(rows)))
+        before += int(rows)
+    return cuts
+
+
 def _as_stored(metadata, name: str) -> str:
     """An unquoted name in the case that the database keeps it in."""
     if metadata.storesUpperCaseIdentifiers():

@@ -1,6 +1,6 @@
 """Reading and writing a relational database."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -20,7 +20,7 @@ def test_replacing_a_table_leaves_just_the_new_rows(database, frame):
     database.create_schema("reports")
     assert not database.has_table("reports.numbers")
     database.replace(frame((1, 1), (2, 2)), "reports.numbers")
-    assert database.replace(frame((3, None)), "reports.numbers", keep_definition=True) == 1
+    assert database.replace(frame((3, None)), "reports.numbers", indexes=["key"]) == 1
     assert database.has_table("reports.numbers") and not database.has_table("numbers")
     assert rows_of(database.read("reports.numbers")) == [(3, None)]
 
@@ -43,23 +43,23 @@ def test_rows_that_a_retried_task_wrote_twice_are_loaded_again(database, frame,
     assert not retries and rows_of(database.read("numbers")) == [(1, 1)]
 
 
-def test_a_table_that_never_comes_out_right_fails_the_job(database, frame, monkeypatch):
+def test_a_load_that_never_comes_out_right_fails_and_leaves_the_old_table(database, frame, monkeypatch):
+    database.replace(frame((1, 1)), "numbers")
     monkeypatch.setattr(database, "count", lambda table: 2)
     with pytest.raises(OSError, match="3 attempts"):
-        database.replace(frame((1, 1)), "numbers")
+        database.replace(frame((2, 2)), "numbers")
+    assert rows_of(database.read("numbers")) == [(1, 1)]
+    assert database.read("sys.systables").where("tabletype = 'T'").count() == 1
 
 
-def test_clock_slices_hold_every_row_once_and_evenly(spark, database):
-    times = [(datetime(2009 if second % 2 else 2019, 3, 10, 2, 30, second, 5),) for second in range(60)]
-    stored = local_rows(spark, [*times, (None,)], "time timestamp_ntz")
-    database.replace(stored, "times")
-    read = database.read("times", database.clock_slices("time"))
+def test_time_slices_are_even_ranges_despite_wrong_clocks(spark, database):
+    usual = [datetime(2019, 3, 9) + timedelta(hours=hours) for hours in range(88)]
+    stored = local_rows(spark, zip([datetime(2009, 1, 1), *usual, datetime(2033, 1, 1), None]), "time timestamp_ntz")
+    database.replace(stored, "times", indexes=["time"])
+    slices = database.time_slices("times", "time")
+    read = database.read("times", slices)
     assert read.dtypes == stored.dtypes and rows_of(read) == rows_of(stored)
-    assert rows_of(read.selectExpr("spark_partition_id() AS task").groupBy("task").count()) == [
-        (0, 21),
-        (1, 20),
-        (2, 20),
-    ]
+    assert [database.read("times", [each]).count() for each in slices] == pytest.approx([30, 30, 30, 1], abs=1)
 
 
 def test_both_merges_run_inside_the_database(database, frame):

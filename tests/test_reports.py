@@ -49,6 +49,22 @@ def test_dev_replaces_its_table_and_prod_keeps_it(spark, lake_root, schema, data
     assert rows_of(target, *SHOWN) == expected
 
 
+def test_prod_is_restated_only_on_request_and_each_change_is_logged(spark, lake_root, schema):
+    def restate(year, **options):
+        changes = revenue.restate_yearly_report(spark, lake_root, year, schema, **options)
+        return rows_of(changes, "service_type", "revenue_zone", "status", "old_total", "new_total")
+
+    groups = [("green", 12, 8), ("yellow", 12, 24), ("yellow", None, None)]
+    assert restate(2019) == [(*key, "added", None, total) for *key, total in groups]
+    assert restate(2020) == [(*key, "kept", total, total) for *key, total in groups]
+    assert restate(2020, mode="overwrite") == [
+        ("green", 12, "removed", 8, None),
+        ("yellow", 12, "kept", 24, 8),
+        ("yellow", None, "removed", None, None),
+    ]
+    assert rows_of(spark.table(f"{schema}.revenue_report"), *SHOWN) == REPORT_OF_2020
+
+
 @pytest.mark.parametrize(("environment", "message"), [("dev", "needs a database"), ("test", "unknown")])
 def test_a_delivery_needs_a_usable_target(spark, lake_root, environment, message):
     with pytest.raises(ValueError, match=message):
@@ -84,3 +100,13 @@ def test_brands_are_ranked_with_absent_and_null_kept_apart(spark, tmp_path):
     assert rows_of(saved.selectExpr("string(stock)")) == [("3",)] + [("N/A",)] * 3
     ranking = products.average_price_by_brand(saved).collect()
     assert ranking == [(None, 5), ("N/A", Decimal("1.01")), ("", None)]
+
+
+def test_a_repeated_key_or_a_stray_element_does_not_lose_a_page(spark):
+    texts = [
+        '{"products": [{"id": 1, "id": 2, "brand": "A", "price": 10}, {"brand": "B", "price": 1, "price": 3}]}',
+        '{"products": [7, "{\\"brand\\": \\"C\\"}", null, {"brand": "A", "price": 2}]}',
+        '{"products": "[{\\"brand\\": \\"D\\"}]"}',
+    ]
+    reduced = products.reduce_products(local_rows(spark, zip(texts), "json_text string"))
+    assert rows_of(products.average_price_by_brand(reduced)) == [("A", 6), ("B", 3)]
