@@ -1,23 +1,24 @@
-"""Looking after versioned tables, which every stream batch and every merge adds small files to."""
+"""Looking after tables that stream batches and merges keep adding small files to."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.frames import local_rows
 from farelake.operators.lookup import broadcast_if_small
-from farelake.sinks.versioned import VersionedTable
+from farelake.sinks.folders import PartitionFolders
+from farelake.sinks.versioned import VersionedTable, partition_texts
 from farelake.storage import FILE_BYTES, materialize
 
 _PLAN_SCHEMA = "_partition array<string>, _tasks int, _first_task int"
 
 
 def read_versioned_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The current rows of a table that a stream job or a merge keeps."""
+    """The current rows of a keyed table that a stream job or a merge keeps."""
     return VersionedTable.open(spark, folder).read()
 
 
@@ -26,18 +27,21 @@ def list_unused_folders(spark: SparkSession, folder: str) -> DataFrame:
     return local_rows(spark, zip(VersionedTable.open(spark, folder).unused_folders()), "folder string")
 
 
-def compact(spark: SparkSession, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+def compact_versioned_table(spark: SparkSession, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Merge the small files of a versioned table while no other job changes it, and count them before and after."""
+    return compact(VersionedTable.open(spark, folder), file_bytes)
+
+
+def compact(table: VersionedTable | PartitionFolders, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Rewrite each partition that has more files than its size calls for; count its files before and after.
 
-    A partition is spread over as many tasks as it gets files. All of them switch to their new files
-    in one step, and a job that only appends may keep running meanwhile.
+    A partition is spread over as many tasks as it gets files.
     """
-    table = VersionedTable.open(spark, folder)
-    partition, wanted = _as_texts(table.partition_by), F.ceil(F.col("bytes") / file_bytes)
-    before = materialize(table.file_totals(), "file_totals")
+    partition, wanted = partition_texts(table.partition_by), F.ceil(F.col("bytes") / file_bytes)
+    before = materialize(file_totals(table.read(), table.partition_by), "file_totals")
     due = before.where(wanted < F.col("files")).select(partition, wanted).collect()
     *first_tasks, all_tasks = accumulate((tasks for _, tasks in due), initial=0)
-    plan = local_rows(spark, [(*each, first) for each, first in zip(due, first_tasks)], _PLAN_SCHEMA)
+    plan = local_rows(table.spark, [(*each, first) for each, first in zip(due, first_tasks)], _PLAN_SCHEMA)
 
     def into_files(rows: DataFrame) -> DataFrame:
         planned = rows.join(broadcast_if_small(plan), partition == F.col("_partition"), "left")
@@ -46,12 +50,14 @@ def compact(spark: SparkSession, folder: str, file_bytes: int = FILE_BYTES) -> D
 
     table.rewrite({tuple(values) for values, _ in due}, into_files)
     counts = before.selectExpr(*table.partition_by, "files AS files_before", "0 AS files_after").union(
-        table.file_totals().selectExpr(*table.partition_by, "0", "files")
+        file_totals(table.read(), table.partition_by).selectExpr(*table.partition_by, "0", "files")
     )
     return counts.groupBy(*table.partition_by).agg(
         F.sum("files_before").alias("files_before"), F.sum("files_after").alias("files_after")
     )
 
 
-def _as_texts(columns: Sequence[str]) -> Column:
-    return F.array(*(F.col(column).cast("string") for column in columns)).cast("array<string>")
+def file_totals(scan: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Each partition's values, with the number of its ``files`` that hold rows, and their ``bytes``."""
+    first_rows = scan.select(*partition_by, "_metadata.row_index", "_metadata.file_size").where("row_index = 0")
+    return first_rows.groupBy(*partition_by).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))

@@ -1,25 +1,26 @@
-"""A Parquet table that merges and streams can change without ever showing half a change.
+"""A keyed Parquet table that a merge can change without ever showing half a change.
 
-Spark's Parquet writer can append or overwrite, but a stop in its last step leaves some of the files.
-Here every write goes to a new folder, and takes effect when a small version file lists it:
+Parquet has no way to swap files in one step. So every write goes to a new folder, and takes effect when a
+small pointer file lists it:
 
     <root>/write=w_<id>/<partition folders>/part-*.parquet
-    <root>/_versions/0000000007.json
+    <root>/_pointer_0.json and _pointer_1.json
 
-A merge rewrites only the partitions it touches. One job may merge into a table at a time;
-a compaction may run beside a job that only appends.
+The two pointers are written in turn, so a stop in the middle of one leaves the other. There is no history.
+One job at a time may change a table; a change that finds another one ahead of it fails.
 """
 
 from __future__ import annotations
 
 import json
-from collections import deque
+import time
+from collections import Counter, deque
 from collections.abc import Callable, Collection, Iterable, Sequence
-from contextlib import suppress
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,8 +29,8 @@ from farelake.operators.merge import unseen_rows, upserted
 from farelake.sinks import catalog
 from farelake.storage import OwnFolder, Storage
 
-# How many versions a replaced folder stays readable for, so that running queries can finish.
-KEPT_VERSIONS = 100
+# How long a replaced folder stays readable, so that running queries can finish.
+RETENTION_SECONDS = 24 * 3600
 
 Partition = tuple[str | None, ...]
 
@@ -43,12 +44,20 @@ class Version:
     batch_id: int
 
 
+_NO_TABLE = Version(number=0, schema={}, partition_by=[], folders=[], batch_id=-1)
+
+
 def partition_of(folder: str) -> Partition:
     """The partition values, as text, of a folder that a version lists."""
     values = (unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
     return tuple(None if value == "__HIVE_DEFAULT_PARTITION__" else value for value in values)
 
 
+def partition_texts(columns: Sequence[str]) -> Column:
+    """A row's partition as ``partition_of`` gives it, in which empty text is null."""
+    return F.array(*(F.nullif(F.col(column).cast("string"), F.lit("")) for column in columns)).cast("array<string>")
+
+
 class VersionedTable:
     """For merges, ``partition_by`` must follow from the keys, so that rows which match share a partition.
 
@@ -62,8 +71,7 @@ class VersionedTable:
         self._storage = Storage(spark)
         self.root = self._storage.qualify(root)
         self._own_folders: dict[str, OwnFolder] = {}
-        self._replaced: deque[tuple[int, OwnFolder]] = deque()
-        self._last_seen = 0
+        self._replaced: deque[tuple[float, OwnFolder]] = deque()
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> VersionedTable:
@@ -71,91 +79,90 @@ class VersionedTable:
         return cls(spark, root, cls(spark, root)._current().partition_by)
 
     def exists(self) -> bool:
-        return self._latest() is not None
+        return self._latest() is not _NO_TABLE
 
     def create(self, schema: StructType) -> None:
         """Make the table exist, without rows, unless it does."""
         if not self.exists():
-            self._commit(schema, add=[])
+            self._commit(_NO_TABLE, schema, add=[])
 
-    def read(self) -> DataFrame:
-        """The rows of the current version. Filters on partition columns prune folders."""
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows of the current version, or of some partitions. Only their folders are listed."""
         version = self._current()
-        return self._read(version.folders, StructType.fromJson(version.schema))
+        folders = version.folders if partitions is None else _within(version.folders, partitions)
+        return self._read(folders, StructType.fromJson(version.schema))
 
     def has_applied(self, batch_id: int | None) -> bool:
-        version = None if batch_id is None else self._latest()
-        return version is not None and batch_id <= version.batch_id
+        return batch_id is not None and batch_id <= self._latest().batch_id
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows, written by the tasks that hold them. Their small files are left to compaction."""
+        """Add rows without looking at the stored ones."""
         if not self.has_applied(batch_id):
-            self._commit(rows.schema, add=self._write(rows, arranged=True), batch_id=batch_id)
+            self._commit(self._latest(), rows.schema, add=self._write(rows), batch_id=batch_id)
 
     def replace(self, rows: DataFrame) -> None:
-        stored = self._folders()
-        self._commit(rows.schema, add=self._write(rows), drop=stored)
+        base = self._latest()
+        self._commit(base, rows.schema, add=self._write(rows), drop=base.folders)
 
     def merge(
         self,
         incoming: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: int | None = None,
-    ) -> None:
-        """Replace the partitions that ``incoming`` touches by ``combine(stored, incoming)``.
+    ) -> set[Partition]:
+        """Replace the partitions that ``incoming`` touches by ``combine(stored, incoming)``, and return them.
 
-        Where nothing is stored yet, the incoming rows are taken as they are.
+        Where nothing is stored yet, the incoming rows are taken as they are. They are computed only once.
         """
         if self.has_applied(batch_id):
-            return
-        fresh, contested, stored = self._stage(incoming)
+            return set()
+        base, schema = self._latest(), incoming.schema
+        written = self._write(incoming)
+        touched = set(map(partition_of, written))
+        stored = _within(base.folders, touched)
+        contested = _within(written, set(map(partition_of, stored)))
+        fresh = sorted(set(written) - set(contested))
         if contested:
-            schema = incoming.schema
             fresh += self._write(combine(self._read(stored, schema), self._read(contested, schema)))
-        self._commit(incoming.schema, add=fresh, drop=stored, batch_id=batch_id)
+        self._commit(base, schema, add=fresh, drop=stored, batch_id=batch_id)
+        return touched
 
     def upsert(self, incoming: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Replace matched rows and add the others. ``incoming`` must hold each key once."""
         self.merge(incoming, lambda stored, rows: upserted(stored, rows, keys), batch_id)
 
     def insert_unseen(self, incoming: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
-        """Add the rows whose key is not stored yet, reading only the keys of the partitions they fall in."""
+        """Write just the rows whose key is not stored yet, reading only the keys of the partitions they fall in.
+
+        ``incoming`` should be stored or cached, because its partition columns are read first.
+        """
         if self.has_applied(batch_id):
             return
-        fresh, contested, stored = self._stage(incoming)
-        if contested:
-            schema = incoming.schema
-            fresh += self._write(unseen_rows(self._read(stored, schema), self._read(contested, schema), keys))
-        self._commit(incoming.schema, add=fresh, batch_id=batch_id)
+        base = self._latest()
+        if base.folders:
+            touched = incoming.select(*self.partition_by).distinct().select(partition_texts(self.partition_by))
+            rivals = _within(base.folders, {tuple(values) for (values,) in touched.collect()})
+            incoming = unseen_rows(self._read(rivals, incoming.schema), incoming, keys)
+        self._commit(base, incoming.schema, add=self._write(incoming), batch_id=batch_id)
 
     def rewrite(self, partitions: Collection[Partition], arrange: Callable[[DataFrame], DataFrame]) -> None:
         """Write the rows of some partitions again, in the tasks and the order that ``arrange`` gives them."""
-        version = self._current()
-        if stored := [folder for folder in version.folders if partition_of(folder) in partitions]:
-            schema = StructType.fromJson(version.schema)
+        base = self._current()
+        if stored := _within(base.folders, partitions):
+            schema = StructType.fromJson(base.schema)
             rows = arrange(self._read(stored, schema))
-            self._commit(schema, add=self._write(rows, arranged=True), drop=stored)
-
-    def partitions(self) -> set[Partition]:
-        """The partitions that hold rows, known without reading any."""
-        return set(map(partition_of, self._folders()))
+            self._commit(base, schema, add=self._write(rows, arranged=True), drop=stored)
 
-    def file_totals(self) -> DataFrame:
-        """Each partition's values, with the number of its ``files`` that hold rows, and their ``bytes``."""
-        version = self._current()
-        return (
-            self._scan(version.folders, StructType.fromJson(version.schema))
-            .where(F.col("_metadata.row_index") == 0)
-            .groupBy(*self.partition_by)
-            .agg(F.count("*").alias("files"), F.sum("_metadata.file_size").alias("bytes"))
-        )
+    def partitions(self) -> Counter[Partition]:
+        """The partitions that hold rows, each with its number of folders, known without reading any."""
+        return Counter(map(partition_of, self._latest().folders))
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read, for a retention job to remove while no job writes.
 
         A running job clears away only what it wrote itself.
         """
-        used = {f"{self.root}/{folder}" for folder in self._folders()}
+        used = {f"{self.root}/{folder}" for folder in self._latest().folders}
         return [path for path in self._leaf_folders(f"{self.root}/write=*") if path not in used]
 
     def register(self, table: str) -> None:
@@ -167,41 +174,35 @@ class VersionedTable:
         folders = {partition_of("/" + folder): f"{self.root}/{folder}" for folder in version.folders}
         catalog.add_partitions(self.spark, table, columns, folders)
 
-    def _version_path(self, number: int) -> str:
-        return f"{self.root}/_versions/{number:010}.json"
+    def _pointer(self, number: int) -> str:
+        return f"{self.root}/_pointer_{number % 2}.json"
 
-    def _latest(self) -> Version | None:
-        """Versions have no gaps, so galloping finds the last without listing a long history."""
-        step = 1
-        while step:
-            if self._storage.exists(self._version_path(self._last_seen + step)):
-                self._last_seen += step
-                step *= 2
-            else:
-                step //= 2
-        if not self._last_seen:
-            return None
-        return Version(**json.loads(self._storage.read_text(self._version_path(self._last_seen))))
+    def _pointed_at(self, path: str) -> Version:
+        """A pointer's version. One that is missing or half written has none, but a failed read is an error."""
+        try:
+            return Version(**json.loads(self._storage.read_text(path))) if self._storage.exists(path) else _NO_TABLE
+        except json.JSONDecodeError:
+            return _NO_TABLE
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+                return _NO_TABLE
+            raise
 
-    def _current(self) -> Version:
-        if version := self._latest():
-            return version
-        raise FileNotFoundError(f"there is no table at {self.root}")
+    def _latest(self) -> Version:
+        return max((self._pointed_at(self._pointer(number)) for number in (0, 1)), key=lambda each: each.number)
 
-    def _folders(self) -> list[str]:
-        version = self._latest()
-        return version.folders if version else []
+    def _current(self) -> Version:
+        if (version := self._latest()) is _NO_TABLE:
+            raise FileNotFoundError(f"there is no table at {self.root}")
+        return version
 
     def _leaf_folders(self, pattern: str) -> list[str]:
         levels = "".join(f"/{column}=*" for column in self.partition_by)
         return list(self._storage.glob(pattern + levels))
 
-    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.root)
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
-
     def _read(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        return self._scan(folders, schema).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).select(*schema.names)
 
     def _write(self, rows: DataFrame, arranged: bool = False) -> list[str]:
         """Write rows to a new folder, which no version lists yet, and return its partition folders."""
@@ -211,58 +212,48 @@ class VersionedTable:
         rows.write.parquet(folder.path, mode="append", partitionBy=list(self.partition_by))
         return [path[len(self.root) + 1 :] for path in self._leaf_folders(folder.path)]
 
-    def _stage(self, incoming: DataFrame) -> tuple[list[str], list[str], list[str]]:
-        """Write ``incoming`` once, which also shows the partitions it touches.
-
-        Returns its folders in new partitions, its folders in stored partitions, and those stored folders.
-        """
-        stored = self._folders()
-        written = self._write(incoming)
-        shared = set(map(partition_of, stored)) & set(map(partition_of, written))
-        return (
-            [folder for folder in written if partition_of(folder) not in shared],
-            [folder for folder in written if partition_of(folder) in shared],
-            [folder for folder in stored if partition_of(folder) in shared],
-        )
-
     def _commit(
-        self, schema: StructType, add: Sequence[str], drop: Sequence[str] = (), batch_id: int | None = None
+        self,
+        base: Version,
+        schema: StructType,
+        add: Sequence[str],
+        drop: Sequence[str] = (),
+        batch_id: int | None = None,
     ) -> None:
-        """Publish the next version. If another job takes its number first, build on that job's version."""
-        while True:
-            version = self._next_version(schema, add, drop, batch_id)
-            with suppress(FileExistsError):
-                self._storage.publish_text(self._version_path(version.number), json.dumps(asdict(version)))
-                break
-        self._clear_own_folders(version)
-
-    def _next_version(
-        self, schema: StructType, add: Sequence[str], drop: Sequence[str], batch_id: int | None
-    ) -> Version:
-        base = self._latest() or Version(number=0, schema={}, partition_by=[], folders=[], batch_id=-1)
-        if not set(drop) <= set(base.folders):
+        """Point to the version after ``base``, which is the one that the change was computed from."""
+        if self._latest() != base:
             raise RuntimeError(f"another job changed {self.root} meanwhile; run this one again")
         kept = set(base.folders) - set(drop)
         if kept and _column_types(StructType.fromJson(base.schema)) != _column_types(schema):
             raise ValueError(f"the rows do not have the columns of {self.root}")
         if kept and tuple(base.partition_by) != self.partition_by:
             raise ValueError(f"{self.root} is partitioned by {base.partition_by}")
-        return Version(
+        version = Version(
             number=base.number + 1,
             schema=schema.toNullable().jsonValue(),
             partition_by=list(self.partition_by),
             folders=sorted(kept.union(add)),
             batch_id=base.batch_id if batch_id is None else batch_id,
         )
-
-    def _clear_own_folders(self, version: Version) -> None:
-        """Remove folders that this object wrote and that no recent version reads."""
-        in_use = {folder.split("/")[0] for folder in version.folders}
-        for name in self._own_folders.keys() - in_use:
-            self._replaced.append((version.number, self._own_folders.pop(name)))
-        while self._replaced and self._replaced[0][0] <= version.number - KEPT_VERSIONS:
+        self._storage.write_text(self._pointer(version.number), json.dumps(asdict(version)))
+        self._clear_own_folders(base, version)
+
+    def _clear_own_folders(self, base: Version, version: Version) -> None:
+        """Remove folders that this object wrote: at once if no version listed them, else after the retention."""
+        was_used, is_used = ({folder.split("/")[0] for folder in each.folders} for each in (base, version))
+        for name in self._own_folders.keys() - is_used:
+            folder = self._own_folders.pop(name)
+            if name in was_used:
+                self._replaced.append((time.monotonic() + RETENTION_SECONDS, folder))
+            else:
+                folder.remove()
+        while self._replaced and self._replaced[0][0] <= time.monotonic():
             self._replaced.popleft()[1].remove()
 
 
+def _within(folders: Iterable[str], partitions: Collection[Partition]) -> list[str]:
+    return [folder for folder in folders if partition_of(folder) in partitions]
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}

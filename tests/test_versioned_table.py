@@ -5,7 +5,6 @@ import pytest
 from farelake.operators.frames import local_rows
 from farelake.sinks import upkeep, versioned
 from farelake.sinks.versioned import VersionedTable
-from farelake.storage import Storage
 from tests.support import rows_of, stopping_at_commit
 
 FIRST_ROWS = [(1, "old", "a"), (2, "old", "b/c:d"), (3, "old", None)]
@@ -37,7 +36,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(table, frame):
     expected = [FIRST_ROWS[0], (2, "new", "b/c:d"), FIRST_ROWS[2], (4, "new", None), (5, "new", "e")]
     assert rows_of(table.read()) == expected
     assert untouched and set(untouched) < set(table.read().inputFiles())
-    assert table.partitions() == {("a",), ("b/c:d",), ("e",), (None,)}
+    assert table.partitions().keys() == {("a",), ("b/c:d",), ("e",), (None,)}
 
 
 def test_inserting_the_same_rows_again_adds_nothing(table, frame):
@@ -70,24 +69,14 @@ def test_a_running_reader_keeps_its_version(table, frame):
     assert (rows_of(reader), rows_of(table.read())) == (FIRST_ROWS, [(9, "new", "z")])
 
 
-def test_rows_appended_during_a_rewrite_are_kept(spark, table, frame):
-    def while_another_job_appends(rows):
-        VersionedTable(spark, table.root, ["part"]).append(frame((4, "new", "a")))
-        return rows
-
-    table.rewrite({("a",)}, while_another_job_appends)
-    assert rows_of(table.read()) == [*FIRST_ROWS, (4, "new", "a")]
-
-
-def test_of_two_jobs_that_commit_at_once_the_second_builds_on_the_first(spark, table, frame, monkeypatch):
-    def just_after_another_job(storage, path, text):
-        monkeypatch.undo()
-        VersionedTable(spark, table.root, ["part"]).append(frame((4, "first", "a")))
-        storage.publish_text(path, text)
-
-    monkeypatch.setattr(Storage, "publish_text", just_after_another_job)
-    table.append(frame((5, "second", "a")))
-    assert rows_of(table.read()) == [*FIRST_ROWS, (4, "first", "a"), (5, "second", "a")]
+@pytest.mark.parametrize("written", [0, 40])
+def test_a_half_written_pointer_leaves_the_version_before(tmp_path, table, frame, written):
+    table.append(frame((4, "lost", "a")))
+    pointer = tmp_path / "table/_pointer_0.json"
+    pointer.write_bytes(pointer.read_bytes()[:written])
+    assert rows_of(table.read()) == FIRST_ROWS
+    table.append(frame((5, "new", "a")))
+    assert rows_of(table.read()) == [*FIRST_ROWS, (5, "new", "a")]
 
 
 def test_a_rewrite_fails_if_its_rows_were_replaced_meanwhile(spark, table, frame):
@@ -105,14 +94,15 @@ def test_rows_with_other_columns_are_refused(table, frame):
         table.append(frame((4, "new", "a")).drop("text"))
 
 
-def test_a_job_clears_away_only_what_it_wrote_itself(spark, tmp_path, table, frame, monkeypatch):
-    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)
+@pytest.mark.parametrize(("retention", "kept"), [(0, 1), (3600, 4)])
+def test_a_job_clears_away_only_what_it_wrote_itself(spark, tmp_path, table, frame, monkeypatch, retention, kept):
+    monkeypatch.setattr(versioned, "RETENTION_SECONDS", retention)
     earlier = set(tmp_path.glob("table/write=*"))
     later_job = VersionedTable(spark, table.root, ["part"])
     for key in range(4):
         later_job.replace(frame((key, "new", "a")))
     left = set(tmp_path.glob("table/write=*"))
-    assert earlier < left and len(left - earlier) == 2
+    assert earlier < left and len(left - earlier) == kept
 
 
 def test_the_catalog_shows_the_registered_version(spark, table, frame, schema):
@@ -130,7 +120,7 @@ def test_rows_under_other_partitions_are_refused(spark, table, frame):
 def test_any_table_can_be_compacted_knowing_only_its_folder(spark, tmp_path, frame, partition_by):
     for _ in range(2):
         VersionedTable(spark, str(tmp_path), partition_by).append(frame(*FIRST_ROWS).coalesce(1))
-    counts = rows_of(upkeep.compact(spark, str(tmp_path)), "files_before", "files_after")
+    counts = rows_of(upkeep.compact_versioned_table(spark, str(tmp_path)), "files_before", "files_after")
     assert counts == [(2, 1)] * (3 if partition_by else 1)
     assert rows_of(upkeep.read_versioned_table(spark, str(tmp_path))) == sorted(FIRST_ROWS * 2)
     assert upkeep.list_unused_folders(spark, str(tmp_path)).count() == 2 * len(counts)
