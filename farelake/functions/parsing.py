@@ -20,6 +20,10 @@ PLAIN_INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 WHOLE_DECIMAL = r"^ *+[+-]?(?:[0-9]++\.0*+|\.0++) *+\z"
 PLAIN_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+# What programs write besides: numbers with an exponent, and times with a fraction or in ISO 8601.
+EXPONENT_FORM = r"^[+-]?[0-9]++\.?[0-9]*+[eE][+-]?[0-9]{1,3}\z"
+EXPORTED_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
+
 # A line of nothing but digits, times and flags, as nearly all are.
 PLAIN_LINE = r"^[0-9,.: YN-]{0,300}+\z"
 
@@ -44,15 +48,36 @@ def parse(text: Column, data_type: str, *, lenient: bool = False, plain: Column
     return number
 
 
+def parse_exported(text: Column, data_type: str) -> Column:
+    """A lenient ``parse`` that also takes the forms in which a program writes out typed values without loss."""
+    if data_type == "string":
+        return text
+    if data_type == "timestamp_ntz":
+        return F.when(text.rlike(EXPORTED_TIME), text.try_cast(data_type))
+    if data_type in ("int", "bigint"):
+        number = text.try_cast("decimal(38,18)")
+        value = F.when(number % 1 == 0, number.try_cast(data_type))
+    else:
+        value = F.when(F.abs(text.try_cast("double")) < float("inf"), text.try_cast(data_type))
+    return F.coalesce(parse(text, data_type, lenient=True), F.when(text.rlike(EXPONENT_FORM), value))
+
+
 def parse_columns(
     types: Mapping[str, str], *, lenient: bool = False, plain: Column | None = None
 ) -> list[Column]:
     """``parse`` for each text column named in ``types``, keeping the names."""
-    first, *others = (parse(F.col(name), kind, lenient=lenient, plain=plain) for name, kind in types.items())
-    # Whole-stage code generation would put all conversions into one method that is too long for the JVM
-    # to compile, which halves their speed. A projection that holds a lambda gets small methods instead.
-    values = [F.transform(F.array(first), lambda value: value)[0], *others]
-    return [value.alias(name) for name, value in zip(types, values)]
+    return conversions({name: parse(F.col(name), kind, lenient=lenient, plain=plain) for name, kind in types.items()})
+
+
+def conversions(values: Mapping[str, Column]) -> list[Column]:
+    """Many costly expressions as the named columns of one projection.
+
+    Whole-stage code generation would put them into one method that is too long for the JVM to compile,
+    which halves their speed. A projection that holds a lambda gets small methods instead.
+    """
+    first, *others = values.values()
+    wrapped = [F.transform(F.array(first), lambda value: value)[0], *others]
+    return [value.alias(name) for name, value in zip(values, wrapped)]
 
 
 def null_if_missing(text: Column) -> Column:

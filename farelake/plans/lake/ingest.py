@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.feeds import FEEDS, FLAG_COLUMN, Feed
-from farelake.functions.parsing import null_if_missing, parse_columns
+from farelake.feeds import FEEDS, Feed, Month
+from farelake.functions.parsing import conversions, null_if_missing, parse_columns, parse_exported
 from farelake.operators.frames import union_all
 from farelake.session import side_by_side
-from farelake.sources.csv_files import CsvFiles, header_names
-from farelake.sources.lake import Lake, months_in
+from farelake.sources.csv_files import CsvFiles, QuotedCsvFiles, header_names
+from farelake.sources.lake import Lake
 from farelake.sources.landing import Delivery, source_period, source_taxi
 from farelake.storage import unique_name
 
@@ -43,15 +43,19 @@ LAKE_COLUMNS = (
 )
 
 
-def typed_trips(files: CsvFiles, feed: Feed) -> DataFrame:
-    """One row per data line, with the month of its file. A value that does not convert becomes null."""
+def typed_trips(files: CsvFiles | QuotedCsvFiles, feed: Feed, types: Mapping[str, str]) -> DataFrame:
+    """One row per record, with the month of its file. A value that does not convert becomes null."""
     common = feed.common_time_names
-    texts = files.records([common.get(column, column) for column in feed.columns])
-    return (
-        texts.withColumnsRenamed({shared: own for own, shared in common.items()})
-        .withColumn(FLAG_COLUMN, null_if_missing(F.col(FLAG_COLUMN)))
-        .select(*parse_columns(feed.types(), lenient=True, plain=F.col("is_plain")), *source_period())
+    texts = (
+        files.records([common.get(column, column) for column in types])
+        .withColumnsRenamed({shared: own for own, shared in common.items()})
+        .withColumns({name: null_if_missing(F.col(name)) for name, kind in types.items() if kind == "string"})
     )
+    if isinstance(files, QuotedCsvFiles):
+        typed = conversions({name: parse_exported(F.col(name), kind) for name, kind in types.items()})
+    else:
+        typed = parse_columns(types, lenient=True, plain=F.col("is_plain"))
+    return texts.select(*typed, *source_period())
 
 
 def ingest(
@@ -62,17 +66,25 @@ def ingest(
     years: Sequence[int] = (),
     months: Sequence[int] = (),
     tagged: bool = False,
+    quoted: bool = False,
+    extra_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Convert the CSV files in a folder to the lake, replacing only the months that have files.
 
     Nothing is dropped: junk lines become rows of nulls, and correction files are stored beside
-    the files they correct. Returns ``file_name`` and ``header`` of the files that were read.
+    the files they correct. With ``quoted``, fields may be in double quotes and typed values in the forms that
+    exports use. ``extra_columns`` are kept as text. Returns ``file_name`` and ``header`` of the files that were read.
     """
-    lake = Lake(spark, lake_root, tagged)
+    lake = Lake(spark, lake_root, tagged, extra_columns)
 
     def ingest_feed(feed: Feed) -> DataFrame:
-        files = CsvFiles.delivered(spark, Delivery(source, feed, years, months))
-        lake.replace_months(feed, typed_trips(files, feed), months_in(files.headers.select(*source_period())))
+        delivery = Delivery(source, feed, years, months)
+        files = QuotedCsvFiles(spark, delivery) if quoted else CsvFiles.delivered(spark, delivery, exact=False)
+        found = files.headers.groupBy(*source_period()).agg(F.bool_or(F.col("header").startswith('"'))).collect()
+        if any(has_quotes for *_, has_quotes in found):
+            raise ValueError(f"some {feed.name} files have quoted headers; ingest them with quoted set")
+        delivered = sorted(Month(year, month) for year, month, _ in found)
+        lake.replace_months(feed, typed_trips(files, feed, lake.types(feed)), delivered, by_month=True)
         return files.headers
 
     return union_all(side_by_side(spark, ingest_feed, feeds))
@@ -86,12 +98,14 @@ def ingest_with_metrics(
     years: Sequence[int] = (),
     months: Sequence[int] = (),
     tagged: bool = False,
+    quoted: bool = False,
+    extra_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Ingest CSV files, then report files, rows, columns and stored bytes for each month they cover.
 
     The report is also saved as JSON, in a folder of its own below ``<lake_root>/_metrics``.
     """
-    headers = ingest(spark, source, lake_root, feeds, years, months, tagged)
+    headers = ingest(spark, source, lake_root, feeds, years, months, tagged, quoted, extra_columns)
     lake = Lake(spark, lake_root)
     delivered = (
         headers.select(source_taxi(), *source_period(), F.posexplode(header_names()).alias("place", "name"))
@@ -114,6 +128,7 @@ def ingest_with_metrics(
     return spark.read.schema(metrics.schema).json(saved)
 
 
-def lake_trips(spark: SparkSession, lake_root: str) -> DataFrame:
+def lake_trips(spark: SparkSession, lake_root: str, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Every row in the lake, both feeds under common column names."""
-    return Lake(spark, lake_root).read_united().select(*LAKE_COLUMNS)
+    trips = Lake(spark, lake_root, extra_columns=extra_columns).read_united()
+    return trips.select(*FOLDER_KEY, *extra_columns, *LAKE_COLUMNS[len(FOLDER_KEY) :])

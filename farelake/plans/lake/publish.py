@@ -58,7 +58,7 @@ def _publish_feed(lake: Lake, destination: Lake, feed: Feed) -> list[tuple]:
         return []
     sent, pending = _totals(lake, feed), months
     for attempt in range(1, ATTEMPTS + 1):
-        destination.replace_months(feed, lake.read(feed), pending)
+        destination.replace_months(feed, lake.read(feed), pending, by_month=True)
         arrived = _totals(destination, feed)
         pending = [month for month in pending if arrived[month].rows != sent[month].rows]
         if not pending:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.feeds import FEEDS, Feed
-from farelake.functions import variants
+from farelake.functions import strict_json
 from farelake.functions.hashing import row_hash
 from farelake.functions.parsing import parse_columns
 from farelake.operators.dedup import keep_greatest
@@ -20,7 +20,7 @@ from farelake.sinks.named_files import write_named_files
 from farelake.sinks.versioned import VersionedTable
 from farelake.sources.csv_files import ALL_CSV_FILES, CsvFiles, split_fields
 from farelake.sources.landing import Delivery
-from farelake.sources.text import read_documents, read_numbered
+from farelake.sources.text import Documents, read_numbered
 from farelake.storage import materialize
 
 _AFTER_ALL_LINES = 2**63 - 1
@@ -33,9 +33,9 @@ def convert_to_json_arrays(
     """Write each CSV file as a JSON array of objects that map its header's names to untrimmed texts.
 
     Absent fields are null and surplus ones are dropped. Every object stands on a line of its own,
-    so neither writing nor reading needs a whole array in memory. Existing JSON files are kept.
+    so neither writing nor reading needs a whole array in memory. An earlier JSON file is replaced.
     """
-    files = CsvFiles.read(spark, source, pattern)
+    files = CsvFiles.read(spark, source, pattern, exact=False)
     openers = files.lines.groupBy("file_name").agg(F.min("line_no").alias("first_no"))
     layouts = (
         files.headers.withColumn("names", split_fields("header"))
@@ -76,8 +76,9 @@ def _picked(columns: Sequence[str]) -> str:
 
 
 def _with_names_and_texts(rows: DataFrame) -> DataFrame:
-    """Take the map ``record`` apart, with its keys in lower case."""
-    return compute_once(rows, names=F.transform(F.map_keys("record"), F.lower), texts=F.map_values("record"))
+    """Take the map ``record`` apart, with its keys in lower case and the last of repeated ones first."""
+    names = F.transform(F.map_keys("record"), F.lower)
+    return compute_once(rows, names=F.reverse(names), texts=F.reverse(F.map_values("record")))
 
 
 def outline_records(records: DataFrame) -> DataFrame:
@@ -96,17 +97,15 @@ def outline_records(records: DataFrame) -> DataFrame:
 def array_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The objects in each file's JSON array, with their ``position`` and the text of each column.
 
-    A file that is not one complete array gives a single row, which carries it as ``unreadable_text``.
+    Every file gives at least one row, but ``position`` is null where there is no object. A file that is not one
+    complete array is carried as ``unreadable_text``.
     """
     text = F.col("json_text")
-    # The variant parser is slower, so it gets only the files that hold more than objects, or are broken.
-    any_array = F.transform(variants.elements(variants.whole_json(text)), lambda item: item.try_cast(_RECORD))
-    parsed = compute_once(documents, parsed=variants.parse_padded(text, f"array<{_RECORD}>"))
     records = (
-        compute_once(parsed, records=F.coalesce(variants.unpadded(F.col("parsed")), any_array))
+        compute_once(documents, records=strict_json.objects_in_array(text, _RECORD))
         .select("file_name", F.when(F.col("records").isNull(), text).alias("unreadable_text"), "records")
         .select("file_name", "unreadable_text", F.posexplode_outer("records").alias("position", "record"))
-        .where(F.col("record").isNotNull() | F.col("unreadable_text").isNotNull())
+        .withColumn("position", F.when(F.col("record").isNotNull(), F.col("position")))
     )
     texts = (f"{_picked([column])} AS {column}" for column in columns)
     return _with_names_and_texts(records).selectExpr("file_name", "unreadable_text", "position", *texts)
@@ -131,12 +130,12 @@ def upsert_json_files(
     identity = identity_columns(feed)
 
     def prepare(batch: Delivery) -> DataFrame:
-        documents = read_documents(spark, source, batch.pattern("json"))
-        staged = stage(array_records(documents, feed.columns), f"{target}/staging/{batch.kind}")
+        documents = Documents(spark, source, batch.pattern("json"))
+        staged = stage(array_records(documents.filled(), feed.columns), f"{target}/staging/{batch.kind}")
         unreadable = staged.where(F.col("unreadable_text").isNotNull())
-        evidence = unreadable.selectExpr("file_name", "unreadable_text AS json_text")
+        evidence = unreadable.selectExpr("file_name", "unreadable_text AS json_text").union(documents.empty(staged))
         evidence.write.parquet(f"{target}/quarantine/batch={batch.label}", mode="overwrite")
-        records = staged.where(F.col("unreadable_text").isNull())
+        records = staged.where(F.col("position").isNotNull())
         rows = stamped(records, row_hash(identity), [*typed, id_month(identity), "position"])
         return keep_greatest(rows, [ROW_ID], ["filename", "position"]).drop("position")
 

@@ -11,16 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.feeds import FEEDS, FILE_MONTH_COLUMNS, INTEGER_COLUMNS, Feed
-from farelake.functions import variants
+from farelake.functions import strict_json
 from farelake.functions.parsing import PLAIN_DECIMAL, PLAIN_INTEGER, WHOLE_DECIMAL
 from farelake.operators.dedup import count_copies
 from farelake.operators.frames import compute_once
-from farelake.operators.lookup import skew_safe
+from farelake.operators.lookup import broadcast_if_small, skew_safe
 from farelake.sources.csv_files import CsvFiles, header_names, split_fields
 from farelake.sources.landing import is_correction, source_period, source_taxi
 from farelake.sources.tables import read_table
-from farelake.sources.text import read_documents
-from farelake.storage import materialize
+from farelake.sources.text import Documents
+from farelake.storage import materialize, scratch_folder
 
 VERDICTS = ("blank", "valid", "lenient_only", "invalid")
 
@@ -96,33 +96,32 @@ def cast_failures(files: CsvFiles) -> DataFrame:
 def diff_corrections(files: CsvFiles) -> DataFrame:
     """Whether each line of a correction file is ``new``, ``changed`` or ``unchanged`` against first files.
 
-    An insert-only merge would hide the changed ones. First files are reduced to one row per corrected trip
-    and one per text before the joins, so a trip with very many copies multiplies nothing.
+    An insert-only merge would hide the changed ones. First files are cut down to the corrected trips as they
+    are read, and reduced to one row per trip and one per text, so a trip with very many copies multiplies nothing.
     """
     same_trip = ["source_taxi", *FILE_MONTH_COLUMNS, "trip"]
     trip = F.array_join(F.array(*_TRIP_TEXTS), ",", "").alias("trip")
     lines = files.records(_TRIP_TEXTS).select(*files.lines.columns, source_taxi(), *source_period(), trip)
-    corrections = lines.where(is_correction())
-    all_texts = count_copies(lines.where(~is_correction()), [*same_trip, "line_text"], "equal_lines")
-    corrected = skew_safe(corrections.select(*same_trip).distinct())
-    texts = materialize(all_texts.join(corrected, same_trip, "left_semi"), "corrected_lines")
-    trips = texts.groupBy(*same_trip).agg(F.sum("equal_lines").alias("earlier_lines"))
     status = F.when(F.col("earlier_lines").isNull(), "new").when(F.col("equal_lines").isNull(), "changed")
-    return (
-        corrections.join(skew_safe(trips), same_trip, "left")
-        .join(texts, [*same_trip, "line_text"], "left")
-        .select(
+    with scratch_folder(lines.sparkSession, "corrections") as scratch:
+        corrections = materialize(lines.where(is_correction()), "corrections", scratch)
+        corrected = broadcast_if_small(materialize(corrections.select(*same_trip).distinct(), "trips", scratch))
+        earlier = lines.where(~is_correction()).join(corrected, same_trip, "left_semi")
+        texts = materialize(count_copies(earlier, [*same_trip, "line_text"], "equal_lines"), "texts", scratch)
+        trips = texts.groupBy(*same_trip).agg(F.sum("equal_lines").alias("earlier_lines"))
+        compared = corrections.join(skew_safe(trips), same_trip, "left").join(texts, [*same_trip, "line_text"], "left")
+        verdicts = compared.select(
             "file_name",
             "line_no",
             status.otherwise("unchanged").alias("status"),
             F.coalesce("earlier_lines", F.lit(0)).alias("earlier_lines"),
         )
-    )
+        return materialize(verdicts, "correction_diff")
 
 
 def check_json_arrays(documents: DataFrame) -> DataFrame:
     """Each file's size in bytes, whether it is one complete JSON array, and if so its number of records."""
-    records = F.array_size(variants.elements(variants.whole_json(F.col("json_text"))))
+    records = strict_json.array_length(F.col("json_text"))
     return compute_once(documents, record_count=records.cast("bigint")).select(
         "file_name",
         F.octet_length("json_text").cast("bigint").alias("size_bytes"),
@@ -134,7 +133,9 @@ def check_json_arrays(documents: DataFrame) -> DataFrame:
 def check_delivery(spark: SparkSession, source: str, check: str = "headers") -> DataFrame:
     """Check the files in a landing folder: CSV ``headers``, ``casts`` or ``corrections``, or ``json``."""
     if check == "json":
-        return check_json_arrays(read_documents(spark, source))
+        documents = Documents(spark, source)
+        filled = materialize(check_json_arrays(documents.filled()), "json_check")
+        return filled.union(check_json_arrays(documents.empty(filled)))
     csv_checks = {"headers": header_drift, "casts": cast_failures, "corrections": diff_corrections}
     if check not in csv_checks:
         raise ValueError(f"unknown check {check!r}; expected one of {[*csv_checks, 'json']}")

@@ -2,29 +2,54 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from gzip import compress
+from shutil import copyfileobj
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farelake.storage import Storage, scratch_folder
+from farelake.storage import Storage, scratch_folder, unique_name
+from farelake.tasks import Batches, map_batches, open_file, whole_file
+
+SLICE_LINES = 50_000
 
 
 def write_named_files(lines: DataFrame, folder: str, gzip: bool = False) -> None:
     """Write each ``file_name`` as one UTF-8 file of its rows' ``line_text`` in ``line_no`` order.
 
-    Lines stream through a spilling sort, so a file may be larger than memory. Finished files are moved
-    into ``folder`` one by one. A file that is already there is kept, so a stopped run can be repeated.
+    A long file is sorted, encoded and compressed in slices by many tasks, and one task then only copies
+    their bytes together. Each file appears whole, and takes the place of an earlier one of its name.
     """
-    spark = lines.sparkSession
-    storage = Storage(spark)
-    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    writer = ordered.select("file_name", "line_text").write.mode("append").partitionBy("file_name")
-    with scratch_folder(spark, "_staging", folder) as staging:
-        writer.text(staging, compression="gzip" if gzip else "none", lineSep="\n")
-        for part in storage.glob(f"{staging}/file_name=*/part-*"):
-            name = unquote(part.split("/")[-2].removeprefix("file_name="))
-            if "/" in name:
-                raise ValueError(f"{name!r} is not a plain file name")
-            target = f"{folder}/{name}{'.gz' if gzip else ''}"
-            if not storage.exists(target):
-                storage.move(part, target)
+    target = Storage(lines.sparkSession).qualify(folder)
+    suffix = ".gz" if gzip else ""
+
+    with scratch_folder(lines.sparkSession, "_staging", target) as staging:
+
+        def write_slices(batches: Batches) -> Batches:
+            for batch in batches:
+                names = [unique_name("slice") for _ in range(len(batch))]
+                for name, content in zip(names, batch["content"]):
+                    with whole_file(staging, name) as stream:
+                        stream.write(compress(content.as_py(), compresslevel=4) if gzip else content.as_buffer())
+                yield batch.drop_columns("content").append_column("name", pa.array(names, pa.string()))
+
+        def join_slices(batches: Batches) -> Batches:
+            for file in (file for batch in batches for file in batch.to_pylist()):
+                if "/" in file["file_name"]:
+                    raise ValueError(f"{file['file_name']!r} is not a plain file name")
+                with whole_file(target, file["file_name"] + suffix) as stream:
+                    for each in file["slices"]:
+                        with open_file(f"{staging}/{each['name']}") as piece:
+                            copyfileobj(piece, stream)
+            yield from ()
+
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+        slices = lines.groupBy("file_name", F.expr(f"line_no div {SLICE_LINES}").alias("slice")).agg(
+            F.concat(F.array_join(in_order, "\n", ""), F.lit("\n")).cast("binary").alias("content")
+        )
+        written = map_batches(slices, write_slices, "file_name string, slice bigint, name string")
+        files = written.groupBy("file_name").agg(F.expr("sort_array(collect_list(struct(slice, name))) AS slices"))
+        # The rows are tiny and the work behind them is not, so they must not be coalesced by their size.
+        tasks = lines.sparkSession.sparkContext.defaultParallelism
+        map_batches(files.repartition(tasks), join_slices, "unused int").write.format("noop").mode("append").save()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.feeds import FEEDS, FILE_MONTH_COLUMNS, Feed, Month, schema_of
-from farelake.operators.frames import union_all
+from farelake.operators.frames import gathered, union_all
 from farelake.sinks import catalog
 from farelake.storage import Storage, scratch_folder, unique_name
 
@@ -28,7 +28,7 @@ def _path_number_sql(back: int, digits: int) -> str:
 PATH_YEAR_SQL = _path_number_sql(len("yyyy/MM/"), 4)
 PATH_MONTH_SQL = _path_number_sql(len("MM/"), 2)
 
-_FILE_MONTH = (f"{PATH_YEAR_SQL} AS source_year", f"{PATH_MONTH_SQL} AS source_month")
+FILE_MONTH_SQL = (f"{PATH_YEAR_SQL} AS source_year", f"{PATH_MONTH_SQL} AS source_month")
 
 
 def months_in(rows: DataFrame) -> list[Month]:
@@ -57,14 +57,21 @@ def between_months(rows: DataFrame, first: Month | None, last: Month | None) ->
 
 
 class Lake:
-    """Reads and replaces monthly folders. With ``tagged``, written rows also carry ``TAG_TYPES``."""
+    """Reads and replaces monthly folders. With ``tagged``, written rows also carry ``TAG_TYPES``.
 
-    def __init__(self, spark: SparkSession, root: str, tagged: bool = False):
+    ``extra_columns`` are text columns that are written and read after each feed's own.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tagged: bool = False, extra_columns: Sequence[str] = ()):
         self.spark = spark
         self.tagged = tagged
+        self.extra_columns = tuple(extra_columns)
         self._storage = Storage(spark)
         self.root = self._storage.qualify(root)
 
+    def types(self, feed: Feed) -> dict[str, str]:
+        return feed.types() | dict.fromkeys(self.extra_columns, "string")
+
     def folder(self, feed: Feed, month: Month | None = None) -> str:
         below = f"/{month.year:04}/{month.month:02}" if month else ""
         return f"{self.root}/{feed.name}{below}"
@@ -84,17 +91,17 @@ class Lake:
         return sorted({month.year for feed in FEEDS for month in self.months(feed)})
 
     def files(self, feed: Feed, years: Sequence[int] = ()) -> DataFrame:
-        """``source_year``, ``source_month`` and ``length`` in bytes of each data file. None is opened."""
+        """``source_year``, ``source_month``, ``path`` and ``length`` in bytes of each data file. None is opened."""
         reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        return reader.load(self._year_folders(feed, years), "binaryFile").selectExpr(*_FILE_MONTH, "length")
+        return reader.load(self._year_folders(feed, years), "binaryFile").selectExpr(*FILE_MONTH_SQL, "path", "length")
 
     def read(self, feed: Feed, years: Sequence[int] = (), months: Sequence[int] = ()) -> DataFrame:
         """The feed's trip columns with ``source_year`` and ``source_month`` from the file path.
 
         Only the chosen years' folders are listed, and only the chosen months' files are opened.
         """
-        reader = self.spark.read.schema(schema_of(feed.types())).option("recursiveFileLookup", True)
-        trips = reader.parquet(*self._year_folders(feed, years)).selectExpr("*", *_FILE_MONTH)
+        reader = self.spark.read.schema(schema_of(self.types(feed))).option("recursiveFileLookup", True)
+        trips = reader.parquet(*self._year_folders(feed, years)).selectExpr("*", *FILE_MONTH_SQL)
         return trips.where(F.col("source_month").isin(*months)) if months else trips
 
     def read_united(
@@ -104,18 +111,25 @@ class Lake:
         return union_all(_conformed(self.read(feed, years, months), feed) for feed in feeds)
 
     def stream_united(self, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
-        """Like ``read_united`` without the file month, as a stream that sees each new file once."""
+        """``read_united`` with each row's ``file_path``, as a stream that sees each new file once.
+
+        A file that a reload replaces before its turn comes is passed over.
+        """
         streams = []
         for feed in feeds:
-            reader = self.spark.readStream.schema(schema_of(feed.types())).option("maxFileAge", "36500d")
-            streams.append(_conformed(reader.parquet(f"{self.folder(feed)}/[0-9]*/[0-9]*"), feed))
+            reader = self.spark.readStream.options(maxFileAge="36500d", ignoreMissingFiles=True)
+            trips = reader.schema(schema_of(self.types(feed))).parquet(f"{self.folder(feed)}/[0-9]*/[0-9]*")
+            streams.append(_conformed(trips.selectExpr("*", *FILE_MONTH_SQL, "_metadata.file_path"), feed))
         return union_all(streams)
 
-    def replace_months(self, feed: Feed, trips: DataFrame, months: Sequence[Month] | None = None) -> None:
+    def replace_months(
+        self, feed: Feed, trips: DataFrame, months: Sequence[Month] | None = None, by_month: bool = False
+    ) -> None:
         """Make each of ``months`` hold just its rows of ``trips``, in one job; other months are not touched.
 
         By default the months are those of the rows' ``source_year`` and ``source_month``.
-        A month's old files stay until the job has succeeded.
+        A month's old files stay until the job has succeeded. Rows are gathered by month, so that not every task
+        writes a file for each, unless ``by_month`` says that tasks already hold long runs of one month.
         """
         self.make_folder(feed)
         months = months_in(trips) if months is None else months
@@ -126,11 +140,11 @@ class Lake:
             F.lpad(F.col("source_year").cast("string"), 4, "0").alias("source_year"),
             F.lpad(F.col("source_month").cast("string"), 2, "0").alias("source_month"),
         ]
-        columns = [*feed.columns, *(tags if self.tagged else ())]
+        columns = [*self.types(feed), *(tags if self.tagged else ())]
         stored = of_months(trips, months).select(*columns, file_period().alias("period"))
         folders = {(month.period,): self.folder(feed, month) for month in months}
         old_files = {path: next(self._storage.glob(f"{path}/*.parquet"), None) for path in folders.values()}
-        self._overwrite(stored, folders)
+        self._overwrite(stored if by_month else gathered(stored, ["period"]), folders)
         for folder, old_file in old_files.items():
             # Spark replaces only the partitions that get rows.
             if old_file and self._storage.exists(old_file):
@@ -147,18 +161,26 @@ class Lake:
         return list(self._storage.glob(f"{self.folder(feed)}/{pattern}"))
 
     def _overwrite(self, rows: DataFrame, folders: dict[tuple, str]) -> None:
-        """Write through a passing table whose partitions lie in ``folders``; Spark would name them k=v."""
+        """Write through a passing table whose partitions lie in ``folders``; Spark would name them k=v.
+
+        Spark fills an existing folder file by file. A new one is written aside and arrives in a single rename.
+        """
         table = unique_name("lake_writer")
         options = {"partitionOverwriteMode": "dynamic", "compression": "snappy"}
+        existing = {key: folder for key, folder in folders.items() if self._storage.exists(folder)}
         with scratch_folder(self.spark, "_staging", self.root) as staging:
             try:
                 catalog.declare_external(
                     self.spark, table, staging, rows.schema.toDDL(), options=options, partition_by=["period"]
                 )
-                catalog.add_partitions(self.spark, table, ["period"], folders)
+                catalog.add_partitions(self.spark, table, ["period"], existing)
                 rows.write.insertInto(table, overwrite=True)
             finally:
                 self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            for written in list(self._storage.glob(f"{staging}/period=*")):
+                folder = folders[(int(written.rpartition("=")[2]),)]
+                self._storage.make_folder(folder.rpartition("/")[0])
+                self._storage.move(written, folder)
 
 
 def _conformed(trips: DataFrame, feed: Feed) -> DataFrame:

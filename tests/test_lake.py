@@ -1,8 +1,11 @@
 """Filling, publishing and exposing the lake."""
 
 import csv
+import gzip
+from datetime import datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,6 +14,7 @@ from farelake.plans.lake import expose
 from farelake.plans.lake.backfill import backfill, lake_inventory
 from farelake.plans.lake.ingest import FOLDER_KEY, ingest, ingest_with_metrics, lake_trips
 from farelake.plans.lake.publish import PublishError, publish
+from farelake.plans.lake.repair import repair_lake
 from farelake.plans.lake.zones import load_zones
 from farelake.sources.lake import Lake
 from tests.awkward_tables import ZONES
@@ -72,6 +76,63 @@ def test_a_second_ingest_replaces_only_its_months_and_measures_them(spark, tmp_p
     assert lake_trips(spark, str(root)).count() == 4 and any(root.glob("_metrics/*/*.json"))
 
 
+def test_quoted_fields_keep_their_commas_quotes_and_line_breaks(spark, tmp_path, root):
+    places = ['Pier "4", east\nHarbour', " back\\slash\\", "N/A", ""]
+    rows = [[place, "1.0E7", "2019-01-05 08:00:00.25"] for place in places]
+    (tmp_path / "in").mkdir()
+    for number, quoting, step in ((1, csv.QUOTE_ALL, 1), (2, csv.QUOTE_MINIMAL, -1)):
+        with gzip.open(tmp_path / f"in/yellow_tripdata_2019-01_{number}.csv.gz", "wt", newline="") as file:
+            records = [["Place", "fare_amount", YELLOW.pickup], *rows]
+            csv.writer(file, quoting=quoting).writerows(record[::step] for record in records)
+    with pytest.raises(ValueError, match="quoted"):
+        ingest(spark, f"{tmp_path}/in", str(root))
+    for _ in range(2):
+        ingest(spark, f"{tmp_path}/in", str(root), quoted=True, extra_columns=["place"])
+    stored = rows_of(lake_trips(spark, str(root), ["place"]), "place", "fare_amount", "pickup_datetime")
+    pickup = datetime(2019, 1, 5, 8, 0, 0, 250_000)
+    assert stored == [(place, 1e7, pickup) for place in (places[1], places[0], None, None) for _ in range(2)]
+
+
+def test_tasks_that_hold_all_months_write_one_file_for_each(spark, root):
+    trips = [trip(source_year=year, source_month=month) for year in (2019, 2020) for month in range(1, 13)] * 40
+    Lake(spark, str(root)).replace_months(YELLOW, raw_trips(spark, YELLOW, trips).repartition(16))
+    assert len(data_files(root)) == 24
+
+
+@pytest.fixture
+def drifted(spark, root):
+    """A lake whose January conforms, whose February is mixed, and whose March has only two odd columns."""
+    Lake(spark, str(root)).replace_months(YELLOW, raw_trips(spark, YELLOW, [trip(), trip(source_month=2)]))
+    odd = {"VendorID": [2.0, 2.5, 3e7], YELLOW.pickup: ["2019-01-05 08:00:00.5", "soon", None]}
+    for month in ("02", "03"):
+        (root / "yellow/2019" / month).mkdir(exist_ok=True)
+        pq.write_table(pa.table(odd), root / "yellow/2019" / month / "odd.parquet")
+    return str(root)
+
+
+REPAIRED_VENDORS = [(1, 1), (2, 1), *((month, vendor) for month in (2, 3) for vendor in (2, 3 * 10**7, None))]
+
+
+def test_a_repair_rewrites_just_the_deviating_months_and_only_once(spark, root, drifted):
+    january, findings = data_files(root / "yellow/2019/01"), ["rewritten", "missing_columns", "retyped_columns"]
+    assert rows_of(repair_lake(spark, drifted), *findings) == [(False, 0, 0), (True, 16, 2), (True, 16, 2)]
+    repaired = data_files(root)
+    assert rows_of(repair_lake(spark, drifted), *findings) == [(False, 0, 0)] * 3
+    assert january < repaired == data_files(root)
+    assert rows_of(lake_trips(spark, drifted), "source_month", "vendorid") == REPAIRED_VENDORS
+
+
+def test_a_repair_that_stopped_with_months_half_gone_is_made_good(spark, drifted, monkeypatch):
+    def losing_rows(lake, feed, rows, replace=Lake.replace_months):
+        replace(lake, feed, rows.where("vendorid = 1"))
+
+    with monkeypatch.context() as patched, stopping_at_commit("_DONE"):
+        patched.setattr(Lake, "replace_months", losing_rows)
+        repair_lake(spark, drifted)
+    repair_lake(spark, drifted)
+    assert rows_of(lake_trips(spark, drifted), "source_month", "vendorid") == REPAIRED_VENDORS
+
+
 def test_a_backfill_resumes_after_a_stop_and_reloads_one_month_alone(spark, raw, root):
     with stopping_at_commit("yellow/2020"):
         backfill(spark, raw, str(root))
@@ -99,9 +160,9 @@ def test_publishing_tries_a_month_three_times(spark, raw, root, tmp_path, monkey
     backfill(spark, raw, str(root), [YELLOW])
     write, attempts = Lake.replace_months, []
 
-    def losing_the_last_month(lake, feed, trips, months):
+    def losing_the_last_month(lake, feed, trips, months, **options):
         attempts.append(months)
-        write(lake, feed, trips, months if len(attempts) > failures else months[:-1])
+        write(lake, feed, trips, months if len(attempts) > failures else months[:-1], **options)
 
     monkeypatch.setattr(Lake, "replace_months", losing_the_last_month)
     if failures == 3:

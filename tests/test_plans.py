@@ -12,13 +12,16 @@ from farelake.operators.lookup import broadcast_hint, broadcast_if_small, is_sma
 from farelake.operators.merge import after_high_water, unseen_rows
 from farelake.plans.lake.ingest import typed_trips
 from farelake.plans.loads.staging import convert_strictly
+from farelake.plans.quality import files as file_checks
 from farelake.plans.reports import revenue
-from farelake.plans.warehouse.marts import with_zone
+from farelake.plans.warehouse.marts import monthly_zone_revenue_of_trips, with_zone
 from farelake.plans.warehouse.queries import trips_enriched
 from farelake.plans.warehouse.staging import stage_trips
+from farelake.sinks.versioned import VersionedTable
 from farelake.sources.csv_files import CsvFiles
 from farelake.sources.lake import Lake
 from farelake.sources.tables import read_table, read_zones
+from farelake.storage import materialize
 from farelake.streaming.publish import file_head_sorted
 from farelake.streaming.rides import json_rides
 from tests.support import executed_plan, raw_trips, rows_of, trip
@@ -49,6 +52,32 @@ def test_zones_are_attached_without_shuffling_trips(spark, awkward_tables, stage
     assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_the_mart_names_zones_once_and_only_after_adding_up(spark, awkward_tables, staged):
+    plan = executed_plan(monthly_zone_revenue_of_trips(staged, read_zones(spark, awkward_tables)))
+    _, below = plan.split("BroadcastHashJoin")
+    assert "partial_sum" in below
+
+
+def test_first_files_are_cut_down_to_corrected_trips_before_any_shuffle(spark, awkward_tables, monkeypatch):
+    plans = {}
+
+    def noting_the_plan(rows, purpose, *folder):
+        plans[purpose] = executed_plan(rows)
+        return materialize(rows, purpose, *folder)
+
+    monkeypatch.setattr(file_checks, "materialize", noting_the_plan)
+    file_checks.correction_diff(spark, awkward_tables)
+    _, below = plans["texts"].split("Exchange hashpartitioning")
+    assert re.search("BroadcastHashJoin .*LeftSemi", below)
+
+
+def test_an_insert_only_merge_writes_each_new_row_once(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["part"])
+    for size in (6, 10):
+        table.insert_unseen(spark.range(size).selectExpr("id", "id % 2 AS part"), ["id"])
+    assert len(list(tmp_path.glob("write=*"))) == 2 and spark.read.parquet(str(tmp_path)).count() == 10
+
+
 def test_the_enriched_view_needs_no_shuffle(spark, awkward_tables):
     assert "Exchange hashpartitioning" not in executed_plan(trips_enriched(spark, awkward_tables))
 
@@ -123,7 +152,7 @@ def test_only_a_small_table_is_spread(spark):
 @pytest.mark.parametrize(
     "convert",
     [
-        lambda files: typed_trips(files, GREEN),
+        lambda files: typed_trips(files, GREEN, GREEN.types()),
         lambda files: convert_strictly(files.records(GREEN.columns, null_if_missing), GREEN.types(), True),
         lambda files: convert_strictly(files.records(GREEN.columns, trim_to_null), DECIMAL_TYPES),
     ],

@@ -74,21 +74,38 @@ def test_a_delivery_selects_files_by_name(spark, tmp_path, selection, chosen):
 
 
 def test_documents_are_read_whole_even_if_empty(spark, tmp_path):
-    documents = {"a.json": "[\n1,\r\n2]\n", "b c.json": "", "d.json": "é"}
-    for name, content in (documents | {"other.txt": "x"}).items():
+    contents = {"a.json": "[\n1,\r\n2]\n", "b c.json": "", "d.json": "é"}
+    for name, content in (contents | {"other.txt": "x"}).items():
         (tmp_path / name).write_bytes(content.encode())
-    assert dict(rows_of(text.read_documents(spark, str(tmp_path)))) == documents
+    documents = text.Documents(spark, str(tmp_path))
+    assert dict(rows_of(documents.filled().union(documents.empty(documents.filled())))) == contents
 
 
-def test_named_files_are_written_in_line_order_and_never_replaced(spark, tmp_path):
-    (tmp_path / "there.txt").write_text("earlier")
-    rows = [("a=b.txt", 9, "last"), ("there.txt", 1, "later"), ("a=b.txt", 1, "é"), ("a=b.txt", 2, "")]
-    write_named_files(local_rows(spark, rows, LINES).repartition(3), str(tmp_path))
-    found = {path.name: path.read_text() for path in tmp_path.glob("[!.]*")}
-    assert found == {"a=b.txt": "é\n\nlast\n", "there.txt": "earlier"}
+def test_headers_are_found_without_reading_whole_files(spark, tmp_path):
+    # Cut off on purpose, so that reading the file to its end would fail.
+    content = gzip.compress("\n".join(["a,b", *map(str, range(200_000))]).encode())
+    (tmp_path / "long.csv.gz").write_bytes(content[:-1000])
+    assert rows_of(CsvFiles.read(spark, str(tmp_path)).headers) == [("long.csv", "a,b")]
+
+
+def test_lines_keep_their_order_without_being_counted(spark, tmp_path, tiny_splits):
+    lines = ["header", *[""] * 1500, *map(str, range(900))]
+    (tmp_path / "long.txt").write_text("\n".join(lines))
+    numbers, texts = zip(*rows_of(text.read_numbered(spark, str(tmp_path), exact=False).lines.drop("file_name")))
+    assert list(texts) == lines and numbers[0] == 1 and len(set(numbers)) == len(lines)
+
+
+@pytest.mark.parametrize("suffix", ["", ".gz"])
+def test_named_files_are_joined_from_slices_in_line_order_and_refreshed(spark, tmp_path, suffix):
+    (tmp_path / f"there.txt{suffix}").write_text("earlier")
+    rows = [("a=b.txt", 10**9, "last"), ("there.txt", 1, "later"), ("a=b.txt", 10**6, "é"), ("a=b.txt", 2, "")]
+    lines = local_rows(spark, [*rows, ("a=b.txt", 1, "z")], LINES)
+    write_named_files(lines.repartition(3), str(tmp_path), bool(suffix))
+    found = {path.name: (gzip.decompress if suffix else bytes)(path.read_bytes()) for path in tmp_path.iterdir()}
+    assert found == {f"a=b.txt{suffix}": "z\n\né\nlast\n".encode(), f"there.txt{suffix}": b"later\n"}
 
 
 def test_a_file_name_cannot_leave_its_folder(spark, tmp_path):
-    with pytest.raises(ValueError, match="not a plain file name"):
+    with pytest.raises(Exception, match="not a plain file name"):
         write_named_files(local_rows(spark, [("../out.txt", 1, "x")], LINES), f"{tmp_path}/files")
     assert not (tmp_path / "out.txt").exists()
