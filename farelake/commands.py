@@ -1,7 +1,7 @@
 """Every job that the command line offers, by name."""
 
 from farelake.plans.analytics import estimates, revenue, routes
-from farelake.plans.lake import backfill, expose, ingest, publish, zones
+from farelake.plans.lake import backfill, expose, ingest, publish, repair, zones
 from farelake.plans.loads import insert_only, json_files, monthly_tables, schedule, text_final
 from farelake.plans.predictions import demand, trip_models
 from farelake.plans.quality import amounts, duplicates, feeds, files, model_tests, monitors
@@ -18,6 +18,7 @@ JOBS = {
     "lake-backfill": backfill.backfill,
     "lake-inventory": backfill.lake_inventory,
     "lake-publish": publish.publish,
+    "lake-repair": repair.repair_lake,
     "lake-to-warehouse": expose.load_raw_tables,
     "lake-external-tables": expose.declare_external_tables,
     "lake-views": expose.create_analytics_views,
@@ -33,6 +34,7 @@ JOBS = {
     "check-delivery": files.check_delivery,
     "report-to-parquet": revenue_reports.write_yearly_report,
     "report-to-warehouse": revenue_reports.deliver_yearly_report,
+    "report-restate": revenue_reports.restate_yearly_report,
     "report-in-database": revenue_reports.report_in_database,
     "report-from-csv": revenue_reports.report_from_csv,
     "warehouse-bind": operations.bind,
@@ -43,11 +45,14 @@ JOBS = {
     "warehouse-teardown": operations.teardown,
     "publish-rides": launch.publish_rides,
     "consume-rides": launch.consume_rides,
+    "account-for-messages": launch.account_for_messages,
+    "archive-by-schemas": launch.archive_by_schemas,
+    "stream-into-warehouse": launch.stream_into_warehouse,
     "match-topics": launch.match_topics,
     "watch-lake": launch.watch_lake,
     "compact-archive": compaction.compact_archive,
     "table-read": upkeep.read_versioned_table,
-    "table-compact": upkeep.compact,
+    "table-compact": upkeep.compact_versioned_table,
     "table-unused-folders": upkeep.list_unused_folders,
 }
 

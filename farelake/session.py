@@ -14,8 +14,6 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_SETTINGS_LOCK = Lock()
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CLEANUP_LOCK = Lock()
 
@@ -61,18 +59,6 @@ def is_local(master: str) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-@contextmanager
-def briefly_set(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Change a session setting for the block. Such blocks take turns, so none restores another's value."""
-    with _SETTINGS_LOCK:
-        usual = spark.conf.get(key)
-        spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(key, usual)
-
-
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free the shuffle files of the block's queries as each ends, instead of at some later garbage collection.
@@ -80,7 +66,7 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     A concurrent query of the session may do the same, which changes no result.
     """
     with _CLEANUP_LOCK:
-        was_off = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+        was_off = spark.conf.get(_SHUFFLE_CLEANUP, "false") != "true"
         spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:
         yield

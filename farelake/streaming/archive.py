@@ -4,23 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from farelake.functions.times import from_epoch_millis, hour_label
 from farelake.operators.frames import cached
-from farelake.sinks.versioned import VersionedTable
-from farelake.sources.tables import MESSAGE_ENVELOPE
 from farelake.streaming import avro
-from farelake.streaming.jobs import StreamJob
-from farelake.streaming.rides import AVRO_SCHEMAS, RIDE_COLUMNS, check_json_messages, json_rides, rides_of
+from farelake.streaming.jobs import AppendingJob, KeyedJob
+from farelake.streaming.rides import RIDE_COLUMNS, check_json_messages, json_rides
 
 ARCHIVE_FOLDERS = ("archive_year", "archive_month")
 
-DEAD_LETTER_SCHEMA = f"{MESSAGE_ENVELOPE}, payload string, reason string"
+_EVIDENCE = ("shard", "produced_at", "payload", "reason")
 
 
-class RideArchive(StreamJob):
+def archive_folders(millis: Column | None = None) -> list[Column]:
+    """The UTC year and month of epoch milliseconds, by default of the time at which the batch is processed."""
+    day = from_epoch_millis(F.unix_millis(F.current_timestamp()) if millis is None else millis).cast("date")
+    return [F.year(day).alias("archive_year"), F.month(day).alias("archive_month")]
+
+
+class RideArchive(AppendingJob):
     """Parquet in folders by UTC year and month: of the pickup, or else of the time the ride is archived."""
 
     partition_by = ARCHIVE_FOLDERS
@@ -29,84 +31,79 @@ class RideArchive(StreamJob):
         super().__init__(spark, folder)
         self.by_processing_time = by_processing_time
 
-    def _folder_of(self, pickup_ms: str) -> list[Column]:
-        millis = F.unix_millis(F.current_timestamp()) if self.by_processing_time else F.col(pickup_ms)
-        day = from_epoch_millis(millis).cast("date")
-        return [F.year(day).alias("archive_year"), F.month(day).alias("archive_month")]
+    def _folder_of(self, pickup_ms: Column) -> list[Column]:
+        return archive_folders(None if self.by_processing_time else pickup_ms)
 
 
 class JsonRideArchive(RideArchive):
     """The five values of every valid JSON message."""
 
     def rows(self, stream: DataFrame) -> DataFrame:
-        return json_rides(stream, ["message_id"])
+        return json_rides(stream, ["message_id"]).select(*self.ride_columns())
 
-    def stored_form(self, batch: DataFrame) -> DataFrame:
-        return batch.select(
-            "message_id",
-            "pickup_location_id",
-            "dropoff_location_id",
-            "trip_distance",
-            "total_amount",
-            from_epoch_millis(F.col("pickup_ms")).alias("pickup_datetime"),
-            F.col("pickup_ms").alias("pickup_timestamp_ms"),
-            *self._folder_of("pickup_ms"),
-        )
+    def ride_columns(self) -> list[Column | str]:
+        pickup = F.col("pickup_ms")
+        return [
+            *("message_id", "pickup_location_id", "dropoff_location_id", "trip_distance", "total_amount"),
+            from_epoch_millis(pickup).alias("pickup_datetime"),
+            pickup.alias("pickup_timestamp_ms"),
+            *self._folder_of(pickup),
+        ]
 
 
 class TriagedRideArchive(JsonRideArchive):
-    """The JSON archive, with every invalid message diverted to a quarantine with its reason."""
+    """The JSON archive below ``output=rides``, and each invalid message with its reason below ``output=quarantine``.
 
-    def __init__(self, spark: SparkSession, folder: str, by_processing_time: bool = False):
-        super().__init__(spark, f"{folder}/rides", by_processing_time)
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
-        self._dead_letter = StructType.fromDDL(DEAD_LETTER_SCHEMA)
+    One sink writes both, so a batch reaches the two outputs in the same step.
+    """
 
-    def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
-        self.quarantine.create(self._dead_letter)
-        return super().start(stream, live)
+    partition_by = ("output", *ARCHIVE_FOLDERS)
 
     def rows(self, stream: DataFrame) -> DataFrame:
-        checked = check_json_messages(stream)
-        return checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+        is_ride = F.col("reason").isNull()
+        return (
+            check_json_messages(stream)
+            .withColumns({name: F.when(is_ride, F.col(name)) for name in RIDE_COLUMNS})
+            .select(
+                *(F.when(~is_ride, F.col(name)).alias(name) for name in _EVIDENCE),
+                F.when(is_ride, "rides").otherwise("quarantine").alias("output"),
+                *self.ride_columns(),
+            )
+        )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """The rides go last, because a batch counts as done once their table has it."""
-        with cached(batch):
-            rejected = batch.where(F.col("reason").isNotNull())
-            self.quarantine.append(rejected.select(*self._dead_letter.names), batch_id)
-            super().store(batch.where(F.col("reason").isNull()), batch_id)
+    def result(self) -> DataFrame:
+        return self.stored().where("output = 'rides'").drop(*_EVIDENCE, *self.partition_by)
 
     def dead_letters(self) -> DataFrame:
-        return self.quarantine.read()
+        return self.stored().where("output = 'quarantine'").select("message_id", *_EVIDENCE)
 
 
 class AvroRideArchive(RideArchive):
     """The full record of every valid Avro message, of any schema version."""
 
     def rows(self, stream: DataFrame) -> DataFrame:
-        return avro.decode(stream, AVRO_SCHEMAS, keep=["message_id"])
-
-    def stored_form(self, batch: DataFrame) -> DataFrame:
-        return batch.select("*", *self._folder_of("tpep_pickup_datetime"))
+        records = avro.decode(stream, self.schemas, keep=["message_id"])
+        return records.select("*", *self._folder_of(F.col("tpep_pickup_datetime")))
 
 
-class DistinctRides(StreamJob):
+class DistinctRides(KeyedJob):
     """Each ride once, however long after the first message its copy comes.
 
-    A batch is compared only with the stored rides of the same pickup hours.
+    A batch is compared only with the stored rides of the same pickup hours, and writes only what is new.
     """
 
     partition_by = ("pickup_hour",)
 
     def rows(self, stream: DataFrame) -> DataFrame:
-        return rides_of(stream)
+        return self.rides(stream)
 
     def stored_form(self, batch: DataFrame) -> DataFrame:
         return batch.distinct().withColumn("pickup_hour", hour_label(F.col("pickup_ms")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.insert_unseen(self.stored_form(batch), list(RIDE_COLUMNS), batch_id)
+        with cached(batch):
+            self.table.insert_unseen(self.stored_form(batch), list(RIDE_COLUMNS), batch_id)
+        self.fold_if_due(batch_id)
 
     def result(self) -> DataFrame:
         rides = super().result().withColumn("pickup_ms", from_epoch_millis(F.col("pickup_ms")))

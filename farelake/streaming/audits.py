@@ -9,12 +9,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.times import epoch_millis, from_epoch_millis, seconds_between, window_start
+from farelake.functions.times import epoch_millis, window_start
+from farelake.operators.frames import cached
 from farelake.operators.ordered import exact_percentiles, with_earlier_max
 from farelake.sources.tables import read_table, stream_table
 from farelake.storage import materialize, scratch_folder, work_folder
 from farelake.streaming import avro
-from farelake.streaming.jobs import StreamJob
+from farelake.streaming.jobs import AppendingJob
 from farelake.streaming.rides import AVRO_SCHEMAS, rides_of, warning_counts, warning_flags
 from farelake.streaming.windows import WINDOW_MINUTES
 
@@ -23,11 +24,11 @@ log = logging.getLogger(__name__)
 DELAY_SECONDS = (5, 60, 600, 3600)
 
 
-class RideWarnings(StreamJob):
+class RideWarnings(AppendingJob):
     """Every valid ride with its warning flags. No ride is dropped or altered."""
 
     def rows(self, stream: DataFrame) -> DataFrame:
-        rides = rides_of(stream, ["message_id"]).select("message_id", "trip_distance", "total_amount")
+        rides = self.rides(stream, ["message_id"]).select("message_id", "trip_distance", "total_amount")
         return rides.withColumns(warning_flags())
 
     def counts(self) -> dict[str, int]:
@@ -56,10 +57,12 @@ def lateness(messages: DataFrame, delays: Sequence[int] = DELAY_SECONDS) -> Data
     """
     arrival = ["produced_at", "message_id"]
     rides = rides_of(messages, ["shard", *arrival]).select("shard", *arrival, "pickup_ms", "total_amount")
-    with scratch_folder(messages.sparkSession, "lateness") as scratch:
-        parsed = materialize(rides, "rides", scratch)
-        ordered = with_earlier_max(parsed, ["shard"], arrival, "pickup_ms", "latest")
+    with scratch_folder(messages.sparkSession, "lateness") as scratch, cached(rides):
+        ordered = with_earlier_max(rides, ["shard"], arrival, "pickup_ms", "latest", scratch)
+        return materialize(_losses(ordered, delays), "lateness")
 
+
+def _losses(ordered: DataFrame, delays: Sequence[int]) -> DataFrame:
     pickup, window = F.col("pickup_ms"), F.lit(WINDOW_MINUTES * 60_000)
     watermark = F.try_subtract("latest", F.col("delay_seconds").cast("bigint") * 1000)
     dropped = F.try_add(pickup, window - F.pmod(pickup, window)) <= watermark
@@ -77,12 +80,12 @@ def lateness(messages: DataFrame, delays: Sequence[int] = DELAY_SECONDS) -> Data
 
 def delays_by_hour(messages: DataFrame) -> DataFrame:
     """For each hour of arrival, exact percentiles of the whole seconds from pickup to arrival."""
+    # Seconds and milliseconds are subtracted apart, so that no pickup time can overflow.
+    seconds = "(arrival div 1000) - (pickup_ms div 1000) + floor((arrival % 1000 - pickup_ms % 1000) / 1000)"
     delays = (
         rides_of(messages, ["produced_at"])
-        .withColumn("pickup", from_epoch_millis(F.col("pickup_ms")))
-        .select(window_start(epoch_millis("produced_at"), 60), seconds_between("pickup", "produced_at"))
-        .toDF("arrival_hour", "seconds")
-        .dropna()
+        .withColumn("arrival", epoch_millis("produced_at"))
+        .select(window_start(F.col("arrival"), 60).alias("arrival_hour"), F.expr(seconds).alias("seconds"))
     )
     shares = {f"p{percent}_seconds": Fraction(percent, 100) for percent in (50, 95, 99)}
     return exact_percentiles(delays, ["arrival_hour"], "seconds", shares, "messages")

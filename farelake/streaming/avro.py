@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import (
@@ -21,6 +22,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from farelake.storage import Storage
 from farelake.streaming import avro_arrays
 from farelake.streaming.avro_arrays import Field, RecordReader, encode_field, join
 
@@ -29,6 +31,9 @@ cloudpickle.register_pickle_by_value(avro_arrays)
 
 HEADER_BYTES = 5
 
+# Why a message has no record, in the order in which that is found out.
+REASONS = ("null", "short", "bad_magic", "unknown_schema", "bad_record")
+
 _SPARK_TYPES = {
     "int": IntegerType(),
     "long": LongType(),
@@ -38,6 +43,11 @@ _SPARK_TYPES = {
 }
 
 
+def load_schemas(spark: SparkSession, files: Mapping[int, str]) -> dict[int, dict]:
+    """The parsed ``.avsc`` file of each schema id."""
+    return {schema_id: json.loads(Storage(spark).read_text(path)) for schema_id, path in files.items()}
+
+
 def fields_of(schema: Mapping) -> list[Field]:
     """The fields of a parsed Avro record schema, under lower-case names."""
     fields = []
@@ -81,13 +91,13 @@ def split_frames(messages: DataFrame, known_ids: Sequence[int]) -> DataFrame:
     )
 
 
-def decode(
+def inspect(
     messages: DataFrame, schemas: Mapping[int, Mapping], keep: Sequence[str] = (), fields: Sequence[str] = ()
 ) -> DataFrame:
-    """The columns in ``keep``, ``schema_id`` and the record ``fields`` (by default all) of valid messages.
+    """For every message: the columns in ``keep``, ``schema_id``, ``reason`` and the record ``fields``, by default all.
 
     Each message is read under the schema it names, and a field which that schema lacks is null.
-    Messages with a bad frame, an unknown id or a broken record are skipped.
+    ``reason`` is the first of ``REASONS`` that applies, and all fields are then null.
     """
     layouts = {schema_id: fields_of(schema) for schema_id, schema in schemas.items()}
     wanted = [field for field in struct_type(*schemas.values()) if not fields or field.name in fields]
@@ -97,23 +107,36 @@ def decode(
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for schema_id, layout in layouts.items():
-                rows = batch.filter(pc.equal(batch["schema_id"], schema_id))
+            version = pc.index_in(batch["schema_id"], pa.array(layouts, pa.int64())).fill_null(len(layouts))
+            for number, layout in enumerate([*layouts.values(), []]):
+                rows = batch.filter(pc.equal(version, number))
                 if not len(rows):
                     continue
-                reader = RecordReader(rows["body"])
+                reader = RecordReader(rows["_body"].fill_null(b""))
                 values = {field.name: reader.read(field) for field in layout}
                 for name, kind in arrow_types.items():
                     rows = rows.append_column(name, values.get(name, pa.nulls(len(rows))).cast(kind))
-                yield rows.drop_columns("body").filter(reader.intact)
-
-    framed = split_frames(messages, list(schemas)).where(F.col("status") == "framed")
-    bodies = framed.select(*keep, F.col("schema_id").cast("int"), "body")
-    records = bodies.mapInArrow(read_batches, StructType([*bodies.drop("body").schema, *raw]).toNullable())
-    for name in texts:
-        records = records.withColumn(name, F.col(name).cast("string"))
-        records = records.where(F.col(name).isNull() | F.is_valid_utf8(name))
-    return records
+                yield rows.drop_columns("_body").append_column("_intact", pa.array(reader.intact))
+
+    fault = F.nullif("status", F.lit("framed")).alias("reason")
+    bodies = split_frames(messages, list(schemas)).select(*keep, "schema_id", fault, F.col("body").alias("_body"))
+    columns = StructType([*bodies.drop("_body").schema, *raw]).add("_intact", "boolean").toNullable()
+    records = bodies.mapInArrow(read_batches, columns).withColumns({name: F.col(name).cast("string") for name in texts})
+    is_sound = " AND ".join(["_intact", *(f"is_valid_utf8(`{name}`) IS NOT FALSE" for name in texts)])
+    judged = records.withColumn("reason", F.expr(f"coalesce(reason, if({is_sound}, NULL, 'bad_record'))"))
+    values = (f"if(reason IS NULL, `{field.name}`, NULL) AS `{field.name}`" for field in wanted)
+    return judged.selectExpr(*keep, "schema_id", "reason", *values)
+
+
+def decode(
+    messages: DataFrame, schemas: Mapping[int, Mapping], keep: Sequence[str] = (), fields: Sequence[str] = ()
+) -> DataFrame:
+    """``inspect`` for just the valid messages. A stream counts the others by reason in its progress reports."""
+    inspected = inspect(messages, schemas, keep, fields)
+    if messages.isStreaming:
+        counts = (F.expr(f"count_if(reason = '{reason}') AS `{reason}`") for reason in REASONS)
+        inspected = inspected.observe("skipped_avro", *counts)
+    return inspected.where("reason IS NULL").drop("reason").withColumn("schema_id", F.col("schema_id").try_cast("int"))
 
 
 def _source_value(rows: DataFrame, field: StructField) -> Column:

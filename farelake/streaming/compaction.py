@@ -5,17 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.sinks.upkeep import compact, read_versioned_table
+from farelake.sinks.folders import PartitionFolders
+from farelake.sinks.upkeep import compact
+from farelake.storage import FILE_BYTES
 from farelake.streaming.archive import ARCHIVE_FOLDERS
 
+_SUMMED_COLUMNS = "total_amount double, pickup_datetime timestamp_ntz, archive_year int, archive_month int"
 
-def compact_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Compact a JSON ride archive, and give each month's rides, revenue and pickups with its file counts."""
-    files = compact(spark, folder).withColumnsRenamed({"archive_year": "year", "archive_month": "month"})
+
+def compact_archive(
+    spark: SparkSession, folder: str, stream_output: str | None = None, file_bytes: int = FILE_BYTES
+) -> DataFrame:
+    """Compact a JSON ride archive in place, and give each month's rides, revenue and pickups with its file counts.
+
+    After a stop, the next run restores what is missing. A stream's own output cannot be changed, because its sink
+    lists every file. Name it as ``stream_output``: the months that have grown there are copied to ``folder`` first.
+    """
+    archive = PartitionFolders(spark, folder, ARCHIVE_FOLDERS, _SUMMED_COLUMNS)
+    if archive.is_stream_output():
+        raise ValueError(f"{folder} is a stream's output; name it as stream_output and compact into another folder")
+    archive.recover()
+    if stream_output:
+        archive.mirror(PartitionFolders(spark, stream_output, ARCHIVE_FOLDERS, _SUMMED_COLUMNS).read())
+    files = compact(archive, file_bytes).withColumnsRenamed({"archive_year": "year", "archive_month": "month"})
     # Rides dated outside the calendar form a null month.
     same_month = F.expr("archive_year <=> year AND archive_month <=> month")
     return (
-        read_versioned_table(spark, folder)
+        archive.read()
         .groupBy(*ARCHIVE_FOLDERS)
         .agg(
             F.count("*").alias("rides"),

@@ -1,59 +1,134 @@
-"""What all stream jobs share: a checkpoint, a versioned table, and exactly-once storage of each batch."""
+"""What stream jobs share: a checkpoint, and a sink that stores each batch exactly once.
+
+Jobs that only add rows use Spark's Parquet sink. Jobs that change rows by key keep a versioned table.
+"""
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
-from typing import ClassVar
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from farelake.operators.frames import gathered
 from farelake.sinks.versioned import VersionedTable
+from farelake.storage import Storage
+from farelake.streaming.rides import AVRO_SCHEMAS, rides_of
+
+log = logging.getLogger(__name__)
 
 LIVE_INTERVAL = "10 seconds"
 
+# After this many batches, a table that gains folders with each is folded back to one folder per partition.
+BATCHES_PER_FOLD = 30
+
+
+def skipped_messages(query: StreamingQuery) -> Counter[str]:
+    """What the query's recent batches left out, by reason. A watermark counts ``late`` rows after pre-aggregation."""
+    skipped = Counter()
+    for batch in query.recentProgress:
+        for counts in batch.observedMetrics.values():
+            skipped += Counter({reason: count or 0 for reason, count in counts.asDict().items()})
+        skipped += Counter(late=sum(state.numRowsDroppedByWatermark for state in batch.stateOperators))
+    return skipped
+
 
 class StreamJob(ABC):
-    """Keeps a table in ``folder`` current. Progress is saved there too, so a new job object resumes it."""
+    """Keeps its output in ``folder`` current. Progress is saved there too, so a new job object resumes it."""
 
     partition_by: ClassVar[tuple[str, ...]] = ()
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, folder, self.partition_by)
+        self.spark = spark
+        self.folder = Storage(spark).qualify(folder)
+        self.schemas: Mapping[int, Mapping] = AVRO_SCHEMAS
+
+    def with_schemas(self, schemas: Mapping[int, Mapping]) -> Self:
+        """Read Avro messages by these schemas instead of the two usual ones."""
+        self.schemas = schemas
+        return self
+
+    def rides(self, stream: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        return rides_of(stream, keep, self.schemas)
 
     @abstractmethod
     def rows(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
-    def stored_form(self, batch: DataFrame) -> DataFrame:
-        """A batch of ``rows`` with the columns of the table."""
-        return batch
+    @abstractmethod
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer that stores the rows."""
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(self.stored_form(batch), batch_id)
+    @abstractmethod
+    def stored(self) -> DataFrame:
+        """The stored rows with their partition columns."""
 
     def result(self) -> DataFrame:
-        """What the job has stored so far."""
-        return self.table.read().drop(*self.partition_by)
+        """What the job has found so far."""
+        return self.stored().drop(*self.partition_by)
 
     def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
         """Start consuming: live, with a checkpoint every ten seconds, or else until nothing is waiting."""
-        rows = self.rows(stream)
-        self.table.create(self.stored_form(rows).schema)
         trigger = {"processingTime": LIVE_INTERVAL} if live else {"availableNow": True}
-        return (
-            rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.table.root}/_checkpoint")
-            .foreachBatch(self._handle)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.sink(self.rows(stream)).option("checkpointLocation", f"{self.folder}/_checkpoint")
+        return writer.trigger(**trigger).start()
+
+    def catch_up(self, stream: DataFrame, live: bool = False) -> Counter[str]:
+        """Consume what has arrived since the last run, and log and return the counts of skipped messages."""
+        query = self.start(stream, live)
+        query.awaitTermination()
+        if skipped := skipped_messages(query):
+            log.warning("%s skipped messages: %s", type(self).__name__, dict(skipped))
+        return skipped
+
+
+class AppendingJob(StreamJob):
+    """Adds its rows to Parquet folders, which ``spark.read.parquet(folder)`` shows each exactly once."""
+
+    _columns: StructType | None = None
+
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        self._columns = rows.schema
+        return rows.writeStream.format("parquet").partitionBy(*self.partition_by).option("path", self.folder)
+
+    def stored(self) -> DataFrame:
+        return self.spark.read.load(self.folder, "parquet", self._columns)
+
+
+class KeyedJob(StreamJob):
+    """Merges each batch into a versioned table, which records the batch's id with the change."""
+
+    output_mode: ClassVar[str] = "append"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = VersionedTable(spark, folder, self.partition_by)
+
+    @abstractmethod
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Change the table by a batch of ``rows``."""
+
+    def stored_form(self, batch: DataFrame) -> DataFrame:
+        """A batch of ``rows`` with the columns of the table."""
+        return batch
+
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        self.table.create(self.stored_form(rows).schema)
+        return rows.writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
+
+    def stored(self) -> DataFrame:
+        return self.table.read()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Consume what has arrived since the last run, then stop."""
-        self.start(stream, live=False).awaitTermination()
+    def fold_if_due(self, batch_id: int, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Now and then, rewrite the partitions that batches have added folders to."""
+        if (batch_id + 1) % BATCHES_PER_FOLD == 0:
+            scattered = {partition for partition, folders in self.table.partitions().items() if folders > 1}
+            self.table.rewrite(scattered, lambda rows: gathered(fold(rows), self.partition_by))
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_applied(batch_id):
@@ -63,7 +138,7 @@ class StreamJob(ABC):
             self.store(batch, batch_id)
 
 
-class RunningTotals(StreamJob):
+class RunningTotals(KeyedJob):
     """A keyed table of sums, minima and maxima that every message updates, however late it comes.
 
     Without a watermark, Spark's state store would hold every key for ever. Here the table is the state:

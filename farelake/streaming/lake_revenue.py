@@ -2,35 +2,53 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.money import ratio
 from farelake.functions.times import month_start
+from farelake.storage import Storage
 from farelake.streaming.jobs import RunningTotals
 
+_SUMS = ("trips", "revenue", "distance", "measured")
+
 
 class LakeRevenue(RunningTotals):
     """Trips, revenue and mean distance by zone, month and service, fed by ``Lake.stream_united``.
 
-    Each file counts once, and late trips update their old month. Reloading a lake month makes new files,
-    which would count again: start the job in a new folder after a reload.
+    Each file counts once, and late trips update their old month. Totals are kept apart by the lake folder that
+    they came from, with one of its files as a witness. A reload replaces all files of a folder, so once the
+    witness is gone, the folder's totals make way for those of the new files.
     """
 
+    partition_by = ("lake_month",)
     keys = ("revenue_zone", "revenue_month", "service_type")
-    measures = {"trips": F.sum, "revenue": F.sum, "distance": F.sum, "measured": F.sum}
+    measures = {**dict.fromkeys(_SUMS, F.sum), "witness": F.max}
 
     def rows(self, stream: DataFrame) -> DataFrame:
         return stream.select(
             F.col("pulocationid").alias("revenue_zone"),
             month_start("pickup_datetime").alias("revenue_month"),
             F.col("source_taxi").alias("service_type"),
+            F.concat_ws("-", "source_taxi", "source_year", "source_month").alias("lake_month"),
             F.lit(1).alias("trips"),
             F.col("total_amount").alias("revenue"),
             F.col("trip_distance").alias("distance"),
             F.col("trip_distance").isNotNull().cast("int").alias("measured"),
+            F.col("file_path").alias("witness"),
         )
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        storage = Storage(self.spark)
+        witnesses = self.stored().groupBy("lake_month").agg(F.max("witness")).collect()
+        reloaded = {(month,) for month, witness in witnesses if not storage.exists(unquote(witness))}
+        self.table.rewrite(reloaded, lambda rows: rows.limit(0))
+        # Summing by file first keeps the text of the witness out of the aggregation over all trips.
+        by_file = batch.groupBy(*self.keys, "lake_month", "witness").agg(*(F.sum(name).alias(name) for name in _SUMS))
+        super().store(by_file, batch_id)
+
     def result(self) -> DataFrame:
-        mean = ratio(F.col("distance"), F.col("measured")).alias("avg_distance")
-        return self.table.read().select(*self.keys, "trips", "revenue", mean)
+        mean = ratio(F.sum("distance"), F.sum("measured")).alias("avg_distance")
+        return self.stored().groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in _SUMS[:2]), mean)

@@ -5,18 +5,24 @@ A topic is a folder or ``kafka://<servers>/<topic>``. Its messages are JSON unle
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.feeds import YELLOW
+from farelake.feeds import YELLOW, Month
 from farelake.sources.database import Database
-from farelake.sources.lake import Lake
+from farelake.sources.lake import Lake, between_months
 from farelake.sources.tables import read_table, read_zones
 from farelake.streaming import archive, windows
+from farelake.streaming.accounted_windows import AccountedWindows
 from farelake.streaming.audits import RideWarnings
+from farelake.streaming.avro import load_schemas
 from farelake.streaming.jobs import StreamJob
 from farelake.streaming.lake_revenue import LakeRevenue
+from farelake.streaming.live_warehouse import LiveWarehouse
 from farelake.streaming.matching import TopicMatch, both_topics
 from farelake.streaming.publish import publish_avro, publish_json
+from farelake.streaming.schema_archive import SchemaArchive
 from farelake.streaming.topics import FolderTopic, KafkaTopic, Topic
 
 CONSUMERS = {
@@ -26,6 +32,7 @@ CONSUMERS = {
     "distinct-rides": archive.DistinctRides,
     "warnings": RideWarnings,
     "trip-windows": windows.TripWindows,
+    "accounted-windows": AccountedWindows,
     "closed-windows": windows.ClosedWindows,
     "updating-windows": windows.UpdatingWindows,
     "sliding-demand": windows.SlidingDemand,
@@ -43,10 +50,14 @@ def open_topic(spark: SparkSession, address: str, avro: bool) -> Topic:
 
 
 def _run(job: StreamJob, stream: DataFrame, live: bool) -> DataFrame:
-    job.start(stream, live).awaitTermination()
+    job.catch_up(stream, live)
     return job.result()
 
 
+def _schema_files(assignments: Sequence[str]) -> dict[int, str]:
+    return {int(schema_id): path for schema_id, path in (each.split("=", 1) for each in assignments)}
+
+
 def publish_rides(
     spark: SparkSession, tables: str, topic: str, quarantine: str, avro: bool = False
 ) -> None:
@@ -67,14 +78,16 @@ def consume_rides(
     tables: str | None = None,
     database: Database | None = None,
     database_table: str = "trip_windows",
+    schemas: Sequence[str] = (),
 ) -> DataFrame:
     """Run a consumer of a ride topic until it has caught up, or for ever if ``live``.
 
     The jobs are json-archive, avro-archive, triaged-archive, distinct-rides, warnings, trip-windows,
-    closed-windows, updating-windows, sliding-demand, busy-spells and borough-revenue. The last reads
+    accounted-windows, closed-windows, updating-windows, sliding-demand, busy-spells and borough-revenue. The last reads
     the zones in ``tables``. Given a ``database``, trip-windows also upserts into a table there.
     ``by_processing_time`` files an archive's rides under the current month instead of their pickup's.
     ``batch_limit`` works off a backlog in batches of that many Kafka messages, or files of a folder.
+    ``schemas``, each as ``<id>=<.avsc file>``, take the place of the two usual Avro schemas.
     """
     if job not in CONSUMERS:
         raise ValueError(f"unknown job {job!r}; expected one of {list(CONSUMERS)}")
@@ -92,9 +105,45 @@ def consume_rides(
         consumer = CONSUMERS[job](spark, folder, by_processing_time=True)
     else:
         consumer = CONSUMERS[job](spark, folder)
+    if schemas:
+        consumer.with_schemas(load_schemas(spark, _schema_files(schemas)))
     return _run(consumer, open_topic(spark, topic, avro).stream(batch_limit), live)
 
 
+def account_for_messages(spark: SparkSession, topic: str, folder: str) -> DataFrame:
+    """List the messages that accounted-windows skipped, and check that they and its counts add up to the topic.
+
+    Run it when the job has caught up and nothing new has arrived.
+    """
+    job = AccountedWindows(spark, folder)
+    job.reconcile(open_topic(spark, topic, avro=True).read())
+    return job.quarantined()
+
+
+def archive_by_schemas(spark: SparkSession, topic: str, folder: str, schemas: Sequence[str]) -> DataFrame:
+    """Archive an Avro topic by ``schemas``, each as ``<id>=<.avsc file>``, holding back messages of other ids.
+
+    A later run that is given their schemas replays the held messages.
+    """
+    job = SchemaArchive(spark, folder, _schema_files(schemas))
+    job.catch_up(open_topic(spark, topic, avro=True).stream())
+    return job.result()
+
+
+def stream_into_warehouse(
+    spark: SparkSession, tables: str, topic: str, folder: str, live: bool = False, files_from: Month | None = None
+) -> DataFrame:
+    """Keep yellow trip facts and their revenue mart current from an Avro topic, beside the monthly files.
+
+    The first run loads all files in ``tables``. A later one loads those from ``files_from`` on, if that is given.
+    """
+    job = LiveWarehouse(spark, folder, read_zones(spark, tables))
+    if files_from or not job.table.exists():
+        raw = read_table(spark, tables, YELLOW.table)
+        job.load_files(between_months(raw, files_from, None) if job.table.exists() else raw)
+    return _run(job, open_topic(spark, topic, avro=True).stream(), live)
+
+
 def match_topics(
     spark: SparkSession, json_topic: str, avro_topic: str, folder: str, live: bool = False
 ) -> DataFrame:

@@ -21,7 +21,8 @@ class TopicMatch(RunningTotals):
     """For each ride, how often each topic carried it and how much later it reached the Avro topic.
 
     Counting in a keyed table replaces a join of the streams, which would have to give up on a partner
-    after some time, and would pair every copy of a ride with every other.
+    after some time, and would pair every copy of a ride with every other. The table has a row per ride,
+    so a batch only adds its own counts, which are folded together now and then and when they are read.
     """
 
     partition_by = ("pickup_hour",)
@@ -39,13 +40,17 @@ class TopicMatch(RunningTotals):
             F.when(~is_json, arrival).alias("first_avro"),
         )
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(self.stored_form(batch), batch_id)
+        self.fold_if_due(batch_id, self.stored_form)
+
     def result(self) -> DataFrame:
         status = (
             F.when(F.col("avro_messages") == 0, "json_only")
             .when(F.col("json_messages") == 0, "avro_only")
             .otherwise("both")
         )
-        return self.table.read().select(
+        return self.stored_form(self.stored()).select(
             *self.keys,
             "json_messages",
             "avro_messages",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.feeds import schema_of
-from farelake.functions import variants
+from farelake.functions import strict_json
 from farelake.operators.frames import compute_once
 from farelake.streaming import avro
 
@@ -72,13 +72,12 @@ RIDE_COLUMNS = {
 
 def _parse_json(messages: DataFrame) -> DataFrame:
     """Add the five ride values. At least one of them is null unless the message is valid."""
-    parsed = variants.parse_padded(F.col("payload"), f"struct<{schema_of(JSON_FIELDS)}>")
-    return (
-        compute_once(messages, parsed=parsed)
-        .withColumn("ride", variants.unpadded(F.col("parsed")))
-        .selectExpr(*messages.columns, "ride.*")
-        .withColumnRenamed("pickup_datetime", "pickup_ms")
-    )
+    parsed = compute_once(messages, ride=strict_json.whole_value(F.col("payload"), f"struct<{schema_of(JSON_FIELDS)}>"))
+    return parsed.selectExpr(*messages.columns, "ride.*").withColumnRenamed("pickup_datetime", "pickup_ms")
+
+
+def _is_invalid() -> Column:
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in RIDE_COLUMNS))
 
 
 def check_json_messages(messages: DataFrame) -> DataFrame:
@@ -92,32 +91,40 @@ def check_json_messages(messages: DataFrame) -> DataFrame:
         return (
             F.when(F.coalesce("payload", F.lit("")) == "", "empty")
             .when(members.isNull(), "not_object")
-            .when(reduce(or_, (variants.is_missing(members[key]) for key in JSON_FIELDS)), "missing_field")
+            .when(reduce(or_, (members[key].isNull() for key in JSON_FIELDS)), "missing_field")
             .otherwise("wrong_type")
         )
 
-    fault = F.transform(F.array(variants.members(variants.whole_json(F.col("payload")))), fault_of)[0]
-    invalid = reduce(or_, (F.col(name).isNull() for name in RIDE_COLUMNS))
-    return _parse_json(messages).withColumn("reason", F.when(invalid, fault))
+    as_texts = f"struct<{schema_of(dict.fromkeys(JSON_FIELDS, 'string'))}>"
+    fault = F.transform(F.array(strict_json.whole_value(F.col("payload"), as_texts)), fault_of)[0]
+    return _parse_json(messages).withColumn("reason", F.when(_is_invalid(), fault))
 
 
 def json_rides(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The columns in ``keep`` and the five ride values, for the valid messages of a JSON topic."""
-    return _parse_json(messages).dropna(subset=list(RIDE_COLUMNS)).select(*keep, *RIDE_COLUMNS)
+    """The columns in ``keep`` and the five ride values, for the valid messages of a JSON topic.
+
+    A stream counts the others in its progress reports.
+    """
+    parsed = _parse_json(messages)
+    if messages.isStreaming:
+        parsed = parsed.observe("skipped_json", F.count_if(_is_invalid()).alias("invalid_json"))
+    return parsed.where(~_is_invalid()).select(*keep, *RIDE_COLUMNS)
 
 
-def avro_rides(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def avro_rides(
+    messages: DataFrame, keep: Sequence[str] = (), schemas: Mapping[int, Mapping] = AVRO_SCHEMAS
+) -> DataFrame:
     """The columns in ``keep`` and the five ride values, for the valid messages of an Avro topic."""
-    records = avro.decode(messages, AVRO_SCHEMAS, keep, list(RIDE_COLUMNS.values()))
+    records = avro.decode(messages, schemas, keep, list(RIDE_COLUMNS.values()))
     widened = {name: F.col(name).cast("bigint") for name in ("pulocationid", "dolocationid")}
     values = (F.col(source).alias(name) for name, source in RIDE_COLUMNS.items())
     return records.withColumns(widened).select(*keep, *values)
 
 
-def rides_of(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def rides_of(messages: DataFrame, keep: Sequence[str] = (), schemas: Mapping[int, Mapping] = AVRO_SCHEMAS) -> DataFrame:
     """The valid rides of either topic: a text payload is read as JSON and a binary one as Avro."""
-    read = avro_rides if dict(messages.dtypes)["payload"] == "binary" else json_rides
-    return read(messages, keep)
+    is_avro = dict(messages.dtypes)["payload"] == "binary"
+    return avro_rides(messages, keep, schemas) if is_avro else json_rides(messages, keep)
 
 
 def warning_flags() -> dict[str, Column]:

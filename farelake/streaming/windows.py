@@ -4,22 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from farelake.functions.money import exact_sum, to_cents
+from farelake.functions.money import as_exact, complete_sum, exact_sum, to_cents
 from farelake.functions.times import FIRST_MILLI, LAST_MILLI, from_epoch_millis, window_start
 from farelake.operators.frames import cached
 from farelake.operators.lookup import look_up
-from farelake.session import briefly_set
 from farelake.sources.database import Database
 from farelake.sources.tables import read_table, stream_table
 from farelake.storage import work_folder
-from farelake.streaming.jobs import RunningTotals, StreamJob
+from farelake.streaming.jobs import AppendingJob, KeyedJob, RunningTotals, StreamJob
 from farelake.streaming.rides import rides_of
 
 WINDOW_MINUTES = 10
-WATERMARK_DELAY = "5 seconds"
-CORES_PER_STATE_STORE = 4
+WATERMARK_SECONDS = 5
 
 WINDOW_KEY = ("window_start", "pulocationid")
 
@@ -44,24 +41,20 @@ def _one_trip() -> list[Column]:
 class _WatermarkedWindows(StreamJob):
     """Trips, mean distance and revenue per location and window, waiting five seconds for late messages.
 
-    Open windows live in the checkpoint. A message whose window the watermark has passed is dropped.
+    Open windows live in the checkpoint. A message whose window the watermark has passed is dropped, as is one
+    whose pickup is no time of the years 1 to 9999. Both are counted; ``AccountedWindows`` also keeps them.
     """
 
     partition_by = ("day",)
 
-    def start(self, stream: DataFrame, live: bool = True) -> StreamingQuery:
-        """Start with few state stores. They get pre-aggregated rows, and every batch commits all of them."""
-        stores = max(stream.sparkSession.sparkContext.defaultParallelism // CORES_PER_STATE_STORE, 2)
-        with briefly_set(stream.sparkSession, "spark.sql.shuffle.partitions", stores):
-            return super().start(stream, live)
-
     def rows(self, stream: DataFrame) -> DataFrame:
         pickup = F.col("pickup_ms")
         event_time = F.timestamp_millis(pickup + _CLOCK_LEAD_MS)
         return _with_day(
-            rides_of(stream)
+            self.rides(stream)
             .withColumn("event_time", F.when(pickup.between(FIRST_MILLI, LAST_MILLI), event_time))
-            .withWatermark("event_time", WATERMARK_DELAY)
+            .observe("undated", F.count_if(F.col("event_time").isNull()).alias("bad_time"))
+            .withWatermark("event_time", f"{WATERMARK_SECONDS} seconds")
             .groupBy(F.window("event_time", f"{WINDOW_MINUTES} minutes"), "pickup_location_id")
             .agg(
                 F.count("*").alias("num_trips"),
@@ -73,7 +66,7 @@ class _WatermarkedWindows(StreamJob):
         )
 
 
-class TripWindows(_WatermarkedWindows):
+class TripWindows(_WatermarkedWindows, KeyedJob):
     """The watermarked windows in a keyed table, open ones included. Each batch upserts those it changed."""
 
     output_mode = "update"
@@ -94,22 +87,17 @@ class MirroredTripWindows(TripWindows):
         """The database goes first: a batch carries whole totals, so sending it twice does no harm."""
         changed, staging = batch.drop(*self.partition_by), f"{self.mirror}_staging"
         with cached(batch):
-            self.database.create_table(self.mirror, changed, index="window_start")
-            self.database.replace(changed, staging)
+            self.database.create_table(self.mirror, changed, indexes=["window_start"])
+            self.database.create_table(staging, changed)
+            self.database.refill(changed, staging)
             self.database.upsert(self.mirror, staging, WINDOW_KEY, changed.columns)
             super().store(batch, batch_id)
 
 
-class ClosedWindows(_WatermarkedWindows):
+class ClosedWindows(_WatermarkedWindows, AppendingJob):
     """Each watermarked window once, as final, appended when the watermark has passed its end."""
 
 
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """How many pre-aggregated rows the watermark turned away in the query's recent batches."""
-    states = (state for batch in query.recentProgress for state in batch.stateOperators)
-    return sum(state.numRowsDroppedByWatermark for state in states)
-
-
 class UpdatingWindows(RunningTotals):
     """Ten-minute totals per location that late rides still correct."""
 
@@ -119,7 +107,7 @@ class UpdatingWindows(RunningTotals):
 
     def rows(self, stream: DataFrame) -> DataFrame:
         location = F.col("pickup_location_id").alias("pulocationid")
-        return _with_day(rides_of(stream).select(_window_start(), location, *_one_trip(), "trip_distance"))
+        return _with_day(self.rides(stream).select(_window_start(), location, *_one_trip(), "trip_distance"))
 
     def result(self) -> DataFrame:
         mean = (F.col("trip_distance") / F.col("num_trips")).alias("avg_distance")
@@ -137,7 +125,7 @@ class SlidingDemand(RunningTotals):
     def rows(self, stream: DataFrame) -> DataFrame:
         steps = F.explode(F.lit(list(range(0, self.span_minutes, WINDOW_MINUTES)))).alias("back")
         latest, back = F.col("window_start"), F.col("back")
-        placed = rides_of(stream).select(_window_start(), "pickup_location_id", *_one_trip())
+        placed = self.rides(stream).select(_window_start(), "pickup_location_id", *_one_trip())
         bounds = {
             "window_start": F.timestamp_add("MINUTE", -back, latest),
             "window_end": F.timestamp_add("MINUTE", self.span_minutes - back, latest),
@@ -157,7 +145,7 @@ class BoroughRevenue(RunningTotals):
         self.zones = zones
 
     def rows(self, stream: DataFrame) -> DataFrame:
-        rides = rides_of(stream)
+        rides = self.rides(stream)
         for end, name in (("pickup", "origin"), ("dropoff", "destination")):
             rides = look_up(rides, f"{end}_location_id", self.zones, "location_id", {"borough": name})
         leaves = F.when(F.col("origin") != F.col("destination"), 1).otherwise(0)
@@ -186,7 +174,7 @@ class BusySpells(RunningTotals):
     def rows(self, stream: DataFrame) -> DataFrame:
         times = (F.col("pickup_ms").alias(name) for name in ("first_ms", "last_ms"))
         window = _window_start(self.gap_minutes)
-        return _with_day(rides_of(stream).select("pickup_location_id", window, *times, *_one_trip()))
+        return _with_day(self.rides(stream).select("pickup_location_id", window, *times, *_one_trip()))
 
     def result(self) -> DataFrame:
         in_order = Window.partitionBy("pickup_location_id").orderBy("first_ms")
@@ -213,7 +201,7 @@ def summarize_windows(windows: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("locations"),
             F.sum("num_trips").alias("total_trips"),
-            to_cents(exact_sum("total_revenue")).alias("revenue"),
+            to_cents(complete_sum(as_exact(F.col("total_revenue")))).alias("revenue"),
         )
         .orderBy("window_start")
     )

@@ -178,9 +178,9 @@ def _avro_value(kind: str | list, value: object) -> bytes:
     return _varint(value) if kind in ("int", "long") else struct.pack(f"<{kind[0]}", value)
 
 
-def avro_message(record: dict, schema_id: int = 1) -> bytes:
+def avro_message(record: dict, schema_id: int = 1, schema: dict | None = None) -> bytes:
     """A framed record, encoded one value at a time and without the library's codec."""
-    fields = AVRO_SCHEMAS[schema_id]["fields"]
+    fields = (schema or AVRO_SCHEMAS[schema_id])["fields"]
     body = b"".join(_avro_value(field["type"], record.get(field["name"].lower())) for field in fields)
     return b"\0" + schema_id.to_bytes(4, "big") + body
 
@@ -212,12 +212,20 @@ def data_files(folder: Path) -> set[Path]:
 @contextmanager
 def stopping_at_commit(below: str = "") -> Iterator[None]:
     """Expect the block's job to stop just before it records a finished step in a path holding ``below``."""
-    publish = Storage.publish_text
+    write = Storage.write_text
 
     def stop(storage: Storage, path: str, text: str) -> None:
         if below in path:
             raise InterruptedError("stopped by the test")
-        publish(storage, path, text)
+        write(storage, path, text)
 
-    with patch.object(Storage, "publish_text", stop), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(Storage, "write_text", stop), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+def as_if_stopped(job_folder: Path, *logs: str) -> None:
+    """Take back the last steps of a stream's latest batch, by dropping their entries and checksums from its logs."""
+    for log in logs:
+        entry = max((job_folder / log).glob("[0-9]*"))
+        entry.unlink()
+        entry.with_name(f".{entry.name}.crc").unlink(missing_ok=True)

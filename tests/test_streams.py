@@ -8,10 +8,11 @@ import pytest
 
 from farelake.feeds import GREEN, YELLOW
 from farelake.operators.frames import local_rows
-from farelake.sinks.upkeep import compact, read_versioned_table
+from farelake.sinks.folders import PartitionFolders
+from farelake.sinks.versioned import VersionedTable
 from farelake.sources.lake import Lake
 from farelake.sources.tables import read_zones, table_path
-from farelake.streaming import archive, windows
+from farelake.streaming import archive, jobs, windows
 from farelake.streaming.compaction import compact_archive
 from farelake.streaming.lake_revenue import LakeRevenue
 from farelake.streaming.launch import consume_rides
@@ -20,7 +21,9 @@ from farelake.streaming.topics import FolderTopic
 from tests.support import (
     NOON,
     NOON_MS,
+    as_if_stopped,
     avro_ride,
+    data_files,
     raw_trips,
     ride,
     rows_of,
@@ -76,7 +79,7 @@ def stopping_after_storing(job_class):
 @pytest.mark.parametrize(
     ("job", "trips"),
     [
-        (archive.JsonRideArchive, "count(*)"),
+        (archive.DistinctRides, "count(*)"),
         (windows.UpdatingWindows, "sum(num_trips)"),
         (windows.TripWindows, "sum(num_trips)"),
     ],
@@ -90,15 +93,26 @@ def test_a_stop_before_or_after_storing_loses_and_doubles_nothing(send, run, job
     assert run(job, send(ride(3))).result().selectExpr(trips).first() == (4,)
 
 
+def test_a_plain_read_of_an_archive_has_each_ride_once_after_stops(spark, send, run, tmp_path):
+    run(archive.JsonRideArchive, send(ride()))
+    as_if_stopped(tmp_path / "job", "_checkpoint/commits")
+    run(archive.JsonRideArchive, send(ride(DAY)))
+    as_if_stopped(tmp_path / "job", "_checkpoint/commits", "_spark_metadata")
+    assert archive.JsonRideArchive(spark, f"{tmp_path}/job").catch_up(send(ride(2), "{")) == {"invalid_json": 1}
+    stored = spark.read.parquet(f"{tmp_path}/job")
+    assert rows_of(stored, "message_id", *archive.ARCHIVE_FOLDERS) == [(1, 2021, 1), (2, 2021, 2), (3, 2021, 1)]
+
+
 def test_every_message_lands_in_exactly_one_output(send, run, tmp_path):
     run(archive.TriagedRideArchive, send(ride(0.001), "{"))
-    with stopping_at_commit("job/rides"):
-        run(archive.TriagedRideArchive, send(ride(DAY), None))
+    run(archive.TriagedRideArchive, send(ride(DAY), None, '{"x":1,"x":2}'))
+    as_if_stopped(tmp_path / "job", "_checkpoint/commits", "_spark_metadata")
     job = run(archive.TriagedRideArchive, send(ride(pickup_datetime=2**62)))
     rejected = rows_of(job.dead_letters(), "message_id", "payload", "reason")
-    assert rejected == [(2, "{", "not_object"), (4, None, "empty")]
-    assert rows_of(job.result(), "message_id", "pickup_datetime") == [(1, at(0.001)), (3, at(DAY)), (5, None)]
-    assert job.table.partitions() == {("2021", "1"), ("2021", "2"), (None, None)}
+    assert rejected == [(2, "{", "not_object"), (4, None, "empty"), (5, '{"x":1,"x":2}', "missing_field")]
+    assert rows_of(job.result(), "message_id", "pickup_datetime") == [(1, at(0.001)), (3, at(DAY)), (6, None)]
+    months = rows_of(job.stored().where("output = 'rides'"), *archive.ARCHIVE_FOLDERS)
+    assert months == [(2021, 1), (2021, 2), (None, None)]
 
 
 def test_a_copy_is_removed_however_late_and_however_spelt(send, run):
@@ -111,10 +125,9 @@ def test_the_watermark_survives_restarts_and_drops_only_closed_windows(spark, se
     run(windows.TripWindows, send(avro_ride(0), avro_ride(604.999), b"broken"))
     run(windows.TripWindows, send(avro_ride(1, trip_distance=2.5), avro_ride(605, schema_id=2)))
     job = windows.TripWindows(spark, f"{tmp_path}/job")
-    query = job.start(send(avro_ride(2), avro_ride(600)), live=False)
-    query.awaitTermination()
+    skipped = job.catch_up(send(avro_ride(2), avro_ride(600), avro_ride()[:-9], avro_ride(10**15), b"\0"))
     assert rows_of(job.result()) == [(NOON, 1, 2, 2.0, 20.0), (at(600), 1, 3, 1.5, 30.0)]
-    assert windows.rows_dropped_as_late(query) == 1
+    assert skipped == {"late": 1, "bad_record": 1, "bad_time": 1, "short": 1}
 
 
 def test_a_closed_window_is_emitted_once(send, run):
@@ -184,43 +197,81 @@ def test_partners_match_however_far_apart_they_arrive(send, run):
     ]
 
 
-def test_new_lake_files_update_old_months(spark, run, tmp_path):
-    lake = Lake(spark, f"{tmp_path}/lake")
-    lake.replace_months(YELLOW, raw_trips(spark, YELLOW, [trip(), trip(trip_distance=None)]))
+def test_a_batch_of_matches_writes_only_its_own_rows_until_they_are_folded(send, run, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCHES_PER_FOLD", 3)
+    for batch, stored_rows in enumerate((1, 2, 1), 1):
+        job = run(TopicMatch, both_topics(send(ride()), send(avro_ride())))
+        assert job.stored().count() == stored_rows and rows_of(job.result(), "json_messages") == [(batch,)]
+
+
+def test_the_metadata_of_a_keyed_table_stays_bounded_over_200_batches(spark, tmp_path, monkeypatch):
+    # Only the bookkeeping is under test, so no rows are written or read.
+    names = (f"write=w_{number:04}/pickup_hour=2021-01-31T12" for number in count())
+    batch, job, sizes = spark.range(1).toDF("pickup_hour"), TopicMatch(spark, str(tmp_path)), []
+    monkeypatch.setattr(VersionedTable, "_write", lambda *_, **__: [next(names)])
+    monkeypatch.setattr(VersionedTable, "_read", lambda *_: batch)
+    monkeypatch.setattr(job, "stored_form", lambda rows: rows)
+    for batch_id in range(200):
+        job.store(batch, batch_id)
+        sizes.append(sum(file.stat().st_size for file in tmp_path.iterdir()))
+    assert len(list(tmp_path.iterdir())) == 2 and max(sizes) < 1.01 * max(sizes[: 2 * jobs.BATCHES_PER_FOLD])
+
+
+def test_new_lake_files_update_old_months_and_reloaded_ones_count_once(spark, run, tmp_path):
+    lake = Lake(spark, f"{tmp_path}/the lake")
+    lake.replace_months(YELLOW, raw_trips(spark, YELLOW, [trip(pulocationid=1), trip()]))
     run(LakeRevenue, lake.stream_united())
     lake.replace_months(YELLOW, raw_trips(spark, YELLOW, [trip(source_year=2020, trip_distance=1.5)]))
     lake.replace_months(GREEN, raw_trips(spark, GREEN, [trip(GREEN, None, total_amount=None)]))
+    before_reload = run(LakeRevenue, lake.stream_united()).result()
+    assert rows_of(before_reload, "revenue_zone", "trips") == [(1, 1), (12, 1), (12, 2)]
+    lake.replace_months(YELLOW, raw_trips(spark, YELLOW, [trip(), trip(trip_distance=None)]))
     expected = [(12, date(2019, 1, 1), "yellow", 3, 24.0, 1.0), (12, None, "green", 1, None, 0.5)]
     assert rows_of(run(LakeRevenue, lake.stream_united()).result()) == expected
 
 
 @pytest.fixture
 def scattered(spark, tmp_path):
-    """An archive with six small files in January, and one each in February and the null month."""
-    job = archive.JsonRideArchive(spark, f"{tmp_path}/job")
+    """The folder of an archive with six small files in January, and one each in February and the null month."""
+    job = archive.JsonRideArchive(spark, f"{tmp_path}/archive")
     payloads = [*(ride(second) for second in range(600)), ride(DAY), ride(pickup_datetime=2**62)]
     messages = local_rows(spark, enumerate(payloads, 1000), "message_id bigint, payload string")
-    job.table.append(job.stored_form(job.rows(messages)).repartition(6))
-    return job
+    job.rows(messages).repartition(6).write.parquet(job.folder, partitionBy=list(job.partition_by))
+    return tmp_path / "archive"
 
 
-def test_compaction_keeps_every_row_also_after_a_stop(spark, scattered, send, run):
-    rides = rows_of(scattered.result())
-    with stopping_at_commit():
-        compact_archive(spark, scattered.table.root)
-    assert rows_of(scattered.result()) == rides
+def test_compaction_replaces_the_files_and_keeps_every_row(spark, scattered):
+    rides = rows_of(spark.read.parquet(str(scattered)))
     for files in (6, 1):
-        summary = compact_archive(spark, scattered.table.root)
+        summary = compact_archive(spark, str(scattered))
         counts = rows_of(summary, "archive_month", "rides", "files_before", "files_after")
-        assert counts == [(1, 600, files, 1), (2, 1, 1, 1), (None, 1, 1, 1)]
-    assert rows_of(scattered.result()) == rides
-    assert run(archive.JsonRideArchive, send(ride())).result().count() == len(rides) + 1
+        assert counts == [(1, 600, files, 1), (2, 1, 1, 1), (None, 1, 1, 1)] and len(data_files(scattered)) == 3
+        assert rows_of(spark.read.parquet(str(scattered))) == rides
+
+
+def test_a_compaction_that_stopped_with_a_month_half_gone_is_made_good(spark, scattered, monkeypatch):
+    rides, overwrite = rows_of(spark.read.parquet(str(scattered))), PartitionFolders._overwrite
+    with monkeypatch.context() as patched, stopping_at_commit("_DONE"):
+        patched.setattr(PartitionFolders, "_overwrite", lambda folders, rows: overwrite(folders, rows.limit(5)))
+        compact_archive(spark, str(scattered))
+    assert spark.read.parquet(str(scattered)).count() == 7
+    compact_archive(spark, str(scattered))
+    assert rows_of(spark.read.parquet(str(scattered))) == rides
 
 
 def test_a_large_month_is_compacted_into_several_files(spark, scattered):
-    largest = max(month.bytes for month in scattered.table.file_totals().collect())
-    january, *_ = rows_of(compact(spark, scattered.table.root, file_bytes=largest // 3 + 1))
-    assert january == (2021, 1, 6, 3)
+    january = sum(file.stat().st_size for file in data_files(scattered / "archive_year=2021/archive_month=1"))
+    summary = compact_archive(spark, str(scattered), file_bytes=january // 3 + 1)
+    assert rows_of(summary.where("archive_month = 1"), "files_before", "files_after") == [(6, 3)]
+
+
+def test_the_output_of_a_stream_is_compacted_into_another_folder(spark, send, run, tmp_path):
+    for rides in (1, 2):
+        job = run(archive.JsonRideArchive, send(ride()))
+        summary = compact_archive(spark, f"{tmp_path}/compact", stream_output=job.folder)
+        assert rows_of(summary, "rides", "files_after") == [(rides, 1)] and len(data_files(tmp_path / "job")) == rides
+    with pytest.raises(ValueError, match="stream's output"):
+        compact_archive(spark, job.folder)
 
 
 @pytest.mark.parametrize(("job", "message"), [("json-archive", ride), ("avro-archive", avro_ride)])
@@ -231,6 +282,6 @@ def test_a_backlog_is_archived_in_batches_under_the_month_of_processing(spark, s
     folder, avro, began = f"{tmp_path}/job", job.startswith("avro"), datetime.now(UTC)
     assert consume_rides(spark, job, topic, folder, avro, batch_limit=1, by_processing_time=True).count() == 2
 
-    stored = read_versioned_table(spark, folder)
+    stored = spark.read.parquet(folder)
     months = {(time.year, time.month) for time in (began, datetime.now(UTC))}
     assert len(stored.inputFiles()) == 2 and set(rows_of(stored, *archive.ARCHIVE_FOLDERS)) <= months
