@@ -33,7 +33,7 @@ def test_no_contained_item_of_any_size_is_missed(spark, width, share):
     random = Random(width)
     items = [(size, prose(("item", size), size)) for size in (5, 8, 9, 12, 13, 19, 20, 35, 36, 70, 300)]
     quotes = [edited(text, random.randint(0, 1 + size // 20), random) for size, text in items * 12]
-    docs = [(at, f"{prose(at, random.choice([0, 30, 900]))} {quote}. {prose(-at, 3)}") for at, quote in enumerate(quotes)]
+    docs = [(at, f"{prose(at, random.choice([0, 30, 900]))} {quote}. End") for at, quote in enumerate(quotes)]
     found = find_contamination(documents(spark, docs), benchmark(spark, items), width, float(Fraction(share)))
     expected = every_pair(docs, items, width, Fraction(share))
     assert rows_of(found) == expected and 20 < len(expected) < len(docs)

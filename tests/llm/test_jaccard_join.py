@@ -119,7 +119,7 @@ def test_dropping_keeps_all_columns_and_one_of_repeated_rows(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [-(2**63), 1, 2, 3, 4, 5, 7, 8, 9, 10, 10, 12, None, None]
+    assert rows_of(kept, "doc_id") == list(zip([-(2**63), 1, 2, 3, 4, 5, 7, 8, 9, 10, 10, 12, None, None]))
 
 
 def test_an_empty_table(spark):
