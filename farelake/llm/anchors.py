@@ -74,7 +74,7 @@ def suspect_excerpts(texts: DataFrame, length: int, parent: str) -> DataFrame:
 
     with scratch_folder(texts.sparkSession, "anchors", parent) as scratch:
         anchors = map_batches(texts.select("doc_id", "text"), scan, f"doc_id bigint, {KEY_COLUMNS}")
-        by_document = shared_keys(materialize(anchors, "anchors", scratch)).groupBy("doc_id")
+        by_document = shared_keys(materialize(anchors, "anchors", scratch), scratch).groupBy("doc_id")
         listed = by_document.agg(F.collect_list(F.struct("key", "leader")).alias("shared"))
         shared = materialize(listed.select("doc_id", "shared.key", "shared.leader"), "shared_anchors", parent)
     suspects = texts.join(broadcast_if_small(shared), "doc_id")

@@ -76,7 +76,8 @@ def _classes(
     signed = materialize(_sign(texts, width, PartEnum(threshold)), "signatures", scratch)
     active = signed.where(F.col("set_key").isNotNull())
     classes = materialize(_equal_sets(active), "classes", scratch)
-    blocks = shared_keys(active).groupBy("doc_id").agg(F.collect_set("leader").alias("leaders"))
+    led = shared_keys(active, scratch).select("doc_id", "leader").distinct()
+    blocks = led.groupBy("doc_id").agg(F.collect_list("leader").alias("leaders"))
     members = materialize(classes.join(blocks, "doc_id"), "members", scratch)
     sets = materialize(_with_shingles(members, texts, width), "sets", scratch)
     return _per_row(signed, classes, link_blocks(sets, threshold, tile_sets, count_links, scratch), scratch)

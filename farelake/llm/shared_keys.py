@@ -14,60 +14,66 @@ from pyspark.sql import functions as F
 
 from farelake.llm.batches import binary_array, flat_bytes, run_starts, slices
 from farelake.operators.frames import estimated_bytes
+from farelake.storage import materialize
 from farelake.tasks import Batches, map_batches
 
 KEY_COLUMNS = "keys array<bigint>, holders array<bigint>"
 
 _BUCKET_BYTES = 4 << 20
 _SLICE_KEYS = 1 << 20
+_PACKED = {"keys": np.int64, "senders": np.int64, "crowded": np.bool_}
 
 
 def bucket_count(spark: SparkSession, total_bytes: int, bucket_bytes: int) -> int:
     """Enough buckets that none is large, and that hashing them to tasks loads the tasks about evenly."""
-    return max(total_bytes // bucket_bytes, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(total_bytes // bucket_bytes, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def key_columns(doc_ids: np.ndarray, keys: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-    """``KEY_COLUMNS`` for a slice of documents: their keys, and for each the least id here that has it."""
+    """``KEY_COLUMNS`` for a slice of documents. A holder is the least of several ids with the key, else null."""
     keys = keys.view(np.int64)
-    holders, _ = _owner_range(keys, np.repeat(doc_ids, np.diff(offsets)))
+    least, greatest = _owner_range(keys, np.repeat(doc_ids, np.diff(offsets)))
+    holders = pa.array(least, mask=least == greatest)
     return [pa.ListArray.from_arrays(offsets.astype(np.int32), values) for values in (keys, holders)]
 
 
-def shared_keys(stored: DataFrame) -> DataFrame:
+def shared_keys(stored: DataFrame, scratch: str) -> DataFrame:
     """``doc_id``, ``key`` and ``leader``, the least id with that key, for every key that two ids have.
 
     ``stored`` is a written table of a non-null ``doc_id`` and ``KEY_COLUMNS``. Result rows may repeat.
     """
     buckets = bucket_count(stored.sparkSession, estimated_bytes(stored), _BUCKET_BYTES)
+    keyed = stored.select("doc_id", "keys", "holders")
 
     def pack(batches: Batches) -> Batches:
-        for piece in slices(batches, "keys", _SLICE_KEYS):
-            keys, holders = (piece[name].flatten().to_numpy() for name in ("keys", "holders"))
-            owners = np.repeat(piece["doc_id"].to_numpy(), piece["keys"].value_lengths())
-            bucket = (keys.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
-            held = np.flatnonzero(owners == holders)
-            held = held[np.argsort(bucket[held].astype(np.min_scalar_type(buckets)), kind="stable")]
-            bounds = np.append(np.flatnonzero(run_starts(bucket[held])), len(held))
-            packed = [binary_array(values[held], bounds) for values in (keys, owners)]
-            yield pa.record_batch([bucket[held[bounds[:-1]]], *packed], names=["bucket", "keys", "holders"])
-
-    def lead(bucket: pa.Table) -> pa.Table:
-        keys, holders = (flat_bytes(bucket[name].combine_chunks())[0].view(np.int64) for name in ("keys", "holders"))
-        least, greatest = _owner_range(keys, holders)
-        shared = least < greatest
-        return pa.table({"doc_id": holders[shared], "key": keys[shared], "leader": least[shared]})
-
-    keyed = stored.select("doc_id", "keys", "holders")
-    packets = map_batches(keyed, pack, "bucket bigint, keys binary, holders binary")
-    across = packets.groupBy("bucket").applyInArrow(lead, "doc_id bigint, key bigint, leader bigint")
-    within = keyed.select("doc_id", F.inline(F.arrays_zip("keys", "holders"))).where("doc_id != holders")
-    # A key and its holder name a group of at most one slice, which takes the least leader known to it.
-    known = across.selectExpr("key", "doc_id AS holder", "doc_id", "leader").union(
-        within.select("keys", "holders", "doc_id", "holders")
-    )
-    groups = known.groupBy("key", "holder").agg(F.min("leader").alias("leader"), F.collect_set("doc_id").alias("ids"))
-    return groups.select(F.explode(F.array_union("ids", F.array("holder"))).alias("doc_id"), "key", "leader")
+        return (_packets(piece, buckets) for piece in slices(batches, "keys", _SLICE_KEYS))
+
+    packets = map_batches(keyed, pack, "bucket bigint, keys binary, senders binary, crowded binary")
+    led = packets.groupBy("bucket").applyInArrow(_lead, "doc_id bigint, key bigint, leader bigint, crowded boolean")
+    senders = materialize(led, "shared_keys", scratch)
+    entries = keyed.select("doc_id", F.inline(F.arrays_zip("keys", "holders"))).toDF("doc_id", "key", "holder")
+    crowds = senders.where("crowded").selectExpr("key", "doc_id AS holder", "leader").distinct()
+    followers = entries.where("doc_id != holder").join(crowds, ["key", "holder"])
+    return senders.drop("crowded").unionByName(followers.drop("holder"))
+
+
+def _packets(docs: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+    """A row per bucket with the keys that these documents send, their ids, and whether others follow them."""
+    keys, holders = docs["keys"].flatten().to_numpy(), docs["holders"].flatten()
+    owners, crowded = np.repeat(docs["doc_id"].to_numpy(), docs["keys"].value_lengths()), np.asarray(holders.is_valid())
+    bucket = (keys.view(np.uint64) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    sent = np.flatnonzero(~crowded | (holders.fill_null(0).to_numpy() == owners))
+    sent = sent[np.argsort(bucket[sent], kind="stable")]
+    bounds = np.append(np.flatnonzero(run_starts(bucket[sent])), len(sent))
+    packed = [binary_array(values[sent], bounds) for values in (keys, owners, crowded)]
+    return pa.record_batch([bucket[sent[bounds[:-1]]].astype(np.int64), *packed], names=["bucket", *_PACKED])
+
+
+def _lead(bucket: pa.Table) -> pa.Table:
+    keys, senders, crowded = (flat_bytes(bucket[name].combine_chunks())[0].view(kind) for name, kind in _PACKED.items())
+    least, greatest = _owner_range(keys, senders)
+    columns = {"doc_id": senders, "key": keys, "leader": least, "crowded": crowded}
+    return pa.table(columns).filter(crowded | (least < greatest))
 
 
 def _owner_range(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
