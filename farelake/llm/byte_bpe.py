@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
+import string
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from farelake.llm.batches import binary_array, cuts, distinct_units, flat_bytes, offsets_of
+from farelake.llm.batches import binary_array, cuts, distinct_units, flat_bytes, offsets_of, sliding
 
-# A worker forgets its words once they take about this much memory.
-_MEMO_BYTES = 160 << 20
-_ENTRY_BYTES = 120
+# A worker forgets its words once they and their ids take this much memory.
+_MEMO_BYTES = 48 << 20
 _CALL_BYTES = 4 << 10
 
-# Bytes that cannot start a white space character. Those that lead one in UTF-8 are C2, E1, E2 and E3.
-_STARTS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+
+def _certain_splits() -> np.ndarray:
+    """For two bytes in a row: whether the byte-level pattern always splits before the first, and before the second.
+
+    It does before a space that a visible character follows, before a line feed that follows a visible one, and
+    between a letter and punctuation. The bytes that can lead a white space character are C2, E1, E2 and E3.
+    """
+    before_first, before_second = splits = np.zeros((2, 256, 256), bool)
+    before_first[0x20, np.setdiff1d(range(0x21, 0x100), [0xC2, 0xE1, 0xE2, 0xE3])] = True
+    before_second[0x21:0x7F, 0x0A] = True
+    before_second[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+    return splits.reshape(2, -1)
+
+
+_SPLITS_BEFORE, _SPLITS_BETWEEN = _certain_splits()
 
 
 class Encoder:
@@ -40,8 +54,7 @@ class Encoder:
         # A byte-level token has one character for each byte that it stands for.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._words = self._word_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between texts. A null text is empty."""
@@ -50,37 +63,38 @@ class Encoder:
             ids = pa.array([encoding.ids for encoding in encoded], pa.large_list(pa.uint32()))
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         data, offsets = flat_bytes(texts)
-        words, places, text_places = distinct_units(data, offsets, _word_starts(data))
-        ids, place_offsets = flat_bytes(self._ids_of(words.to_pylist()).take(places))
+        pairs = sliding(data, ">u2").astype(np.uint16)
+        starts = _SPLITS_BEFORE[pairs] | np.roll(_SPLITS_BETWEEN[pairs], 1)
+        words, places, text_places = distinct_units(data, offsets, starts)
+        ids, place_offsets = flat_bytes(self._ids_of(words).take(places))
         return ids.view(np.uint32), place_offsets[text_places] // 4
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        new = [word for word in words if word not in self._memo]
-        lengths = np.fromiter(map(len, new), np.int64)
-        for start, end in cuts(lengths, _CALL_BYTES):
-            call = [[word.decode() for word in new[start:end]]]
-            (encoding,) = self._tokenizer.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.uint32)
-            bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(lengths[start:end]))
-            self._memo.update(zip(new[start:end], binary_array(ids, bounds).to_pylist()))
-            self._memo_bytes += ids.nbytes + int(lengths[start:end].sum()) + (end - start) * _ENTRY_BYTES
-        return pa.array(list(map(self._memo.__getitem__, words)), pa.large_binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words as uint32 bytes, from the memo where it has them."""
+        if self._words.nbytes + self._word_ids.nbytes > _MEMO_BYTES:
+            self._words = self._word_ids = pa.array([], pa.large_binary())
+        # The memo is looked up in the slice's words, whose hash table is the smaller one.
+        found, entries = pc.index_in(self._words, words), np.full(len(words), -1)
+        entries[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        calls = cuts(pc.binary_length(new).to_numpy(), _CALL_BYTES)
+        word_ids = pa.concat_arrays([self._word_ids, *(self._tokenize(new[start:end]) for start, end in calls)])
+        self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
+        return word_ids.take(entries)
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """One call of the library. A word that is split off anyway stays attached, which is much faster."""
+        data, offsets = flat_bytes(words)
+        stays = _SPLITS_BEFORE[sliding(data, ">u2")[offsets[1:-1]]] & (np.diff(offsets[1:]) > 1)
+        bounds, source = [0, *offsets[1:-1][~stays].tolist(), len(data)], data.tobytes()
+        phrases = [source[start:end].decode() for start, end in zip(bounds, bounds[1:])]
+        (encoding,) = self._tokenizer.encode_batch_fast([phrases], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        return binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: bytes) -> Encoder:
     """The worker's encoder for the content of a tokenizer file. It outlives a task, and so do its words."""
     return Encoder(definition)
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Places where the byte-level pattern always splits, whatever lies further away.
-
-    These are a space before a visible character, and a line feed after a visible ASCII character.
-    """
-    starts = np.zeros(len(data), bool)
-    starts[:-1] = (data[:-1] == 0x20) & _STARTS_VISIBLE[data[1:]]
-    starts[1:] |= (data[1:] == 0x0A) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    return starts

@@ -49,7 +49,7 @@ def test_a_full_memo_starts_afresh(plain_ids, monkeypatch):
     encoder = byte_bpe.Encoder(DEFINITION)
     for text in (prose(1, 2000), prose(2, 2000), prose(1, 30)):
         assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(text)
-    assert len(encoder._memo) == 30
+    assert len(encoder._words) == 30
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts():
