@@ -60,7 +60,7 @@ def suspect_excerpts(texts: DataFrame, length: int, parent: str) -> DataFrame:
     """All windows whose anchor two documents have, joined into excerpts and stored under ``parent``.
 
     A row has ``doc_id``, ``text_key``, the ``start`` and bytes of the ``excerpt``, and its ``leader``: the least
-    id with its windows' anchors. All copies of a window therefore have the same leader.
+    id with its windows' anchors. All copies of a window therefore have the same leader. ``number`` is unique.
     """
 
     def scan(batches: Batches) -> Batches:
@@ -75,11 +75,12 @@ def suspect_excerpts(texts: DataFrame, length: int, parent: str) -> DataFrame:
     with scratch_folder(texts.sparkSession, "anchors", parent) as scratch:
         anchors = map_batches(texts.select("doc_id", "text"), scan, f"doc_id bigint, {KEY_COLUMNS}")
         by_document = shared_keys(materialize(anchors, "anchors", scratch), scratch).groupBy("doc_id")
-        listed = by_document.agg(F.collect_list(F.struct("key", "leader")).alias("shared"))
+        listed = by_document.agg(F.collect_set(F.struct("key", "leader")).alias("shared"))
         shared = materialize(listed.select("doc_id", "shared.key", "shared.leader"), "shared_anchors", parent)
     suspects = texts.join(broadcast_if_small(shared), "doc_id")
     schema = "doc_id bigint, text_key bigint, start bigint, excerpt binary, leader bigint"
-    return materialize(map_batches(suspects, cut, schema), "excerpts", parent)
+    excerpts = map_batches(suspects, cut, schema).withColumn("number", F.monotonically_increasing_id())
+    return materialize(excerpts, "excerpts", parent)
 
 
 def _excerpts(docs: pa.RecordBatch, length: int) -> pa.RecordBatch:

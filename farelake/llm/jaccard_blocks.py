@@ -111,7 +111,6 @@ def _check_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
     A pair that meets in several blocks is left to the one with the least leader.
     """
-    tile = tile.take(np.unique(tile["set_key"].to_numpy(), return_index=True)[1])
     ids, copies, parts = (tile[name].to_numpy() for name in ("doc_id", "copies", "part"))
     left, right = (np.flatnonzero(parts == tile[side][0].as_py()) for side in ("low", "high"))
     cells = tile["cell"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()

@@ -113,7 +113,7 @@ def _with_shingles(members: DataFrame, texts: DataFrame, width: int) -> DataFram
         sets = list(shingle_sets(values, width))
         return [pa.ListArray.from_arrays(offsets_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))]
 
-    chosen = join_decisions(texts, members, "inner").select("decision.*", "text")
+    chosen = join_decisions(texts, members, "inner").select("decision.*", "text").distinct()
     return annotate(chosen, shingle, "shingles array<bigint>", members.columns)
 
 

@@ -7,12 +7,15 @@ name of its ``holder``, so a key that a third of all documents have does not flo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.batches import binary_array, flat_bytes, run_starts, slices
+from farelake.llm.batches import binary_array, flat_bytes, offsets_of, run_starts, slices
 from farelake.operators.frames import estimated_bytes
 from farelake.storage import materialize
 from farelake.tasks import Batches, map_batches
@@ -22,19 +25,27 @@ KEY_COLUMNS = "keys array<bigint>, holders array<bigint>"
 _BUCKET_BYTES = 4 << 20
 _SLICE_KEYS = 1 << 20
 _PACKED = {"keys": np.int64, "senders": np.int64, "crowded": np.bool_}
+_PACKET_SCHEMA = "bucket int, keys binary, senders binary, crowded binary"
+# The most buckets that a slice is cut into. More are reached in further shuffles, so that packets stay well filled.
+_FAN_OUT = 1 << 14
 
 
 def bucket_count(spark: SparkSession, total_bytes: int, bucket_bytes: int) -> int:
     """Enough buckets that none is large, and that hashing them to tasks loads the tasks about evenly."""
-    return max(total_bytes // bucket_bytes, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(total_bytes // bucket_bytes, 8 * _shuffle_tasks(spark))
 
 
 def key_columns(doc_ids: np.ndarray, keys: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-    """``KEY_COLUMNS`` for a slice of documents. A holder is the least of several ids with the key, else null."""
-    keys = keys.view(np.int64)
-    least, greatest = _owner_range(keys, np.repeat(doc_ids, np.diff(offsets)))
-    holders = pa.array(least, mask=least == greatest)
-    return [pa.ListArray.from_arrays(offsets.astype(np.int32), values) for values in (keys, holders)]
+    """``KEY_COLUMNS`` for a slice of documents. A holder is the least of several ids with the key, else null.
+
+    The least id keeps a key only once, however often its text or its row repeats.
+    """
+    keys, owners = keys.view(np.int64), np.repeat(doc_ids, np.diff(offsets))
+    groups, places = _KeyGroups(keys), np.arange(len(keys))
+    least, greatest = groups.reduced(np.minimum, owners), groups.reduced(np.maximum, owners)
+    stays = (owners > least) | (places == groups.reduced(np.minimum, np.where(owners > least, len(keys), places)))
+    holders = pa.array(least[stays], mask=(least == greatest)[stays])
+    return [pa.ListArray.from_arrays(offsets_of(stays)[offsets], values) for values in (keys[stays], holders)]
 
 
 def shared_keys(stored: DataFrame, scratch: str) -> DataFrame:
@@ -42,46 +53,69 @@ def shared_keys(stored: DataFrame, scratch: str) -> DataFrame:
 
     ``stored`` is a written table of a non-null ``doc_id`` and ``KEY_COLUMNS``. Result rows may repeat.
     """
-    buckets = bucket_count(stored.sparkSession, estimated_bytes(stored), _BUCKET_BYTES)
-    keyed = stored.select("doc_id", "keys", "holders")
-
-    def pack(batches: Batches) -> Batches:
-        return (_packets(piece, buckets) for piece in slices(batches, "keys", _SLICE_KEYS))
-
-    packets = map_batches(keyed, pack, "bucket bigint, keys binary, senders binary, crowded binary")
-    led = packets.groupBy("bucket").applyInArrow(_lead, "doc_id bigint, key bigint, leader bigint, crowded boolean")
+    spark, keyed = stored.sparkSession, stored.select("doc_id", "keys", "holders")
+    counts = [bucket_count(spark, estimated_bytes(stored), _BUCKET_BYTES)]
+    while counts[-1] > _FAN_OUT:
+        counts.append(-(-counts[-1] // _FAN_OUT))
+    packets = map_batches(keyed, partial(_pack_documents, buckets=counts.pop()), _PACKET_SCHEMA)
+    for count in reversed(counts):
+        coarse = packets.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        packets = map_batches(coarse, partial(_repack, buckets=count), _PACKET_SCHEMA)
+    buckets = packets.repartitionById(_shuffle_tasks(spark), "bucket").groupBy("bucket")
+    led = buckets.applyInArrow(_lead, "doc_id bigint, key bigint, leader bigint, crowded boolean")
     senders = materialize(led, "shared_keys", scratch)
+
     entries = keyed.select("doc_id", F.inline(F.arrays_zip("keys", "holders"))).toDF("doc_id", "key", "holder")
     crowds = senders.where("crowded").selectExpr("key", "doc_id AS holder", "leader").distinct()
     followers = entries.where("doc_id != holder").join(crowds, ["key", "holder"])
     return senders.drop("crowded").unionByName(followers.drop("holder"))
 
 
-def _packets(docs: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
-    """A row per bucket with the keys that these documents send, their ids, and whether others follow them."""
-    keys, holders = docs["keys"].flatten().to_numpy(), docs["holders"].flatten()
-    owners, crowded = np.repeat(docs["doc_id"].to_numpy(), docs["keys"].value_lengths()), np.asarray(holders.is_valid())
-    bucket = (keys.view(np.uint64) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    sent = np.flatnonzero(~crowded | (holders.fill_null(0).to_numpy() == owners))
-    sent = sent[np.argsort(bucket[sent], kind="stable")]
-    bounds = np.append(np.flatnonzero(run_starts(bucket[sent])), len(sent))
-    packed = [binary_array(values[sent], bounds) for values in (keys, owners, crowded)]
-    return pa.record_batch([bucket[sent[bounds[:-1]]].astype(np.int64), *packed], names=["bucket", *_PACKED])
+def _shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _pack_documents(batches: Batches, buckets: int) -> Batches:
+    """Pack the keys that documents send, with their ids and whether others in their slice follow them."""
+    for docs in slices(batches, "keys", _SLICE_KEYS):
+        keys, holders = docs["keys"].flatten().to_numpy(), docs["holders"].flatten()
+        owners, crowded = np.repeat(docs["doc_id"], docs["keys"].value_lengths()), np.asarray(holders.is_valid())
+        sent = ~crowded | (holders.fill_null(0).to_numpy() == owners)
+        yield _packets([values[sent] for values in (keys, owners, crowded)], buckets)
+
+
+def _repack(batches: Batches, buckets: int) -> Batches:
+    return (_packets(_unpacked(pa.table(piece)), buckets) for piece in slices(batches, "keys", 8 * _SLICE_KEYS))
+
+
+def _packets(columns: Sequence[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """A row per bucket. Buckets are ranges of the keys' low half, so that a coarse one falls into few fine ones."""
+    bucket = ((columns[0] & 0xFFFFFFFF) * buckets >> 32).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    bounds = np.append(np.flatnonzero(run_starts(bucket[order])), len(order))
+    packed = [binary_array(values[order], bounds) for values in columns]
+    return pa.record_batch([bucket[order[bounds[:-1]]].astype(np.int32), *packed], names=["bucket", *_PACKED])
+
+
+def _unpacked(packets: pa.Table) -> list[np.ndarray]:
+    return [flat_bytes(packets[name].combine_chunks())[0].view(kind) for name, kind in _PACKED.items()]
 
 
 def _lead(bucket: pa.Table) -> pa.Table:
-    keys, senders, crowded = (flat_bytes(bucket[name].combine_chunks())[0].view(kind) for name, kind in _PACKED.items())
-    least, greatest = _owner_range(keys, senders)
+    keys, senders, crowded = _unpacked(bucket)
+    groups = _KeyGroups(keys)
+    least, greatest = groups.reduced(np.minimum, senders), groups.reduced(np.maximum, senders)
     columns = {"doc_id": senders, "key": keys, "leader": least, "crowded": crowded}
     return pa.table(columns).filter(crowded | (least < greatest))
 
 
-def _owner_range(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each entry, the least and the greatest owner of its key."""
-    order = np.argsort(keys)
-    starts = np.flatnonzero(run_starts(keys[order]))
-    sizes, ordered = np.diff(starts, append=len(keys)), owners[order]
-    least, greatest = np.empty((2, len(keys)), np.int64)
-    least[order] = np.repeat(np.minimum.reduceat(ordered, starts), sizes)
-    greatest[order] = np.repeat(np.maximum.reduceat(ordered, starts), sizes)
-    return least, greatest
+class _KeyGroups:
+    def __init__(self, keys: np.ndarray):
+        self._order = np.argsort(keys)
+        is_start = run_starts(keys[self._order])
+        self._starts, self._numbers = np.flatnonzero(is_start), np.empty(len(keys), np.intp)
+        self._numbers[self._order] = np.cumsum(is_start) - 1
+
+    def reduced(self, function: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """For each entry, the function of the values of all entries with its key."""
+        return function.reduceat(values[self._order], self._starts)[self._numbers]
