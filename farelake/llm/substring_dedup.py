@@ -6,11 +6,13 @@ by content, so that all copies of a window meet in one bucket:
 1. ``anchors`` sets aside the windows that cannot be repeats, and names a leader for each excerpt of the rest.
 2. A leader's excerpts go to one bucket, which is cut into shards. Each shard gets a suffix array and common
    prefixes, and is merged into the earlier ones by binary search. So bytes decide, and hashes only route.
-3. A leader with too much for one task is split over several, and the windows that survive there meet once more.
+3. A leader with too much for one task is split over several, and the windows that survive there meet in the
+   next round. Copies shrink by orders of magnitude in a round.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -24,13 +26,13 @@ from farelake.llm.batches import cuts, flat_bytes, stretches
 from farelake.llm.columns import carried, join_decisions, keyed_texts
 from farelake.llm.shared_keys import bucket_count
 from farelake.llm.suffix_arrays import MergedShards
-from farelake.operators.frames import compute_once
-from farelake.operators.lookup import broadcast_if_small
+from farelake.operators.frames import compute_once, union_all
+from farelake.operators.lookup import broadcast_if_small, skew_safe
 from farelake.storage import materialize, scratch_folder
 
 _MAX_SHARD_BYTES = 1 << 20
 _RESULTS = ("n_bytes", "removed_spans", "kept")
-_SPAN_SCHEMA = "doc_id bigint, text_key bigint, start bigint, end bigint, excerpt binary"
+_SPAN_SCHEMA = "leader bigint, doc_id bigint, text_key bigint, start bigint, end bigint, excerpt binary"
 
 
 def remove_repeated_substrings(
@@ -82,31 +84,36 @@ def _between_spans() -> Column:
 
 def _repeats(excerpts: DataFrame, length: int, shard_bytes: int, bucket_bytes: int, scratch: str) -> DataFrame:
     """Spans, which may overlap, of all windows that a lesser id has too."""
-
-    def search(routed: DataFrame) -> DataFrame:
-        narrow = routed.select("bucket", "is_split", "doc_id", "text_key", "start", "excerpt")
-        buckets = narrow.groupBy("bucket", "is_split")
-        return buckets.applyInArrow(lambda bucket: _search_bucket(bucket, length, shard_bytes), _SPAN_SCHEMA)
-
-    def bucket_by(key: str, total_bytes: int | None) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(bucket_count(excerpts.sparkSession, total_bytes or 0, bucket_bytes)))
-
-    loads = materialize(excerpts.groupBy("leader").agg(F.sum(F.length("excerpt")).alias("bytes")), "loads", scratch)
-    weighed = excerpts.join(broadcast_if_small(loads).where(F.col("bytes") > bucket_bytes), "leader", "left")
-    is_split = F.col("bytes").isNotNull()
-    salt = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("bytes") / bucket_bytes))
-    by_leader = bucket_by("leader", loads.agg(F.sum("bytes")).first()[0])
-    bucket = F.when(is_split, F.xxhash64("leader", salt)).otherwise(by_leader)
-    found = materialize(search(weighed.withColumns({"bucket": bucket, "is_split": is_split})), "repeats", scratch)
-
-    survivors = found.where(F.col("excerpt").isNotNull())
-    if not (surviving_bytes := survivors.agg(F.sum(F.length("excerpt"))).first()[0]):
-        return found
-    windows = survivors.selectExpr("*", f"explode(sequence(0, length(excerpt) - {length})) AS shift").selectExpr(
-        "doc_id", "text_key", "start + shift AS start", f"substr(excerpt, shift + 1, {length}) AS excerpt"
+    load, is_split = F.col("load"), F.col("load").isNotNull()
+    spans, hot_before = [], math.inf
+    while True:
+        loads = materialize(excerpts.groupBy("leader").agg(F.sum(F.length("excerpt")).alias("load")), "loads", scratch)
+        total, hot = loads.agg(F.sum(load), F.sum(F.when(load > bucket_bytes, load))).fillna(0).first()
+        weighed = excerpts.join(broadcast_if_small(loads).where(load > bucket_bytes), "leader", "left")
+        if hot > hot_before / 2:
+            spans.append(_repeated_windows(weighed.where(is_split), length))
+            weighed, hot = weighed.where(~is_split), 0
+        shared_bucket = F.pmod(F.xxhash64("leader"), F.lit(bucket_count(excerpts.sparkSession, total, bucket_bytes)))
+        own_bucket = F.xxhash64("leader", F.pmod(F.xxhash64("number"), F.ceil(load / bucket_bytes)))
+        routed = weighed.withColumn("bucket", F.when(is_split, own_bucket).otherwise(shared_bucket))
+        buckets = routed.withColumn("is_split", is_split).drop("load", "number").groupBy("bucket", "is_split")
+        searched = buckets.applyInArrow(lambda bucket: _search_bucket(bucket, length, shard_bytes), _SPAN_SCHEMA)
+        found = materialize(searched.withColumn("number", F.monotonically_increasing_id()), "repeats", scratch)
+        spans.append(found.where(F.col("excerpt").isNull()))
+        if not hot:
+            return union_all(spans)
+        excerpts, hot_before = found.where(F.col("excerpt").isNotNull()), hot
+
+
+def _repeated_windows(survivors: DataFrame, length: int) -> DataFrame:
+    """Compare survivors window by window, for leaders whose windows are too many and too unlike to meet in a task."""
+    shifted = survivors.selectExpr("*", f"explode(sequence(0, length(excerpt) - {length})) AS shift")
+    windows = shifted.selectExpr(
+        "doc_id", "text_key", "start + shift AS start", f"substr(excerpt, shift + 1, {length}) AS bytes"
     )
-    rerouted = windows.withColumns({"bucket": bucket_by("excerpt", surviving_bytes * length), "is_split": F.lit(False)})
-    return found.where(F.col("excerpt").isNull()).union(search(rerouted))
+    firsts = windows.groupBy("bytes").agg(F.min("doc_id").alias("first_id"))
+    later = windows.join(skew_safe(firsts), "bytes").where("doc_id > first_id")
+    return later.selectExpr("doc_id", "text_key", "start", f"start + {length} AS end")
 
 
 def _search_bucket(bucket: pa.Table, length: int, shard_bytes: int) -> pa.Table:
@@ -146,15 +153,14 @@ def _in_documents(
     """Spans that are given within their excerpts, as rows of ``_SPAN_SCHEMA``."""
     bases = excerpts["start"].to_numpy()
     contents = pa.nulls(len(bases), pa.binary()) if contents is None else contents
-    columns = [excerpts["doc_id"], excerpts["text_key"], bases + starts, bases + ends, contents]
-    return pa.table(columns, names=["doc_id", "text_key", "start", "end", "excerpt"])
+    origin = {name: excerpts[name] for name in ("leader", "doc_id", "text_key")}
+    return pa.table(origin | {"start": bases + starts, "end": bases + ends, "excerpt": contents})
 
 
 def _maximal_spans(repeats: DataFrame) -> DataFrame:
     """Join each document's spans that overlap or touch. With both ends sorted, a gap shows between neighbours."""
-    ends = repeats.groupBy("doc_id", "text_key").agg(
-        F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends")
-    )
+    found = repeats.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    ends = compute_once(found, starts=F.sort_array("spans.start"), ends=F.sort_array("spans.end"))
     joined = """zip_with(
         filter(starts, (start, at) -> at = 0 OR start > ends[at - 1]),
         filter(ends, (end, at) -> at = size(ends) - 1 OR end < starts[at + 1]),

@@ -63,7 +63,7 @@ def test_merged_shards_find_the_first_owner_across_search_blocks(monkeypatch):
 
 @pytest.mark.parametrize(
     ("length", "sizes"),
-    [(50, {}), (50, {"shard_bytes": 700, "bucket_bytes": 3000}), (8, {"shard_bytes": 2000}), (131, {})],
+    [(50, {"bucket_bytes": 6000}), (50, {"shard_bytes": 300, "bucket_bytes": 900}), (8, {}), (131, {})],
 )
 def test_removal_matches_a_dictionary_of_all_windows(spark, length, sizes):
     random = Random(length)
