@@ -20,7 +20,7 @@ from farelake.operators.frames import compute_once
 _HOPELESS = 40.0
 
 
-def fingerprint(docs: DataFrame, samples: int = 32, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+def fingerprint(docs: DataFrame, samples: int = 64, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``keys`` columns and the ``fingerprint`` of the whole ``text``, a list of ``samples`` integers.
 
     Words are separated by white space and compared in lower case. All texts without a word, null included,

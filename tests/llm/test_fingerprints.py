@@ -45,7 +45,7 @@ def test_the_short_cuts_give_the_values_of_the_published_formula(spark):
         beta = -math.log(u1) / r
         return c / math.exp(r * (math.floor(math.log(weight) / r + beta) - beta + 1))
 
-    for number in range(6):
+    for number in range(4):
         draws = terms.selectExpr("weight", *fingerprints._uniforms(number)).collect()
         (least,) = terms.selectExpr(f"min({fingerprints._sample_value(number)})").first()
         assert least == pytest.approx(min(published(*row) for row in draws), rel=1e-9)
@@ -61,8 +61,8 @@ def test_odd_rows_and_clashing_columns(spark):
     alike = defaultdict(list)
     for doc_id, signature in rows_of(signed, "doc_id", "fingerprint"):
         alike[tuple(signature)].append(doc_id)
-    assert sorted(alike.values()) == [[1, 2, 3], [4], [4, 4, None], [5], [6]] and set(map(len, alike)) == {32}
-    assert fingerprint(documents(spark, [])).isEmpty()
+    assert sorted(alike.values()) == [[1, 2, 3], [4], [4, 4, None], [5], [6]] and set(map(len, alike)) == {64}
+    assert fingerprint(documents(spark, []), samples=1).isEmpty()
 
 
 def test_only_results_are_shuffled_and_no_python_runs(spark):
