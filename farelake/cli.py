@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import get_args, get_origin, get_type_hints
@@ -51,7 +51,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, h
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     run = shared.add_argument_group("for all commands")
     run.add_argument("--master", help="the Spark master; by default spark-submit decides")
@@ -59,10 +59,11 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--save-to", metavar="FOLDER", help="write the result to a new Parquet folder")
 
     parser = argparse.ArgumentParser("farelake", description="Taxi trip pipelines on PySpark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
+    choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, job in commands.items():
         text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text, parents=[shared])
+        summary = text.splitlines()[0].replace("%", "%%")
+        command = choices.add_parser(name, help=summary, description=text, parents=[shared])
         hints = get_type_hints(job)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name != "spark":
@@ -77,13 +78,13 @@ def _call(spark: SparkSession, job: Callable, options: dict) -> object:
     return job(spark, **options) if "spark" in inspect.signature(job).parameters else job(**options)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, commands: Mapping[str, Callable] = COMMANDS) -> None:
+    options = vars(build_parser(commands).parse_args(arguments))
     command, master, settings, save_to = map(options.pop, ("command", "master", "conf", "save_to"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("farelake").setLevel(logging.INFO)
     spark = get_session(master, dict(setting.split("=", 1) for setting in settings))
-    result = _call(spark, COMMANDS[command], options)
+    result = _call(spark, commands[command], options)
     if isinstance(result, DataFrame) and save_to:
         result.write.parquet(save_to)
     elif isinstance(result, DataFrame):

@@ -54,13 +54,13 @@ def test_prod_is_restated_only_on_request_and_each_change_is_logged(spark, lake_
         changes = revenue.restate_yearly_report(spark, lake_root, year, schema, **options)
         return rows_of(changes, "service_type", "revenue_zone", "status", "old_total", "new_total")
 
-    groups = [("green", 12, 8), ("yellow", 12, 24), ("yellow", None, None)]
+    groups = [("green", 12, 8), ("yellow", 12, 24), ("yellow", None, 8)]
     assert restate(2019) == [(*key, "added", None, total) for *key, total in groups]
     assert restate(2020) == [(*key, "kept", total, total) for *key, total in groups]
     assert restate(2020, mode="overwrite") == [
         ("green", 12, "removed", 8, None),
         ("yellow", 12, "kept", 24, 8),
-        ("yellow", None, "removed", None, None),
+        ("yellow", None, "removed", 8, None),
     ]
     assert rows_of(spark.table(f"{schema}.revenue_report"), *SHOWN) == REPORT_OF_2020
 

@@ -9,7 +9,7 @@ from farelake.session import is_local, side_by_side
 
 
 def test_working_files_go_to_the_checkpoint_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(spark.conf, "get", lambda key, default: {"spark.checkpoint.dir": f"{tmp_path}/"}[key])
+    monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": f"{tmp_path}/"}.get)
     stored = storage.materialize(spark.range(3), "numbers")
     assert all(f"{tmp_path}/numbers_" in file for file in stored.inputFiles())
     assert stored.count() == 3
