@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.decontamination import find_contamination
+from farelake.llm.fingerprints import as_hex, fingerprint
 from farelake.llm.jaccard_join import similarity_classes
 from farelake.llm.language_id import fit_languages, identify_languages
 from farelake.llm.line_dedup import remove_repeated_runs
@@ -73,6 +74,12 @@ def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
     return remove_repeated_runs(read_corpus_table(spark, tables, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's consistent weighted samples, as hex text."""
+    signed = fingerprint(read_corpus_table(spark, tables, "documents"))
+    return signed.withColumn("fingerprint", as_hex(F.col("fingerprint")))
+
+
 def near_duplicate_components(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's component and links, at a Jaccard similarity of 0.85 over shingles of four words."""
     return similarity_classes(read_corpus_table(spark, tables, "documents"), shingle_words=4, similarity=0.85)
