@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from gzip import compress
+from itertools import groupby
+from operator import itemgetter
 from shutil import copyfileobj
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +31,11 @@ def write_named_files(lines: DataFrame, folder: str, gzip: bool = False) -> None
     with scratch_folder(lines.sparkSession, "_staging", target) as staging:
 
         def write_slices(batches: Batches) -> Batches:
-            for batch in batches:
-                names = [unique_name("slice") for _ in range(len(batch))]
-                for name, content in zip(names, batch["content"]):
-                    with whole_file(staging, name) as stream:
-                        stream.write(compress(content.as_py(), compresslevel=4) if gzip else content.as_buffer())
-                yield batch.drop_columns("content").append_column("name", pa.array(names, pa.string()))
+            for (file_name, number), runs in groupby(_runs(batches), key=itemgetter(0)):
+                with whole_file(staging, name := unique_name("slice")) as stream:
+                    for _, content in runs:
+                        stream.write(compress(content, compresslevel=4) if gzip else content)
+                yield pa.record_batch({"file_name": [file_name], "slice": [number], "name": [name]})
 
         def join_slices(batches: Batches) -> Batches:
             for file in (file for batch in batches for file in batch.to_pylist()):
@@ -44,12 +47,21 @@ def write_named_files(lines: DataFrame, folder: str, gzip: bool = False) -> None
                             copyfileobj(piece, stream)
             yield from ()
 
-        in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-        slices = lines.groupBy("file_name", F.expr(f"line_no div {SLICE_LINES}").alias("slice")).agg(
-            F.concat(F.array_join(in_order, "\n", ""), F.lit("\n")).cast("binary").alias("content")
-        )
+        line = F.concat(F.coalesce("line_text", F.lit("")), F.lit("\n")).cast("binary")
+        sliced = lines.withColumn("slice", F.expr(f"line_no div {SLICE_LINES}")).repartition("file_name", "slice")
+        slices = sliced.sortWithinPartitions("file_name", "line_no").select("file_name", "slice", line.alias("line"))
         written = map_batches(slices, write_slices, "file_name string, slice bigint, name string")
         files = written.groupBy("file_name").agg(F.expr("sort_array(collect_list(struct(slice, name))) AS slices"))
         # The rows are tiny and the work behind them is not, so they must not be coalesced by their size.
         tasks = lines.sparkSession.sparkContext.defaultParallelism
         map_batches(files.repartition(tasks), join_slices, "unused int").write.format("noop").mode("append").save()
+
+
+def _runs(batches: Batches) -> Iterator[tuple[tuple[str, int], bytes]]:
+    """The file and slice of each run of lines in sorted batches, with the run's bytes."""
+    for batch in batches:
+        names, numbers = batch["file_name"], batch["slice"]
+        changes = pc.or_(pc.not_equal(names[1:], names[:-1]), pc.not_equal(numbers[1:], numbers[:-1]))
+        starts = [0, *(at + 1 for at in pc.indices_nonzero(changes).to_pylist())]
+        contents = pc.binary_join(pa.ListArray.from_arrays([*starts, len(batch)], batch["line"]), b"")
+        yield from zip(zip(names.take(starts).to_pylist(), numbers.take(starts).to_pylist()), contents.to_pylist())
