@@ -94,11 +94,11 @@ def outline_records(records: DataFrame) -> DataFrame:
     )
 
 
-def array_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
+def array_records(documents: DataFrame, columns: Sequence[str], every_file: bool = False) -> DataFrame:
     """The objects in each file's JSON array, with their ``position`` and the text of each column.
 
-    Every file gives at least one row, but ``position`` is null where there is no object. A file that is not one
-    complete array is carried as ``unreadable_text``.
+    A file that is not one complete array gives a single row, which carries it as ``unreadable_text``.
+    With ``every_file``, an array without objects is named too, in rows whose ``position`` is null.
     """
     text = F.col("json_text")
     records = (
@@ -106,6 +106,7 @@ def array_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
         .select("file_name", F.when(F.col("records").isNull(), text).alias("unreadable_text"), "records")
         .select("file_name", "unreadable_text", F.posexplode_outer("records").alias("position", "record"))
         .withColumn("position", F.when(F.col("record").isNotNull(), F.col("position")))
+        .where(F.lit(every_file) | F.col("position").isNotNull() | F.col("unreadable_text").isNotNull())
     )
     texts = (f"{_picked([column])} AS {column}" for column in columns)
     return _with_names_and_texts(records).selectExpr("file_name", "unreadable_text", "position", *texts)
@@ -131,7 +132,8 @@ def upsert_json_files(
 
     def prepare(batch: Delivery) -> DataFrame:
         documents = Documents(spark, source, batch.pattern("json"))
-        staged = stage(array_records(documents.filled(), feed.columns), f"{target}/staging/{batch.kind}")
+        parsed = array_records(documents.filled(), feed.columns, every_file=True)
+        staged = stage(parsed, f"{target}/staging/{batch.kind}")
         unreadable = staged.where(F.col("unreadable_text").isNotNull())
         evidence = unreadable.selectExpr("file_name", "unreadable_text AS json_text").union(documents.empty(staged))
         evidence.write.parquet(f"{target}/quarantine/batch={batch.label}", mode="overwrite")
