@@ -22,15 +22,30 @@ from farelake.storage import Storage, unique_name, work_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _PACKAGE = Path(__file__).parent
 _SHIPPING_LOCK = Lock()
 _supplied_applications: set[str] = set()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a function that uses this package, whether or not the executors have it installed."""
-    _ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    """``mapInArrow`` for a function that uses this package, whether or not the executors have it installed.
+
+    Batches and workers live outside the heap, where an executor has little room. So the session's batches are
+    limited to 8 MiB unless it has a limit of its own, and a worker hands back its free memory after each task.
+    """
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    spark = rows.sparkSession
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+    return rows.mapInArrow(run, schema)
 
 
 def _ship_package(spark: SparkSession) -> None:
