@@ -30,13 +30,14 @@ def annotate(
     """
     added = StructType.fromDDL(schema)
     kept = rows.select(*carried(keep, added.names)).schema
+    inputs = list(dict.fromkeys([source, *kept.names]))
 
     def run(batches: Batches) -> Batches:
         for piece in slices(batches, 0, slice_size):
-            yield pa.record_batch([*piece.columns[1:], *compute(piece[0])], names=kept.names + added.names)
+            passed = (piece[inputs.index(name)] for name in kept.names)
+            yield pa.record_batch([*passed, *compute(piece[0])], names=kept.names + added.names)
 
-    inputs = rows.select(column(source), *map(column, kept.names))
-    numbered = inputs.toDF(*(f"c{at}" for at in range(len(inputs.columns))))
+    numbered = rows.select(*(column(name).alias(f"c{at}") for at, name in enumerate(inputs)))
     return map_batches(numbered, run, StructType(kept.fields + added.fields))
 
 
