@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from farelake.storage import materialize, scratch_folder, unique_name
+from farelake.storage import unique_name
 
 log = logging.getLogger(__name__)
 
@@ -141,16 +141,15 @@ class Database:
 
         Each task commits its rows in one transaction, so a task that is lost just after its commit writes them
         again when retried. The stored rows are therefore counted, and the load starts over if there are too many.
+        ``rows`` is counted first, so pass stored or cached ones.
         """
-        with scratch_folder(self.spark, "database_load") as scratch:
-            settled = materialize(rows, "rows", scratch)
-            expected = settled.count()
-            for _ in range(WRITE_ATTEMPTS):
-                self.execute(f"TRUNCATE TABLE {staging}")
-                self._writer(settled, staging).option("batchsize", batch_size).mode("append").save()
-                if (stored := self.count(staging)) == expected:
-                    return stored
-                log.warning("%s holds %d rows instead of %d", staging, stored, expected)
+        expected = rows.count()
+        for _ in range(WRITE_ATTEMPTS):
+            self.execute(f"TRUNCATE TABLE {staging}")
+            self._writer(rows, staging).option("batchsize", batch_size).mode("append").save()
+            if (stored := self.count(staging)) == expected:
+                return stored
+            log.warning("%s holds %d rows instead of %d", staging, stored, expected)
         raise OSError(f"{staging} did not end up with {expected} rows in {WRITE_ATTEMPTS} attempts")
 
     def insert_unseen(self, target: str, staging: str, key: str, columns: Sequence[str]) -> int:
