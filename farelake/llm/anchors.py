@@ -67,14 +67,15 @@ def suspect_excerpts(texts: DataFrame, length: int, parent: str) -> DataFrame:
         for piece in slices(batches, "text", _SCAN_BYTES):
             runs = anchor(*flat_bytes(piece["text"]), length)
             columns = key_columns(piece["doc_id"].to_numpy(), runs.anchors, runs.offsets)
-            yield pa.record_batch([piece["doc_id"], *columns], names=["doc_id", "keys", "holders"])
+            yield pa.record_batch({"doc_id": piece["doc_id"], **columns})
 
     def cut(batches: Batches) -> Batches:
         return (_excerpts(piece, length) for piece in slices(batches, "text", _SCAN_BYTES))
 
     with scratch_folder(texts.sparkSession, "anchors", parent) as scratch:
         anchors = map_batches(texts.select("doc_id", "text"), scan, f"doc_id bigint, {KEY_COLUMNS}")
-        by_document = shared_keys(materialize(anchors, "anchors", scratch), scratch).groupBy("doc_id")
+        found = shared_keys(materialize(anchors, "anchors", scratch), scratch)
+        by_document = found.withColumn("key", F.explode("keys")).groupBy("doc_id")
         listed = by_document.agg(F.collect_set(F.struct("key", "leader")).alias("shared"))
         shared = materialize(listed.select("doc_id", "shared.key", "shared.leader"), "shared_anchors", parent)
     suspects = texts.join(broadcast_if_small(shared), "doc_id")

@@ -85,7 +85,6 @@ def _classes(
 
 def _sign(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
     """Each row's set size, a digest of its set, and its signatures. A row that takes no part has no digest."""
-    names = ["doc_id", "text_key", "n_shingles", "set_key", "keys", "holders"]
 
     def sign(batches: Batches) -> Batches:
         for piece in slices(batches, "text", SLICE_BYTES):
@@ -95,7 +94,8 @@ def _sign(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
             signatures = [scheme.signatures(each) for each in active]
             offsets = offsets_of(list(map(len, signatures)))
             keys = key_columns(ids.fill_null(0).to_numpy(), np.concatenate(signatures), offsets)
-            yield pa.record_batch([ids, piece["text_key"], pa.array(map(len, sets)), digests, *keys], names=names)
+            described = {"text_key": piece["text_key"], "n_shingles": list(map(len, sets)), "set_key": digests}
+            yield pa.record_batch({"doc_id": ids, **described, **keys})
 
     return map_batches(texts, sign, f"doc_id bigint, text_key bigint, n_shingles bigint, set_key binary, {KEY_COLUMNS}")
 
@@ -119,7 +119,7 @@ def _with_shingles(members: DataFrame, texts: DataFrame, width: int) -> DataFram
 
 def _per_row(signed: DataFrame, classes: DataFrame, links: DataFrame, scratch: str) -> DataFrame:
     firsts = broadcast_if_small(classes).where("copies > 1").selectExpr("set_key", "doc_id AS first_id", "copies")
-    rows = signed.drop("keys", "holders").join(firsts, "set_key", "left")
+    rows = signed.join(firsts, "set_key", "left")
     copied = rows.where("doc_id != first_id").select("doc_id", "first_id")
     components = connected_components(links.select("src", "dst").union(copied), scratch)
     degrees = links.groupBy("set_key").agg(F.sum("n_links").alias("n_links"))

@@ -20,7 +20,7 @@ from farelake.operators.frames import estimated_bytes
 from farelake.storage import materialize
 from farelake.tasks import Batches, map_batches
 
-KEY_COLUMNS = "keys array<bigint>, holders array<bigint>"
+KEY_COLUMNS = "keys array<bigint>, crowded array<boolean>, followed array<struct<holder: bigint, keys: array<bigint>>>"
 
 _BUCKET_BYTES = 4 << 20
 _SLICE_KEYS = 1 << 20
@@ -35,25 +35,36 @@ def bucket_count(spark: SparkSession, total_bytes: int, bucket_bytes: int) -> in
     return max(total_bytes // bucket_bytes, 8 * _shuffle_tasks(spark))
 
 
-def key_columns(doc_ids: np.ndarray, keys: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-    """``KEY_COLUMNS`` for a slice of documents. A holder is the least of several ids with the key, else null.
+def key_columns(doc_ids: np.ndarray, keys: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """``KEY_COLUMNS`` for a slice of documents.
 
-    The least id keeps a key only once, however often its text or its row repeats.
+    The least id with a key is its holder. It has the key once among its ``keys``, however often its text or its row
+    repeats, and marks it as ``crowded`` if other ids have it too. Those list it under that holder in ``followed``.
     """
-    keys, owners = keys.view(np.int64), np.repeat(doc_ids, np.diff(offsets))
-    groups, places = _KeyGroups(keys), np.arange(len(keys))
-    least, greatest = groups.reduced(np.minimum, owners), groups.reduced(np.maximum, owners)
-    stays = (owners > least) | (places == groups.reduced(np.minimum, np.where(owners > least, len(keys), places)))
-    holders = pa.array(least[stays], mask=(least == greatest)[stays])
-    return [pa.ListArray.from_arrays(offsets_of(stays)[offsets], values) for values in (keys[stays], holders)]
+    keys, rows = keys.view(np.int64), np.repeat(np.arange(len(doc_ids)), np.diff(offsets))
+    groups, owners, places = _KeyGroups(keys), doc_ids[rows], np.arange(len(keys))
+    holders = groups.reduced(np.minimum, owners)
+    follows, crowded = owners > holders, groups.reduced(np.maximum, owners) > holders
+    sent = places == groups.reduced(np.minimum, np.where(follows, len(keys), places))
+    sent_offsets = offsets_of(sent)[offsets]
+
+    order = places[follows][np.lexsort((holders[follows], rows[follows]))]
+    starts = np.flatnonzero(run_starts(rows[order]) | run_starts(holders[order]))
+    lists = pa.ListArray.from_arrays(np.append(starts, len(order)), keys[order])
+    followed = pa.StructArray.from_arrays([holders[order[starts]], lists], ["holder", "keys"])
+    return {
+        "keys": pa.ListArray.from_arrays(sent_offsets, keys[sent]),
+        "crowded": pa.ListArray.from_arrays(sent_offsets, crowded[sent]),
+        "followed": pa.ListArray.from_arrays(rows[order[starts]].searchsorted(np.arange(len(offsets))), followed),
+    }
 
 
 def shared_keys(stored: DataFrame, scratch: str) -> DataFrame:
-    """``doc_id``, ``key`` and ``leader``, the least id with that key, for every key that two ids have.
+    """Rows of a ``doc_id``, some ``keys`` that it shares with another id, and their ``leader``, the least id with them.
 
-    ``stored`` is a written table of a non-null ``doc_id`` and ``KEY_COLUMNS``. Result rows may repeat.
+    ``stored`` is a written table of a non-null ``doc_id`` and ``KEY_COLUMNS``. A key may be listed more than once.
     """
-    spark, keyed = stored.sparkSession, stored.select("doc_id", "keys", "holders")
+    spark, keyed = stored.sparkSession, stored.select("doc_id", "keys", "crowded")
     counts = [bucket_count(spark, estimated_bytes(stored), _BUCKET_BYTES)]
     while counts[-1] > _FAN_OUT:
         counts.append(-(-counts[-1] // _FAN_OUT))
@@ -65,10 +76,13 @@ def shared_keys(stored: DataFrame, scratch: str) -> DataFrame:
     led = buckets.applyInArrow(_lead, "doc_id bigint, key bigint, leader bigint, crowded boolean")
     senders = materialize(led, "shared_keys", scratch)
 
-    entries = keyed.select("doc_id", F.inline(F.arrays_zip("keys", "holders"))).toDF("doc_id", "key", "holder")
-    crowds = senders.where("crowded").selectExpr("key", "doc_id AS holder", "leader").distinct()
-    followers = entries.where("doc_id != holder").join(crowds, ["key", "holder"])
-    return senders.drop("crowded").unionByName(followers.drop("holder"))
+    held = senders.where("crowded").withColumnRenamed("doc_id", "holder")
+    by_leader = held.groupBy("holder", "leader").agg(F.collect_set("key").alias("keys"))
+    crowds = by_leader.groupBy("holder").agg(F.collect_list(F.struct("leader", "keys")).alias("crowds"))
+    followers = stored.select("doc_id", F.inline("followed")).join(crowds, "holder")
+    common = "transform(crowds, crowd -> (array_intersect(crowd.keys, keys) AS keys, crowd.leader AS leader))"
+    inherited = followers.selectExpr("doc_id", f"inline(filter({common}, crowd -> size(crowd.keys) > 0))")
+    return senders.select("doc_id", F.array("key").alias("keys"), "leader").union(inherited)
 
 
 def _shuffle_tasks(spark: SparkSession) -> int:
@@ -76,12 +90,9 @@ def _shuffle_tasks(spark: SparkSession) -> int:
 
 
 def _pack_documents(batches: Batches, buckets: int) -> Batches:
-    """Pack the keys that documents send, with their ids and whether others in their slice follow them."""
     for docs in slices(batches, "keys", _SLICE_KEYS):
-        keys, holders = docs["keys"].flatten().to_numpy(), docs["holders"].flatten()
-        owners, crowded = np.repeat(docs["doc_id"], docs["keys"].value_lengths()), np.asarray(holders.is_valid())
-        sent = ~crowded | (holders.fill_null(0).to_numpy() == owners)
-        yield _packets([values[sent] for values in (keys, owners, crowded)], buckets)
+        keys, crowded = (np.asarray(docs[name].flatten()) for name in ("keys", "crowded"))
+        yield _packets([keys, np.repeat(docs["doc_id"], docs["keys"].value_lengths()), crowded], buckets)
 
 
 def _repack(batches: Batches, buckets: int) -> Batches:

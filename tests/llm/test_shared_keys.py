@@ -10,7 +10,7 @@ from tests.support import rows_of
 
 def keyed_slice(doc_ids, keys):
     columns = shared_keys.key_columns(doc_ids, keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
-    return pa.table([doc_ids, *columns], names=["doc_id", "keys", "holders"])
+    return pa.table({"doc_id": doc_ids, **columns})
 
 
 @pytest.mark.parametrize("fan_out", [1 << 14, 4])
@@ -23,7 +23,8 @@ def test_every_holder_of_a_shared_key_learns_its_leader(spark, tmp_path, monkeyp
             holders[key].add(doc_id)
     stored = spark.createDataFrame(pa.concat_tables(map(keyed_slice, np.split(ids, 4), np.split(keys, 4))))
     expected = {(doc_id, key, min(group)) for key, group in holders.items() if len(group) > 1 for doc_id in group}
-    assert set(rows_of(shared_keys.shared_keys(stored, str(tmp_path)))) == expected
+    found = shared_keys.shared_keys(stored, str(tmp_path))
+    assert set(rows_of(found.selectExpr("doc_id", "explode(keys)", "leader"))) == expected
 
 
 @pytest.mark.parametrize("doc_ids", [np.arange(1000), np.full(1000, 7)], ids=["copies", "repeated rows"])
