@@ -2,7 +2,8 @@
 
 The members of a large block are first compared with its leader alone. Those close to a leader form a cell,
 whose members need no comparison with each other, so a mass of near copies costs time in proportion to its
-size. What is still open is cut into parts, and each pair of parts is a tile that one task can hold.
+size. Nor do members that have met in an earlier block. What is still open is cut into parts, and each pair of
+parts is a tile that one task can hold.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from farelake.storage import materialize
 
 # A set takes one seat of a tile for every so many shingles, which bounds a tile's bytes as well as its sets.
 _SHINGLES_PER_SEAT = 1024
+# Members of a block that need no comparison with each other there: those with the same earlier block, or cell.
+_CIRCLE = """CASE WHEN array_min(leaders) < leader THEN array(0, array_min(leaders))
+                  WHEN cell IS NOT NULL THEN array(1, cell) END"""
 _LINK_SCHEMA = "set_key binary, src bigint, dst bigint, n_links bigint"
 
 
@@ -32,6 +36,7 @@ def link_blocks(sets: DataFrame, threshold: Fraction, tile_sets: int, count_link
     """
     cells = materialize(_cells(sets, threshold, tile_sets, count_links, scratch), "cells", scratch)
     entries = _entries(sets.join(broadcast_if_small(cells).select("set_key", "cell"), "set_key", "left"))
+    entries = entries.withColumn("circle", F.expr(_CIRCLE))
     layout = materialize(_layout(entries, tile_sets), "layout", scratch)
     tiles = _deal(entries.join(broadcast_if_small(layout), "leader")).groupBy("leader", "low", "high")
     checked = tiles.applyInArrow(lambda tile: _check_tile(tile, threshold), _LINK_SCHEMA)
@@ -73,30 +78,33 @@ def _similar(shared: Column | np.ndarray, sizes: Column | np.ndarray, threshold:
 
 
 def _layout(entries: DataFrame, tile_sets: int) -> DataFrame:
-    """Per block with company: its ``main_cell`` if it is large, and the parts for that cell and for the rest."""
-    by_cell = entries.groupBy("leader", "cell").agg(F.sum("seats").alias("seats"), F.count("*").alias("sets"))
-    blocks = by_cell.groupBy("leader").agg(
+    """Per block with company: its largest circle, and the numbers of parts for that and for the other members.
+
+    A block that fits into one tile stays in one part, unless its circle leaves nothing to compare.
+    """
+    circles = entries.groupBy("leader", "circle").agg(F.sum("seats").alias("seats"), F.count("*").alias("sets"))
+    blocks = circles.groupBy("leader").agg(
         F.sum("sets").alias("sets"),
         F.sum("seats").alias("seats"),
-        F.max(F.when(F.col("cell").isNotNull(), F.struct("seats", "cell"))).alias("largest"),
+        F.max(F.when(F.col("circle").isNotNull(), F.struct("seats", "circle"))).alias("largest"),
     )
-    main = F.when(F.col("seats") > tile_sets, F.col("largest"))
+    main = F.when((F.col("seats") > tile_sets) | (F.col("seats") == F.col("largest.seats")), F.col("largest"))
     settled = F.coalesce(main["seats"], F.lit(0))
     return blocks.where("sets > 1").select(
         "leader",
-        main["cell"].alias("main_cell"),
+        main["circle"].alias("main_circle"),
         F.ceil((F.col("seats") - settled) / tile_sets).alias("open_parts"),
         F.ceil(settled / tile_sets).alias("settled_parts"),
     )
 
 
 def _deal(entries: DataFrame) -> DataFrame:
-    """Send each set to the tiles of its part. Two parts of the main cell have no tile."""
+    """Send each set to the tiles of its part. Two parts of the main circle have no tile."""
     placed = entries.selectExpr(
         "*",
-        """IF(cell = main_cell,
+        """IF(circle = main_circle,
             open_parts + pmod(xxhash64(set_key), settled_parts), pmod(xxhash64(set_key), open_parts)) AS part""",
-        "IF(cell = main_cell, open_parts, open_parts + settled_parts) AS partners",
+        "IF(circle = main_circle, open_parts, open_parts + settled_parts) AS partners",
     )
     paired = placed.where("partners > 0").selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
     return paired.selectExpr(
