@@ -2,7 +2,7 @@
 
 1. One scan gives each document's PartEnum signatures. Equal sets form a class that takes part only once.
 2. The holders of a signature form a block with its least holder, the leader. Near copies share hundreds of
-   signatures but few leaders, so a set is sent to few blocks.
+   signatures but few leaders, so a set is sent to few blocks. It stays out of those that boilerplate makes.
 3. Blocks are checked exactly by ``jaccard_blocks``, which returns rows per set and never pairs.
 4. Its spanning links are closed into components.
 """
@@ -76,9 +76,7 @@ def _classes(
     signed = materialize(_sign(texts, width, PartEnum(threshold)), "signatures", scratch)
     active = signed.where(F.col("set_key").isNotNull())
     classes = materialize(_equal_sets(active), "classes", scratch)
-    led = shared_keys(active, scratch).select("doc_id", "leader").distinct()
-    blocks = led.groupBy("doc_id").agg(F.collect_list("leader").alias("leaders"))
-    members = materialize(classes.join(blocks, "doc_id"), "members", scratch)
+    members = materialize(_with_leaders(classes, shared_keys(active, scratch)), "members", scratch)
     sets = materialize(_with_shingles(members, texts, width), "sets", scratch)
     return _per_row(signed, classes, link_blocks(sets, threshold, tile_sets, count_links, scratch), scratch)
 
@@ -94,18 +92,36 @@ def _sign(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
             signatures = [scheme.signatures(each) for each in active]
             offsets = offsets_of(list(map(len, signatures)))
             keys = key_columns(ids.fill_null(0).to_numpy(), np.concatenate(signatures), offsets)
-            described = {"text_key": piece["text_key"], "n_shingles": list(map(len, sets)), "set_key": digests}
-            yield pa.record_batch({"doc_id": ids, **described, **keys})
+            sizes = list(map(len, sets))
+            described = {"n_shingles": sizes, "expendable": list(map(scheme.expendable, sizes)), "set_key": digests}
+            yield pa.record_batch({"doc_id": ids, "text_key": piece["text_key"], **described, **keys})
 
-    return map_batches(texts, sign, f"doc_id bigint, text_key bigint, n_shingles bigint, set_key binary, {KEY_COLUMNS}")
+    columns = "doc_id bigint, text_key bigint, n_shingles bigint, expendable bigint, set_key binary"
+    return map_batches(texts, sign, f"{columns}, {KEY_COLUMNS}")
 
 
 def _equal_sets(signed: DataFrame) -> DataFrame:
     """Each distinct set with its number of ``copies`` and the row that stands for them."""
-    first = F.min(F.struct("doc_id", "text_key", "n_shingles")).alias("first")
+    first = F.min(F.struct("doc_id", "text_key", "n_shingles", "expendable")).alias("first")
     return signed.groupBy("set_key").agg(first, F.count("*").alias("copies")).select("set_key", "first.*", "copies")
 
 
+def _with_leaders(classes: DataFrame, shared: DataFrame) -> DataFrame:
+    """The classes that may have a link, with the ``leaders`` of the blocks that they must enter.
+
+    A class gives up whole blocks from the least leader on, as far as its expendable signatures go. Two similar sets
+    thus both stay in their last common block. A signature of a stock phrase has many holders and so a very
+    small leader, and a set that shares nothing else enters no block at all.
+    """
+    counts = shared.groupBy("doc_id", "leader").agg(F.sum(F.size("keys")).alias("signatures"))
+    blocks = counts.groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(leader, signatures))) AS blocks"))
+    given_up = F.expr("""aggregate(blocks, (0L AS signatures, 0 AS blocks), (sum, block) -> (
+        sum.signatures + block.signatures AS signatures,
+        sum.blocks + int(sum.signatures + block.signatures <= expendable) AS blocks)).blocks""")
+    leaders = F.slice("blocks.leader", given_up + 1, F.size("blocks")).alias("leaders")
+    return classes.join(blocks, "doc_id").select(*classes.columns, leaders).where(F.size("leaders") > 0)
+
+
 def _with_shingles(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Shingle the candidates once more. Storing the sets of all documents would outweigh the corpus."""
 

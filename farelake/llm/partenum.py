@@ -4,6 +4,8 @@ Within a band of set sizes, a Jaccard threshold bounds the number of features k
 The feature domain is cut into more than k / 2 partitions, so one of them has at most one difference. Each
 partition is cut into three parts, and every subset of two parts gives a signature: the hash of the set's
 features in those parts. The subset that leaves out the difference is the same for both sets.
+
+A few more partitions make larger sets share several signatures, so that some can be given up afterwards.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from farelake.llm.batches import mix
 _PARTS = 3
 # Partitions beyond the least number, which make up for those that a set leaves nearly empty.
 _SPARE = 1.125
+_DIFFERENCES_PER_EXTRA_SIGNATURE = 6
 
 
 class PartEnum:
@@ -41,6 +44,11 @@ class PartEnum:
         ends = self._band_ends[first : last + 1]
         return np.concatenate([self._in_band(features, sums, end, min(end, largest_partner)) for end in ends])
 
+    def expendable(self, size: int) -> int:
+        """How many of a set's signatures may be ignored: each similar set shares more than that with it."""
+        band_end = self._band_ends[bisect_left(self._band_ends, size)]
+        return self._most_differences(band_end, band_end) // _DIFFERENCES_PER_EXTRA_SIGNATURE
+
     def _most_differences(self, size: int, other_size: int) -> int:
         return (size + other_size) * (self._denominator - self._numerator) // (self._denominator + self._numerator)
 
@@ -49,9 +57,11 @@ class PartEnum:
 
         Unrelated sets agree on empty subsets, which would make candidates grow with the square of the corpus.
         It takes two differences to spoil all non-empty subsets of a partition with two occupied parts, and
-        one if only one part is occupied. A set stops once no partner can have spoilt all that came so far.
+        one if only one part is occupied. A set stops once its partitions withstand more differences than a partner
+        can have, and each further difference that they withstand leaves one more signature unspoilt.
         """
-        partitions = int((self._most_differences(band_end, band_end) + 1) / 2 * _SPARE) + 1
+        extra = self.expendable(band_end)
+        partitions = int((self._most_differences(band_end, band_end) + extra + 1) / 2 * _SPARE) + 1
         lows = np.arange(partitions * _PARTS, dtype=np.uint64) * np.uint64(2**64 // (partitions * _PARTS))
         bounds = np.concatenate([features.searchsorted(lows), [len(features)]])
         counts = (bounds[1:] - bounds[:-1]).reshape(-1, _PARTS)
@@ -60,7 +70,7 @@ class PartEnum:
         subsets = mix(parts.sum(axis=1, keepdims=True) - parts + salts)
 
         withstood = np.minimum((counts > 0).sum(axis=1), 2).cumsum()
-        needed = withstood.searchsorted(self._most_differences(len(features), partner_size), "right") + 1
+        needed = withstood.searchsorted(self._most_differences(len(features), partner_size) + extra, "right") + 1
         if needed > partitions:
             return subsets.ravel()
         return subsets[:needed][(counts.sum(axis=1, keepdims=True) > counts)[:needed]]

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from farelake.llm import jaccard_blocks
+from farelake.llm import jaccard_blocks, jaccard_join
 from farelake.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from farelake.llm.partenum import PartEnum
 from farelake.llm.queries import near_duplicate_components
@@ -52,7 +52,7 @@ def families():
 
 
 @pytest.mark.parametrize("similarity", ["1/2", "4/5", "17/20", "99/100", "1"])
-def test_similar_sets_always_share_a_signature(similarity):
+def test_similar_sets_always_share_more_signatures_than_either_may_give_up(similarity):
     threshold, random = Fraction(similarity), np.random.default_rng(1)
     scheme = PartEnum(threshold)
     for union in [*range(1, 260), *random.integers(260, 5000, 60)]:
@@ -61,7 +61,8 @@ def test_similar_sets_always_share_a_signature(similarity):
             differences = int(union * (1 - threshold))
             only_first = random.choice([0, random.integers(differences + 1)])
             first, second = features[: union - differences + only_first], features[only_first:]
-            assert np.intersect1d(*(scheme.signatures(np.sort(each)) for each in (first, second))).size
+            shared = np.intersect1d(*(scheme.signatures(np.sort(each)) for each in (first, second)))
+            assert shared.size > scheme.expendable(max(len(first), len(second)))
 
 
 def test_unrelated_sets_hardly_ever_share_a_signature():
@@ -95,6 +96,17 @@ def test_a_mass_of_near_copies_needs_no_tiles(spark, monkeypatch, operator):
         assert rows_of(result, "doc_id") == [(0,)]
 
 
+def test_a_line_in_every_document_makes_no_candidates(spark, monkeypatch):
+    def counting(members, *others, shingle=jaccard_join._with_shingles):
+        candidates.append(members.count())
+        return shingle(members, *others)
+
+    candidates = []
+    monkeypatch.setattr(jaccard_join, "_with_shingles", counting)
+    rows = [(at, f"{prose('footer', 10)} {prose(at, 250)}") for at in range(2000)]
+    assert drop_near_duplicates(documents(spark, rows)).count() == 2000 and candidates == [0]
+
+
 def test_a_tie_with_the_threshold_links(spark):
     base = words("tie", 23)
     rows = [(1, " ".join(base)), (2, " ".join(base[:20])), (3, " ".join(base[4:]))]
