@@ -22,7 +22,7 @@ from farelake.storage import Storage, unique_name, work_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 _PACKAGE = Path(__file__).parent
 _SHIPPING_LOCK = Lock()
@@ -33,13 +33,14 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     """``mapInArrow`` for a function that uses this package, whether or not the executors have it installed.
 
     Batches and workers live outside the heap, where an executor has little room. So the session's batches are
-    limited to 8 MiB unless it has a limit of its own, and a worker hands back its free memory after each task.
+    limited to 4 MiB unless it has a limit of its own, and a worker hands back its free memory after each task.
     """
 
     def run(batches: Batches) -> Batches:
+        # With one allocator, Arrow and NumPy reuse what the other has freed.
+        pa.set_memory_pool(pool := pa.system_memory_pool())
         yield from function(batches)
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        pool.release_unused()
 
     spark = rows.sparkSession
     _ship_package(spark)
