@@ -14,6 +14,8 @@ from farelake.llm.piece_lattice import COST_UNIT, PieceLattice, lattice_for
 from farelake.llm.tables import vocabulary_file
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
+# The lattice and the ids take about forty times the memory of their text.
+_SLICE_BYTES = 512 << 10
 
 
 def encode_pieces(
@@ -47,7 +49,8 @@ def encode_pieces(
             pa.array([back == (text or "") for back, text in zip(decoded, texts.to_pylist())]),
         ]
 
-    return annotate(docs, encode, "segmentations array<array<int>>, scores array<double>, round_trip boolean", keep)
+    schema = "segmentations array<array<int>>, scores array<double>, round_trip boolean"
+    return annotate(docs, encode, schema, keep, slice_size=_SLICE_BYTES)
 
 
 def decode_pieces(

@@ -23,7 +23,7 @@ from farelake.tasks import Batches, map_batches
 KEY_COLUMNS = "keys array<bigint>, crowded array<boolean>, followed array<struct<holder: bigint, keys: array<bigint>>>"
 
 _BUCKET_BYTES = 4 << 20
-_SLICE_KEYS = 1 << 20
+_SLICE_KEYS = 1 << 19
 _PACKED = {"keys": np.int64, "senders": np.int64, "crowded": np.bool_}
 _PACKET_SCHEMA = "bucket int, keys binary, senders binary, crowded binary"
 # The most buckets that a slice is cut into. More are reached in further shuffles, so that packets stay well filled.
