@@ -59,7 +59,7 @@ class PieceLattice:
             ranks = np.arange(1, len(normal) + 1)
             losses = np.log(ranks * np.sum(1 / ranks))
         self.costs = np.full(len(every_id), round(losses.max() / COST_UNIT))
-        self.costs[normal] = np.rint(losses / COST_UNIT)
+        self.costs[normal] = np.maximum(np.rint(losses / COST_UNIT), 1)
         self._cost_list = self.costs.tolist()
         self._index_pieces()
 

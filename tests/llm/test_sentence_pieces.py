@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from farelake.llm.piece_lattice import lattice_for
+from farelake.llm.piece_lattice import PieceLattice, lattice_for
 from farelake.llm.queries import piece_segmentations
 from farelake.llm.sentence_pieces import decode_pieces, encode_pieces, segment
 from farelake.llm.tables import read_corpus_table, vocabulary_file
@@ -50,6 +50,17 @@ def test_searching_the_doubtful_units_equals_searching_the_whole_lattice(text):
     assert paths[0][0] <= lattice.costs[LIBRARY.encode(text)].sum()
 
 
+def test_a_model_with_log_probabilities_is_searched_by_its_own_scores(monkeypatch):
+    # Made-up scores, under which single characters are the likeliest pieces and one costs just a unit.
+    def score(processor, piece_id):
+        piece = processor.id_to_piece(piece_id)
+        return 0.0 if piece == "▁" else -0.5 * len(piece) ** 2
+
+    monkeypatch.setattr(SentencePieceProcessor, "get_score", score)
+    [[(cost, ids)]] = segment(PieceLattice(MODEL), pa.array(["the cab"]), 1)
+    assert cost == 6 * 500_000 + 2 and LIBRARY.id_to_piece(ids.tolist()) == list("▁the▁cab")
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (4, "a▁b"), (5, prose("long", 200_000))]
     docs = with_clashing_columns(documents(spark, [*rows, (6, "a" * 50_000), (None, "  x\r\n")]))
