@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.batches import flat_bytes, mix, offsets_of, run_starts, slices, sliding, stretches
+from farelake.llm.screening import screen
 from farelake.llm.shared_keys import KEY_COLUMNS, key_columns, shared_keys
 from farelake.operators.lookup import broadcast_if_small
 from farelake.storage import materialize, scratch_folder
@@ -78,7 +79,7 @@ def suspect_excerpts(texts: DataFrame, length: int, parent: str) -> DataFrame:
         by_document = found.withColumn("key", F.explode("keys")).groupBy("doc_id")
         listed = by_document.agg(F.collect_set(F.struct("key", "leader")).alias("shared"))
         shared = materialize(listed.select("doc_id", "shared.key", "shared.leader"), "shared_anchors", parent)
-    suspects = texts.join(broadcast_if_small(shared), "doc_id")
+    suspects = screen(texts, "doc_id", shared, "doc_id", parent).suspects.join(broadcast_if_small(shared), "doc_id")
     schema = "doc_id bigint, text_key bigint, start bigint, excerpt binary, leader bigint"
     excerpts = map_batches(suspects, cut, schema).withColumn("number", F.monotonically_increasing_id())
     return materialize(excerpts, "excerpts", parent)

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.llm.screening import screen
 from farelake.operators.lookup import broadcast_if_small
 
 
@@ -29,9 +30,15 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def join_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
     """Join stored ``decisions`` by ``doc_id`` and ``text_key``. They arrive as the struct ``decision``.
 
-    The key holds the id, so a large group of copies is spread over all tasks.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Decisions that are too many to broadcast are
+    shuffled with just the texts that ``screen`` suspects. The key holds the id, so a large group of copies is
+    spread over all tasks.
     """
     packed = broadcast_if_small(decisions).select(F.struct("*").alias("decision"))
     decision = packed["decision"]
     same = docs["doc_id"].eqNullSafe(decision["doc_id"]) & (F.xxhash64(docs["text"]) == decision["text_key"])
-    return docs.join(packed, same, how)
+    suspects, cleared = screen(docs, "doc_id", decisions, "doc_id")
+    joined = suspects.join(packed, same, how)
+    if how == "left":
+        return joined.union(cleared.select("*", F.lit(None)))
+    return joined.union(cleared) if how == "left_anti" else joined

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.columns import join_decisions, keyed_texts
+from farelake.llm.screening import screen
 from farelake.operators.frames import compute_once
 from farelake.operators.lookup import broadcast_if_small
 from farelake.storage import materialize, scratch_folder
@@ -57,7 +58,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, width: int, min_containment:
     texts = keyed_texts(docs)
     with scratch_folder(docs.sparkSession, "decontamination") as scratch:
         items = materialize(sketch_items(benchmark, width, share), "items", scratch)
-        candidates = materialize(search(texts, items, width), "candidates", scratch)
+        candidates = materialize(search(texts, items, width, scratch), "candidates", scratch)
         return materialize(_verify(texts, items, candidates, width), "contamination")
 
 
@@ -98,7 +99,7 @@ def sketch_items(benchmark: DataFrame, width: int, share: Fraction) -> DataFrame
     ).drop("hashes")
 
 
-def search(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+def search(texts: DataFrame, items: DataFrame, width: int, scratch: str | None = None) -> DataFrame:
     """The pairs of a document and an ``item_key`` whose MinHashes overlap enough for containment."""
     # Partition bounds double, so there are at most 31 of them.
     partitions = items.groupBy("partition_bound").agg(F.min("needed_shingles"), F.max(F.array_max("minhash")))
@@ -106,7 +107,7 @@ def search(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
     reaches = [F.when(size >= least, F.lit(ceiling)) for _, least, ceiling in partitions.collect()]
     sized = compute_once(_with_words(texts), ceiling=F.array_max(F.array(*reaches).cast("array<bigint>")))
     hashes = sized.select(*_DOCUMENT, "ceiling", F.explode(_shingles(width, hashed=True)).alias("hash"))
-    minhashes = hashes.where(F.col("hash") <= F.col("ceiling"))
+    minhashes = screen(hashes.where("hash <= ceiling"), "hash", items, F.explode("minhash"), scratch).suspects
     index = broadcast_if_small(items).select("item_key", "needed_hits", F.explode("minhash").alias("hash"))
     hits = minhashes.join(index, "hash").groupBy(*_DOCUMENT, "item_key", "needed_hits")
     counted = hits.agg(F.count_distinct("hash").alias("hits"))

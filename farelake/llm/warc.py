@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from farelake.llm.batches import SLICE_BYTES, slices
 from farelake.llm.files import new_output_folder, task_file_name
+from farelake.llm.screening import screen
 from farelake.llm.warc_members import Member, members_starting_in
 from farelake.operators.lookup import broadcast_if_small, skew_safe
 from farelake.storage import materialize, scratch_folder
@@ -72,7 +73,9 @@ def write_warc(
         revisits = materialize(_revisits(heads), "revisits", scratch)
         copies = broadcast_if_small(revisits.select("page_id", "sha1").toDF("copy_id", "copy_sha1"))
         is_copy = F.col("page_id").eqNullSafe(F.col("copy_id")) & (F.col("sha1") == F.col("copy_sha1"))
-        records = captures.join(copies, is_copy, "left_anti").unionByName(revisits, allowMissingColumns=True)
+        suspects, cleared = screen(captures, "page_id", revisits, "page_id", scratch)
+        responses = suspects.join(copies, is_copy, "left_anti").union(cleared)
+        records = responses.unionByName(revisits, allowMissingColumns=True)
         return map_batches(records, write, "records bigint").agg(F.sum("records")).first()[0] or 0
 
 
