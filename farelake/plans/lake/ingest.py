@@ -79,7 +79,7 @@ def ingest(
 
     def ingest_feed(feed: Feed) -> DataFrame:
         delivery = Delivery(source, feed, years, months)
-        files = QuotedCsvFiles(spark, delivery) if quoted else CsvFiles.delivered(spark, delivery, exact=False)
+        files = (QuotedCsvFiles if quoted else CsvFiles).delivered(spark, delivery, exact=False)
         found = files.headers.groupBy(*source_period()).agg(F.bool_or(F.col("header").startswith('"'))).collect()
         if any(has_quotes for *_, has_quotes in found):
             raise ValueError(f"some {feed.name} files have quoted headers; ingest them with quoted set")

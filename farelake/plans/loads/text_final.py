@@ -11,7 +11,7 @@ from farelake.functions.parsing import parse_columns
 from farelake.operators.merge import unseen_rows
 from farelake.plans.loads.staging import ROW_ID, route_columns, stamped
 from farelake.sinks import catalog
-from farelake.sources.csv_files import CsvFiles
+from farelake.sources.csv_files import open_delivery
 from farelake.sources.landing import Delivery
 
 
@@ -23,15 +23,17 @@ def load_through_text(
     year: int | None = None,
     month: int | None = None,
     skip_loaded: bool = False,
+    quoted: bool = False,
 ) -> DataFrame:
     """Load CSV files into an all-text staging table, append them to a typed table, and return that.
 
     No line is rejected: a value that does not convert becomes null, and staging still shows its text.
     The hash is taken from the raw text. Loading again appends again, unless ``skip_loaded`` is set.
+    With ``quoted``, fields may be in double quotes.
     """
     catalog.create_schema(spark, schema)
     staging, final = f"{schema}.{feed.table}_text", f"{schema}.{feed.table}_final"
-    records = CsvFiles.delivered(spark, Delivery.of(source, feed, year, month)).records(feed.columns)
+    records = open_delivery(spark, Delivery.of(source, feed, year, month), quoted).records(feed.columns)
     catalog.replace_table(records.drop("line_text"), staging)
 
     types = feed.types(code="string", integer="int", money="decimal(18,2)")
