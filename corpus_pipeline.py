@@ -28,9 +28,10 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that occurred earlier, and count ``n_chars`` of a changed text anew.
+    """Delete runs of at least three lines or 100 characters that occurred earlier.
 
-    A document that loses all its lines goes. Null texts, rows without an id and repeated rows stay.
+    ``n_chars`` of a changed text is counted anew, and a document that loses all its lines goes. Null texts,
+    rows without an id and repeated rows stay.
     """
     cleaned = remove_repeated_runs(docs.select("doc_id", "text", F.struct("*").alias("row")), keep=["row"])
     changed = F.col("n_removed_lines") > 0

@@ -1,7 +1,8 @@
 """Deleting runs of lines that occurred earlier in the corpus, with DataFrame functions only.
 
-Runs are found by winnowing (Schleimer, Wilkerson and Aiken, 2003). In each window of ``min_run`` line
-hashes the least is a fingerprint, so two copies of such a run are certain to share one.
+Runs are found by winnowing (Schleimer, Wilkerson and Aiken, 2003). A window is ``min_run`` lines, or fewer
+that hold ``min_chars`` characters. In each window the least line hash is a fingerprint, so two copies of such
+a run are certain to share one.
 """
 
 from __future__ import annotations
@@ -16,14 +17,20 @@ from farelake.operators.frames import compute_once
 from farelake.operators.lookup import skew_safe
 from farelake.storage import materialize, scratch_folder
 
+# Any passage of over fifty words is this long. Characters also measure scripts that put no space between words.
+MIN_CHARS = 100
+
 _RESULTS = ("text", "n_lines", "n_removed_lines", "removed_lines")
 
 
-def remove_repeated_runs(docs: DataFrame, min_run: int = 3, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame, min_run: int = 3, keep: Sequence[str] = ("doc_id",), min_chars: int = MIN_CHARS
+) -> DataFrame:
     """The ``keep`` columns, the remaining ``text``, ``n_lines``, ``n_removed_lines`` and ``removed_lines``.
 
-    A line goes if it lies in a run of ``min_run`` or more lines that also starts earlier: under a smaller
-    ``doc_id``, or higher up in the same text. Lines end at line feeds, are numbered from 0, and are compared
+    A line goes if it lies in a run that also starts earlier: under a smaller ``doc_id``, or higher up in the
+    same text. A run needs at least ``min_run`` lines or at least ``min_chars`` characters, so a paragraph on
+    a single line is one. Lines end at line feeds, are numbered from 0, and are compared and measured
     without the spaces, tabs and carriage returns around them. Blank lines neither count nor break a run,
     and go only from inside one. Runs are judged on the input, not on what is left of it.
 
@@ -35,8 +42,8 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = 3, keep: Sequence[str]
         raise ValueError("min_run must be at least 1")
     with scratch_folder(docs.sparkSession, "line_dedup") as scratch:
         texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
-        fingerprints = materialize(winnow(texts, min_run), "fingerprints", scratch)
-        runs = materialize(_extend(_shared(fingerprints), min_run), "runs", scratch)
+        fingerprints = materialize(winnow(texts, min_run, min_chars), "fingerprints", scratch)
+        runs = materialize(_extend(_shared(fingerprints), min_run, min_chars), "runs", scratch)
         removals = materialize(_later_lines(runs), "removed_lines")
 
     packed = docs.select("doc_id", "text", F.struct(*carried(keep, _RESULTS)).alias("kept"))
@@ -55,27 +62,29 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = 3, keep: Sequence[str]
     )
 
 
-def winnow(texts: DataFrame, window: int) -> DataFrame:
+def winnow(texts: DataFrame, window: int, min_chars: int = MIN_CHARS) -> DataFrame:
     """One row per line that is the first minimum of some window, with the ``nearby`` lines of its windows."""
     hashed = r"""
         filter(
             transform(
                 transform(split(text, '\n'), line -> btrim(line, ' \t\r')),
-                (line, number) -> IF(line = '', NULL, struct(xxhash64(line) AS hash, number AS number))),
+                (line, number) -> IF(
+                    line = '', NULL, struct(xxhash64(line) AS hash, number AS number, length(line) AS chars))),
             line -> line IS NOT NULL)"""
-    minima = f"""
-        IF(size(lines) < {window}, NULL, array_distinct(transform(
-            sequence(0, size(lines) - {window}),
-            start -> array_min(transform(
-                sequence(start, start + {window - 1}), at -> struct(lines[at].hash AS hash, at AS at))).at)))"""
-    chosen = compute_once(texts, lines=F.expr(hashed)).select("*", F.explode(F.expr(minima)).alias("at"))
-    first = F.greatest(F.col("at") - (window - 1), F.lit(0))
-    return chosen.select(
-        "doc_id",
-        "text_key",
-        F.expr("lines[at].hash").alias("fingerprint"),
-        F.slice("lines", first + 1, F.col("at") + window - first).alias("nearby"),
-    )
+    placed = "transform(lines, (line, at) -> struct(line.hash AS hash, at AS at, line.chars AS chars))"
+    minima = f"array_distinct(transform({_windows('placed', window, min_chars)}, run -> array_min(run).at))"
+    nearby = f"slice(lines, greatest(at - {window - 1}, 0) + 1, least(at, {window - 1}) + {window})"
+    chosen = f"transform({minima}, at -> struct(lines[at].hash AS fingerprint, {nearby} AS nearby))"
+    lined = compute_once(compute_once(texts, lines=F.expr(hashed)), placed=F.expr(placed))
+    return lined.select("doc_id", "text_key", F.inline(F.expr(chosen)))
+
+
+def _windows(lines: str, min_run: int, min_chars: int) -> str:
+    """SQL for the slices of the column ``lines`` that have ``min_run`` lines, or fewer with ``min_chars``."""
+    return f"""
+        flatten(transform({lines}, (line, start) -> filter(
+            transform(sequence(1, least({min_run}, size({lines}) - start)), n -> slice({lines}, start + 1, n)),
+            run -> size(run) = {min_run} OR aggregate(run.chars, 0, (total, n) -> total + n) >= {min_chars})))"""
 
 
 def _shared(fingerprints: DataFrame) -> DataFrame:
@@ -84,13 +93,13 @@ def _shared(fingerprints: DataFrame) -> DataFrame:
     return fingerprints.join(skew_safe(repeated), "fingerprint")
 
 
-def _extend(positions: DataFrame, min_run: int) -> DataFrame:
-    """Grow each position to the left and right into every run of ``min_run`` lines whose minimum it is.
+def _extend(positions: DataFrame, min_run: int, min_chars: int) -> DataFrame:
+    """Grow each position to the left and right into every run that is a window and whose minimum it is.
 
     A longer match is the union of such runs. Positions thus meet by the content that they grew into,
     and a line on a third of all pages is never compared with each of its other positions.
     """
-    grown = f"transform(sequence(1, size(nearby) - {min_run - 1}), start -> slice(nearby, start, {min_run}))"
+    grown = _windows("nearby", min_run, min_chars)
     runs = positions.select("*", F.explode(F.expr(grown)).alias("run"))
     return runs.where(F.array_min("run.hash") == F.col("fingerprint")).select(
         F.col("run.hash").alias("content"),

@@ -70,7 +70,7 @@ def _base32(sha1: Column) -> Column:
 
 
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occurred earlier, and which lines went."""
+    """Each document without the repeated runs of at least three lines or 100 characters, and which lines went."""
     return remove_repeated_runs(read_corpus_table(spark, tables, "documents"))
 
 

@@ -38,6 +38,14 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, fold
     assert not any(Path(folder, "shared").glob("corpus_pipeline*"))
 
 
+def test_a_paragraph_shared_by_different_documents_stays_only_in_the_first(spark, folder):
+    paragraph = prose("shared", 60)
+    texts = [f"{prose(1, 200)}\n{paragraph}", f"{paragraph}\n{prose(2, 200)}", paragraph]
+    rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in enumerate(texts, 1)]
+    kept = corpus_pipeline.delete_repeated_lines(spark, local_rows(spark, rows, COLUMNS), folder)
+    assert rows_of(kept) == [rows[0], (2, prose(2, 200), "en", "web", len(prose(2, 200)))]
+
+
 @each_stage
 def test_odd_rows_and_clashing_columns(spark, folder, name):
     rows = [(1, None, "en", "web", None), (2, "", None, None, 0), (None, "no id", None, None, None)]

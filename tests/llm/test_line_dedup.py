@@ -6,20 +6,22 @@ from farelake.llm.columns import keyed_texts
 from farelake.llm.line_dedup import remove_repeated_runs, winnow
 from farelake.llm.queries import deduplicated_lines
 from farelake.llm.tables import read_corpus_table
-from tests.llm.corpus import documents, with_clashing_columns
+from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import data_folder, rows_of
 
 
-def every_run(rows, length):
+def every_run(rows, length, chars=100):
     """The expected result for distinct ids, from a set of all runs."""
     seen = set()
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
         filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
-        for at in range(len(filled) - length + 1):
-            numbers, run = zip(*filled[at : at + length])
-            removed.update(range(numbers[0], numbers[-1] + 1) if run in seen else ())
-            seen.add(run)
+        for size in range(1, length + 1):
+            for at in range(len(filled) - size + 1):
+                numbers, run = zip(*filled[at : at + size])
+                if size == length or len("".join(run)) >= chars:
+                    removed.update(range(numbers[0], numbers[-1] + 1) if run in seen else ())
+                    seen.add(run)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         yield doc_id, kept, len(lines), len(removed), sorted(removed)
 
@@ -32,6 +34,30 @@ def test_removal_matches_a_set_of_all_runs(spark, min_run, variety):
     assert rows_of(remove_repeated_runs(documents(spark, rows), min_run)) == list(every_run(rows, min_run))
 
 
+@pytest.mark.parametrize("min_run", [2, 3, 5])
+def test_lines_of_mixed_lengths_match_a_set_of_all_runs(spark, min_run):
+    random = Random(min_run)
+    lines = [letter * size for letter in "aé" for size in (1, 30, 49, 50, 99, 100, 400)] + ["", " " * 200]
+    rows = [(at, "\n".join(random.choices(lines, k=random.randrange(9)))) for at in range(120)]
+    assert rows_of(remove_repeated_runs(documents(spark, rows), min_run)) == list(every_run(rows, min_run))
+
+
+def test_a_long_passage_of_one_or_two_lines_goes_and_a_short_one_stays(spark):
+    paragraph, refrain, half, unspaced = prose("shared", 60), prose("refrain", 60), "a " * 24, "字" * 100
+    firsts = [f"one\n{paragraph}\ntwo", f"{half}b\n{half}c d", unspaced, "home\ncontact"]
+    later = {
+        f"three\n{paragraph}\nfour": "three\nfour",
+        paragraph: "",
+        f"five\n{half}b\n\n{half}c d": "five",
+        f"{unspaced}\nsix": "six",
+        f"{refrain}\n{refrain}": refrain,
+        f"seven\n{half}b": f"seven\n{half}b",
+        "eight\nhome\ncontact": "eight\nhome\ncontact",
+    }
+    cleaned = remove_repeated_runs(documents(spark, enumerate([*firsts, *later])))
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate([*firsts, *later.values()]))
+
+
 def test_a_run_is_found_even_if_each_of_its_lines_came_first_elsewhere(spark):
     scattered = "\n".join(f"{line}\n{line}\n{line}" for line in "dcba")
     rows = [(1, scattered), (2, "a\nb\nc\nd"), (3, "x\na\nb\n\nc\nd\ny"), (4, "x\nb\nc\ny")]
