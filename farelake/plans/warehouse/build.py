@@ -16,6 +16,7 @@ from farelake.functions.times import month_start
 from farelake.operators.expectations import evaluate
 from farelake.operators.frames import gathered, is_among, local_rows, union_all
 from farelake.operators.lookup import broadcast_hint
+from farelake.operators.sizing import small_tasks
 from farelake.plans.warehouse.incremental import StagingTable
 from farelake.plans.warehouse.marts import MART_KEY
 from farelake.plans.warehouse.models import LAYERS, MODELS, STAGING_MODELS, Model, select_models
@@ -135,7 +136,8 @@ class Warehouse:
         changed = dict(side_by_side(self.spark, restage, STAGING_MODELS))
         for model in (model for model in MODELS.values() if model.partition_by):
             rows = self._laid_out(model, self._compute(model, changed))
-            catalog.insert(rows, self.full_name(model.name), overwrite=True)
+            with small_tasks(rows):
+                catalog.insert(rows, self.full_name(model.name), overwrite=True)
             changed[model.name] = self.relation(model.name).where(is_among(*model.partition_by, months))
         return months
 
@@ -202,13 +204,16 @@ class Warehouse:
         elif model.staged_feed:
             self._stage(model, between_months(self.source(*model.sources), None, through), full_refresh)
         else:
-            catalog.replace_table(self._laid_out(model, self._compute(model, {})), name, model.partition_by)
+            rows = self._laid_out(model, self._compute(model, {}))
+            with small_tasks(rows):
+                catalog.replace_table(rows, name, model.partition_by)
         log.info("built %s", name)
 
     def _stage(self, model: Model, raw: DataFrame, full_refresh: bool) -> None:
         name = self.full_name(model.name)
         if self.environment == "dev":
-            catalog.replace_table(model.definition(raw), name)
+            with small_tasks(raw):
+                catalog.replace_table(model.definition(raw), name)
         else:
             table = self._staging_table(model)
             table.refresh(raw, full_refresh or not self._is_built(model))

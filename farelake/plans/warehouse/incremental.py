@@ -6,6 +6,8 @@ so each of them reads and rewrites only the months that the new rows fall in.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from farelake.feeds import Feed
 from farelake.functions.times import month_start
 from farelake.operators.dedup import keep_greatest
 from farelake.operators.merge import after_high_water
+from farelake.operators.sizing import small_tasks
 from farelake.plans.warehouse.staging import STAGED_COLUMNS, TRIP_KEY, stage_trips, staged_names
 from farelake.sinks.versioned import VersionedTable
 
@@ -33,15 +36,18 @@ class StagingTable:
         This is the cheapest way, but it skips late trips for good, and one clock set far ahead blocks it.
         """
         if full_refresh or not self.stored.exists():
-            self.stored.replace(self._staged(raw))
+            with small_tasks(raw):
+                self.stored.replace(self._staged(raw))
             return
         last_month = max((month for (month,) in self.stored.partitions() if month), default=None)
         latest = self.stored.read().where(F.col("pickup_month") == F.lit(last_month).cast("date"))
-        self.stored.upsert(after_high_water(self._staged(raw), latest, "pickup_datetime"), TRIP_KEY)
+        with self._merging(raw):
+            self.stored.upsert(after_high_water(self._staged(raw), latest, "pickup_datetime"), TRIP_KEY)
 
     def merge_newest(self, new_rows: DataFrame) -> None:
         """Add late trips, and let re-sent ones replace the staged. A key with a null matches nothing."""
-        self.stored.upsert(self._staged(new_rows), TRIP_KEY)
+        with self._merging(new_rows):
+            self.stored.upsert(self._staged(new_rows), TRIP_KEY)
 
     def merge_greatest(self, new_rows: DataFrame) -> None:
         """Add late trips and keep the greatest version of re-sent ones, exactly as a rebuild would."""
@@ -49,7 +55,12 @@ class StagingTable:
         def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             return keep_greatest(stored.unionByName(incoming), TRIP_KEY, staged_names(self.feed))
 
-        self.stored.merge(self._staged(new_rows), combine)
+        with self._merging(new_rows):
+            self.stored.merge(self._staged(new_rows), combine)
+
+    def _merging(self, raw: DataFrame) -> AbstractContextManager[None]:
+        """Tasks sized for the stored trips too, since a few late ones can touch every month."""
+        return small_tasks(raw, self.stored.read()) if self.stored.exists() else small_tasks(raw)
 
     def _staged(self, raw: DataFrame) -> DataFrame:
         return stage_trips(raw, self.feed).withColumn("pickup_month", month_start("pickup_datetime"))
