@@ -12,6 +12,7 @@ from farelake.functions.times import CALENDAR_START, seconds_between
 from farelake.operators.dedup import count_copies
 from farelake.operators.graph import page_rank, shortest_paths
 from farelake.operators.ordered import exact_percentiles
+from farelake.operators.sizing import summarize
 from farelake.plans.warehouse.staging import read_trip_keys
 from farelake.sources.tables import read_raw_trips, read_zones
 from farelake.storage import materialize
@@ -32,8 +33,9 @@ def zone_hourly_demand(spark: SparkSession, tables: str) -> DataFrame:
     week = read_zones(spark, tables).select(
         "location_id", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("slot")
     )
+    demand = summarize(count_copies(pickups, ["location_id", "slot"], "trips"), "hourly_demand")
     return (
-        week.join(count_copies(pickups, ["location_id", "slot"], "trips"), ["location_id", "slot"], "left")
+        week.join(demand, ["location_id", "slot"], "left")
         .fillna(0, ["trips"])
         .select(
             "location_id",
@@ -55,7 +57,7 @@ def route_duration_percentiles(spark: SparkSession, tables: str) -> DataFrame:
         .select(*route, seconds_between("pickup_datetime", "dropoff_datetime").alias("seconds"))
     )
     shares = {"p50_seconds": Fraction(1, 2), "p90_seconds": Fraction(9, 10)}
-    return exact_percentiles(durations, route, "seconds", shares, "trips")
+    return summarize(exact_percentiles(durations, route, "seconds", shares, "trips"), "route_durations")
 
 
 def peak_occupied_cabs(spark: SparkSession, tables: str) -> DataFrame:
@@ -84,7 +86,9 @@ def peak_occupied_cabs(spark: SparkSession, tables: str) -> DataFrame:
             F.min("second").alias("first_change"),
             F.min(F.struct((-F.col("gain")).alias("loss"), "second")).alias("peak"),
         )
-        .withColumns({"overnight": F.sum("balance").over(in_order), "next_day": F.lead("day").over(in_order)})
+    )
+    days = summarize(days, "daily_peaks").withColumns(
+        {"overnight": F.sum("balance").over(in_order), "next_day": F.lead("day").over(in_order)}
     )
     # Up to the day's first change the cabs of the night before count, and on a day without any change only they.
     midnight = f"each_day * {SECONDS_PER_DAY}"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farelake.feeds import FILE_MONTH_COLUMNS
 from farelake.functions.times import file_month
 from farelake.operators.dedup import count_copies
+from farelake.operators.sizing import summarize
 from farelake.plans.quality.feeds import MEASURES
 from farelake.plans.warehouse.staging import read_trip_keys
 from farelake.sources.tables import read_raw_trips
@@ -46,7 +47,7 @@ def daily_volume_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     weeks_before, usual = weekday.rangeBetween(-7 * WEEKS_COMPARED, -1), F.col("usual_trips")
     noise = F.sqrt(1 + usual + (USUAL_VARIATION * usual) ** 2)
     return (
-        calendar.join(count_copies(pickups, day, "trips"), day, "left")
+        calendar.join(summarize(count_copies(pickups, day, "trips"), "daily_volumes"), day, "left")
         .fillna(0, ["trips"])
         .withColumn("usual_trips", F.percentile("trips", 0.5).over(weeks_before))
         .withColumn("deviation", (F.col("trips") - usual) / noise)

@@ -8,6 +8,7 @@ import pytest
 
 from farelake.feeds import GREEN, YELLOW, Month
 from farelake.operators import sizing
+from farelake.plans.analytics.routes import peak_occupied_cabs
 from farelake.plans.warehouse.build import Warehouse
 from farelake.storage import unique_name
 from tests.awkward_tables import LOOKUPS, ZONES
@@ -48,6 +49,19 @@ def test_no_task_of_a_build_or_a_refresh_holds_much_of_a_month(spark, busy_month
     assert max(pq.read_metadata(file).num_rows for file in data_files(busy_month / "warehouse")) <= 4 * TRIPS_PER_FILE
 
 
+def test_peaks_are_found_in_many_tasks_also_after_the_scan(spark, busy_month):
+    context, group = spark.sparkContext, unique_name("peaks")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        assert set(rows_of(peak_occupied_cabs(spark, str(busy_month)), "peak_cabs")) == {(10,)}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    assert sum(stage.numCompletedTasks >= 3 for stage in map(tracker.getStageInfo, stages) if stage) >= 3
+
+
 def test_the_settings_come_back_after_the_last_block_even_if_it_fails(spark, configure):
     configure({SPLIT_BYTES: "1g"})
     usual = spark.conf.getAll
