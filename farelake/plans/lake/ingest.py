@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.feeds import FEEDS, Feed, Month
-from farelake.functions.parsing import conversions, null_if_missing, parse_columns, parse_exported
-from farelake.operators.frames import union_all
+from farelake.feeds import FEEDS, FILE_MONTH_COLUMNS, Feed, Month
+from farelake.functions.parsing import PLAIN_LINE, conversions, null_if_missing, parse_columns, parse_exported
+from farelake.operators.frames import compute_once, union_all
 from farelake.session import side_by_side
 from farelake.sources.csv_files import CsvFiles, QuotedCsvFiles, header_names
 from farelake.sources.lake import Lake
@@ -51,11 +51,15 @@ def typed_trips(files: CsvFiles | QuotedCsvFiles, feed: Feed, types: Mapping[str
         .withColumnsRenamed({shared: own for own, shared in common.items()})
         .withColumns({name: null_if_missing(F.col(name)) for name, kind in types.items() if kind == "string"})
     )
-    if isinstance(files, QuotedCsvFiles):
-        typed = conversions({name: parse_exported(F.col(name), kind) for name, kind in types.items()})
-    else:
-        typed = parse_columns(types, lenient=True, plain=F.col("is_plain"))
-    return texts.select(*typed, *source_period())
+    is_plain = F.col("is_plain")
+    if isinstance(files, CsvFiles):
+        return texts.select(*parse_columns(types, lenient=True, plain=is_plain), *source_period())
+    # A quoted record may hold any text, so only its numbers are matched, all at once.
+    numbers = F.concat_ws("", *(name for name, kind in types.items() if kind not in ("string", "timestamp_ntz")))
+    period = dict(zip(FILE_MONTH_COLUMNS, source_period()))
+    marked = compute_once(texts.select("file_name", *types), is_plain=numbers.rlike(PLAIN_LINE), **period)
+    typed = conversions({name: parse_exported(F.col(name), kind, plain=is_plain) for name, kind in types.items()})
+    return marked.select(*typed, *period)
 
 
 def ingest(

@@ -18,13 +18,14 @@ from farelake.plans.warehouse.marts import monthly_zone_revenue_of_trips, with_z
 from farelake.plans.warehouse.queries import trips_enriched
 from farelake.plans.warehouse.staging import stage_trips
 from farelake.sinks.versioned import VersionedTable
-from farelake.sources.csv_files import CsvFiles
+from farelake.sources.csv_files import CsvFiles, QuotedCsvFiles
 from farelake.sources.lake import Lake
+from farelake.sources.landing import Delivery
 from farelake.sources.tables import read_table, read_zones
 from farelake.storage import materialize
 from farelake.streaming.publish import file_head_sorted
 from farelake.streaming.rides import json_rides
-from tests.support import executed_plan, raw_trips, rows_of, trip
+from tests.support import executed_plan, raw_trips, rows_of, trip, write_csv
 
 # HotSpot leaves longer methods to its interpreter.
 COMPILED_METHOD_BYTES = 8000
@@ -162,3 +163,15 @@ def test_conversions_stay_short_enough_for_the_jvm_to_compile(spark, awkward_tab
     rows = convert(CsvFiles.from_lines(read_table(spark, awkward_tables, "trip_csv_lines")))
     code = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < COMPILED_METHOD_BYTES
+
+
+@pytest.mark.parametrize("feed", [YELLOW, GREEN])
+def test_quoted_fields_are_bound_in_methods_that_the_jvm_compiles(spark, tmp_path, configure, feed):
+    configure({"spark.sql.adaptive.enabled": False})
+    types = feed.types() | {"place": "string"}
+    trips = [trip(feed, place='"Pier 4, east"', fare_amount=fare) for fare in ('"7.5"', '"7,5"', '""', "7d", "1E1")]
+    write_csv(tmp_path / f"{feed.table}_2019-01.csv.gz", trips, list(types))
+    rows = typed_trips(QuotedCsvFiles.delivered(spark, Delivery(str(tmp_path), feed), exact=False), feed, types)
+    assert rows_of(rows, "fare_amount", "source_month") == [(fare, 1) for fare in (7.5, 10.0, None, None, None)]
+    code = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < COMPILED_METHOD_BYTES
