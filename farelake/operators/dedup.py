@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,6 @@ def count_copies(rows: DataFrame, keys: Sequence[str], name: str = "copies") ->
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def repeated(rows: DataFrame, keys: Sequence[str], name: str = "copies") -> DataFrame:
-    """The combinations of ``keys`` that several rows hold."""
-    return count_copies(rows, keys, name).where(F.col(name) > 1)
+def repeated(rows: DataFrame, keys: Sequence[str], name: str = "copies", or_where: Column | bool = False) -> DataFrame:
+    """The combinations of ``keys`` that several rows hold, and the single ones that meet ``or_where``."""
+    return count_copies(rows, keys, name).where((F.col(name) > 1) | or_where)

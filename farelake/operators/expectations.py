@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from farelake.operators.dedup import count_copies, repeated
 from farelake.operators.frames import union_all
 
+# A row's entry for a row-level expectation is numbered by that one's position. This number is for its key.
+_KEY_ENTRY = -1
+
 
 @dataclass(frozen=True)
 class NotNull:
@@ -24,8 +27,9 @@ class NotNull:
     def broken(self) -> Column:
         return F.col(self.column).isNull()
 
-    def failures(self) -> Column:
-        return F.count_if(self.broken())
+    def failures(self, is_own: Column) -> Column:
+        """An aggregate over counted values, of which ``is_own`` picks those that break this expectation."""
+        return F.coalesce(F.sum(F.when(is_own, F.col("copies"))), F.lit(0))
 
 
 @dataclass(frozen=True)
@@ -39,8 +43,8 @@ class AcceptedValues:
     def broken(self) -> Column:
         return ~F.col(self.column).isin(*self.values)
 
-    def failures(self) -> Column:
-        return F.count_distinct(F.when(self.broken(), F.col(self.column)))
+    def failures(self, is_own: Column) -> Column:
+        return F.count_if(is_own)
 
 
 @dataclass(frozen=True)
@@ -50,8 +54,14 @@ class Unique:
     column: str
     name = "unique"
 
-    def offenders(self, rows: DataFrame) -> DataFrame:
-        return repeated(rows.where(F.col(self.column).isNotNull()), [self.column])
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.column,)
+
+    def offenders(self, rows: DataFrame, within: Sequence[str] = (), or_where: Column | bool = False) -> DataFrame:
+        """The values repeated ``within`` other columns, with their ``copies``, and all that meet ``or_where``."""
+        known = rows.where(F.col(self.column).isNotNull() | or_where)
+        return repeated(known, [self.column, *within], or_where=or_where)
 
 
 @dataclass(frozen=True)
@@ -65,8 +75,8 @@ class UniqueCombination:
     def column(self) -> str:
         return ",".join(self.columns)
 
-    def offenders(self, rows: DataFrame) -> DataFrame:
-        return repeated(rows, self.columns)
+    def offenders(self, rows: DataFrame, within: Sequence[str] = (), or_where: Column | bool = False) -> DataFrame:
+        return repeated(rows, [*self.columns, *within], or_where=or_where)
 
 
 RowExpectation = NotNull | AcceptedValues
@@ -82,23 +92,55 @@ def _outcome(expectation: Expectation, failures: Column) -> Column:
     )
 
 
-def _breaking_any(rows: DataFrame, expectations: Sequence[RowExpectation]) -> DataFrame:
-    return rows.where(reduce(or_, (expectation.broken() for expectation in expectations)))
+def _breaking_any(expectations: Sequence[RowExpectation]) -> Column:
+    return reduce(or_, (expectation.broken() for expectation in expectations), F.lit(False))
+
+
+def _entries(rows: DataFrame, key: Sequence[str], by_row: Sequence[RowExpectation]) -> DataFrame:
+    """What is to be counted: each row's ``key``, and one more entry for each expectation that the row breaks.
+
+    The latter have no key, so they collapse ahead of the shuffle. They hold their expectation's
+    position as ``entry_number`` and, for a list of accepted values, the value that it lacks.
+    """
+    number = F.col("entry_number")
+
+    def value(at: int, accepted: AcceptedValues) -> Column:
+        """Other entries get a constant and not null, because Spark's fast grouping map takes no nulls."""
+        constant = F.lit(next(iter(accepted.values), None)).try_cast(rows.schema[accepted.column].dataType)
+        return F.when(number == at, F.col(accepted.column)).otherwise(constant).alias(f"entry_value_{at}")
+
+    always = [F.lit(_KEY_ENTRY)] if key else []
+    if not always:
+        rows = rows.where(_breaking_any(by_row))
+    broken = (F.when(each.broken(), at) for at, each in enumerate(by_row))
+    numbers = F.when(_breaking_any(by_row), F.array(*always, *broken)).otherwise(F.array(*always))
+    entries = rows.withColumn("entry_number", F.explode(numbers)).where(number.isNotNull())
+    return entries.select(
+        *(F.when(number == _KEY_ENTRY, F.col(column)).alias(column) for column in key),
+        number,
+        *(value(at, each) for at, each in enumerate(by_row) if isinstance(each, AcceptedValues)),
+    )
+
+
+def _in_one_scan(rows: DataFrame, by_key: KeyExpectation | None, by_row: Sequence[RowExpectation]) -> DataFrame:
+    """One row with the ``outcomes`` of the expectations."""
+    key, number = by_key.columns if by_key else (), F.col("entry_number")
+    entries = _entries(rows, key, by_row)
+    labels = entries.drop(*key).columns
+    counts = by_key.offenders(entries, labels, number != _KEY_ENTRY) if by_key else count_copies(entries, labels)
+    outcomes = [_outcome(by_key, F.count_if(number == _KEY_ENTRY))] if by_key else []
+    outcomes += [_outcome(each, each.failures(number == at)) for at, each in enumerate(by_row)]
+    return counts.agg(F.array(*outcomes).alias("outcomes"))
 
 
 def evaluate(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
     """One row per expectation: ``test_name``, ``column_name``, ``failures`` and ``passed``.
 
-    All row-level expectations share one scan, which passes on only the rows that break one of them.
+    All row-level expectations share one scan and one shuffle with a key. Only a further key needs its own.
     """
-    outcomes = [
-        each.offenders(rows).agg(F.array(_outcome(each, F.count("*"))).alias("outcomes"))
-        for each in expectations
-        if isinstance(each, KeyExpectation)
-    ]
-    if by_row := [each for each in expectations if isinstance(each, RowExpectation)]:
-        counts = F.array(*(_outcome(each, each.failures()) for each in by_row))
-        outcomes.append(_breaking_any(rows, by_row).agg(counts.alias("outcomes")))
+    by_row = [each for each in expectations if isinstance(each, RowExpectation)]
+    *further_keys, by_key = [each for each in expectations if isinstance(each, KeyExpectation)] or [None]
+    outcomes = [*(_in_one_scan(rows, each, []) for each in further_keys), _in_one_scan(rows, by_key, by_row)]
     return union_all(outcomes).select(F.inline("outcomes")).withColumn("passed", F.col("failures") == 0)
 
 
@@ -106,14 +148,14 @@ def null_rows(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame
     """The rows that break a ``NotNull``, once for each failing ``column_name``."""
     required = [each for each in expectations if isinstance(each, NotNull)]
     failing = F.array_compact(F.array(*(F.when(each.broken(), each.column) for each in required)))
-    return _breaking_any(rows, required).select(F.explode(failing).alias("column_name"), "*")
+    return rows.where(_breaking_any(required)).select(F.explode(failing).alias("column_name"), "*")
 
 
 def unexpected_values(rows: DataFrame, expectations: Sequence[Expectation], count_name: str) -> DataFrame:
     """Each ``column_name`` and ``bad_value`` that breaks an ``AcceptedValues``, with its number of rows."""
     lists = [each for each in expectations if isinstance(each, AcceptedValues)]
     values = (F.when(each.broken(), F.col(each.column).cast("string")).alias(each.column) for each in lists)
-    found = _breaking_any(rows, lists).select(*values).unpivot([], None, "column_name", "bad_value")
+    found = rows.where(_breaking_any(lists)).select(*values).unpivot([], None, "column_name", "bad_value")
     return count_copies(found.dropna(), ["column_name", "bad_value"], count_name)
 
 

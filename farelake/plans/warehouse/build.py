@@ -152,11 +152,13 @@ class Warehouse:
 
     def test(self, selection: Sequence[str] = ()) -> DataFrame:
         """Run the declared tests against the built models. A failing test stops no other."""
-        return union_all(
+        results = union_all(
             evaluate(self.relation(model.name), model.tests).select(F.lit(model.name).alias("model"), "*")
             for model in select_models(selection)
             if model.tests
         )
+        with small_tasks(results):
+            return local_rows(self.spark, results.collect(), results.schema.toDDL())
 
     def build_and_test(self, selection: Sequence[str] = (), full_refresh: bool = False) -> DataFrame:
         """Build the selected models, log the outcome of each of their tests, and return the inventory."""

@@ -116,6 +116,18 @@ def test_each_kind_of_expectation_counts_its_own_failures(flawed):
     assert rows_of(expectations.evaluate(flawed.limit(0), declared), "passed") == [(True,)] * 5
 
 
+@pytest.mark.parametrize("copies", [0, 1, 2])
+@pytest.mark.parametrize(
+    ("by_key", "values"), [([], 0), ([Unique("key")], 3), ([UniqueCombination(("key", "text"))], 5)]
+)
+def test_expectations_that_share_a_scan_do_not_disturb_each_other(spark, by_key, values, copies):
+    rows = [(1.0, "Y"), (2.0, "?"), (math.nan, None), (None, ""), (None, None)] * copies
+    by_row = [NotNull("key"), NotNull("text"), AcceptedValues("key", (1.0,)), AcceptedValues("text", ("Y", "?"))]
+    results = expectations.evaluate(local_rows(spark, rows, "key double, text string"), by_key + by_row)
+    expected = [values if copies > 1 else 0 for _ in by_key] + ([2 * copies, 2 * copies, 2, 1] if copies else [0] * 4)
+    assert [result.failures for result in results.collect()] == expected
+
+
 def test_the_rows_behind_failures_can_be_listed(flawed):
     declared = [NotNull("key"), NotNull("text"), AcceptedValues("text", ("Y", "N"))]
     with_nulls = expectations.null_rows(flawed, declared)

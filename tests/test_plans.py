@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.feeds import GREEN, YELLOW
 from farelake.functions.parsing import null_if_missing, trim_to_null
+from farelake.operators.expectations import evaluate
 from farelake.operators.frames import spread
 from farelake.operators.lookup import broadcast_hint, broadcast_if_small, is_small
 from farelake.operators.merge import after_high_water, unseen_rows
@@ -15,7 +16,8 @@ from farelake.plans.loads.staging import convert_strictly
 from farelake.plans.quality import files as file_checks
 from farelake.plans.reports import revenue
 from farelake.plans.warehouse.marts import monthly_zone_revenue_of_trips, with_zone
-from farelake.plans.warehouse.queries import trips_enriched
+from farelake.plans.warehouse.models import MODELS
+from farelake.plans.warehouse.queries import build_sandbox, trips_enriched
 from farelake.plans.warehouse.staging import stage_trips
 from farelake.sinks.versioned import VersionedTable
 from farelake.sources.csv_files import CsvFiles, QuotedCsvFiles
@@ -83,6 +85,21 @@ def test_the_enriched_view_needs_no_shuffle(spark, awkward_tables):
     assert "Exchange hashpartitioning" not in executed_plan(trips_enriched(spark, awkward_tables))
 
 
+def test_all_tests_of_a_mart_share_one_scan_and_one_shuffle(spark, awkward_tables):
+    marts = ["fct_trips", "fct_monthly_zone_revenue"]
+    warehouse = build_sandbox(spark, awkward_tables, marts)
+    for name in marts:
+        plan = executed_plan(evaluate(warehouse.relation(name), MODELS[name].tests))
+        assert plan.count("FileScan") == 1
+        _, below = plan.split("Exchange hashpartitioning")
+        assert "partial_count" in below
+
+
+def test_without_a_key_to_test_the_scan_passes_on_only_failing_rows(staged):
+    plan = executed_plan(evaluate(materialize(staged, "staged"), MODELS["stg_yellow_tripdata"].tests))
+    assert re.search(r"PushedFilters: \[[^]]*IsNull\(vendor_id\)", plan)
+
+
 def test_a_side_beyond_the_size_limit_is_not_broadcast(spark, awkward_tables, staged):
     zones = broadcast_if_small(read_zones(spark, awkward_tables), limit_bytes=100)
     located = staged.join(zones, staged.pickup_location_id == zones.location_id)
