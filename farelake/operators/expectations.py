@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from farelake.operators.dedup import count_copies, repeated
 from farelake.operators.frames import union_all
 
-# A row's entry for a row-level expectation is numbered by that one's position. This number is for its key.
+# A row's entry for a row-level expectation is numbered by that one's position. These are for its key and the row count.
 _KEY_ENTRY = -1
+_COUNT_ENTRY = -2
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class NotNull:
 
     def failures(self, is_own: Column) -> Column:
         """An aggregate over counted values, of which ``is_own`` picks those that break this expectation."""
-        return F.coalesce(F.sum(F.when(is_own, F.col("copies"))), F.lit(0))
+        return _rows_behind(is_own)
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,10 @@ KeyExpectation = Unique | UniqueCombination
 Expectation = RowExpectation | KeyExpectation
 
 
+def _rows_behind(picked: Column) -> Column:
+    return F.coalesce(F.sum(F.when(picked, F.col("copies"))), F.lit(0))
+
+
 def _outcome(expectation: Expectation, failures: Column) -> Column:
     return F.struct(
         F.lit(expectation.name).alias("test_name"),
@@ -96,11 +101,12 @@ def _breaking_any(expectations: Sequence[RowExpectation]) -> Column:
     return reduce(or_, (expectation.broken() for expectation in expectations), F.lit(False))
 
 
-def _entries(rows: DataFrame, key: Sequence[str], by_row: Sequence[RowExpectation]) -> DataFrame:
+def _entries(rows: DataFrame, key: Sequence[str], by_row: Sequence[RowExpectation], count_rows: bool) -> DataFrame:
     """What is to be counted: each row's ``key``, and one more entry for each expectation that the row breaks.
 
     The latter have no key, so they collapse ahead of the shuffle. They hold their expectation's
     position as ``entry_number`` and, for a list of accepted values, the value that it lacks.
+    With ``count_rows``, every row also has such an entry for being counted.
     """
     number = F.col("entry_number")
 
@@ -109,7 +115,7 @@ def _entries(rows: DataFrame, key: Sequence[str], by_row: Sequence[RowExpectatio
         constant = F.lit(next(iter(accepted.values), None)).try_cast(rows.schema[accepted.column].dataType)
         return F.when(number == at, F.col(accepted.column)).otherwise(constant).alias(f"entry_value_{at}")
 
-    always = [F.lit(_KEY_ENTRY)] if key else []
+    always = [F.lit(entry) for entry, wanted in ((_KEY_ENTRY, key), (_COUNT_ENTRY, count_rows)) if wanted]
     if not always:
         rows = rows.where(_breaking_any(by_row))
     broken = (F.when(each.broken(), at) for at, each in enumerate(by_row))
@@ -122,26 +128,32 @@ def _entries(rows: DataFrame, key: Sequence[str], by_row: Sequence[RowExpectatio
     )
 
 
-def _in_one_scan(rows: DataFrame, by_key: KeyExpectation | None, by_row: Sequence[RowExpectation]) -> DataFrame:
-    """One row with the ``outcomes`` of the expectations."""
+def _in_one_scan(
+    rows: DataFrame, by_key: KeyExpectation | None, by_row: Sequence[RowExpectation], count_rows: bool
+) -> DataFrame:
+    """One row with the ``outcomes`` of the expectations, and the ``row_count`` if that is asked for."""
     key, number = by_key.columns if by_key else (), F.col("entry_number")
-    entries = _entries(rows, key, by_row)
+    entries = _entries(rows, key, by_row, count_rows)
     labels = entries.drop(*key).columns
     counts = by_key.offenders(entries, labels, number != _KEY_ENTRY) if by_key else count_copies(entries, labels)
     outcomes = [_outcome(by_key, F.count_if(number == _KEY_ENTRY))] if by_key else []
     outcomes += [_outcome(each, each.failures(number == at)) for at, each in enumerate(by_row)]
-    return counts.agg(F.array(*outcomes).alias("outcomes"))
+    row_count = [_rows_behind(number == _COUNT_ENTRY).alias("row_count")] if count_rows else []
+    return counts.agg(F.array(*outcomes).alias("outcomes"), *row_count)
 
 
-def evaluate(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
+def evaluate(rows: DataFrame, expectations: Sequence[Expectation], count_rows: bool = False) -> DataFrame:
     """One row per expectation: ``test_name``, ``column_name``, ``failures`` and ``passed``.
 
     All row-level expectations share one scan and one shuffle with a key. Only a further key needs its own.
+    With ``count_rows``, the same scan gives each result the ``row_count`` of all of ``rows``.
     """
     by_row = [each for each in expectations if isinstance(each, RowExpectation)]
     *further_keys, by_key = [each for each in expectations if isinstance(each, KeyExpectation)] or [None]
-    outcomes = [*(_in_one_scan(rows, each, []) for each in further_keys), _in_one_scan(rows, by_key, by_row)]
-    return union_all(outcomes).select(F.inline("outcomes")).withColumn("passed", F.col("failures") == 0)
+    scans = [_in_one_scan(rows, each, [], count_rows) for each in further_keys]
+    scans.append(_in_one_scan(rows, by_key, by_row, count_rows))
+    results = union_all(scans).select(F.inline("outcomes"), "*").drop("outcomes")
+    return results.withColumn("passed", F.col("failures") == 0)
 
 
 def null_rows(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:

@@ -150,10 +150,13 @@ class Warehouse:
             is_among("revenue_month", refreshed).alias("refreshed"),
         )
 
-    def test(self, selection: Sequence[str] = ()) -> DataFrame:
-        """Run the declared tests against the built models. A failing test stops no other."""
+    def test(self, selection: Sequence[str] = (), count_rows: bool = False) -> DataFrame:
+        """Run the declared tests against the built models. A failing test stops no other.
+
+        With ``count_rows``, each result also has the ``row_count`` of its model.
+        """
         results = union_all(
-            evaluate(self.relation(model.name), model.tests).select(F.lit(model.name).alias("model"), "*")
+            evaluate(self.relation(model.name), model.tests, count_rows).select(F.lit(model.name).alias("model"), "*")
             for model in select_models(selection)
             if model.tests
         )
@@ -163,20 +166,28 @@ class Warehouse:
     def build_and_test(self, selection: Sequence[str] = (), full_refresh: bool = False) -> DataFrame:
         """Build the selected models, log the outcome of each of their tests, and return the inventory."""
         self.build(selection, full_refresh)
+        row_counts = {}
         if any(model.tests for model in select_models(selection)):
-            for model, test_name, column, failures, passed in self.test(selection).collect():
+            for model, test_name, column, failures, rows, passed in self.test(selection, count_rows=True).collect():
                 level = logging.INFO if passed else logging.WARNING
                 log.log(level, "%s: %s on %s found %d failures", model, test_name, column, failures)
-        return self.inventory(selection)
+                row_counts[model] = rows
+        return self.inventory(selection, row_counts)
+
+    def inventory(self, selection: Sequence[str] = (), row_counts: Mapping[str, int] | None = None) -> DataFrame:
+        """The name, layer, kind and row count of each built model. Those in ``row_counts`` are not read again."""
+
+        def counted(name: str) -> DataFrame:
+            if row_counts and name in row_counts:
+                return local_rows(self.spark, [(row_counts[name],)], "row_count bigint NOT NULL")
+            return self.relation(name).select(F.count("*").alias("row_count"))
 
-    def inventory(self, selection: Sequence[str] = ()) -> DataFrame:
-        """The name, layer, kind and row count of each built model."""
         return union_all(
-            self.relation(model.name).select(
+            counted(model.name).select(
                 F.lit(model.name).alias("relation_name"),
                 F.lit(model.layer).alias("layer"),
                 F.lit("view" if model.is_view else "table").alias("kind"),
-                F.count("*").alias("row_count"),
+                "row_count",
             )
             for model in select_models(selection)
         )

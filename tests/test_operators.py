@@ -128,6 +128,15 @@ def test_expectations_that_share_a_scan_do_not_disturb_each_other(spark, by_key,
     assert [result.failures for result in results.collect()] == expected
 
 
+@pytest.mark.parametrize("by_key", [[], [Unique("key")], [Unique("key"), UniqueCombination(("key", "text"))]])
+def test_counting_the_tested_rows_takes_in_all_and_changes_no_result(flawed, by_key):
+    declared = [*by_key, NotNull("key"), AcceptedValues("text", ("Y", "N"))]
+    for rows, size in ((flawed, 6), (flawed.limit(0), 0)):
+        results = expectations.evaluate(rows, declared, count_rows=True)
+        assert rows_of(results, "row_count") == [(size,)] * len(declared)
+        assert rows_of(results.drop("row_count")) == rows_of(expectations.evaluate(rows, declared))
+
+
 def test_the_rows_behind_failures_can_be_listed(flawed):
     declared = [NotNull("key"), NotNull("text"), AcceptedValues("text", ("Y", "N"))]
     with_nulls = expectations.null_rows(flawed, declared)

@@ -17,7 +17,7 @@ from farelake.plans.quality import files as file_checks
 from farelake.plans.reports import revenue
 from farelake.plans.warehouse.marts import monthly_zone_revenue_of_trips, with_zone
 from farelake.plans.warehouse.models import MODELS
-from farelake.plans.warehouse.queries import build_sandbox, trips_enriched
+from farelake.plans.warehouse.queries import build_sandbox, trips_enriched, warehouse_build
 from farelake.plans.warehouse.staging import stage_trips
 from farelake.sinks.versioned import VersionedTable
 from farelake.sources.csv_files import CsvFiles, QuotedCsvFiles
@@ -100,6 +100,11 @@ def test_without_a_key_to_test_the_scan_passes_on_only_failing_rows(staged):
     assert re.search(r"PushedFilters: \[[^]]*IsNull\(vendor_id\)", plan)
 
 
+def test_the_inventory_of_a_build_reads_only_the_view_that_no_test_has_counted(spark, awkward_tables):
+    scanned = re.findall(r"FileScan parquet \S+\.(\w+)\[", executed_plan(warehouse_build(spark, awkward_tables)))
+    assert sorted(scanned) == sorted(MODELS["int_trips_unioned"].upstream)
+
+
 def test_a_side_beyond_the_size_limit_is_not_broadcast(spark, awkward_tables, staged):
     zones = broadcast_if_small(read_zones(spark, awkward_tables), limit_bytes=100)
     located = staged.join(zones, staged.pickup_location_id == zones.location_id)
