trip_key_audit: shuffle trips that share no key only once

Symptom: trip_key_audit wrote and read 534 MB of shuffle for 0.06 GB of input.
Evidence: After 177 MB for dropping copies, every record was shuffled again for each of four keys: 11.9 million rows and 357 MB, which hardly collapse because most key values occur once.
Fix: One shuffle by pickup second now drops the copies and finds the records that share no key. Those are only counted, and the rest are grouped as before, in tasks sized by the input. A scan of the pickup times first finds hot seconds, which keep the pre-aggregating path.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 637 -> 630 s, shuffle 5.55 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.47 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 1040 -> 220 MB; at 6 GB of input CPU 2678 -> 2348 s, shuffle 33.34 -> 11.97 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 8.82 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 906 -> 221 MB; with hot keys, at 1 GB of input CPU 650 -> 611 s, shuffle 5.53 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.46 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 1040 -> 220 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farelake.feeds import FEEDS, FILE_MONTH_COLUMNS, YELLOW, Feed
@@ -14,6 +14,8 @@ from farelake.operators.dedup import count_copies, repeated
 from farelake.operators.frames import union_all
 from farelake.operators.lookup import skew_safe
 from farelake.operators.proximity import cluster_nearby
+from farelake.operators.sizing import summarize
+from farelake.operators.skew import may_be_hot
 from farelake.plans.warehouse.staging import TRIP_KEY, rename, staged_names
 from farelake.sources.tables import read_raw_trips, read_table
 
@@ -41,16 +43,47 @@ def distinct_trips(spark: SparkSession, tables: str) -> DataFrame:
     return count_copies(read_table(spark, tables, YELLOW.table), YELLOW.columns)
 
 
-def _count_by_each_key(records: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The ``copies`` of every value of every key within its feed, marked by ``key_name``, in one pass."""
+def _second_of_year(time: str) -> Column:
+    """A hash of the time without fraction and year. The joined text drops one, and runs the vendor into the other."""
+    return F.hash(*(part(time) for part in (F.month, F.day, F.hour, F.minute, F.second)))
+
+
+def _marked_records(rows: DataFrame) -> DataFrame:
+    """The distinct rows, with ``is_lone`` on those that are known to share no candidate key with another.
+
+    Records that have both times can share a key only within a pickup second, so one shuffle by that second
+    serves to drop copies and to compare the rest. Hot seconds stay out of it, and none of their records is marked.
+    """
+    pickup, dropoff = map(_second_of_year, _TIMES)
+    is_hot = may_be_hot(rows, pickup)
+    hot = rows.where(is_hot).distinct().withColumn("is_lone", F.lit(False))
+
+    def sharing(*key: Column | str) -> WindowSpec:
+        return Window.partitionBy("pickup_second", "service_type", *key)
+
+    # With the columns of ``start`` first, one sort serves both to drop the copies and to count by that key.
+    start = CANDIDATE_KEYS["start"]
+    copies = sharing(*start, *rows.drop("service_type", *start).columns).orderBy("pickup_second")
+    by_second = rows.where(~is_hot).repartition(pickup).withColumn("pickup_second", pickup)
+    records = by_second.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") == 1)
+
+    # Every other key includes ``start``, except for the text, which ends in the dropoff second and the locations.
+    text_end = (dropoff, joined_text([F.col(name).cast("string") for name in _LOCATIONS]))
+    own_start, own_text = (F.count("*").over(sharing(*key)) == 1 for key in (start, text_end))
+    has_times = F.col("pickup_datetime").isNotNull() & F.col("dropoff_datetime").isNotNull()
+    return records.select(*rows.columns, (has_times & own_start & own_text).alias("is_lone")).unionByName(hot)
+
+
+def _count_by_each_key(records: DataFrame, keys: Mapping[str, Sequence[str]], within: Sequence[str]) -> DataFrame:
+    """The ``copies`` of every value of every key ``within`` other columns, marked by ``key_name``, in one pass."""
     columns = list(dict.fromkeys(column for key in keys.values() for column in key))
 
     def grouping_id(key: Sequence[str]) -> int:
         return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in key)
 
     names = (F.when(F.grouping_id() == grouping_id(key), name) for name, key in keys.items())
-    sets = [["service_type", *key] for key in keys.values()]
-    return records.groupingSets(sets, "service_type", *columns).agg(
+    sets = [[*within, *key] for key in keys.values()]
+    return records.groupingSets(sets, *within, *columns).agg(
         F.coalesce(*names).alias("key_name"), F.count("*").alias("copies")
     )
 
@@ -58,15 +91,20 @@ def _count_by_each_key(records: DataFrame, keys: Mapping[str, Sequence[str]]) ->
 def trip_key_audit(spark: SparkSession, tables: str) -> DataFrame:
     """For each feed and candidate key, how many different records the key would wrongly merge."""
     vendor, *locations = (F.col(name).cast("string") for name in ("vendorid", *_LOCATIONS))
-    records = read_raw_trips(spark, tables).drop(*FILE_MONTH_COLUMNS).distinct()
+    records = _marked_records(read_raw_trips(spark, tables).drop(*FILE_MONTH_COLUMNS))
+    # Lone records need only be counted. Without their key values, they collapse ahead of the next shuffle.
+    is_lone = F.col("is_lone")
+    records = records.withColumns({name: F.when(~is_lone, F.col(name)) for name in CANDIDATE_KEYS["surrogate"]})
     records = records.withColumn("joined_text", joined_text([vendor, *map(time_text, _TIMES), *locations]))
-    groups = _count_by_each_key(records, CANDIDATE_KEYS)
-    return groups.groupBy("service_type", "key_name").agg(
+    groups = _count_by_each_key(records, CANDIDATE_KEYS, ["service_type", "is_lone"])
+    group_size = F.when(is_lone, 1).otherwise(F.col("copies"))
+    audit = groups.groupBy("service_type", "key_name").agg(
         F.sum("copies").alias("records"),
-        F.count("*").alias("distinct_keys"),
-        F.count_if(F.col("copies") > 1).alias("shared_keys"),
-        F.max("copies").alias("largest_group"),
+        F.sum(F.when(is_lone, F.col("copies")).otherwise(1)).alias("distinct_keys"),
+        F.count_if(group_size > 1).alias("shared_keys"),
+        F.max(group_size).alias("largest_group"),
     )
+    return summarize(audit, "key_audit")
 
 
 def _versions_per_trip(raw: DataFrame, feed: Feed) -> DataFrame:
