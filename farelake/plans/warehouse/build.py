@@ -155,12 +155,14 @@ class Warehouse:
 
         With ``count_rows``, each result also has the ``row_count`` of its model.
         """
+        tested = [(model, self.relation(model.name)) for model in select_models(selection) if model.tests]
         results = union_all(
-            evaluate(self.relation(model.name), model.tests, count_rows).select(F.lit(model.name).alias("model"), "*")
-            for model in select_models(selection)
-            if model.tests
+            evaluate(rows, model.tests, count_rows).select(F.lit(model.name).alias("model"), "*")
+            for model, rows in tested
         )
-        with small_tasks(results):
+        # A view would add the size of its tables once more.
+        sized_by = [rows for model, rows in tested if not model.is_view] or [results]
+        with small_tasks(*sized_by):
             return local_rows(self.spark, results.collect(), results.schema.toDDL())
 
     def build_and_test(self, selection: Sequence[str] = (), full_refresh: bool = False) -> DataFrame:

@@ -10,7 +10,6 @@ from farelake.feeds import GREEN, YELLOW, Month
 from farelake.operators import sizing
 from farelake.plans.analytics.routes import peak_occupied_cabs
 from farelake.plans.warehouse.build import Warehouse
-from farelake.sinks import catalog
 from farelake.storage import unique_name
 from tests.awkward_tables import LOOKUPS, ZONES
 from tests.support import data_files, rows_of, trip, write_table
@@ -63,13 +62,15 @@ def test_peaks_are_found_in_many_tasks_also_after_the_scan(spark, busy_month):
     assert sum(stage.numCompletedTasks >= 3 for stage in map(tracker.getStageInfo, stages) if stage) >= 3
 
 
-def test_the_shuffles_of_a_partitioned_table_grow_with_its_files(spark, schema, tmp_path, monkeypatch):
-    monkeypatch.setattr(sizing, "TASK_BYTES", 1024)
-    catalog.replace_table(spark.range(10_000).selectExpr("id", "id % 2 AS part"), f"{schema}.numbers", ["part"])
-    stored_bytes = sum(file.stat().st_size for file in data_files(tmp_path))
-    with sizing.small_tasks(spark.table(f"{schema}.numbers")):
-        shares = int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
-    assert shares == stored_bytes * sizing.SHUFFLE_RATIO // sizing.TASK_BYTES
+def test_a_view_over_tested_tables_adds_no_shuffle_partitions(spark, busy_month, monkeypatch):
+    warehouse = Warehouse.sandbox(spark)
+    warehouse.bind_sources(str(busy_month))
+    warehouse.build(["+int_trips_clean_and_enrich"])
+    shares, setting = [], "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    monkeypatch.setattr("farelake.plans.warehouse.build.local_rows", lambda *_: shares.append(spark.conf.get(setting)))
+    for views in ([], ["int_trips_clean_and_enrich"]):
+        warehouse.test(["stg_yellow_tripdata", *views])
+    assert int(shares[0]) == int(shares[1]) > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_the_settings_come_back_after_the_last_block_even_if_it_fails(spark, configure):
